@@ -142,9 +142,14 @@ SUBQUERIES = {
 }
 
 
+def sql_path(job: Callable) -> Path:
+    """Where a job function's SQL is, if it has any."""
+    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+
+
 def duckdb_sql(job: Callable) -> str:
     """The SQL for a job function, ready to run."""
-    return _expanded(Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql"))
+    return _expanded(sql_path(job))
 
 
 def _expanded(path: Path) -> str:

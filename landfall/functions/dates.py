@@ -16,7 +16,7 @@ ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 def date_from_epoch_days(days: Column, epoch: date = DAY_COUNT_EPOCH) -> Column:
     """``epoch`` plus a day count, halves away from zero; null unless within years 1 to 9999."""
     whole_days = cast_int(days, (date.min - epoch).days, (date.max - epoch).days)
-    return F.date_add(F.lit(epoch), whole_days)
+    return F.date_add(F.lit(epoch.isoformat()), whole_days)
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -8,7 +8,7 @@ from landfall.operators.changes import latest_per_key, multiset_diff
 from landfall.operators.joins import fits_broadcast, join_lookup
 from landfall.operators.ordering import OrderedGroups
 from landfall.plans.star_schema import arrivals_fact
-from landfall.plans.warehouse import FACT
+from landfall.plans.warehouse import FACT, TIME
 from landfall.sources.catalog import Database
 from landfall.workspace import set_down
 
@@ -24,9 +24,13 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 def _against_winners(fact: DataFrame, updates: DataFrame, how: str) -> tuple[DataFrame, DataFrame]:
     """The fact's semi or anti join with the corrected ids, and the rows the corrections bring."""
     winners, count = set_down(winning_updates(updates))
-    ids = winners.select("cicid")
-    matched = join_lookup(fact, ids, ["cicid"], how, small=fits_broadcast(ids, count))
-    return matched, arrivals_fact(winners.where(~F.col("withdrawn")))
+    replacements = arrivals_fact(winners.where(~F.col("withdrawn")))
+    # The fact's types may have been inferred from a file, so both sides take the wider of each.
+    wider = fact.unionByName(replacements)
+    ids = winners.to(wider.select("cicid").schema)
+    small = fits_broadcast(ids, count)
+    matched = join_lookup(fact.to(wider.schema), ids, ["cicid"], how, small=small)
+    return matched, replacements.to(wider.schema)
 
 
 def corrected_fact(fact: DataFrame, updates: DataFrame) -> DataFrame:
@@ -39,10 +43,16 @@ def corrected_fact(fact: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def apply_corrections(warehouse: Database, updates: DataFrame) -> DataFrame:
-    """Merge corrections into the stored fact and return it. A failed merge changes nothing."""
+    """Merge corrections into the stored fact and return it. A failed merge changes nothing.
+
+    Corrections can move arrival dates, so the time dimension is rebuilt if the warehouse has one.
+    """
     warehouse.attach(FACT.name)
     merged = corrected_fact(warehouse.table(FACT.name), updates)
-    return warehouse.replace(FACT.name, merged, FACT.description)
+    stored = warehouse.replace(FACT.name, merged, FACT.description)
+    if warehouse.attach(TIME.name):
+        warehouse.replace(TIME.name, TIME.transform(stored), TIME.description)
+    return stored
 
 
 def correction_diff(fact: DataFrame, updates: DataFrame) -> DataFrame:

@@ -102,6 +102,9 @@ class Database:
         path = storage.qualified(self.spark, path)
         fields = schema or read_parquet(self.spark, path).schema
         columns = StructType([StructField(f.name, f.dataType) for f in fields]).toNullable()
+        if not partition_by:
+            # Spark reads the location of such a table as a pattern.
+            path = storage.escape_glob(path)
         if self.has(table) and not partition_by and self._can_repoint(table, columns):
             self._sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :path", table, path=path)
             self._sql("COMMENT ON TABLE IDENTIFIER(:table) IS :text", table, text=description)
@@ -130,23 +133,33 @@ class Database:
         The query may read the table it replaces. ``notes`` take effect together with the rows, so
         a job can record in them what it has already applied.
         """
-        versions = self._versions(table)
-        number = int(versions[-1].rpartition("/v")[2]) + 1 if versions else 1
-        path = f"{self.folder}/{table}/v{number:08d}"
+        path = self._next_version(table)
         rows.write.parquet(path)
-        marker = {"description": description, "notes": notes or {}}
-        storage.write_marker(self.spark, f"{path}/{VERSION_MARKER}", marker)
-        return self.register(table, path, rows.schema, description=description)
+        return self._publish(table, path, rows.schema, (), description, notes)
+
+    def create(
+        self,
+        table: str,
+        schema: StructType,
+        description: str = "",
+        partition_by: Sequence[str] = (),
+        notes: dict | None = None,
+    ) -> None:
+        """Create an empty table, unless there is one of that name already."""
+        if not self.attach(table):
+            self._publish(table, self._next_version(table), schema, partition_by, description, notes)
 
     def append_once(self, table: str, rows: DataFrame, token: str) -> bool:
         """Add rows to an existing table, unless they were already added under this token.
 
-        Returns whether this call computed the rows.
+        The rows take the table's types, and fail if a value doesn't fit. Returns whether this call
+        computed them.
         """
-        if rows.dtypes != self.table(table).dtypes:
+        schema = self.table(table).schema
+        if rows.columns != schema.names:
             raise ValueError(f"The rows don't have the columns of {self.name}.{table}")
         receipt_dir = f"{self.folder}/{table}/_appends/{token}"
-        is_new = append_once(rows, self.location(table), receipt_dir)
+        is_new = append_once(rows.to(schema), self.location(table), receipt_dir)
         self.spark.catalog.refreshTable(self._qualified(table))
         return is_new
 
@@ -155,7 +168,7 @@ class Database:
         self.spark.catalog.recoverPartitions(self._qualified(table))
 
     def attach(self, table: str) -> bool:
-        """Make a table written by ``replace`` readable in this session; false if there is none.
+        """Make a stored table readable in this session; false if there is none.
 
         A catalog without a metastore forgets its tables when the application ends. The newest
         finished version is then registered again.
@@ -163,12 +176,17 @@ class Database:
         if self.has(table):
             return True
         for path in reversed(self._versions(table)):
-            marker = storage.read_marker(self.spark, f"{path}/{VERSION_MARKER}")
-            if marker:
-                self.register(table, path, description=marker["description"])
+            if marker := storage.read_marker(self.spark, f"{path}/{VERSION_MARKER}"):
+                schema = StructType.fromJson(marker["schema"])
+                self.register(table, path, schema, marker["partition_by"], marker["description"])
                 return True
         return False
 
+    def attach_all(self) -> list[str]:
+        """Attach every table stored under the database's folder, and return their names."""
+        names = storage.child_names(self.spark, self.folder)
+        return [name for name in names if PLAIN_NAME.fullmatch(name) and self.attach(name)]
+
     def notes(self, table: str) -> dict:
         """The notes stored with the table's current version; empty if there is none."""
         if not self.attach(table):
@@ -181,6 +199,30 @@ class Database:
         current = self.location(table) if self.attach(table) else None
         return [path for path in self._versions(table) if path != current]
 
+    def _publish(
+        self,
+        table: str,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str],
+        description: str,
+        notes: dict | None,
+    ) -> DataFrame:
+        """Mark a version as finished, and point the table at it."""
+        marker = {
+            "schema": schema.jsonValue(),
+            "partition_by": list(partition_by),
+            "description": description,
+            "notes": notes or {},
+        }
+        storage.write_marker(self.spark, f"{path}/{VERSION_MARKER}", marker)
+        return self.register(table, path, schema, partition_by, description)
+
+    def _next_version(self, table: str) -> str:
+        versions = self._versions(table)
+        number = int(versions[-1].rpartition("/v")[2]) + 1 if versions else 1
+        return f"{self.folder}/{table}/v{number:08d}"
+
     def _versions(self, table: str) -> list[str]:
         quote_name(table)
         folder = f"{self.folder}/{table}"
@@ -205,5 +247,6 @@ class Database:
 
 
 def _location(description: DataFrame) -> str:
-    """The location in the output of a DESCRIBE statement, which lists it after any columns."""
-    return [row[1] for row in description.collect() if row[0] == "Location"][-1]
+    """The unescaped location in the output of DESCRIBE, which lists it after any columns."""
+    locations = [row[1] for row in description.collect() if row[0] == "Location"]
+    return re.sub(r"\\(.)", r"\1", locations[-1])

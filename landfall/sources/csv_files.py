@@ -13,7 +13,8 @@ from landfall.operators.joins import join_lookup
 from landfall.sources.storage import escape_glob
 from landfall.workspace import checkpoint, new_folder
 
-MAX_UNSPLIT_BYTES = 256 << 20
+# A file that Spark would split into more blocks than this is too large for one task.
+MAX_BLOCKS_PER_TASK = 4
 
 
 def read_csv(
@@ -23,7 +24,6 @@ def read_csv(
     schema: StructType | str | None = None,
     infer: bool = True,
     multiline: bool | None = None,
-    max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
 ) -> DataFrame:
     """Read a CSV file, or a folder of pieces that each start with the same header.
 
@@ -38,9 +38,9 @@ def read_csv(
     if multiline is None:
         multiline = spark.read.text(source).where(_has_odd_quotes()).count() > 0
     if multiline:
-        largest, line_end = _file_layout(spark, source)
+        blocks, line_end = _file_layout(spark, source)
         options.update(multiLine=True, lineSep=line_end)
-        if largest > max_unsplit_bytes and line_end:
+        if blocks > MAX_BLOCKS_PER_TASK and line_end:
             names = spark.read.csv(source, **options).columns
             source = escape_glob(_cut_between_records(spark, source))
             options.update(header=False)
@@ -71,27 +71,27 @@ def _numbered_lines(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.text(source, lineSep="\n").select(
         "value",
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_size").alias("file_size"),
+        F.expr("_metadata.file_size / _metadata.file_block_length").alias("blocks"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
     )
 
 
-def _file_layout(spark: SparkSession, source: str) -> tuple[int, str | None]:
-    """The size of the largest file, and the line end that all headers share if there is one.
+def _file_layout(spark: SparkSession, source: str) -> tuple[float, str | None]:
+    """The blocks in the largest file, and the line end that all headers share if there is one.
 
     Left to detect CRLF by itself, Spark also rewrites it inside quoted values.
     """
     line_end = F.when(F.col("crlf"), "\r\n").otherwise("\n")
-    largest, line_ends = (
+    blocks, line_ends = (
         _numbered_lines(spark, source)
         .where(F.col("block") == 0)
-        .groupBy("file", "file_size")
+        .groupBy("file", "blocks")
         .agg(F.min_by(F.col("value").endswith("\r"), "line").alias("crlf"))
-        .agg(F.max("file_size"), F.collect_set(line_end))
+        .agg(F.max("blocks"), F.collect_set(line_end))
         .first()
     )
-    return largest or 0, line_ends[0] if len(line_ends) == 1 else None
+    return blocks or 0, line_ends[0] if len(line_ends) == 1 else None
 
 
 def _cut_between_records(spark: SparkSession, source: str) -> str:
@@ -100,7 +100,7 @@ def _cut_between_records(spark: SparkSession, source: str) -> str:
     A block starts inside a quoted value if an odd number of quotes come before it. Its lines up to
     the one that ends that record then belong to the piece of an earlier block.
     """
-    lines = checkpoint(_numbered_lines(spark, source).drop("file_size"))
+    lines = checkpoint(_numbered_lines(spark, source).drop("blocks"))
     toggle = _has_odd_quotes().cast("int")
     earlier_blocks = (
         Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

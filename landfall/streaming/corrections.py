@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.domain.arrivals import RECORD_COLUMNS
 from landfall.incremental.corrections import winning_updates
-from landfall.sources import storage
 from landfall.sources.catalog import Database
 from landfall.streaming.runtime import StreamSettings, start_stream
 from landfall.streaming.sinks import AppendSink, MergeSink
@@ -15,16 +14,6 @@ CORRECTED_TABLE = "corrected_records"
 MATCHES_TABLE = "departure_matches"
 
 
-def _fix_layout(warehouse: Database, table: str, **layout: int) -> None:
-    """Record the figures that decide where a table's rows or state go, and refuse to change them."""
-    path = f"{warehouse.folder}/{table}/_layout.json"
-    stored = storage.read_marker(warehouse.spark, path)
-    if stored is None:
-        storage.write_marker(warehouse.spark, path, layout)
-    elif stored != layout:
-        raise ValueError(f"{table} was started with {stored} and cannot go on with {layout}")
-
-
 def track_corrections(
     updates: DataFrame,
     warehouse: Database,
@@ -38,13 +27,13 @@ def track_corrections(
     record. The table is the only state. It is split into ``buckets`` by record, and a batch
     rewrites those that it has records for.
     """
-    _fix_layout(warehouse, table, buckets=buckets)
     rows = updates.withColumn("bucket", F.pmod(F.xxhash64("cicid"), buckets).cast("int"))
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return winning_updates(stored.unionByName(batch))
 
-    sink = MergeSink(warehouse, table, rows.schema, "Latest correction of each record", merge)
+    description = "Latest correction of each record"
+    sink = MergeSink(warehouse, table, rows.schema, description, merge, {"buckets": buckets})
     return start_stream(rows, sink, settings)
 
 
@@ -69,7 +58,6 @@ def match_departures(
     first and neither expires. A record with very many reports is spread over tasks by period and
     by ``salts``; each filing is kept once per salt and per period that it can reach.
     """
-    _fix_layout(warehouse, table, max_lag_days=max_lag_days, salts=salts)
 
     def period(day: Column) -> Column:
         return F.floor(F.unix_date(day) / (max_lag_days + 1))
@@ -95,5 +83,6 @@ def match_departures(
         .where(F.col("lag_days").between(0, max_lag_days))
         .select("cicid", "dtadfile", "update_id", "depdate", "lag_days")
     )
-    sink = AppendSink(warehouse, table, matches.schema, "Open filings and their departure reports")
+    layout = {"max_lag_days": max_lag_days, "salts": salts}
+    sink = AppendSink(warehouse, table, matches.schema, "Open filings and later departures", layout)
     return start_stream(matches, sink, settings)

@@ -1,12 +1,12 @@
 """Reading a landing folder as a stream, and starting a query on it."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from landfall.session import session_settings
 from landfall.sources import storage
 
 # Late rows always count here, so state has no watermark to expire it. RocksDB keeps it on disk
@@ -65,21 +65,6 @@ def start_stream(
     conf = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
     if settings.state_partitions:
         conf["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-    with _session_settings(spark, conf):
+    # A query copies the session's settings when it starts.
+    with session_settings(spark, conf):
         return writer.start()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A query copies the session's settings when it starts."""
-    earlier = {key: spark.conf.get(key, None) for key in conf}
-    try:
-        for key, value in conf.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

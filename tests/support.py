@@ -1,4 +1,4 @@
-"""Helpers for comparing results, shared by all tests."""
+"""Helpers for building inputs and comparing results, shared by all tests."""
 
 import math
 import os
@@ -6,7 +6,44 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+PLANTED_FAILURE = "failure planted by the test"
+
+
+def to_arrow(rows: list[tuple | dict], schema: str) -> pa.Table:
+    """A table from tuples, or from dicts that leave out the null columns."""
+    columns = dict(column.split() for column in schema.split(", "))
+    fields = [(column, ARROW_TYPES[kind]) for column, kind in columns.items()]
+    named = [row if isinstance(row, dict) else dict(zip(columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, pa.schema(fields))
+
+
+def frame(spark: SparkSession, rows: list[tuple | dict], schema: str) -> DataFrame:
+    """A DataFrame of these rows, built without starting Python workers."""
+    return spark.createDataFrame(to_arrow(rows, schema))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, from a query that raises when it produces a row."""
+    name, kind = rows.dtypes[0]
+    return rows.repartition(2).withColumn(name, F.raise_error(PLANTED_FAILURE).cast(kind))
+
+
+def data_files(folder: Path) -> dict[str, int]:
+    """The modification time of each Parquet file under a folder, by relative path."""
+    files = (path for path in Path(folder).rglob("part-*.parquet"))
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
 
 
 def data_folder(name: str) -> str:
