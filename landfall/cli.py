@@ -1,117 +1,103 @@
-"""The command line."""
+"""The command line. Each command is one Spark application that a scheduler can start."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.domain.arrivals import ARRIVALS_SCHEMA, UPDATES_SCHEMA
-from landfall.domain.temperatures import READINGS_SCHEMA
 from landfall.incremental.corrections import apply_corrections
+from landfall.incremental.monthly_fact import MONTH, load_delivery
+from landfall.incremental.yearly_means import merge_readings
 from landfall.plans import staging
+from landfall.plans.marts import build_mart
 from landfall.plans.refresh import refresh_warehouse
 from landfall.plans.warehouse import FACT, WAREHOUSE_TABLES, build_tables, table_report
+from landfall.quality.reconciliation import control_totals
+from landfall.registry import FEEDS, STREAMS, available_jobs
 from landfall.session import build_session
 from landfall.settings import Settings
 from landfall.sources.catalog import Database, run_templated_sql
 from landfall.sources.parquet import dataset_path, read_parquet, read_table, write_parquet
-from landfall.streaming import arrivals, corrections, weather
 from landfall.streaming.runtime import StreamSettings, file_stream
 
-JOB_MODULES = (
-    "plans.jobs",
-    "sources.discovery",
-    "deliveries.jobs",
-    "quality.jobs",
-    "incremental.jobs",
-    "reports.jobs",
-    "climate.jobs",
-    "linking.jobs",
-    "models.jobs",
-    "sources.recipes",
-    "operators.recipes",
-    "functions.recipes",
-)
-
-# The subfolders of a landing folder, and the columns of the files that land in each.
-FEEDS = {
-    "arrivals": ARRIVALS_SCHEMA,
-    "arrival_updates": UPDATES_SCHEMA,
-    "city_temperatures": READINGS_SCHEMA,
-}
-
-# Each stream's function and its inputs, which are feeds or staged tables.
-STREAMS = {
-    "fact": (arrivals.load_fact, ["arrivals"]),
-    "daily-counts": (arrivals.count_daily_arrivals, ["arrivals", staging.PORTS]),
-    "dedupe": (arrivals.drop_resent_records, ["arrivals"]),
-    "corrections": (corrections.track_corrections, ["arrival_updates"]),
-    "departures": (corrections.match_departures, ["arrivals", "arrival_updates"]),
-    "weather": (weather.track_weather, ["city_temperatures"]),
-}
-
-
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs that run over a folder of source tables, by name."""
-    return {
-        name: job
-        for module in JOB_MODULES
-        for name, job in vars(import_module(f"landfall.{module}")).items()
-        if inspect.isfunction(job)
-        and job.__module__ == f"landfall.{module}"
-        and not name.startswith("_")
-        and "data_dir" in inspect.signature(job).parameters
-    }
-
 
 def _staging(spark: SparkSession, env: Settings) -> Database:
     """The staging database with all datasets registered, which a new session may need."""
-    database = Database(spark, env.staging_db, env.staging_dir)
+    database = env.staging(spark)
     staging.register_staged(database, env.staging_dir)
     return database
 
 
 def _warehouse(spark: SparkSession, env: Settings) -> Database:
-    return Database(spark, env.warehouse_db, env.warehouse_dir)
+    """The warehouse with all stored tables attached, which a new session may need."""
+    database = env.warehouse(spark)
+    database.attach_all()
+    return database
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     env = args.settings
     return refresh_warehouse(
-        spark, env.raw_dir, env.out_dir, env.staging_db, env.warehouse_db, resume=not args.restart
+        spark,
+        env.raw_dir,
+        env.out_dir,
+        env.staging_db,
+        env.warehouse_db,
+        rules=staging.warehouse_rules(env.files),
+        resume=not args.restart,
+        retries=args.retries,
+        retry_delay=args.retry_delay,
     )
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     env = args.settings
-    staged = staging.stage_folder(spark, env.raw_dir, env.staging_dir, args.only)
-    _staging(spark, env)
+    rules = staging.STAGING_RULES if args.infer else staging.warehouse_rules(env.files)
+    staged = staging.stage_folder(spark, env.raw_dir, env.staging_dir, args.only, rules)
+    staging.register_staged(env.staging(spark), env.staging_dir, staged)
     return staging.schema_report(staged)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    env = args.settings
-    built = build_tables(spark, _staging(spark, env).name, env.warehouse_db, env.warehouse_dir)
-    return table_report(built, [table.name for table in WAREHOUSE_TABLES]).drop("null_cells")
+    staged, warehouse = _staging(spark, args.settings), _warehouse(spark, args.settings)
+    tables = [table for table in WAREHOUSE_TABLES if not args.only or table.name in args.only]
+    build_tables(spark, staged.name, warehouse.name, warehouse.folder, tables)
+    return table_report(warehouse, [table.name for table in tables]).drop("null_cells")
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    totals = control_totals(_staging(spark, args.settings), _warehouse(spark, args.settings))
+    return totals.orderBy("table_name", "measure")
 
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    warehouse = _warehouse(spark, args.settings)
-    apply_corrections(warehouse, read_parquet(spark, args.updates))
+    warehouse = args.settings.warehouse(spark)
+    apply_corrections(warehouse, read_parquet(spark, args.dataset))
     return table_report(warehouse, [FACT.name]).drop("null_cells")
 
 
+def _add_arrivals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    path = f"{args.settings.out_dir}/monthly_fact"
+    stored = load_delivery(read_parquet(spark, args.dataset), path, args.delivery)
+    return stored.groupBy(MONTH).count().orderBy(MONTH, ascending=False)
+
+
+def _add_readings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    readings = read_parquet(spark, args.dataset)
+    return merge_readings(args.settings.warehouse(spark), readings, args.delivery)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     staged, warehouse = _staging(spark, args.settings), _warehouse(spark, args.settings)
-    warehouse.attach_all()
+    if args.into:
+        return build_mart(spark, args.settings, args.into, args.statement, args.description)
     return run_templated_sql(spark, args.statement, staging=staged.name, warehouse=warehouse.name)
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = _warehouse(spark, args.settings)
+    warehouse = args.settings.warehouse(spark)
     for table in warehouse.attach_all():
         for path in warehouse.superseded(table):
             print(path)
@@ -127,7 +113,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         for name in names
     ]
     settings = StreamSettings(f"{env.out_dir}/streams/{args.name}", args.interval)
-    start(*inputs, _warehouse(spark, env), settings).awaitTermination()
+    start(*inputs, env.warehouse(spark), settings).awaitTermination()
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -148,29 +134,65 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
+    _add_load_commands(command)
+    _add_upkeep_commands(command)
+    jobs = commands.add_parser("jobs", help="list the jobs that 'run' takes, or describe one")
+    jobs.add_argument("job", nargs="?", choices=available_jobs(), metavar="job")
+    run = commands.add_parser("run", help="run one job over a folder of Parquet source tables")
+    run.add_argument("job", choices=available_jobs(), metavar="job")
+    run.add_argument("--data", required=True, help="the folder of source tables")
+    run.add_argument("--out", help="where to write the result and whatever else the job stores")
+    run.set_defaults(action=_run)
+    return parser
+
+
+def _add_load_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     refresh = command("refresh", _refresh, "stage all raw files and rebuild the warehouse")
     refresh.add_argument("--restart", action="store_true", help="don't resume a run that stopped")
+    refresh.add_argument("--retries", type=int, default=2, help="further tries of a failing step")
+    refresh.add_argument("--retry-delay", type=float, default=10.0, help="seconds between tries")
+
     stage = command("stage", _stage, "stage raw CSV files as Parquet and register them")
     stage.add_argument("--only", help="the one file to stage")
-    command("build", _build, "rebuild the warehouse from the staged datasets")
-    correct = command("correct", _correct, "merge a feed of corrections into the fact table")
-    correct.add_argument("updates", help="a Parquet dataset of corrections")
+    stage.add_argument("--infer", action="store_true", help="infer types, whatever is declared")
+
+    build = command("build", _build, "rebuild the warehouse from the staged datasets")
+    names = [table.name for table in WAREHOUSE_TABLES]
+    build.add_argument("--only", nargs="+", choices=names, help="the tables to rebuild")
+
+    command("reconcile", _reconcile, "compare the warehouse's control totals with staging's")
+
     sql = command("sql", _sql, "run SQL with the databases as :staging and :warehouse")
     sql.add_argument("statement")
-    command("superseded", _superseded, "list the table versions that are no longer in use")
+    sql.add_argument("--into", help="a warehouse table to replace with the result")
+    sql.add_argument("--description", default="", help="that table's description")
+
+
+def _add_upkeep_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    correct = command("correct", _correct, "merge a feed of corrections into the fact table")
+    correct.add_argument("dataset", help="a Parquet dataset of corrections")
+
+    for delivery in (
+        command("add-arrivals", _add_arrivals, "add a delivery to the fact that is stored by month"),
+        command("add-readings", _add_readings, "fold a delivery into the yearly temperature means"),
+    ):
+        delivery.add_argument("dataset", help="the delivery, as a Parquet dataset")
+        delivery.add_argument("--delivery", required=True, help="its id; each id is loaded once")
+
     stream = command("stream", _stream, "keep a table current from the files that land")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help=f"the folder above {', '.join(FEEDS)}")
     stream.add_argument("--interval", help="like '5 minutes'; without it, catch up and stop")
     stream.add_argument("--files-per-batch", type=int, default=1000)
 
-    commands.add_parser("jobs", help="list the jobs that 'run' takes")
-    run = commands.add_parser("run", help="run one job over a folder of Parquet source tables")
-    run.add_argument("job", choices=available_jobs(), metavar="job")
-    run.add_argument("--data", required=True, help="the folder of source tables")
-    run.add_argument("--out", help="where to write the result and whatever else the job stores")
-    run.set_defaults(action=_run)
-    return parser
+    command("superseded", _superseded, "list the table versions that are no longer in use")
+
+
+def _describe_jobs(chosen: str | None) -> str:
+    texts = {name: inspect.getdoc(job) for name, job in available_jobs().items()}
+    if chosen:
+        return texts[chosen]
+    return "\n".join(f"{name:<29}{text.splitlines()[0]}" for name, text in texts.items())
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -178,8 +200,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "jobs":
-        for name, job in available_jobs().items():
-            print(f"{name:<29}{inspect.getdoc(job).splitlines()[0]}")
+        print(_describe_jobs(args.job))
         return
     if args.command in ("refresh", "stage") and not args.settings.raw_dir:
         parser.error(f"'{args.command}' needs raw_dir in the settings")

@@ -50,7 +50,7 @@ def _parsed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         for name in RECORD_COLUMNS
     }
     return (
-        lines_under_headers(lines, checkpoint(layouts.drop("names")))
+        lines_under_headers(lines, checkpoint(layouts.drop("names", "sep")))
         .withColumn("fields", line_fields())
         .withColumns(raw)
         .withColumns(typed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from landfall.deliveries import arrival_files, schemas
 from landfall.domain.arrivals import RECORD_COLUMNS
 from landfall.sources.parquet import read_tables, write_datasets
-from landfall.workspace import new_folder, set_down
+from landfall.workspace import new_folder, materialize
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -41,7 +41,7 @@ def quarantine_arrival_lines(
     Sound lines go to ``accepted_lines`` as typed rows; the rest go to ``quarantined_lines`` as
     text, with their reason.
     """
-    checked, _ = set_down(arrival_files.checked_lines(*_delivery(spark, data_dir)))
+    checked, _ = materialize(arrival_files.checked_lines(*_delivery(spark, data_dir)))
     statuses = checked.drop(*RECORD_COLUMNS)
     is_sound = F.col("status") == "ok"
     write_datasets(

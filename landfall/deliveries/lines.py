@@ -25,10 +25,11 @@ def csv_files(files: DataFrame, prefix: str, sep: Column | str = ",") -> DataFra
 def file_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``header`` line and its ``names``, for those of ``csv_files`` with a well-quoted one."""
     first = lines.where(F.col("line_no") == 1).select("file_id", F.col("line_text").alias("header"))
+    header, sep = F.col("header"), F.col("sep")
     return (
         first.join(files.select("file_id", "sep"), "file_id")
-        .where((F.col("header") != "") & _by_separator(is_well_quoted, "header"))
-        .withColumn("names", _by_separator(split_fields, "header"))
+        .where((header != "") & _by_separator(is_well_quoted, header, sep))
+        .withColumn("names", _by_separator(split_fields, header, sep))
     )
 
 
@@ -37,22 +38,25 @@ def lines_under_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return join_lookup(lines.where(F.col("line_no") > 1), headers, ["file_id"], "inner")
 
 
-def line_fault() -> Column:
+def line_fault(sep: Column | str = ",") -> Column:
     """Why a line holds no record: 'blank', 'header' or 'quoting'. Null if it holds one."""
     line = F.col("line_text")
     return (
         F.when(line == "", "blank")
         .when(line == F.col("header"), "header")
-        .when(~_by_separator(is_well_quoted, "line_text"), "quoting")
+        .when(~_by_separator(is_well_quoted, line, sep), "quoting")
     )
 
 
-def line_fields() -> Column:
+def line_fields(sep: Column | str = ",") -> Column:
     """The fields of a line that has no fault."""
-    return _by_separator(split_fields, "line_text")
+    return _by_separator(split_fields, F.col("line_text"), sep)
 
 
-def _by_separator(expression: Callable[[Column, str], Column], line: str) -> Column:
+def _by_separator(
+    expression: Callable[[Column, str], Column], line: Column, sep: Column | str
+) -> Column:
     """One branch per separator keeps the patterns constant, so that each is compiled once."""
-    text = F.col(line)
-    return F.when(F.col("sep") == ";", expression(text, ";")).otherwise(expression(text, ","))
+    if isinstance(sep, str):
+        return expression(line, sep)
+    return F.when(sep == ";", expression(line, ";")).otherwise(expression(line, ","))

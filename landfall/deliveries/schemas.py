@@ -26,8 +26,8 @@ def file_schemas(files: DataFrame, lines: DataFrame, prefix: str = INPUT_PREFIX)
     headers = checkpoint(file_headers(csv_files(files, prefix, sep), lines))
     types = (
         lines_under_headers(lines, headers.drop("names"))
-        .where(line_fault().isNull())
-        .select("file_id", F.posexplode(line_fields()).alias("place", "value"))
+        .where(line_fault(F.col("sep")).isNull())
+        .select("file_id", F.posexplode(line_fields(F.col("sep"))).alias("place", "value"))
         .where(F.col("value") != "")
         .groupBy("file_id", "place")
         .agg(F.count("*").alias("values"), F.bit_and(fitting_types(F.col("value"))).alias("types"))

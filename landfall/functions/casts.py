@@ -26,14 +26,24 @@ def cast_int(number: Column, least: int = -(2**31), greatest: int = 2**31 - 1) -
 
 
 def cast_numeric(number: Column) -> Column:
-    """An exact decimal with nine places; null if the number is not finite or too large."""
-    return number.try_cast(NUMERIC)
+    """An exact decimal with nine places; null if the number is not finite or too large.
+
+    Spark converts a float by way of its text. Whole ones, which are nearly all, skip that detour.
+    """
+    value = number.try_cast("double")
+    is_whole = _is_float(number) & (F.abs(value) < 1e9) & (value == F.rint(value))
+    return F.when(is_whole, value.cast("int").cast(NUMERIC)).otherwise(number.try_cast(NUMERIC))
 
 
 def cast_string(code: Column) -> Column:
     """A code as text. The float 1.0 gives '1', so that it equals the text of the integer 1."""
-    is_float = F.typeof(code).isin("float", "double")
-    return F.when(is_float, _float_text(code.try_cast("double"))).otherwise(code.cast("string"))
+    float_text = _float_text(code.try_cast("double"))
+    return F.when(_is_float(code), float_text).otherwise(code.cast("string"))
+
+
+def _is_float(number: Column) -> Column:
+    """Whether the column has a floating-point type. The optimiser settles this before any row."""
+    return F.typeof(number).isin("float", "double")
 
 
 def _float_text(number: Column) -> Column:

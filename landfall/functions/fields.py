@@ -32,6 +32,16 @@ def is_well_quoted(line: Column, sep: str = ",") -> Column:
     return ~line.contains('"') | _is_all(line, rf"{field}(?:{sep}{field})*+")
 
 
+def ends_inside_quotes(line: Column, sep: str = ",") -> Column:
+    """Whether a record that starts on this line goes on in the next, within a quoted value.
+
+    A stray quote in the middle of an unquoted value opens nothing.
+    """
+    sep = re.escape(sep)
+    field = rf'(?>"{QUOTED_TEXT}"|(?!"))[^{sep}]*+'
+    return line.contains('"') & _is_all(line, rf'(?:{field}{sep})*+"{QUOTED_TEXT}')
+
+
 def split_fields(line: Column, sep: str = ",") -> Column:
     """The fields of a well-quoted line, without their outer quotes.
 

@@ -10,7 +10,7 @@ from landfall.operators.ordering import OrderedGroups
 from landfall.plans.star_schema import arrivals_fact
 from landfall.plans.warehouse import FACT, TIME
 from landfall.sources.catalog import Database
-from landfall.workspace import set_down
+from landfall.workspace import materialize
 
 # A change in any of these starts a new version of a record.
 TRACKED_COLUMNS = ("withdrawn", "i94addr", "depdate", "visatype")
@@ -23,7 +23,7 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 def _against_winners(fact: DataFrame, updates: DataFrame, how: str) -> tuple[DataFrame, DataFrame]:
     """The fact's semi or anti join with the corrected ids, and the rows the corrections bring."""
-    winners, count = set_down(winning_updates(updates))
+    winners, count = materialize(winning_updates(updates))
     replacements = arrivals_fact(winners.where(~F.col("withdrawn")))
     # The fact's types may have been inferred from a file, so both sides take the wider of each.
     wider = fact.unionByName(replacements)

@@ -15,7 +15,7 @@ from landfall.sources.parquet import read_table, read_tables
 def upsert_fact_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the fact table, merge the corrections into it and return it."""
     arrivals, updates = read_tables(spark, data_dir, "arrivals", "arrival_updates")
-    warehouse = Database.fresh(spark, "warehouse", out_dir)
+    warehouse = Database.in_folder(spark, "warehouse", out_dir)
     warehouse.replace(FACT.name, arrivals_fact(arrivals), FACT.description)
     return corrections.apply_corrections(warehouse, updates)
 
@@ -31,5 +31,5 @@ def arrival_version_history(
 ) -> DataFrame:
     """Store every version of every corrected record, with its period of validity."""
     history = corrections.version_history(read_table(spark, data_dir, "arrival_updates"))
-    warehouse = Database.fresh(spark, "warehouse", out_dir)
+    warehouse = Database.in_folder(spark, "warehouse", out_dir)
     return warehouse.replace("arrival_versions", history, "Versions of corrected arrival records")

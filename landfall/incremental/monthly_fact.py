@@ -6,32 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_start
+from landfall.operators.changes import count_copies
 from landfall.plans.star_schema import arrivals_fact
-from landfall.sources.parquet import append_once, read_parquet
+from landfall.sources import storage
+from landfall.sources.parquet import read_parquet, write_partitions
 
 MONTH = "arrival_month"
+DELIVERY = "delivery"
 
 
 def load_delivery(arrivals: DataFrame, path: str, delivery_id: str) -> DataFrame:
     """Add a delivery to the fact at ``path`` exactly once, and return the whole stored fact.
 
-    The delivery's rows become new files in their months' folders. No stored file is read or
-    rewritten, so the cost depends on the delivery alone. A delivery that failed halfway is
-    completed by submitting it again; one that is already loaded adds nothing.
+    Within each month's folder, every delivery has a subfolder of its own. No stored file is read or
+    rewritten, so the cost depends on the delivery alone. Submitting a delivery that failed halfway
+    replaces whatever it left; submitting one that is already loaded does nothing.
     """
-    rows = arrivals_fact(arrivals).withColumn(MONTH, month_start(F.col("arrival_date")))
-    receipt_dir = f"{path}/_deliveries/id-{quote(delivery_id, safe='')}"
-    append_once(rows, path, receipt_dir, partition_by=[MONTH])
-    return read_parquet(arrivals.sparkSession, path, rows.schema)
+    spark = arrivals.sparkSession
+    folders = {MONTH: month_start(F.col("arrival_date")), DELIVERY: F.lit(delivery_id)}
+    rows = arrivals_fact(arrivals).withColumns(folders)
+    receipt = f"{path}/_deliveries/{quote(delivery_id, safe='')}.json"
+    if storage.read_marker(spark, receipt) is None:
+        write_partitions(rows, path, list(folders))
+        storage.write_marker(spark, receipt, {DELIVERY: delivery_id})
+    return read_parquet(spark, path, rows.schema).drop(DELIVERY)
 
 
 def month_growth(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows per month in two readings of the stored fact, and whether the month was touched."""
-    is_after = F.col("is_after")
-    return (
-        before.select(MONTH, F.lit(False).alias("is_after"))
-        .unionByName(after.select(MONTH, F.lit(True).alias("is_after")))
-        .groupBy(MONTH)
-        .agg(F.count_if(~is_after).alias("rows_before"), F.count_if(is_after).alias("rows_after"))
-        .withColumn("touched", F.col("rows_after") != F.col("rows_before"))
-    )
+    months = count_copies(rows_before=before.select(MONTH), rows_after=after.select(MONTH))
+    return months.withColumn("touched", F.col("rows_after") != F.col("rows_before"))

@@ -1,15 +1,31 @@
 """Yearly temperature means that take in new readings without the earlier ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.domain.temperatures import SITE_YEAR, with_reading_year
+from landfall.operators.reshape import group_sum, union_all
 from landfall.sources.catalog import Database
 
 TABLE = "yearly_temperature"
 DESCRIPTION = "Mean temperature per year and site, with the sums that new readings are added to"
 
 
+def yearly_sums(temperatures: DataFrame) -> DataFrame:
+    """The number (``readings``) and ``total`` of the non-null readings per year and site."""
+    value = F.col("averagetemperature")
+    by_year = with_reading_year(temperatures).groupBy(*SITE_YEAR)
+    return by_year.agg(F.count(value).alias("readings"), F.sum(value).alias("total"))
+
+
+def pooled_means(*parts: DataFrame, counts: Sequence[str] = ("readings",)) -> DataFrame:
+    """Add up several ``yearly_sums``, with the mean in which every reading weighs the same."""
+    sums = group_sum(union_all(parts), SITE_YEAR, [*counts, "total"])
+    return sums.withColumn("avg_temperature", F.try_divide("total", "readings"))
+
+
 def merge_readings(
     database: Database, temperatures: DataFrame, delivery_id: str, table: str = TABLE
 ) -> DataFrame:
@@ -23,18 +39,8 @@ def merge_readings(
     if delivery_id in merged:
         return database.table(table)
 
-    counted = F.col("averagetemperature").isNotNull().cast("bigint")
-    parts = with_reading_year(temperatures).select(
-        *SITE_YEAR,
-        (F.lit(0) if merged else counted).alias("first_readings"),
-        counted.alias("readings"),
-        F.col("averagetemperature").alias("total"),
-    )
-    if merged:
-        parts = parts.unionByName(database.table(table).select(*parts.columns))
-    means = (
-        parts.groupBy(*SITE_YEAR)
-        .agg(*[F.sum(name).alias(name) for name in ("first_readings", "readings", "total")])
-        .withColumn("avg_temperature", F.try_divide("total", "readings"))
-    )
+    stored = [database.table(table)] if merged else []
+    first_readings = F.lit(0) if merged else F.col("readings")
+    delivered = yearly_sums(temperatures).withColumn("first_readings", first_readings)
+    means = pooled_means(*stored, delivered, counts=["first_readings", "readings"])
     return database.replace(table, means, DESCRIPTION, {"deliveries": [*merged, delivery_id]})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.domain.arrivals import admission_number
 from landfall.operators.components import connected_components
 from landfall.operators.joins import fits_broadcast, join_lookup
-from landfall.workspace import set_down
+from landfall.workspace import materialize
 
 
 def traveller_groups(arrivals: DataFrame) -> DataFrame:
@@ -16,9 +16,11 @@ def traveller_groups(arrivals: DataFrame) -> DataFrame:
     record's numbers are each linked to its least one rather than to each other, and only records
     with several numbers enter the graph at all.
     """
-    numbered = arrivals.where(admission_number().isNotNull()).select("cicid", "admnum")
+    numbered = arrivals.where(admission_number().isNotNull()).select(
+        "cicid", F.col("admnum").cast("bigint")
+    )
     filings = numbered.where(F.col("cicid").isNotNull())
-    refiled, count = set_down(
+    refiled, count = materialize(
         filings.groupBy("cicid")
         .agg(F.min("admnum").alias("least"), F.max("admnum").alias("greatest"))
         .where(F.col("least") < F.col("greatest"))

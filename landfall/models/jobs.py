@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.domain.arrivals import with_travel_dates
-from landfall.models import destination, flows, forecast, segments, stay_length, suspects
+from landfall.models import (
+    destination,
+    flows,
+    forecast,
+    late_filings,
+    segments,
+    stay_length,
+    suspects,
+)
 from landfall.sources.catalog import Database
 from landfall.sources.parquet import dataset_path, read_table, read_tables, write_parquet
 from landfall.workspace import new_folder, unique_name
@@ -18,6 +26,9 @@ from landfall.workspace import new_folder, unique_name
 # Models learn from the arrivals before this day, and can be judged on those from it on.
 TRAINING_END = date(2017, 1, 1)
 
+# A day early enough for its late filings to have come in since, so that estimates can be judged.
+REPORTING_DAY = date(2017, 6, 30)
+
 
 def balance_port_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows from ports to states, scaled up to include arrivals of unknown destination."""
@@ -29,11 +40,24 @@ def forecast_port_arrivals(
 ) -> DataFrame:
     """Store each port's forecast for the second half of 2017, beside what happened."""
     rows = forecast.port_forecasts(*read_tables(spark, data_dir, "arrivals", "port_codes"))
-    warehouse = Database.fresh(spark, "warehouse", out_dir)
+    warehouse = Database.in_folder(spark, "warehouse", out_dir)
     return warehouse.replace("port_forecasts", rows, "Forecast monthly arrivals per port")
 
 
-def predict_stay_length(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def estimate_unfiled_arrivals(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
+) -> DataFrame:
+    """Each recent day's arrivals as filed by ``as_of``, scaled up for the filings still to come.
+
+    The latest days always look quiet because their records are not all in. Without this correction
+    every report ends in a slump that isn't there.
+    """
+    return late_filings.completed_counts(read_table(spark, data_dir, "arrivals"), as_of)
+
+
+def predict_stay_length(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Fit and save a model of the length of stay, and score the later arrivals with it."""
     arrivals = with_travel_dates(read_table(spark, data_dir, "arrivals"))
     is_history = F.col("arrival_date") < TRAINING_END
@@ -62,7 +86,7 @@ def impute_destination_state(
 def cluster_cities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort the cities into five demographic segments, and store each segment's centre and size."""
     cities = segments.segment_cities(read_table(spark, data_dir, "city_demographics"))
-    warehouse = Database.fresh(spark, "warehouse", out_dir)
+    warehouse = Database.in_folder(spark, "warehouse", out_dir)
     warehouse.replace("city_segments", segments.segment_centres(cities), "Types of city")
     return cities
 

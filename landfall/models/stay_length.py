@@ -1,22 +1,24 @@
 """Predicting the length of a stay from what is known at entry.
 
-A ridge regression on ln(1 + days), so each feature stretches or shortens a stay by a factor. The
-features are hashed: there is no vocabulary to fit, and a null or unseen value adds nothing.
+A ridge regression on ln(1 + days), so each trait of an arrival, such as its visa class or origin,
+stretches or shortens the stay by a factor. A null, rare or unseen trait leaves it as it is.
 """
 
 import math
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.domain.arrivals import age_band
+from landfall.functions.casts import cast_string
 from landfall.functions.text import match_form
-from landfall.operators.reshape import union_all
 from landfall.workspace import checkpoint
 
-HASH_SLOTS = 1 << 15
+# The commonest traits each get a coefficient. With this few, the regression is solved in one pass.
+COEFFICIENTS = 500
 RIDGE_PENALTY = 0.01
 MAX_PREDICTED_DAYS = 36_500
 
@@ -24,7 +26,7 @@ MAX_PREDICTED_DAYS = 36_500
 PRIOR_STAY_DAYS = 7
 
 
-def _features() -> dict:
+def _features() -> dict[str, Column]:
     return {
         "visa_class": match_form(F.col("visatype")),
         "visa_purpose": F.col("i94visa"),
@@ -36,39 +38,49 @@ def _features() -> dict:
     }
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    names = list(_features())
-    hasher = FeatureHasher(
-        numFeatures=HASH_SLOTS, inputCols=names, categoricalCols=names, outputCol="features"
-    )
-    return hasher.transform(rows)
+def _traits() -> Column:
+    """The feature columns as a list of texts like 'origin=101'; '' for a null feature."""
+    texts = [F.concat(F.lit(f"{name}="), cast_string(F.col(name))) for name in _features()]
+    return F.array(*[F.coalesce(text, F.lit("")) for text in texts]).alias("traits")
 
 
 def fit_stay_model(history: DataFrame, model_dir: str) -> None:
     """Learn from the finished stays among rows from ``with_travel_dates``, and save the model.
 
     Rows with equal features are merged into one weighted row first. That gives the same least
-    squares fit, and the optimiser's passes then cost by distinct combination, not by arrival.
+    squares fit, and all later passes then cost by distinct combination, not by arrival.
     """
-    combinations = (
+    prior = history.sparkSession.range(1, numPartitions=1).select(
+        F.lit(["prior"]), F.lit(math.log1p(PRIOR_STAY_DAYS)), F.lit(1)
+    )
+    combinations = checkpoint(
         history.where(F.col("stay_days").isNotNull())
         .withColumns(_features())
         .groupBy(*_features())
         .agg(F.avg(F.log1p("stay_days")).alias("label"), F.count("*").alias("weight"))
+        .select(_traits(), "label", "weight")
+        .union(prior)
     )
-    prior = history.sparkSession.range(1, numPartitions=1).select(
-        F.lit(math.log1p(PRIOR_STAY_DAYS)).alias("label"), F.lit(1).alias("weight")
-    )
-    regression = LinearRegression(
-        weightCol="weight", regParam=RIDGE_PENALTY, solver="l-bfgs", maxIter=30, tol=1e-4
+    vocabulary = _commonest_traits(combinations)
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
+    regression = LinearRegression(weightCol="weight", regParam=RIDGE_PENALTY, solver="normal")
+    Pipeline(stages=[encoder, regression]).fit(combinations).save(model_dir)
+
+
+def _commonest_traits(combinations: DataFrame) -> list[str]:
+    commonest = (
+        combinations.select(F.explode("traits").alias("trait"), "weight")
+        .where(F.col("trait") != "")
+        .groupBy("trait")
+        .agg(F.sum("weight").alias("stays"))
+        .orderBy(F.desc("stays"), "trait")
     )
-    model = regression.fit(_hashed(checkpoint(union_all([combinations, prior]))))
-    model.write().save(model_dir)
+    return [row.trait for row in commonest.take(COEFFICIENTS)]
 
 
 def predict_stays(entries: DataFrame, model_dir: str) -> DataFrame:
     """Add ``predicted_days`` to arrival rows, with a saved model."""
-    model = LinearRegressionModel.load(model_dir)
-    scored = model.transform(_hashed(entries.withColumns(_features())))
+    model = PipelineModel.load(model_dir)
+    scored = model.transform(entries.withColumns(_features()).select("*", _traits()))
     days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(MAX_PREDICTED_DAYS))
     return scored.select(*entries.columns, days.alias("predicted_days"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from landfall.domain.arrivals import with_travel_dates
 from landfall.operators.joins import fits_broadcast, join_lookup
 from landfall.quality.records import broken_rules
-from landfall.workspace import checkpoint, set_down
+from landfall.workspace import checkpoint, materialize
 
 # The traits whose combinations are learned, and those that are only judged alone.
 PAIRED = ("i94res", "i94port", "i94mode", "i94addr", "i94visa", "visatype", "age", "stay")
@@ -107,7 +107,7 @@ def rank_suspects(arrivals: DataFrame) -> DataFrame:
     """
     records = _with_traits(arrivals)
     checks, surprises = _fit(records)
-    surprises, cell_count = set_down(surprises)
+    surprises, cell_count = materialize(surprises)
     small = fits_broadcast(surprises, cell_count)
 
     names = [" with ".join(dict.fromkeys(check)) for check in checks]

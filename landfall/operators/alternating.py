@@ -19,14 +19,16 @@ class Effect:
     update: Column
 
 
-def alternate(rows: DataFrame, shared: Effect, local: Effect, start: float, steps: int) -> DataFrame:
+def alternate(
+    rows: DataFrame, shared: Effect, local: Effect, start: float, steps: int
+) -> DataFrame:
     """Update ``shared`` and then ``local``, ``steps`` times, and return the rows with both.
 
     The local effect begins at ``start``. Its groups must be of bounded size: its update is a window
-    over its keys, and the rows stay partitioned by them throughout. The shared effect's update is
-    an aggregate, so its groups may be of any size, and only their partial sums are shuffled.
+    over its keys, by which the rows are partitioned and sorted just once. The shared effect's
+    update is an aggregate, so its groups may be of any size, and only partial sums are shuffled.
     """
-    placed = rows.repartition(*local.keys).persist()
+    placed = rows.repartition(*local.keys).sortWithinPartitions(*local.keys).persist()
     try:
         fitted, small = placed.withColumn(local.name, F.lit(start)), None
         for _ in range(steps):

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.operators.reshape import union_all
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
@@ -24,13 +26,14 @@ def latest_per_key(
     )
 
 
+def count_copies(**tables: DataFrame) -> DataFrame:
+    """Every distinct row of tables with equal columns, and its copies in each under that name."""
+    tagged = [rows.withColumn("_table", F.lit(n)) for n, rows in enumerate(tables.values())]
+    counts = [F.count_if(F.col("_table") == n).alias(name) for n, name in enumerate(tables)]
+    return union_all(tagged).groupBy(*tagged[0].drop("_table").columns).agg(*counts)
+
+
 def multiset_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows whose number of copies differs, with ``old_copies`` and ``new_copies``."""
-    is_new = F.col("_is_new")
-    return (
-        old.withColumn("_is_new", F.lit(False))
-        .unionByName(new.withColumn("_is_new", F.lit(True)))
-        .groupBy(*old.columns)
-        .agg(F.count_if(~is_new).alias("old_copies"), F.count_if(is_new).alias("new_copies"))
-        .where(F.col("old_copies") != F.col("new_copies"))
-    )
+    copies = count_copies(old_copies=old, new_copies=new)
+    return copies.where(F.col("old_copies") != F.col("new_copies"))

@@ -1,35 +1,47 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import fits_broadcast, join_lookup
-from landfall.workspace import set_down
+from landfall.workspace import materialize
+
+# A task holds this many edges in memory, in about 200 MB.
+EDGES_PER_TASK_SETTING = "spark.landfall.maxEdgesPerTask"
+DEFAULT_EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of an undirected graph, given as a DataFrame of two integer columns.
+    """Label the nodes of an undirected graph, given as a DataFrame of two bigint columns.
 
     Returns ``node``, ``component`` (the least node connected to it) and ``size`` for every node
-    that has an edge to another. Each step merges every node into a neighbour, which shrinks even a
-    long chain by a constant factor, and finished components drop out. So the number of steps is
-    logarithmic, and they get cheaper as they go.
+    that has an edge to another. Each step merges every node into one that it is connected to, which
+    shrinks even a long chain by a constant factor, and finished components drop out. So the number
+    of steps is at worst logarithmic, and they get cheaper as they go.
     """
-    edges, edge_count = set_down(_simple(edges.toDF("a", "b")))
+    conf = edges.sparkSession.conf
+    edges_per_task = int(conf.get(EDGES_PER_TASK_SETTING, str(DEFAULT_EDGES_PER_TASK)))
+    edges, edge_count = materialize(_simple(edges.toDF("a", "b")))
     node_bound = 2 * edge_count
     merges = []
-    while edge_count:
-        merge, node_count = set_down(_merge_targets(edges, step=len(merges)))
+    while edge_count or not merges:
+        tasks = max(math.ceil(edge_count / edges_per_task), 1)
+        merge, node_count = materialize(_merge_targets(edges, tasks, step=len(merges)))
         small = fits_broadcast(merge, node_count)
         merges.append((merge, small))
         for end in ("a", "b"):
             edges = _follow(edges, end, merge, small)
-        edges, edge_count = set_down(_simple(edges))
+        edges, edge_count = materialize(_simple(edges))
 
-    roots, small = edges.toDF("node", "target"), True
+    roots, small = merges.pop()
     for merge, merge_is_small in reversed(merges):
-        roots, small = _follow(merge, "target", roots, small), merge_is_small
-    roots, _ = set_down(roots)
+        roots, _ = materialize(_follow(merge, "target", roots, small))
+        small = merge_is_small
     groups = roots.groupBy("target").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -43,15 +55,35 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in this step's order."""
+def _merge_targets(edges: DataFrame, tasks: int, step: int) -> DataFrame:
+    """For each node, the first in this step's random order of those that some task links it to.
+
+    Edges are dealt out by both ends, so a hub's edges are spread over all tasks like any others.
+    """
 
     def priority(name: str) -> Column:
         return F.xxhash64(F.lit(step), name)
 
-    first = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
+    def link_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
+        a, b, *priorities = (each.to_numpy() for each in pa.Table.from_batches(held).columns)
+        nodes, seen_at, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+        order = np.argsort(np.concatenate(priorities)[seen_at])
+        nodes, ends = nodes[order], np.argsort(order)[ends].reshape(2, -1)
+        # Union-find on arrays: hang the later root of every edge under the earlier, then flatten.
+        root = np.arange(len(nodes))
+        while not np.array_equal(*root[ends]):
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "target": nodes[root]})
+
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("target"))
+        edges.repartition(tasks, "a", "b")
+        .select("a", "b", priority("a"), priority("b"))
+        .mapInArrow(link_within_task, "node bigint, target bigint")
         .groupBy("node")
         .agg(F.min_by("target", priority("target")).alias("target"))
     )

@@ -51,8 +51,18 @@ def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
+    return _join_on(left, right, on, how, null_safe=True)
+
+
+def _join_on(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool
+) -> DataFrame:
+    """Join on equally named keys. The left columns keep their order, and the right ones follow."""
     renamed = {key: f"_right_{key}" for key in on}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    condition = [
+        column(key).eqNullSafe(column(other)) if null_safe else column(key) == column(other)
+        for key, other in renamed.items()
+    ]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -74,13 +84,12 @@ def join_lookup(
         raise ValueError(f"A lookup join cannot be {how!r}")
     if rows.select(*on).dtypes != lookup.select(*on).dtypes:
         raise TypeError(f"The key columns {list(on)} must have the same types on both sides")
-    join = join_null_safe if null_safe else type(rows).join
-    added = [] if how in ("semi", "anti") else [name for name in lookup.columns if name not in on]
-    if fits_broadcast(lookup) if small is None else small:
-        joined = join(rows, F.broadcast(lookup), list(on), how)
-    else:
-        joined = join(*_salt_hot_keys(rows, lookup, on), [*on, SALT], how)
-    return joined.select(*map(column, [*rows.columns, *added]))
+    if small is None:
+        small = fits_broadcast(lookup)
+    if small:
+        return _join_on(rows, F.broadcast(lookup), on, how, null_safe)
+    salted_rows, salted_lookup = _salt_hot_keys(rows, lookup, on)
+    return _join_on(salted_rows, salted_lookup, [*on, SALT], how, null_safe).drop(SALT)
 
 
 def _salt_hot_keys(
@@ -127,7 +136,9 @@ def star_join(fact: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     def measured_lookup(dimension: Dimension) -> tuple[DataFrame, bool]:
         least = [F.min(source).alias(name) for name, source in dimension.attributes.items()]
         lookup = dimension.rows.groupBy(F.col(dimension.key).alias("_key")).agg(*least)
-        return lookup, fits_broadcast(lookup)
+        # The ungrouped rows are at least as large, and measuring them takes no shuffle by key.
+        ungrouped = dimension.rows.select(*{dimension.key, *dimension.attributes.values()})
+        return lookup, fits_broadcast(ungrouped)
 
     lookups = for_each(fact.sparkSession, measured_lookup, dimensions)
     for dimension, (lookup, small) in zip(dimensions, lookups):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.joins import fits_broadcast, join_lookup, join_null_safe
 from landfall.session import shuffle_partitions
-from landfall.workspace import checkpoint, set_down
+from landfall.workspace import checkpoint, materialize
 
 GROUP_LIMIT_SETTING = "spark.landfall.maxWindowRows"
 DEFAULT_GROUP_LIMIT = 100_000
@@ -64,7 +64,7 @@ class OrderedGroups:
         large = large.drop("_rows")
         small = fits_broadcast(large)
         slices = min(math.ceil(large_rows / limit), shuffle_partitions(spark))
-        sliced, _ = set_down(
+        sliced, _ = materialize(
             join_lookup(rows, large, keys, "semi", null_safe=True, small=small)
             .repartitionByRange(slices, *keys, *order)
             .withColumn(SLICE, F.spark_partition_id())

@@ -33,6 +33,12 @@ def group_avg(rows: DataFrame, keys: Sequence[str], value: str, alias: str) -> D
     return rows.groupBy(*map(column, keys)).agg(F.avg(column(value)).alias(alias))
 
 
+def group_sum(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The sum of each value column per key, under its own name, so sums can be summed again."""
+    sums = [F.sum(column(name)).alias(name) for name in values]
+    return rows.groupBy(*map(column, keys)).agg(*sums)
+
+
 def regroup_avg(rows: DataFrame, key_positions: Sequence[int], value: str, alias: str) -> DataFrame:
     """The unweighted mean of rows that are already means, with the keys given by position."""
     return group_avg(rows, columns_at(rows, key_positions), value, alias)

@@ -1,14 +1,16 @@
-"""A staging database over source tables that are already in Parquet, with no CSV step."""
+"""The load from source tables that are already in Parquet, with no CSV step."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.concurrency import for_each
 from landfall.operators.reshape import project_alias
 from landfall.plans import staging
+from landfall.plans.warehouse import WAREHOUSE_TABLES, WarehouseTable, build_tables
 from landfall.sources.catalog import Database
 from landfall.sources.parquet import dataset_path, read_parquet, write_parquet
+from landfall.workspace import new_folder
 
 # The source table behind each staging table.
 SOURCE_TABLES = {
@@ -47,3 +49,17 @@ def stage_extracts(database: Database, data_dir: str, tables: Iterable[str]) ->
         database.register(table, path, rows.schema)
 
     for_each(database.spark, stage, tables)
+
+
+def load_extracts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tables: Sequence[WarehouseTable] = WAREHOUSE_TABLES,
+) -> tuple[Database, Database]:
+    """Stage what the warehouse tables need and build them. Returns staging and the warehouse."""
+    out_dir = out_dir or new_folder(spark, "load")
+    staged = Database.in_folder(spark, "staging", f"{out_dir}/staging")
+    built = Database.in_folder(spark, "warehouse", f"{out_dir}/warehouse")
+    stage_extracts(staged, data_dir, [table.source for table in tables if not table.from_warehouse])
+    return staged, build_tables(spark, staged.name, built.name, built.folder, tables)

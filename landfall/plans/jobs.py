@@ -3,69 +3,63 @@
 A job that stores tables puts them under ``out_dir``, by default a new folder in the shared one.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.plans import star_schema, warehouse
-from landfall.plans.extracts import stage_extracts
-from landfall.plans.warehouse import WAREHOUSE_TABLES, WarehouseTable, build_tables, table_report
-from landfall.sources.catalog import Database
+from landfall.plans.extracts import load_extracts
+from landfall.plans.warehouse import WAREHOUSE_TABLES, WarehouseTable, table_report
 from landfall.sources.parquet import read_tables
-from landfall.workspace import new_folder, unique_name
 
 
 def _build(
-    spark: SparkSession, data_dir: str, out_dir: str | None, tables: Sequence[WarehouseTable]
-) -> Database:
-    """Stage what the tables need and build them, in two databases of their own."""
-    out_dir = out_dir or new_folder(spark, "load")
-    staging = Database.fresh(spark, "staging", f"{out_dir}/staging")
-    stage_extracts(staging, data_dir, [table.source for table in tables if not table.from_warehouse])
-    return build_tables(spark, staging.name, unique_name("warehouse"), f"{out_dir}/warehouse", tables)
+    spark: SparkSession, data_dir: str, out_dir: str | None, *tables: WarehouseTable
+) -> DataFrame:
+    """Build the tables, and read back the last."""
+    _, built = load_extracts(spark, data_dir, out_dir, tables)
+    return tables[-1].read(built)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the fact table and all six dimensions, and report on each stored table."""
-    built = _build(spark, data_dir, out_dir, WAREHOUSE_TABLES)
+    _, built = load_extracts(spark, data_dir, out_dir)
     return table_report(built, [table.name for table in WAREHOUSE_TABLES]).drop("is_external")
 
 
 def fact_immigration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the fact table: one row per filing, with dates decoded."""
-    return warehouse.FACT.read(_build(spark, data_dir, out_dir, [warehouse.FACT]))
+    return _build(spark, data_dir, out_dir, warehouse.FACT)
 
 
 def dim_country(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the dimension of countries of origin."""
-    return warehouse.COUNTRY.read(_build(spark, data_dir, out_dir, [warehouse.COUNTRY]))
+    return _build(spark, data_dir, out_dir, warehouse.COUNTRY)
 
 
 def dim_port(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the dimension of ports of entry."""
-    return warehouse.PORT.read(_build(spark, data_dir, out_dir, [warehouse.PORT]))
+    return _build(spark, data_dir, out_dir, warehouse.PORT)
 
 
 def dim_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the dimension of destination states."""
-    return warehouse.STATE.read(_build(spark, data_dir, out_dir, [warehouse.STATE]))
+    return _build(spark, data_dir, out_dir, warehouse.STATE)
 
 
 def dim_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the fact table, and from it the calendar of arrival dates."""
-    return warehouse.TIME.read(_build(spark, data_dir, out_dir, [warehouse.FACT, warehouse.TIME]))
+    return _build(spark, data_dir, out_dir, warehouse.FACT, warehouse.TIME)
 
 
 def dim_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the dimension of yearly mean temperatures at United States sites."""
-    return warehouse.WEATHER.read(_build(spark, data_dir, out_dir, [warehouse.WEATHER]))
+    return _build(spark, data_dir, out_dir, warehouse.WEATHER)
 
 
 def dim_city_demographics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Build the dimension of cities, with one population column per race."""
-    return warehouse.CITY.read(_build(spark, data_dir, out_dir, [warehouse.CITY]))
+    return _build(spark, data_dir, out_dir, warehouse.CITY)
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.settings import Settings
-from landfall.sources.catalog import Database, run_templated_sql
+from landfall.sources.catalog import run_templated_sql
 
 ARRIVALS_BY_STATE = """
     SELECT i94addr AS destination_state, count(*) AS arrivals
@@ -19,7 +19,7 @@ def build_mart(
 
     The query names the environment's databases by the parameters ``:staging`` and ``:warehouse``.
     """
-    warehouse = Database(spark, settings.warehouse_db, settings.warehouse_dir)
+    warehouse = settings.warehouse(spark)
     rows = run_templated_sql(spark, query, staging=settings.staging_db, warehouse=warehouse.name)
     return warehouse.replace(table, rows, description)
 

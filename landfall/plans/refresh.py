@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from landfall.concurrency import for_each
 from landfall.operators.reshape import union_all
 from landfall.plans.staging import (
-    STAGING_RULES,
     STAGING_TABLES,
     RawFile,
     StagingRule,
@@ -18,11 +17,11 @@ from landfall.plans.staging import (
     find_raw_files,
     register_staged,
     stage_file,
+    warehouse_rules,
 )
 from landfall.plans.warehouse import WAREHOUSE_TABLES, WarehouseTable, build_waves, table_report
 from landfall.settings import Settings
 from landfall.sources import storage
-from landfall.sources.catalog import Database
 from landfall.sources.parquet import dataset_path
 
 log = logging.getLogger(__name__)
@@ -37,7 +36,7 @@ def refresh_warehouse(
     staging_db: str,
     warehouse_db: str,
     *,
-    rules: Mapping[str, StagingRule] = STAGING_RULES,
+    rules: Mapping[str, StagingRule] | None = None,
     tables: Sequence[WarehouseTable] = WAREHOUSE_TABLES,
     required: Sequence[str] = STAGING_TABLES,
     resume: bool = True,
@@ -52,13 +51,13 @@ def refresh_warehouse(
     its raw files have not changed. After a finished run, or with ``resume=False``, all is redone.
     """
     settings = Settings(staging_db, warehouse_db, out_dir, raw_dir)
+    rules = warehouse_rules() if rules is None else rules
     files = find_raw_files(spark, raw_dir)
     names = catalog_names(raw.table_name for raw in files)
     if missing := sorted(set(required) - set(names.values())):
         raise FileNotFoundError(f"{raw_dir} has no CSV file for: {', '.join(missing)}")
 
-    staging = Database(spark, staging_db, settings.staging_dir)
-    warehouse = Database(spark, warehouse_db, settings.warehouse_dir)
+    staging, warehouse = settings.staging(spark), settings.warehouse(spark)
     if not resume:
         _close_run(spark, out_dir, "abandoned")
     run = _open_run(spark, out_dir)

@@ -1,22 +1,30 @@
 """Staging: each raw CSV file becomes one Parquet dataset, and each dataset an external table."""
 
+import logging
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from landfall.concurrency import for_each
+from landfall.domain.arrivals import ARRIVALS_SCHEMA
 from landfall.functions.dates import date_from_epoch_days, parse_iso_date
 from landfall.functions.text import column
 from landfall.operators.reshape import group_avg, union_all
 from landfall.sources import storage
 from landfall.sources.catalog import Database
-from landfall.sources.csv_files import read_csv
-from landfall.sources.discovery import csv_inputs, list_folder
+from landfall.sources.csv_files import is_malformed_line, read_csv
+from landfall.sources.discovery import csv_objects, list_folder
 from landfall.sources.parquet import dataset_path, write_parquet
 
+log = logging.getLogger(__name__)
+
 # The staging tables of a full load.
 ARRIVALS = "immigration_data_sample"
 COUNTRIES = "uscountry"
@@ -47,9 +55,11 @@ MAX_RAW_FILES = 10_000
 
 def yearly_temperatures(readings: DataFrame) -> DataFrame:
     """One mean per year and site. Readings without a real date are kept, under a null year."""
-    dated = readings.withColumn("year", F.year(parse_iso_date(F.col("dt"))))
+    year = F.year(parse_iso_date(F.col("dt")))
+    degrees = F.col("AverageTemperature").try_cast("double")
+    dated = readings.withColumns({"year": year, "degrees": degrees})
     keys = ["year", "City", "Country", "Latitude", "Longitude"]
-    return group_avg(dated, keys, "AverageTemperature", "AverageTemperature")
+    return group_avg(dated, keys, "degrees", "AverageTemperature")
 
 
 def rename_demographics(rows: DataFrame) -> DataFrame:
@@ -74,12 +84,37 @@ COPY = StagingRule()
 # Rules by exact file stem; any other file is copied. Dates and coordinates are left as text
 # because inference would read '2012-1' as a date and merge '7.0' with '7.00'.
 STAGING_RULES = {
-    "GlobalLandTemperaturesByCity": StagingRule(
-        schema="AverageTemperature double", infer=False, transform=yearly_temperatures
-    ),
+    "GlobalLandTemperaturesByCity": StagingRule(infer=False, transform=yearly_temperatures),
     "us-cities-demographics": StagingRule(sep=";", transform=rename_demographics),
 }
 
+# The types expected in the files that feed the warehouse, by file stem.
+EXPECTED_TYPES = {
+    ARRIVALS: ARRIVALS_SCHEMA,
+    COUNTRIES: "code bigint, i94ctry string",
+    PORTS: "id string, port string",
+    STATES: "code string, state string",
+    "us-cities-demographics": (
+        "City string, State string, `Median Age` double, `Male Population` int, "
+        "`Female Population` int, `Total Population` int, `Number of Veterans` int, "
+        "`Foreign-born` int, `Average Household Size` double, `State Code` string, Race string, "
+        "Count int"
+    ),
+}
+
+
+def warehouse_rules(overrides: Mapping[str, Mapping] | None = None) -> dict[str, StagingRule]:
+    """The staging rules with the expected types declared, and any fields overridden by file stem.
+
+    Declared types save a pass over each file, keep the leading zeros of codes, and stop a column
+    from changing between int and bigint with the values that a delivery happens to hold.
+    """
+    rules = dict(STAGING_RULES)
+    declared = {stem: {"schema": schema} for stem, schema in EXPECTED_TYPES.items()}
+    for stem, fields in [*declared.items(), *(overrides or {}).items()]:
+        rules[stem] = replace(rules.get(stem, COPY), **fields)
+    return rules
+
 
 @dataclass(frozen=True)
 class RawFile:
@@ -93,11 +128,12 @@ class RawFile:
 
 def find_raw_files(spark: SparkSession, raw_dir: str) -> list[RawFile]:
     """The CSV files under a folder, largest first. Fails if two would become the same table."""
-    found = csv_inputs(list_folder(spark, raw_dir), prefix="")
+    found = csv_objects(list_folder(spark, raw_dir), prefix="")
     rows = found.orderBy(F.desc("size_bytes"), "object_name").take(MAX_RAW_FILES + 1)
     if len(rows) > MAX_RAW_FILES:
         raise ValueError(f"{raw_dir} holds more than {MAX_RAW_FILES} separate CSV files")
-    if clashes := sorted(row.object_name for row in rows if row.collides):
+    claims = Counter(row.table_name for row in rows)
+    if clashes := sorted(row.object_name for row in rows if claims[row.table_name] > 1):
         raise ValueError(f"These files would overwrite each other: {', '.join(clashes)}")
     return [
         RawFile(f"{raw_dir}/{row.object_name}", row.stem, row.table_name, row.fingerprint)
@@ -105,10 +141,30 @@ def find_raw_files(spark: SparkSession, raw_dir: str) -> list[RawFile]:
     ]
 
 
-def convert_csv(spark: SparkSession, source: str, target: str, rule: StagingRule = COPY) -> DataFrame:
-    """Write a CSV file as a Parquet dataset, replacing earlier output, and return it as stored."""
-    rows = read_csv(spark, source, rule.sep, rule.schema, rule.infer, rule.multiline)
-    return write_parquet(rule.transform(rows) if rule.transform else rows, target, rule.partition_by)
+def convert_csv(
+    spark: SparkSession, source: str, target: str, rule: StagingRule = COPY
+) -> DataFrame:
+    """Write a CSV file as a Parquet dataset, replacing earlier output, and return it as stored.
+
+    A value is never lost to a declared type. If a line doesn't fit the rule's schema, the file is
+    converted again with inferred types for all but its text columns, or fails if the rule forbids
+    inference.
+    """
+
+    def convert(schema: StructType | str | None, strict: bool) -> DataFrame:
+        rows = read_csv(spark, source, rule.sep, schema, rule.infer, rule.multiline, strict)
+        staged = rule.transform(rows) if rule.transform else rows
+        return write_parquet(staged, target, rule.partition_by)
+
+    try:
+        return convert(rule.schema, strict=bool(rule.schema))
+    except (Py4JJavaError, PySparkException) as error:
+        if not (rule.infer and is_malformed_line(error)):
+            raise
+    log.warning("%s doesn't fit its declared types, so they are inferred", source)
+    declared = StructType.fromDDL(rule.schema)
+    text_columns = [field for field in declared if isinstance(field.dataType, StringType)]
+    return convert(StructType(text_columns), strict=False)
 
 
 def stage_file(
@@ -179,7 +235,8 @@ def register_staged(
     """
     if table_names is None:
         folders = storage.child_names(staging.spark, staging_dir)
-        table_names = [name.removesuffix(".parquet") for name in folders if name.endswith(".parquet")]
+        datasets = [name for name in folders if name.endswith(".parquet")]
+        table_names = [name.removesuffix(".parquet") for name in datasets]
     names = catalog_names(table_names)
 
     def register(dataset: str) -> None:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.domain.arrivals import with_travel_dates
 from landfall.operators.profile import profile_columns
-from landfall.quality import demographics, keys, records
+from landfall.plans.extracts import load_extracts
+from landfall.quality import demographics, drift, keys, reconciliation, records
 from landfall.sources.parquet import read_table, read_tables, write_datasets
 from landfall.workspace import new_folder
 
@@ -53,3 +54,34 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def demographics_pivot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities whose rows the city dimension misrepresents."""
     return demographics.pivot_problems(read_table(spark, data_dir, "city_demographics"))
+
+
+def repair_arrival_codes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the arrivals to ``repaired``, with mistyped port and state codes put right.
+
+    A code that is only padded or in the wrong case finds no name in a join, and splits its port's
+    or state's figures in every report.
+    """
+    repaired = keys.with_repaired_codes(*_arrivals_and_codes(spark, data_dir))
+    return write_datasets(out_dir or new_folder(spark, "repaired"), repaired=repaired)["repaired"]
+
+
+def arrival_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the mix of each coded column changed from one filing month to the next.
+
+    A sender that renumbers its codes or stops filling a column breaks no rule for single records.
+    It shows here as a month that stands out.
+    """
+    return drift.code_drift(read_table(spark, data_dir, "arrivals"))
+
+
+def reconcile_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Build the warehouse, and compare its control totals with those of staging.
+
+    This is the sign-off for a load: it accounts for the rows, dates and people that did not arrive.
+    """
+    return reconciliation.control_totals(*load_extracts(spark, data_dir, out_dir))

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.casts import cast_string
-from landfall.functions.text import match_form
+from landfall.functions.text import match_form, names_where
+from landfall.operators.joins import fits_broadcast, join_lookup
 from landfall.operators.reshape import union_all
 from landfall.plans.warehouse import COUNTRY, PORT, STATE
+from landfall.workspace import checkpoint
 
 CODE = ["dimension", "code"]
 
@@ -40,20 +42,41 @@ def faulty_codes(arrivals: DataFrame, listed: DataFrame) -> DataFrame:
     return faulty.join(_used_codes(arrivals), CODE, "left").fillna({"fact_rows": 0})
 
 
+def _repairs(listed: DataFrame) -> DataFrame:
+    """The least listed code, as ``suggested_code``, for each dimension and ``loose`` spelling."""
+    loose = match_form(F.col("code")).alias("loose")
+    return listed.groupBy("dimension", loose).agg(F.min("code").alias("suggested_code"))
+
+
 def orphan_codes(arrivals: DataFrame, listed: DataFrame) -> DataFrame:
     """Codes in use that no list holds, with their share of the rows and a likely repair.
 
     ``suggested_code`` is a listed code that differs only in case or surrounding spaces.
     """
-    loose = match_form(F.col("code"))
-    repairs = listed.groupBy("dimension", loose.alias("loose")).agg(
-        F.min("code").alias("suggested_code")
-    )
-    all_rows = arrivals.agg(F.count("*")).scalar()
+    share = F.col("fact_rows") / arrivals.agg(F.count("*")).scalar()
     return (
         _used_codes(arrivals)
         .join(listed.select(*CODE).distinct(), CODE, "anti")
-        .withColumn("loose", loose)
-        .join(repairs, ["dimension", "loose"], "left")
-        .select(*CODE, "fact_rows", (F.col("fact_rows") / all_rows).alias("share"), "suggested_code")
+        .withColumn("loose", match_form(F.col("code")))
+        .join(_repairs(listed), ["dimension", "loose"], "left")
+        .select(*CODE, "fact_rows", share.alias("share"), "suggested_code")
     )
+
+
+def with_repaired_codes(arrivals: DataFrame, listed: DataFrame) -> DataFrame:
+    """The arrivals with the repairs that ``orphan_codes`` suggests for their ports and states.
+
+    A listed code always stays, as does one that resembles none. ``repaired`` names the columns that
+    were changed; it is '' if none was.
+    """
+    orphans = orphan_codes(arrivals, listed).select(*CODE, "suggested_code")
+    repairs = checkpoint(orphans.where(F.col("suggested_code").isNotNull()))
+    small = fits_broadcast(repairs)
+    dimensions = {"i94port": PORT.name, "i94addr": STATE.name}
+    matched = arrivals
+    for name, dimension in dimensions.items():
+        lookup = repairs.where(F.col("dimension") == dimension).drop("dimension")
+        matched = join_lookup(matched, lookup.toDF(name, f"new_{name}"), [name], small=small)
+    changed = names_where({name: F.col(f"new_{name}").isNotNull() for name in dimensions})
+    repaired = matched.withColumns({name: F.coalesce(f"new_{name}", name) for name in dimensions})
+    return repaired.select(*arrivals.columns, changed.alias("repaired"))

@@ -59,7 +59,7 @@ def port_origin_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a calendar without gaps that covers departures too, with each day's traffic."""
     days = periods.gap_free_calendar(read_table(spark, data_dir, "arrivals"))
-    warehouse = Database.fresh(spark, "warehouse", out_dir)
+    warehouse = Database.in_folder(spark, "warehouse", out_dir)
     return warehouse.replace("d_calendar", days, "Every day with its arrivals and departures")
 
 
@@ -73,7 +73,7 @@ def approx_distinct_admissions(
 ) -> DataFrame:
     """Store a sketch of admission numbers per port and year, and estimate all levels from those."""
     sketches = periods.admission_sketches(read_table(spark, data_dir, "arrivals"))
-    warehouse = Database.fresh(spark, "warehouse", out_dir)
+    warehouse = Database.in_folder(spark, "warehouse", out_dir)
     stored = warehouse.replace("admission_sketches", sketches, "Admission numbers by port and year")
     return periods.admission_estimates(stored)
 
@@ -103,6 +103,14 @@ def repeat_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.repeat_visits(read_table(spark, data_dir, "arrivals"))
 
 
+def return_visit_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's first-time visitors came back within 90, 180 and 365 days.
+
+    It tells growth that comes from new visitors from growth that comes from regulars.
+    """
+    return stays.return_rates(read_table(spark, data_dir, "arrivals"))
+
+
 def state_arrivals_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's arrivals per thousand residents of its cities."""
     tables = read_tables(spark, data_dir, "arrivals", "state_codes", "city_demographics")

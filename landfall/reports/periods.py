@@ -67,29 +67,30 @@ def _periods() -> Column:
 
 
 def calendar_rollup(arrivals: DataFrame) -> DataFrame:
-    """Arrivals and exact distinct records, admissions and ports by month, quarter, year and overall.
+    """Arrivals and exact distinct records, admissions and ports by month, quarter, year and in all.
 
     A rollup with three distinct counts would copy every row sixteen times. Here each value is
     reduced to the set of months of each year in which it occurs. There are at most 4,096 such sets
     a year, and a period's distinct count is the number of values whose set overlaps it.
     """
-    dated = dated_arrivals(arrivals).select(
+    in_its_year = F.struct(
         calendar_year(F.col("arrival_date")).alias("year"),
         F.expr("shiftleft(1, month(arrival_date))").alias("months"),
+    )
+    overall = F.struct(F.lit(None).cast("bigint").alias("year"), F.lit(WHOLE_SPAN).alias("months"))
+    dated = dated_arrivals(arrivals).select(
+        F.inline(F.array(in_its_year, overall)),
         F.col("cicid").alias("records"),
         admission_number().alias("admissions"),
         F.col("i94port").alias("ports"),
     )
-    overall = {"year": F.lit(None).cast("bigint"), "months": F.lit(WHOLE_SPAN)}
     measures = ["arrivals", "records", "admissions", "ports"]
 
     def tally(measure: str) -> DataFrame:
-        yearly = ever = dated
+        counted = dated
         if measure != "arrivals":
             known = dated.where(F.col(measure).isNotNull())
-            yearly = known.groupBy(measure, "year").agg(F.bit_or("months").alias("months"))
-            ever = known.select(measure).distinct()
-        counted = union_all([yearly, ever.withColumns(overall)])
+            counted = known.groupBy(measure, "year").agg(F.bit_or("months").alias("months"))
         return counted.groupBy("year", "months").agg(F.count("*").alias(measure))
 
     return (
@@ -103,11 +104,13 @@ def calendar_rollup(arrivals: DataFrame) -> DataFrame:
 
 def admission_sketches(arrivals: DataFrame) -> DataFrame:
     """Per port and year: the rows with a known admission number, and a sketch of those numbers."""
+    year = calendar_year(F.col("arrival_date"))
+    sketch = F.hll_sketch_agg("admnum", SKETCH_BITS)
     return (
         dated_arrivals(arrivals)
         .where(F.col("i94port").isNotNull() & admission_number().isNotNull())
-        .groupBy(F.col("i94port").alias("port_id"), calendar_year(F.col("arrival_date")).alias("year"))
-        .agg(F.count("*").alias("arrivals"), F.hll_sketch_agg("admnum", SKETCH_BITS).alias("sketch"))
+        .groupBy(F.col("i94port").alias("port_id"), year.alias("year"))
+        .agg(F.count("*").alias("arrivals"), sketch.alias("sketch"))
     )
 
 

@@ -4,9 +4,10 @@ Windows here run over counts per day or per length of stay. The calendar bounds
 with a third of all arrivals makes no larger a window than any other.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from landfall.domain.arrivals import admission_number, dated_arrivals, visits, with_travel_dates
@@ -14,53 +15,52 @@ from landfall.domain.arrivals import admission_number, dated_arrivals, visits, w
 OBSERVATION_END = date(2017, 12, 31)
 
 
-def stay_statistics(arrivals: DataFrame) -> DataFrame:
-    """Mean, longest and exact percentiles of the stays per origin and visa type.
+def _stay_histogram(arrivals: DataFrame, **keys: str) -> GroupedData:
+    """One row per length of stay in each group, with running totals, grouped for ``_percentile``.
 
-    A percentile is the least stay with that share of the stays at or below it.
+    ``keys`` gives each grouping column's new name and the column of the arrivals behind it.
     """
-    keys = ["country_of_origin", "visa_type"]
     group = Window.partitionBy(*keys).orderBy("stay_days")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def percentile(percent: int) -> Column:
-        is_reached = F.col("stays_so_far") * 100 >= F.col("all_stays") * percent
-        return F.min(F.when(is_reached, F.col("stay_days")))
-
     return (
         with_travel_dates(arrivals)
-        .withColumnsRenamed({"i94res": "country_of_origin", "visatype": "visa_type"})
-        .groupBy(*keys, "stay_days")
+        .groupBy(*[F.col(source).alias(name) for name, source in keys.items()], "stay_days")
         .agg(F.count("*").alias("rows"), F.count("stay_days").alias("stays"))
         .withColumn("stays_so_far", F.sum("stays").over(group))
         .withColumn("all_stays", F.sum("stays").over(whole_group))
         .groupBy(*keys)
-        .agg(
-            F.sum("rows").alias("arrivals"),
-            F.sum("stays").alias("stays"),
-            F.try_divide(F.sum(F.expr("stay_days * stays")), F.sum("stays")).alias("mean_days"),
-            percentile(50).alias("median_days"),
-            percentile(90).alias("p90_days"),
-            F.max("stay_days").alias("max_days"),
-        )
     )
 
 
-def stay_quantiles(arrivals: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Estimated median, 90% and 99% stay per port. A rank is off by at most 1 in ``accuracy``."""
-    shares = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
-    quantiles = F.percentile_approx("stay_days", list(shares.values()), accuracy)
-    return (
-        with_travel_dates(arrivals)
-        .where(F.col("stay_days").isNotNull())
-        .groupBy(F.col("i94port").alias("port_id"))
-        .agg(
-            F.count("*").alias("stays"),
-            *[quantiles[index].alias(name) for index, name in enumerate(shares)],
-        )
+def _percentile(percent: int) -> Column:
+    """The least stay with that share of the group's stays at or below it."""
+    is_reached = F.col("stays_so_far") * 100 >= F.col("all_stays") * percent
+    return F.min(F.when(is_reached, F.col("stay_days")))
+
+
+def stay_statistics(arrivals: DataFrame) -> DataFrame:
+    """Mean, longest and exact percentiles of the stays per origin and visa type."""
+    return _stay_histogram(arrivals, country_of_origin="i94res", visa_type="visatype").agg(
+        F.sum("rows").alias("arrivals"),
+        F.sum("stays").alias("stays"),
+        F.try_divide(F.sum(F.expr("stay_days * stays")), F.sum("stays")).alias("mean_days"),
+        _percentile(50).alias("median_days"),
+        _percentile(90).alias("p90_days"),
+        F.max("stay_days").alias("max_days"),
     )
 
 
+def stay_quantiles(arrivals: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Quantiles of the stays of each port that has any.
+
+    Stays are whole days, so a histogram is as small as a quantile sketch, merges just as well, and
+    has no error.
+    """
+    quantiles = [_percentile(percent).alias(f"p{percent}_days") for percent in percents]
+    by_port = _stay_histogram(arrivals, port_id="i94port")
+    return by_port.agg(F.sum("stays").alias("stays"), *quantiles).where(F.col("stays") > 0)
+
+
 def visitors_present(arrivals: DataFrame) -> DataFrame:
     """Per state and day with any movement: who arrived, who left, and who is there at its end."""
     so_far = Window.partitionBy("destination_state").orderBy("date")
@@ -101,7 +101,7 @@ def survival_curves(arrivals: DataFrame, end: date = OBSERVATION_END) -> DataFra
 
 
 def repeat_visits(arrivals: DataFrame) -> DataFrame:
-    """The visits of each admission number that has several, in order, with the time away between."""
+    """The visits of each admission number that has several, in order, with the gaps between."""
     in_order = Window.partitionBy("admnum").orderBy("day_number")
     return (
         dated_arrivals(arrivals)
@@ -120,3 +120,23 @@ def repeat_visits(arrivals: DataFrame) -> DataFrame:
         .where((F.col("visit_no") > 1) | F.col("next_visit").isNotNull())
         .drop("day_number", "next_visit")
     )
+
+
+def return_rates(arrivals: DataFrame, horizons: Sequence[int] = (90, 180, 365)) -> DataFrame:
+    """Per month of first visit: the admission numbers, and how many came back within each horizon.
+
+    A cohort that is younger than a horizon has not had all of it to come back in.
+    """
+    in_order = Window.partitionBy("admnum").orderBy("arrival_date")
+    gap = F.datediff(F.lead("arrival_date").over(in_order), "arrival_date")
+    returned = [F.count_if(F.col("gap") <= days).alias(f"back_in_{days}_days") for days in horizons]
+    return (
+        dated_arrivals(arrivals)
+        .where(admission_number().isNotNull())
+        .select("admnum", "arrival_date")
+        .distinct()
+        .withColumns({"visit_no": F.row_number().over(in_order), "gap": gap})
+        .where(F.col("visit_no") == 1)
+        .groupBy(month_start(F.col("arrival_date")).alias("first_month"))
+        .agg(F.count("*").alias("travellers"), *returned)
+    )

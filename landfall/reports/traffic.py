@@ -13,28 +13,28 @@ from landfall.domain.lookups import country_names, port_names, state_names
 from landfall.functions.casts import cast_string
 from landfall.functions.dates import calendar_parts, calendar_year, sunday_week
 from landfall.functions.text import match_form
-from landfall.operators.joins import join_lookup
-from landfall.operators.reshape import spread
-from landfall.workspace import checkpoint
+from landfall.operators.similarity import cosine_similarities
 
 WEEKDAYS = ("sunday", "monday", "tuesday", "wednesday", "thursday", "friday", "saturday")
 
 
 def monthly_origins(arrivals: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Arrivals per country and month, with the month's share and the growth over a year before."""
-    parts = calendar_parts(F.col("arrival_date"))
-    month = Window.partitionBy("year", "month")
-    year_before = (
-        Window.partitionBy("country_of_origin", "month").orderBy("year").rangeBetween(-1, -1)
-    )
-    return (
+    counts = (
         dated_arrivals(arrivals)
         .groupBy(
             F.col("i94res").alias("country_of_origin"),
-            parts["year"].alias("year"),
-            parts["month"].alias("month"),
+            calendar_year(F.col("arrival_date")).alias("year"),
+            F.month("arrival_date").cast("bigint").alias("month"),
         )
         .agg(F.count("*").alias("arrivals"))
+    )
+    month_totals = counts.groupBy("year", "month").agg(F.sum("arrivals").alias("total"))
+    year_before = (
+        Window.partitionBy("country_of_origin", "month").orderBy("year").rangeBetween(-1, -1)
+    )
+    return (
+        counts.join(month_totals, ["year", "month"])
         .join(country_names(country_codes), "country_of_origin", "left")
         .select(
             "country_of_origin",
@@ -42,7 +42,7 @@ def monthly_origins(arrivals: DataFrame, country_codes: DataFrame) -> DataFrame:
             "month",
             "country_name",
             "arrivals",
-            (F.col("arrivals") / F.sum("arrivals").over(month)).alias("month_share"),
+            (F.col("arrivals") / F.col("total")).alias("month_share"),
             F.coalesce(F.sum("arrivals").over(year_before), F.lit(0)).alias("prior_year_arrivals"),
         )
         .withColumn("growth_factor", F.try_divide("arrivals", "prior_year_arrivals"))
@@ -52,17 +52,22 @@ def monthly_origins(arrivals: DataFrame, country_codes: DataFrame) -> DataFrame:
 def top_origins(
     arrivals: DataFrame, state_codes: DataFrame, country_codes: DataFrame, places: int = 5
 ) -> DataFrame:
-    """The countries that send the most arrivals to each listed state; ties go to the lesser code."""
-    state = Window.partitionBy("state_id")
-    ranking = state.orderBy(F.desc("arrivals"), "country_of_origin")
-    return (
-        arrivals.where(F.col("i94res").isNotNull())
+    """The countries that send the most arrivals to each listed state; ties go to the lesser code.
+
+    The ranking is the only window, so Spark passes on just each task's own leaders to it.
+    """
+    counts = (
+        arrivals.where(F.col("i94res").isNotNull() & F.col("i94addr").isNotNull())
         .groupBy(F.col("i94addr").alias("state_id"), F.col("i94res").alias("country_of_origin"))
         .agg(F.count("*").alias("arrivals"))
-        .join(state_names(state_codes), "state_id")
-        .withColumn("place", F.row_number().over(ranking))
-        .withColumn("state_share", F.col("arrivals") / F.sum("arrivals").over(state))
+    )
+    state_totals = counts.groupBy("state_id").agg(F.sum("arrivals").alias("total"))
+    ranking = Window.partitionBy("state_id").orderBy(F.desc("arrivals"), "country_of_origin")
+    return (
+        counts.withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
+        .join(state_totals, "state_id")
+        .join(state_names(state_codes), "state_id")
         .join(country_names(country_codes), "country_of_origin", "left")
         .select(
             "state_id",
@@ -71,7 +76,7 @@ def top_origins(
             "country_of_origin",
             "country_name",
             "arrivals",
-            "state_share",
+            (F.col("arrivals") / F.col("total")).alias("state_share"),
         )
     )
 
@@ -164,8 +169,8 @@ def daily_surges(arrivals: DataFrame, min_arrivals: int = 10, factor: int = 3) -
 def frequent_routes(arrivals: DataFrame, one_in: int = 1000) -> DataFrame:
     """The routes (origin, port, state) that carry at least one in ``one_in`` routed arrivals.
 
-    The counts have no error: there are so few routes beside the rows that counting them in each
-    task shuffles no more than a frequent-items sketch is worth.
+    The counts are exact. Routes are few beside the rows and are counted within each task first, so
+    a frequent-items sketch would save little shuffling and would add error.
     """
     route = {"i94res": "country_of_origin", "i94port": "port_id", "i94addr": "destination_state"}
     counts = (
@@ -211,24 +216,12 @@ def air_traffic(arrivals: DataFrame, airports: DataFrame) -> DataFrame:
 def similar_ports(arrivals: DataFrame, port_codes: DataFrame) -> DataFrame:
     """The cosine between the origin mixes of every two listed ports that share a country.
 
-    This is a sparse matrix product on the counts per port and country. A country has at most one
-    count per listed port, so the port list bounds the work, whatever the number of arrivals.
+    The port list bounds the size of the result, whatever the number of arrivals.
     """
-    counts = (
+    mixes = (
         arrivals.where(F.col("i94res").isNotNull())
         .groupBy(F.col("i94port").alias("port_id"), "i94res")
         .count()
         .join(port_names(port_codes), "port_id", "semi")
     )
-    norms = counts.groupBy("port_id").agg(F.sqrt(F.sum(F.pow("count", 2))).alias("norm"))
-    weight = F.col("count") / F.col("norm")
-    mixes = checkpoint(counts.join(norms, "port_id").select("i94res", "port_id", weight))
-    left = mixes.toDF("i94res", "port_a", "weight_a")
-    right = mixes.toDF("i94res", "port_b", "weight_b")
-    cosine = F.least(F.sum(F.col("weight_a") * F.col("weight_b")), F.lit(1.0))
-    return (
-        join_lookup(spread(left, "port_a"), right, ["i94res"], "inner")
-        .where(F.col("port_a") < F.col("port_b"))
-        .groupBy("port_a", "port_b")
-        .agg(F.count("*").alias("shared_countries"), cosine.alias("similarity"))
-    )
+    return cosine_similarities(mixes).toDF("port_a", "port_b", "shared_countries", "similarity")

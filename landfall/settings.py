@@ -1,20 +1,33 @@
 """The settings of one environment, such as test or production."""
 
 import json
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from pathlib import Path
 
-from landfall.sources.catalog import quote_name
+from pyspark.sql import SparkSession
+
+from landfall.sources.catalog import Database, quote_name
 
 
 @dataclass(frozen=True)
 class Settings:
-    """An environment's two databases, the folder their files go to, and its raw CSV folder."""
+    """Where an environment keeps its data, and how it reads its raw files.
+
+    Attributes:
+        staging_db: The database of external tables over the staged datasets.
+        warehouse_db: The database of the star schema.
+        out_dir: The folder under which both keep their files.
+        raw_dir: The folder of raw CSV files.
+        files: Changes to the staging rules by file stem, like ``{"orders": {"sep": "|"}}``. The
+            keys are fields of ``StagingRule``.
+    """
 
     staging_db: str
     warehouse_db: str
     out_dir: str
     raw_dir: str | None = None
+    files: Mapping[str, Mapping] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         quote_name(self.staging_db)
@@ -34,3 +47,11 @@ class Settings:
     def warehouse_dir(self) -> str:
         """Where the warehouse tables lie."""
         return f"{self.out_dir}/warehouse"
+
+    def staging(self, spark: SparkSession) -> Database:
+        """The staging database, created if it is missing."""
+        return Database(spark, self.staging_db, self.staging_dir)
+
+    def warehouse(self, spark: SparkSession) -> Database:
+        """The warehouse database, created if it is missing."""
+        return Database(spark, self.warehouse_db, self.warehouse_dir)

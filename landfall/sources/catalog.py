@@ -5,6 +5,7 @@ the new ones exist. ``Database.replace`` writes each version of a table to a fol
 only then points the name at it. A table takes one writer at a time.
 """
 
+import hashlib
 import re
 from collections.abc import Sequence
 
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from landfall.sources import storage
 from landfall.sources.parquet import append_once, read_parquet
-from landfall.workspace import new_folder, unique_name
+from landfall.workspace import new_folder
 
 PLAIN_NAME = re.compile(r"[A-Za-z0-9_]+")
 VERSION_FOLDER = re.compile(r"v\d{8}")
@@ -60,9 +61,13 @@ class Database:
             self.folder = _location(spark.sql("DESCRIBE DATABASE IDENTIFIER(:name)", args=args))
 
     @classmethod
-    def fresh(cls, spark: SparkSession, label: str, folder: str | None = None) -> "Database":
-        """A database under a new name, in the shared folder unless another is given."""
-        return cls(spark, unique_name(label), folder or new_folder(spark, label))
+    def in_folder(cls, spark: SparkSession, label: str, folder: str | None = None) -> "Database":
+        """The database named after a folder, by default a new folder in the shared one.
+
+        Runs onto the same folder share one database, and runs onto different ones never clash.
+        """
+        folder = storage.qualified(spark, folder or new_folder(spark, label))
+        return cls(spark, f"{label}_{hashlib.sha256(folder.encode()).hexdigest()[:12]}", folder)
 
     def has(self, table: str) -> bool:
         """Whether the catalog knows the table."""
@@ -147,7 +152,8 @@ class Database:
     ) -> None:
         """Create an empty table, unless there is one of that name already."""
         if not self.attach(table):
-            self._publish(table, self._next_version(table), schema, partition_by, description, notes)
+            path = self._next_version(table)
+            self._publish(table, path, schema, partition_by, description, notes)
 
     def append_once(self, table: str, rows: DataFrame, token: str) -> bool:
         """Add rows to an existing table, unless they were already added under this token.

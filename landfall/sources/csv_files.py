@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from landfall.functions.fields import ends_inside_quotes
 from landfall.operators.joins import join_lookup
 from landfall.sources.storage import escape_glob
 from landfall.workspace import checkpoint, new_folder
@@ -24,19 +25,26 @@ def read_csv(
     schema: StructType | str | None = None,
     infer: bool = True,
     multiline: bool | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of pieces that each start with the same header.
 
-    Column names come from the header. ``schema`` declares the types of any columns by name. The
-    others are inferred from all rows, which costs a pass, or left as text if ``infer`` is false. An
-    empty field is null and nothing is trimmed. Pass ``multiline=False`` to skip the scan for quoted
-    line breaks.
+    Column names come from the header. An empty field is null and nothing is trimmed.
+
+    Args:
+        schema: The types of any columns, by name. Names that the header lacks are ignored.
+        infer: Infer the types of the other columns from all rows, which costs a pass. If false,
+            they stay text.
+        multiline: Whether quoted values hold line breaks. Left out, a scan of the text finds out.
+        strict: Fail on a line with the wrong number of fields or a value of the wrong type (see
+            ``is_malformed_line``). Otherwise lines are padded or cut, and such a value is null.
     """
     source = escape_glob(path)
     options = {"sep": sep, "escape": '"', "header": True}
     names = None
     if multiline is None:
-        multiline = spark.read.text(source).where(_has_odd_quotes()).count() > 0
+        open_lines = spark.read.text(source).where(ends_inside_quotes(F.col("value"), sep))
+        multiline = open_lines.count() > 0
     if multiline:
         blocks, line_end = _file_layout(spark, source)
         options.update(multiLine=True, lineSep=line_end)
@@ -45,18 +53,35 @@ def read_csv(
             source = escape_glob(_cut_between_records(spark, source))
             options.update(header=False)
 
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    declared = {field.name.lower(): field.dataType for field in schema or []}
-    if names is None and (declared or not infer):
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema or StructType()
+    columns = _file_schema(spark, source, options, names, declared, infer)
+    mode = "FAILFAST" if strict else "PERMISSIVE"
+    return spark.read.csv(source, schema=columns, mode=mode, **options)
+
+
+def is_malformed_line(error: Exception) -> bool:
+    """Whether a job failed because a strict ``read_csv`` met a line that doesn't fit."""
+    return "MALFORMED_RECORD_IN_PARSING" in str(error)
+
+
+def _file_schema(
+    spark: SparkSession,
+    source: str,
+    options: dict,
+    names: list[str] | None,
+    declared: StructType,
+    infer: bool,
+) -> StructType:
+    """The file's columns with their types. No row is read if all of them are declared."""
+    types = {field.name.lower(): field.dataType for field in declared}
+    if names is None and (types or not infer):
         names = spark.read.csv(source, **options).columns
-    if names is None or (infer and any(name.lower() not in declared for name in names)):
+    if names is None or (infer and any(name.lower() not in types for name in names)):
         inferred = spark.read.csv(source, inferSchema=True, **options).schema
-        found = dict(zip(names or inferred.names, [field.dataType for field in inferred]))
+        found = zip(names or inferred.names, [field.dataType for field in inferred])
     else:
-        found = dict.fromkeys(names, StringType())
-    fields = [StructField(name, declared.get(name.lower(), kind)) for name, kind in found.items()]
-    return spark.read.csv(source, schema=StructType(fields), **options)
+        found = [(name, StringType()) for name in names]
+    return StructType([StructField(name, types.get(name.lower(), kind)) for name, kind in found])
 
 
 def _has_odd_quotes() -> Column:

@@ -30,25 +30,34 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def csv_inputs(listing: DataFrame, prefix: str = INPUT_PREFIX) -> DataFrame:
-    """The CSV objects under ``prefix``, with ``stem``, ``table_name`` and ``collides`` added.
+def csv_objects(listing: DataFrame, prefix: str = INPUT_PREFIX) -> DataFrame:
+    """The CSV objects under ``prefix``, with ``stem`` and ``table_name`` added.
 
-    Empty and hidden objects are left out, as Spark's readers would skip them. ``collides`` marks
-    objects that would be staged over each other.
+    Empty and hidden objects are left out, as Spark's readers would skip them.
     """
     name = F.col("object_name")
     is_hidden = F.substring(F.substring_index(name, "/", -1), 1, 1).isin("_", ".")
     stem_length = F.length(name) - len(prefix) - len(CSV_SUFFIX)
-    inputs = (
+    return (
         listing.where(name.startswith(prefix) & name.endswith(CSV_SUFFIX))
         .where((F.col("size_bytes") != 0) & ~is_hidden)
         .withColumn("stem", F.substr(name, F.lit(len(prefix) + 1), stem_length))
         .withColumn("table_name", normalize_name(F.col("stem")))
     )
+
+
+def csv_inputs(listing: DataFrame, prefix: str = INPUT_PREFIX) -> DataFrame:
+    """The ``csv_objects``, with ``collides`` marking those that would be staged over each other."""
+    inputs = csv_objects(listing, prefix)
     claims = inputs.groupBy("table_name").agg((F.count("*") > 1).alias("collides"))
     return inputs.join(claims, "table_name").select(*inputs.columns, "collides")
 
 
 def discover_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw CSV files in the object listing, their table names and any clash between those."""
-    return csv_inputs(read_table(spark, data_dir, "input_files").select("object_name", "size_bytes"))
+    """Pick the raw CSV files from the object listing, and name the table that each becomes.
+
+    Names that differ only in case or hyphens give the same table, so that one file would silently
+    overwrite the other. ``collides`` shows those before anything is staged.
+    """
+    listing = read_table(spark, data_dir, "input_files")
+    return csv_inputs(listing.select("object_name", "size_bytes"))

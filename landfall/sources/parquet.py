@@ -61,9 +61,7 @@ def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) ->
     _overwriting(rows, partition_by, "dynamic").parquet(path)
 
 
-def append_once(
-    rows: DataFrame, path: str, receipt_dir: str, partition_by: Sequence[str] = ()
-) -> bool:
+def append_once(rows: DataFrame, path: str, receipt_dir: str) -> bool:
     """Add rows to a dataset exactly once, however often the call is repeated or interrupted.
 
     ``receipt_dir`` identifies the addition. The rows are written there in full, and their files
@@ -76,7 +74,7 @@ def append_once(
     is_new = receipt is None
     if is_new:
         receipt = {"attempt": uuid.uuid4().hex}
-        _writer(rows, partition_by).parquet(f"{receipt_dir}/{receipt['attempt']}")
+        rows.write.parquet(f"{receipt_dir}/{receipt['attempt']}")
         storage.write_marker(spark, marker, receipt)
     written = f"{receipt_dir}/{receipt['attempt']}"
     for name in storage.data_files(spark, written):
@@ -84,13 +82,9 @@ def append_once(
     return is_new
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    if not partition_by:
-        return rows.write
+def _overwriting(rows: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrameWriter:
     # Rebalancing gives a small partition one file instead of one per task, and unlike
     # repartitioning it spreads a large partition over many tasks.
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-
-
-def _overwriting(rows: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrameWriter:
-    return _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", scope)
+    placed = rows.hint("rebalance", *partition_by) if partition_by else rows
+    writer = placed.write.mode("overwrite").option("partitionOverwriteMode", scope)
+    return writer.partitionBy(*partition_by)

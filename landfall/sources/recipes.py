@@ -17,7 +17,7 @@ def _copy_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def _external(spark: SparkSession, data_dir: str, name: str) -> Database:
-    database = Database.fresh(spark, "staging")
+    database = Database.in_folder(spark, "staging")
     database.register(name, dataset_path(data_dir, name))
     return database
 
@@ -52,7 +52,7 @@ def visa_type_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Store the arrivals per visa type as a described table."""
     arrivals = read_table(spark, data_dir, "arrivals")
     counts = arrivals.groupBy("visatype").agg(F.count("*").alias("arrivals"))
-    warehouse = Database.fresh(spark, "warehouse", out_dir)
+    warehouse = Database.in_folder(spark, "warehouse", out_dir)
     return warehouse.replace("visa_types", counts, "Arrivals by visa type")
 
 

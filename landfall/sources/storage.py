@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,18 +24,6 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
-    return system.exists(location)
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and those above it, where they are missing."""
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly under a folder; none if it is missing."""
     system, location = _locate(spark, folder)
@@ -52,18 +40,8 @@ def first_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
 
 
 def data_files(spark: SparkSession, folder: str) -> list[str]:
-    """The files at any depth under a folder that aren't hidden, as sorted relative paths."""
-    system, location = _locate(spark, folder)
-    found = []
-    for status in system.listStatus(location):
-        name = status.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        if status.isDirectory():
-            found += [f"{name}/{inner}" for inner in data_files(spark, f"{folder}/{name}")]
-        else:
-            found.append(name)
-    return sorted(found)
+    """The sorted names directly under a folder, without the markers that Spark's readers skip."""
+    return [name for name in child_names(spark, folder) if not name.startswith(("_", "."))]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

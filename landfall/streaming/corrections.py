@@ -72,7 +72,7 @@ def match_departures(
     )
     reports = (
         updates.where(~F.col("withdrawn") & F.col("depdate").isNotNull())
-        .select("cicid", "update_id", "depdate", F.col("reported_at").cast("date").alias("reported"))
+        .select("cicid", "update_id", "depdate", F.to_date("reported_at").alias("reported"))
         .dropDuplicates(["update_id"])
         .withColumn("period", period(F.col("reported")))
         .withColumn("salt", F.pmod(F.xxhash64("update_id"), salts).cast("int"))

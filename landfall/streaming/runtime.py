@@ -19,6 +19,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a mounted folder, Spark's default way of saving progress starts shell commands for every file.
+MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -62,7 +70,9 @@ def start_stream(
         .option("checkpointLocation", settings.progress_dir)
         .trigger(**trigger)
     )
-    conf = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
+    is_mounted = storage.qualified(spark, settings.progress_dir).startswith("file:")
+    defaults = STATE_SETTINGS | (MOUNTED_FOLDER_SETTINGS if is_mounted else {})
+    conf = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
     if settings.state_partitions:
         conf["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     # A query copies the session's settings when it starts.

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.domain.temperatures import HOME_COUNTRY, SITE_YEAR, with_reading_year
+from landfall.domain.temperatures import HOME_COUNTRY
+from landfall.incremental.yearly_means import pooled_means, yearly_sums
 from landfall.plans.warehouse import WEATHER
 from landfall.sources.catalog import Database
 from landfall.streaming.runtime import StreamSettings, start_stream
-from landfall.streaming.sinks import MergeSink, replace_by_key
+from landfall.streaming.sinks import MergeSink
 
 LIVE_WEATHER_TABLE = "d_weather_live"
 
@@ -22,17 +23,21 @@ def track_weather(
 ) -> StreamingQuery:
     """Keep the weather dimension current, with the number of ``readings`` behind each mean.
 
-    A reading for any past year still counts. The table is stored by ``decade``, so readings of the
-    present leave the long history alone.
+    A reading for any past year still counts. The table keeps each mean's ``total`` too, so it is
+    the only state. It is stored by ``decade``: readings of the present leave the history alone.
     """
-    means = (
-        with_reading_year(temperatures.where(F.col("country") == country))
-        .groupBy(*SITE_YEAR)
-        .agg(
-            F.count("averagetemperature").alias("readings"),
-            F.avg("averagetemperature").alias("avg_temperature"),
-        )
-        .withColumn("decade", F.floor(F.col("year") / 10) * 10)
-    )
-    sink = MergeSink(warehouse, table, means.schema, WEATHER.description, replace_by_key(SITE_YEAR))
-    return start_stream(means, sink, settings, "update")
+    readings = temperatures.where(F.col("country") == country)
+
+    def by_decade(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("decade", F.floor(F.col("year") / 10) * 10)
+
+    def merge(stored: DataFrame, sums: DataFrame) -> DataFrame:
+        return by_decade(pooled_means(stored, sums))
+
+    schema = by_decade(pooled_means(yearly_sums(readings))).schema
+    sink = MergeSink(warehouse, table, schema, WEATHER.description, merge)
+
+    def store(batch: DataFrame, token: str) -> None:
+        sink(by_decade(yearly_sums(batch)), token)
+
+    return start_stream(readings, store, settings)

@@ -41,7 +41,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def set_down(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize(rows: DataFrame) -> tuple[DataFrame, int]:
     """Write ``rows`` as a scratch table, and return that table and its row count.
 
     Unlike a checkpoint, the table has its true size as its size estimate. Loops that join a result

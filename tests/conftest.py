@@ -7,12 +7,13 @@ import pytest
 from hypothesis import settings
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.operators.components import EDGES_PER_TASK_SETTING
 from landfall.operators.joins import BROADCAST_LIMIT_SETTING
 from landfall.operators.ordering import GROUP_LIMIT_SETTING
 from landfall.session import build_session, session_settings
 from landfall.sources.catalog import Database
 from tests.awkward_tables import SCHEMAS, awkward_rows, write_tables
-from tests.support import data_folder, frame
+from tests.support import data_folder, frame, new_database
 
 settings.register_profile("spark", deadline=None, max_examples=8, database=None, derandomize=True)
 settings.load_profile("spark")
@@ -21,6 +22,7 @@ settings.load_profile("spark")
 AS_IF_HUGE = {
     BROADCAST_LIMIT_SETTING: "0",
     GROUP_LIMIT_SETTING: "4",
+    EDGES_PER_TASK_SETTING: "50",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -75,4 +77,4 @@ def table(spark: SparkSession) -> Callable[[str, list], DataFrame]:
 
 @pytest.fixture
 def database(spark: SparkSession, tmp_path: Path) -> Database:
-    return Database.fresh(spark, "test", str(tmp_path / "database"))
+    return new_database(spark, str(tmp_path / "database"))

@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.sources.catalog import Database
+from landfall.workspace import unique_name
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -40,6 +43,11 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).withColumn(name, F.raise_error(PLANTED_FAILURE).cast(kind))
 
 
+def new_database(spark: SparkSession, folder: str) -> Database:
+    """A database that knows no table yet, as in a new application, over a folder that may."""
+    return Database(spark, unique_name("test"), folder)
+
+
 def data_files(folder: Path) -> dict[str, int]:
     """The modification time of each Parquet file under a folder, by relative path."""
     files = (path for path in Path(folder).rglob("part-*.parquet"))

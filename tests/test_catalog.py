@@ -9,7 +9,7 @@ from landfall.settings import Settings
 from landfall.sources.catalog import Database, run_templated_sql
 from landfall.sources.parquet import write_parquet
 from landfall.workspace import unique_name
-from tests.support import PLANTED_FAILURE, assert_rows, data_files, failing, frame
+from tests.support import PLANTED_FAILURE, assert_rows, data_files, failing, frame, new_database
 
 
 def test_an_external_table_copies_nothing_and_leaves_its_files(spark, database, tmp_path):
@@ -53,7 +53,7 @@ def test_a_failed_replacement_leaves_the_table_even_for_a_new_session(spark, dat
     database.replace("t", spark.range(2), "Sound", notes={"load": 1})
     with pytest.raises(PySparkException, match=PLANTED_FAILURE):
         database.replace("t", failing(spark.range(5).toDF("n")), "Broken", notes={"load": 2})
-    for view in (database, Database.fresh(spark, "reopened", database.folder)):
+    for view in (database, new_database(spark, database.folder)):
         assert view.attach_all() == ["t"] and view.notes("t") == {"load": 1}
         assert_rows(view.table("t"), [(0,), (1,)])
         assert view.describe("t").description == "Sound"

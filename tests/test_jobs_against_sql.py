@@ -2,8 +2,8 @@
 
 import pytest
 
-from landfall.cli import available_jobs
 from landfall.crosscheck import duckdb_sql, sql_path
+from landfall.registry import available_jobs
 from landfall.session import session_settings
 from tests.support import assert_matches_sql
 
@@ -14,6 +14,7 @@ SIZE_DEPENDENT = [
     "star_join",
     "infer_file_schemas",
     "quarantine_arrival_lines",
+    "repair_arrival_codes",
     "upsert_fact_updates",
     "fact_refresh_diff",
     "arrival_version_history",

@@ -15,9 +15,8 @@ from landfall.models.forecast import port_forecasts
 from landfall.models.segments import FEATURES, segment_cities
 from landfall.models.suspects import rank_suspects
 from landfall.reports.jobs import approx_distinct_admissions, approx_stay_quantiles
-from landfall.sources.catalog import Database
 from tests.awkward_tables import awkward_rows, write_tables
-from tests.support import assert_rows, connect, data_folder, rows_of
+from tests.support import assert_rows, connect, data_folder, new_database, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -171,7 +170,7 @@ def test_segments_explain_half_of_the_variance(spark, request, folder, tmp_path)
     assert set(found.segment) == set(range(5))
     assert np.square(within.to_numpy()).sum() <= 0.5 * np.square(scaled.to_numpy()).sum()
 
-    stored = Database.fresh(spark, "reopened", str(tmp_path))
+    stored = new_database(spark, str(tmp_path))
     centres = pandas_of(stored.table(*stored.attach_all())).set_index("segment").sort_index()
     assert list(centres.cities) == list(found.groupby("segment").size())
     assert np.allclose(centres[list(FEATURES)], features.groupby(found.segment).mean())

@@ -12,7 +12,7 @@ from landfall.plans.staging import yearly_temperatures
 from landfall.quality.records import latest_filings
 from landfall.reports import stays, traffic
 from landfall.sources.parquet import read_table
-from landfall.workspace import checkpoint, set_down, shared_folder
+from landfall.workspace import checkpoint, materialize, shared_folder
 from tests.support import plan_of
 
 
@@ -64,7 +64,7 @@ def test_windows_run_on_aggregates_of_pruned_scans(spark, sample_dir, report, so
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    rows, count = set_down(spark.range(5))
+    rows, count = materialize(spark.range(5))
     folder = shared_folder(spark).removeprefix("file:")
     assert count == 5 and all(folder in path for path in rows.inputFiles())
     assert b"ReliableCheckpointRDD" in checkpoint(spark.range(5)).rdd.toDebugString()

@@ -14,9 +14,8 @@ from landfall.incremental.yearly_means import merge_readings
 from landfall.plans.warehouse import FACT, TIME
 from landfall.quality.jobs import dedupe_arrivals, validate_arrivals
 from landfall.quality.records import latest_filings
-from landfall.sources.catalog import Database
 from landfall.sources.parquet import read_table, read_tables
-from tests.support import PLANTED_FAILURE, assert_rows, data_files, failing, rows_of
+from tests.support import PLANTED_FAILURE, assert_rows, data_files, failing, new_database, rows_of
 
 
 def test_clean_and_quarantined_rows_add_up_to_the_input(spark, awkward_dir, tmp_path):
@@ -99,7 +98,7 @@ def test_merged_means_weigh_every_reading_and_take_a_delivery_once(spark, table,
 
     merge_readings(database, delivery(("2012-01-01", 0.0), ("2013-01-01", None)), "a")
     second = delivery(("2012-06-01", 3.0), ("2012-07-01", 6.0), ("no date", 1.0))
-    for view in (database, database, Database.fresh(spark, "reopened", database.folder)):
+    for view in (database, database, new_database(spark, database.folder)):
         merged = merge_readings(view, second, "b")
         assert_rows(
             merged.select("year", "first_readings", "readings", "avg_temperature"),

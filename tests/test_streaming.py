@@ -12,7 +12,7 @@ from landfall.sources.catalog import Database
 from landfall.streaming import arrivals, corrections, sinks, weather
 from landfall.streaming.runtime import STATE_SETTINGS, StreamSettings, file_stream
 from tests.awkward_tables import NAN, SCHEMAS
-from tests.support import PLANTED_FAILURE, assert_rows, to_arrow
+from tests.support import PLANTED_FAILURE, assert_rows, new_database, to_arrow
 
 
 class Feed:
@@ -22,7 +22,7 @@ class Feed:
         self.spark, self.folder = spark, folder
 
     def warehouse(self) -> Database:
-        return Database.fresh(self.spark, "live", str(self.folder / "warehouse"))
+        return new_database(self.spark, str(self.folder / "warehouse"))
 
     def run(self, start, **deliveries: list) -> Database:
         streams = []
