@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from landfall.domain.arrivals import AIR_MODE, age_band, dated_arrivals, plausible_age
 from landfall.domain.lookups import country_names, port_names, state_names
 from landfall.functions.casts import cast_string
-from landfall.functions.dates import calendar_parts, calendar_year, sunday_week
+from landfall.functions.dates import calendar_year, sunday_week
 from landfall.functions.text import match_form
 from landfall.operators.similarity import cosine_similarities
 
