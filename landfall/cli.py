@@ -7,20 +7,27 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.deliveries.capture import capture_delivery
 from landfall.incremental.corrections import apply_corrections
 from landfall.incremental.monthly_fact import MONTH, load_delivery
 from landfall.incremental.yearly_means import merge_readings
 from landfall.plans import staging
 from landfall.plans.marts import build_mart
 from landfall.plans.refresh import refresh_warehouse
-from landfall.plans.warehouse import FACT, WAREHOUSE_TABLES, build_tables, table_report
+from landfall.plans.warehouse import (
+    FACT,
+    WAREHOUSE_TABLES,
+    build_tables,
+    compact_fact,
+    table_report,
+)
 from landfall.quality.reconciliation import control_totals
 from landfall.registry import FEEDS, STREAMS, available_jobs
 from landfall.session import build_session
 from landfall.settings import Settings
 from landfall.sources.catalog import Database, run_templated_sql
 from landfall.sources.parquet import dataset_path, read_parquet, read_table, write_parquet
-from landfall.streaming.runtime import StreamSettings, file_stream
+from landfall.streaming.runtime import LANDING_FORMATS, StreamSettings, file_stream
 
 
 def _staging(spark: SparkSession, env: Settings) -> Database:
@@ -78,6 +85,12 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table_report(warehouse, [FACT.name]).drop("null_cells")
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = _warehouse(spark, args.settings)
+    compact_fact(warehouse)
+    return table_report(warehouse, [FACT.name]).drop("null_cells")
+
+
 def _add_arrivals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     path = f"{args.settings.out_dir}/monthly_fact"
     stored = load_delivery(read_parquet(spark, args.dataset), path, args.delivery)
@@ -107,7 +120,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     env = args.settings
     start, names = STREAMS[args.name]
     inputs = [
-        file_stream(spark, f"{args.landing}/{name}", FEEDS[name], args.files_per_batch)
+        file_stream(spark, f"{args.landing}/{name}", FEEDS[name], args.files_per_batch, args.format)
         if name in FEEDS
         else read_table(spark, env.staging_dir, name)
         for name in names
@@ -116,6 +129,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start(*inputs, env.warehouse(spark), settings).awaitTermination()
 
 
+def _capture(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return capture_delivery(spark, args.settings.raw_dir, args.data)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = available_jobs()[args.job]
     options = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
@@ -152,6 +169,9 @@ def _add_load_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     refresh.add_argument("--retries", type=int, default=2, help="further tries of a failing step")
     refresh.add_argument("--retry-delay", type=float, default=10.0, help="seconds between tries")
 
+    capture = command("capture", _capture, "store the raw files as tables for the delivery jobs")
+    capture.add_argument("--data", required=True, help="the folder of source tables to write to")
+
     stage = command("stage", _stage, "stage raw CSV files as Parquet and register them")
     stage.add_argument("--only", help="the one file to stage")
     stage.add_argument("--infer", action="store_true", help="infer types, whatever is declared")
@@ -173,7 +193,7 @@ def _add_upkeep_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     correct.add_argument("dataset", help="a Parquet dataset of corrections")
 
     for delivery in (
-        command("add-arrivals", _add_arrivals, "add a delivery to the fact that is stored by month"),
+        command("add-arrivals", _add_arrivals, "add a delivery to the fact stored by month"),
         command("add-readings", _add_readings, "fold a delivery into the yearly temperature means"),
     ):
         delivery.add_argument("dataset", help="the delivery, as a Parquet dataset")
@@ -184,7 +204,9 @@ def _add_upkeep_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     stream.add_argument("--landing", required=True, help=f"the folder above {', '.join(FEEDS)}")
     stream.add_argument("--interval", help="like '5 minutes'; without it, catch up and stop")
     stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--format", choices=LANDING_FORMATS, default="parquet")
 
+    command("compact", _compact, "merge the fact's small files and order its rows by date")
     command("superseded", _superseded, "list the table versions that are no longer in use")
 
 
@@ -202,8 +224,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "jobs":
         print(_describe_jobs(args.job))
         return
-    if args.command in ("refresh", "stage") and not args.settings.raw_dir:
+    if args.command in ("refresh", "stage", "capture") and not args.settings.raw_dir:
         parser.error(f"'{args.command}' needs raw_dir in the settings")
+    if args.command == "run" and args.out and args.out.rstrip("/") == args.data.rstrip("/"):
+        parser.error("--out must differ from --data, or a job could replace its own input")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("landfall").setLevel(logging.INFO)
     result = args.action(SparkSession.getActiveSession() or build_session(), args)

@@ -34,30 +34,50 @@ def sorted_temperature_export(
 
 
 def country_year_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One unweighted mean of the site means per country and year."""
+    """One unweighted mean of the site means per country and year.
+
+    Every site weighs the same, so one that reports often doesn't speak for its whole country.
+    """
     return countries.country_means(yearly_temperatures(_readings(spark, data_dir)))
 
 
 def country_temperature_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's yearly temperature, corrected for sites that open and close."""
+    """Each country's yearly temperature, corrected for sites that open and close.
+
+    The plain mean rises when a warm site opens. Use ``adjusted_mean`` to compare years.
+    """
     return countries.adjusted_means(_readings(spark, data_dir))
 
 
 def temperature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Site years that rest on fewer than twelve months, and the months they lack."""
+    """Site years that rest on fewer than twelve months, and the months they lack.
+
+    A year without its winter looks warm. These are the yearly means not to trust.
+    """
     return series.incomplete_years(_readings(spark, data_dir))
 
 
 def fill_temperature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An unbroken monthly series for every site, with missing months interpolated."""
+    """An unbroken monthly series for every site, with missing months interpolated.
+
+    Charts and seasonal models need evenly spaced values. Filled months are flagged, and nothing is
+    added before a site's first or after its last reading.
+    """
     return series.unbroken_months(_readings(spark, data_dir))
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much warmer or colder than its seasonal normal each site was in each year."""
+    """How much warmer or colder than its seasonal normal each site was in each year.
+
+    Each reading is compared with its own month's normal, so missing months don't bias a year.
+    """
     return series.yearly_anomalies(_readings(spark, data_dir))
 
 
 def site_warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each site's warming in degrees per decade, from its complete years."""
+    """Each site's warming in degrees per decade, from its complete years.
+
+    Incomplete years would bend the line, and so are left out, as are sites with under five complete
+    ones.
+    """
     return series.warming_trends(_readings(spark, data_dir))

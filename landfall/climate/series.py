@@ -1,13 +1,18 @@
 """Each site's temperatures as a series: its gaps, its seasonal normals and its trend.
 
-Readings are first reduced to months or years, so the calendar bounds every window over a site.
+Readings are first reduced to one row a year, so the calendar bounds every window over a site.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.domain.temperatures import SITE, complete_site_years, site_months, site_years
-from landfall.functions.dates import calendar_year, month_number
+from landfall.domain.temperatures import (
+    MONTHS,
+    SITE,
+    complete_site_years,
+    months_by_year,
+    site_years,
+)
 from landfall.functions.text import names_where
 
 
@@ -19,7 +24,7 @@ def incomplete_years(temperatures: DataFrame) -> DataFrame:
     next_year = F.lead("year").over(Window.partitionBy(*SITE).orderBy("year"))
     is_observed = F.col("step") == 0
     months = F.when(is_observed, F.col("months")).otherwise(0)
-    missing = {str(month): F.bit_get(months, F.lit(month)) == 0 for month in range(1, 13)}
+    missing = {str(month): F.bit_get(months, F.lit(month)) == 0 for month in MONTHS}
     return (
         site_years(temperatures)
         .withColumn("gap", F.coalesce(next_year - F.col("year"), F.lit(1)))
@@ -35,24 +40,38 @@ def incomplete_years(temperatures: DataFrame) -> DataFrame:
     )
 
 
+def _observed_months(temperatures: DataFrame) -> DataFrame:
+    """The year, month and mean of each site's observed months, as ``this`` beside the ``next``."""
+    months = []
+    for month in MONTHS:
+        mean = F.col(f"mean_{month}")
+        point = F.struct("year", F.lit(month).alias("month"), mean.alias("mean"))
+        months.append(F.when(mean.isNotNull(), point))
+    in_order = Window.partitionBy(*SITE).orderBy("year")
+    return (
+        months_by_year(temperatures, mean=F.avg)
+        .withColumn("next_years_first", F.lead(F.coalesce(*months)).over(in_order))
+        .withColumn("this", F.array_compact(F.array(*months)))
+        .withColumn("next", F.array_append(F.slice("this", 2, 11), F.col("next_years_first")))
+        .select(*SITE, F.inline(F.arrays_zip("this", "next")))
+    )
+
+
 def unbroken_months(temperatures: DataFrame) -> DataFrame:
-    """Every month of each site's span; a missing one lies on the line between its neighbours."""
-    in_order = Window.partitionBy(*SITE).orderBy("month_start")
-    month, step, mean = month_number(F.col("month_start")), F.col("step"), F.col("mean")
-    on_the_line = mean + (F.col("next_mean") - mean) * step / F.col("gap")
+    """Every month of each site's span; a missing one lies on the line between its neighbours.
+
+    Each observed month also stands for the missing ones up to the next, so no calendar is joined.
+    """
+    gap = F.expr("coalesce((next.year - this.year) * 12 + next.month - this.month, 1)")
+    step, mean = F.col("step"), F.col("this.mean")
+    start = F.add_months(F.make_date("this.year", "this.month", F.lit(1)), step)
+    on_the_line = mean + (F.col("next.mean") - mean) * step / gap
     return (
-        site_months(temperatures)
-        .withColumn("mean", F.col("total") / F.col("readings"))
-        .withColumns(
-            {
-                "gap": F.coalesce(F.lead(month).over(in_order) - month, F.lit(1)),
-                "next_mean": F.lead(mean).over(in_order),
-            }
-        )
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
+        _observed_months(temperatures)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), gap.cast("int") - 1)))
         .select(
             *SITE,
-            F.add_months("month_start", step).alias("month_start"),
+            start.alias("month_start"),
             F.when(step == 0, mean).otherwise(on_the_line).alias("temperature"),
             (step > 0).alias("interpolated"),
         )
@@ -60,20 +79,24 @@ def unbroken_months(temperatures: DataFrame) -> DataFrame:
 
 
 def yearly_anomalies(temperatures: DataFrame) -> DataFrame:
-    """Per site and year, the mean and greatest departure of its readings from their month's normal."""
-    same_month = Window.partitionBy(*SITE, "month")
-    normal, readings = F.col("normal"), F.col("readings")
+    """Per site and year, the mean and greatest excess of its readings over their month's normal."""
+    site = Window.partitionBy(*SITE)
+    normals = {
+        f"normal_{m}": F.try_divide(F.sum(f"total_{m}").over(site), F.sum(f"count_{m}").over(site))
+        for m in MONTHS
+    }
+    readings = sum(F.col(f"count_{m}") for m in MONTHS)
+    excess = sum(F.expr(f"coalesce(total_{m} - normal_{m} * count_{m}, 0)") for m in MONTHS)
+    peaks = [F.expr(f"warmest_{m} - normal_{m}") for m in MONTHS]
     return (
-        site_months(temperatures)
-        # One shuffle by site serves both the window by month and the grouping by year.
-        .repartition(*SITE)
-        .withColumn("month", F.month("month_start"))
-        .withColumn("normal", F.sum("total").over(same_month) / F.sum(readings).over(same_month))
-        .groupBy(*SITE, calendar_year(F.col("month_start")).alias("year"))
-        .agg(
-            F.sum(readings).alias("readings"),
-            (F.sum(F.col("total") - normal * readings) / F.sum(readings)).alias("mean_anomaly"),
-            F.max(F.col("warmest") - normal).alias("max_anomaly"),
+        months_by_year(temperatures, count=F.count, total=F.sum, warmest=F.max)
+        .withColumns(normals)
+        .select(
+            *SITE,
+            "year",
+            readings.alias("readings"),
+            (excess / readings).alias("mean_anomaly"),
+            F.greatest(*peaks).alias("max_anomaly"),
         )
     )
 

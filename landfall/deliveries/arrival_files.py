@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.deliveries.lines import (
+    LINE_KEY,
     csv_files,
     file_headers,
     line_fault,
@@ -16,10 +17,10 @@ from landfall.deliveries.lines import (
 from landfall.domain.arrivals import RECORD_COLUMNS, RECORD_TYPES
 from landfall.functions.dates import date_from_epoch_days
 from landfall.functions.fields import field_number, field_text
-from landfall.workspace import checkpoint
+from landfall.operators.joins import join_lookup
+from landfall.workspace import checkpoint, materialize
 
 ARRIVALS_PREFIX = "input/arrivals-"
-LINE_KEY = ("file_id", "line_no")
 NUMBER_COLUMNS = [name for name, kind in RECORD_TYPES.items() if kind != "string"]
 DAY_COUNT_COLUMNS = ("arrdate", "depdate")
 
@@ -68,7 +69,7 @@ def arrival_records(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def checked_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every line after a header with its typed record and a ``status``: 'ok', or its first fault.
+    """Every line after a header with a ``status``: 'ok' and its typed record, or its first fault.
 
     After those of ``line_fault`` come 'field_count' (not the header's), 'number' (a numeric field
     holds something else) and 'date' (a day count is outside years 1 to 9999).
@@ -85,8 +86,37 @@ def checked_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         .when(reduce(or_, bad_dates), "date")
         .otherwise("ok")
     )
-    parsed = _parsed_lines(files, lines)
-    return parsed.select(*LINE_KEY, "line_text", status.alias("status"), *RECORD_COLUMNS)
+    record = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in RECORD_COLUMNS]
+    checked = _parsed_lines(files, lines).withColumn("status", status)
+    return checked.select(*LINE_KEY, "line_text", "status", *record)
+
+
+def resent_records(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each file's ``records``, split into ``new``, ``resent`` and ``repeated`` within the file.
+
+    A record is new in the earliest file that has it, by time of modification and then id. Records
+    are compared by value, so quoting, column order and '7' against '7.0' make no difference.
+    """
+    copies, _ = materialize(
+        arrival_records(files, lines).groupBy("file_id", *RECORD_COLUMNS).count()
+    )
+    first_deliveries = (
+        join_lookup(copies, files.select("file_id", "modified_at"), ["file_id"])
+        .groupBy(*RECORD_COLUMNS)
+        .agg(F.min(F.struct("modified_at", "file_id"))["file_id"].alias("file_id"))
+        .groupBy("file_id")
+        .agg(F.count("*").alias("new"))
+    )
+    return (
+        copies.groupBy("file_id")
+        .agg(F.sum("count").alias("records"), F.count("*").alias("distinct"))
+        .join(files, "file_id")
+        .join(first_deliveries, "file_id", "left")
+        .fillna({"new": 0})
+        .withColumn("resent", F.col("distinct") - F.col("new"))
+        .withColumn("repeated", F.col("records") - F.col("distinct"))
+        .select("file_id", "object_name", "records", "new", "resent", "repeated")
+    )
 
 
 def header_drift(files: DataFrame, lines: DataFrame) -> DataFrame:

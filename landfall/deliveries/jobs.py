@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from landfall.deliveries import arrival_files, schemas
 from landfall.domain.arrivals import RECORD_COLUMNS
-from landfall.sources.parquet import read_tables, write_datasets
-from landfall.workspace import new_folder, materialize
+from landfall.sources.parquet import dataset_path, read_tables, write_datasets, write_split
+from landfall.workspace import new_folder
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -17,17 +17,29 @@ def _delivery(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column names and types of every delivered CSV file, from all its rows."""
+    """The column names and types of every delivered CSV file, from all its rows.
+
+    One stray word turns a numeric column into text when it is staged. This shows in which file and
+    column, for any number of files in one pass.
+    """
     return schemas.file_schemas(*_delivery(spark, data_dir))
 
 
 def arrival_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the header of each arrival file differs from the expected one."""
+    """How the header of each arrival file differs from the expected one.
+
+    One row per file. Run it before a load: a column that a sender drops or renames would otherwise
+    arrive as nulls without any error.
+    """
     return arrival_files.header_drift(*_delivery(spark, data_dir))
 
 
 def read_arrival_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load all arrival files leniently into one typed dataset, ``arrival_records``."""
+    """Load all arrival files leniently into one typed dataset, ``arrival_records``.
+
+    Each file is read by its own header, so files with other columns or another order can be mixed.
+    Every row keeps its file and line number, to trace it back.
+    """
     records = arrival_files.arrival_records(*_delivery(spark, data_dir))
     out_dir = out_dir or new_folder(spark, "delivery")
     return write_datasets(out_dir, arrival_records=records)["arrival_records"]
@@ -38,15 +50,21 @@ def quarantine_arrival_lines(
 ) -> DataFrame:
     """Load arrival files strictly, and return the status of every line.
 
-    Sound lines go to ``accepted_lines`` as typed rows; the rest go to ``quarantined_lines`` as
-    text, with their reason.
+    One pass splits the dataset ``arrival_lines`` in two, so no line is lost or in both. The folder
+    ``outcome=accepted`` has the sound lines as typed records. ``outcome=quarantined`` has the
+    others as text alone, with their fault as ``status``, for the sender to put right.
+    """
+    checked = arrival_files.checked_lines(*_delivery(spark, data_dir))
+    outcome = F.when(F.col("status") == "ok", "accepted").otherwise("quarantined")
+    path = dataset_path(out_dir or new_folder(spark, "delivery"), "arrival_lines")
+    stored = write_split(checked.withColumn("outcome", outcome), path, by="outcome")
+    return stored.drop(*RECORD_COLUMNS, "outcome")
+
+
+def find_resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each arrival file's records are new, and how many were delivered before.
+
+    The load keeps repeated rows, so a file that is sent twice under two names doubles its
+    arrivals without any error. Such a file shows here with no new record.
     """
-    checked, _ = materialize(arrival_files.checked_lines(*_delivery(spark, data_dir)))
-    statuses = checked.drop(*RECORD_COLUMNS)
-    is_sound = F.col("status") == "ok"
-    write_datasets(
-        out_dir or new_folder(spark, "delivery"),
-        accepted_lines=checked.where(is_sound).drop("line_text", "status"),
-        quarantined_lines=statuses.where(~is_sound).withColumnRenamed("status", "reason"),
-    )
-    return statuses
+    return arrival_files.resent_records(*_delivery(spark, data_dir))

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from landfall.functions.fields import is_well_quoted, split_fields
 from landfall.operators.joins import join_lookup
+from landfall.operators.reshape import spread_if_narrow
 from landfall.sources.discovery import CSV_SUFFIX
 
+LINE_KEY = ("file_id", "line_no")
+
 
 def csv_files(files: DataFrame, prefix: str, sep: Column | str = ",") -> DataFrame:
     """The id, name and ``sep`` (comma or semicolon) of the CSV files under a prefix."""
@@ -35,7 +38,8 @@ def file_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def lines_under_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every line after the first, with the columns of its file's row in ``headers``."""
-    return join_lookup(lines.where(F.col("line_no") > 1), headers, ["file_id"], "inner")
+    later = spread_if_narrow(lines.where(F.col("line_no") > 1), *LINE_KEY)
+    return join_lookup(later, headers, ["file_id"], "inner")
 
 
 def line_fault(sep: Column | str = ",") -> Column:

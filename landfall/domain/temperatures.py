@@ -1,14 +1,17 @@
 """Temperature readings, and the monthly and yearly summaries that most jobs start from."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.casts import is_finite
-from landfall.functions.dates import calendar_year, month_start, parse_iso_date
+from landfall.functions.dates import calendar_year, parse_iso_date
 
 # A site is told apart by all four, compared as text; null is a value like any other.
 SITE = ("city", "country", "latitude", "longitude")
 SITE_YEAR = ("year", *SITE)
+MONTHS = range(1, 13)
 
 HOME_COUNTRY = "United States"
 READINGS_SCHEMA = (
@@ -31,19 +34,23 @@ def usable_readings(temperatures: DataFrame) -> DataFrame:
     ).where(is_finite(F.col("temperature")) & F.col("day").isNotNull())
 
 
-def site_months(temperatures: DataFrame) -> DataFrame:
-    """The ``readings``, ``total`` and ``warmest`` of usable readings per site and ``month_start``.
+def months_by_year(temperatures: DataFrame, **summaries: Callable[[Column], Column]) -> DataFrame:
+    """One row per site and ``year`` with usable readings, and each summary of each of its months.
 
-    The calendar bounds a site's months, so windows over them are safe however often it reported.
+    ``mean=F.avg`` gives the columns ``mean_1`` to ``mean_12``. Sites report about once a month, so
+    a row per month would shuffle every reading, where this shuffles a twelfth as many rows.
     """
+    in_month = {month: F.when(F.col("month") == month, F.col("temperature")) for month in MONTHS}
+    columns = [
+        summary(readings).alias(f"{name}_{month}")
+        for name, summary in summaries.items()
+        for month, readings in in_month.items()
+    ]
     return (
         usable_readings(temperatures)
-        .groupBy(*SITE, month_start(F.col("day")).alias("month_start"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum("temperature").alias("total"),
-            F.max("temperature").alias("warmest"),
-        )
+        .withColumn("month", F.month("day"))
+        .groupBy(*SITE, calendar_year(F.col("day")).alias("year"))
+        .agg(*columns)
     )
 
 

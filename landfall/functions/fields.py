@@ -69,14 +69,20 @@ def field_number(field: Column) -> Column:
 
 
 def fitting_types(field: Column) -> Column:
-    """The set of types that can hold the field, as bits, so that ``F.bit_and`` intersects them."""
+    """The set of types that can hold the field, as bits, so that ``F.bit_and`` intersects them.
+
+    The tests are in such an order that a word takes no pattern match and a plain number one.
+    """
 
     def bits(*names: str) -> int:
         return sum(1 << TYPE_NAMES.index(name) for name in names)
 
-    numeric = (
-        F.when(~_is_all(field, INTEGER), bits("double"))
-        .when(field.cast("double").between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
+    def only_if(fits: Column, name: str) -> Column:
+        return F.when(fits, bits(name)).otherwise(0)
+
+    is_narrow = (F.octet_length(field) < 10) | field.cast("double").between(-(2**31), 2**31 - 1)
+    whole = (
+        F.when(is_narrow, bits("int", "bigint", "double"))
         .when(field.try_cast("bigint").isNotNull(), bits("bigint", "double"))
         .otherwise(bits("double"))
     )
@@ -86,9 +92,10 @@ def fitting_types(field: Column) -> Column:
         .otherwise(bits("timestamp"))
     )
     return (
-        F.when(is_number(field), numeric)
+        F.when(field >= "A", only_if(F.lower(field).isin("true", "false"), "boolean"))
+        .when(~field.contains(".") & _is_all(field, INTEGER), whole)
+        .when(is_number(field), bits("double"))
         .when(_is_all(field, rf"{ISO_DATE}(?: {TIME_OF_DAY})?"), temporal)
-        .when(_is_all(field, "(?i)true|false"), bits("boolean"))
         .when(field.isNotNull(), 0)
     )
 

@@ -38,7 +38,8 @@ def travel_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _arrivals_per(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
     period = calendar_parts(date_from_epoch_days(F.col("arrdate")))[part].alias(part)
-    return read_table(spark, data_dir, "arrivals").groupBy(period).agg(F.count("*").alias("arrivals"))
+    arrivals = read_table(spark, data_dir, "arrivals")
+    return arrivals.groupBy(period).agg(F.count("*").alias("arrivals"))
 
 
 def arrivals_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

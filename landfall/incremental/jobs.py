@@ -12,8 +12,14 @@ from landfall.sources.catalog import Database
 from landfall.sources.parquet import read_table, read_tables
 
 
-def upsert_fact_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the fact table, merge the corrections into it and return it."""
+def upsert_fact_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the fact table, merge the corrections into it and return it.
+
+    A record's latest correction replaces all its rows, inserts it or withdraws it. Merging the same
+    feed again changes nothing, so a failed run can simply be repeated.
+    """
     arrivals, updates = read_tables(spark, data_dir, "arrivals", "arrival_updates")
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
     warehouse.replace(FACT.name, arrivals_fact(arrivals), FACT.description)
@@ -21,7 +27,11 @@ def upsert_fact_updates(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def fact_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the corrections add to or remove from the fact table."""
+    """The rows that the corrections add to or remove from the fact table.
+
+    It previews a merge without changing anything. The fact has no reliable key, so whole rows are
+    compared and each comes with its number of copies before and after.
+    """
     arrivals, updates = read_tables(spark, data_dir, "arrivals", "arrival_updates")
     return corrections.correction_diff(arrivals_fact(arrivals), updates)
 
@@ -29,7 +39,10 @@ def fact_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_version_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store every version of every corrected record, with its period of validity."""
+    """Store every version of every corrected record, with its period of validity.
+
+    The fact keeps only the last word. This table answers what was known of a record at any time.
+    """
     history = corrections.version_history(read_table(spark, data_dir, "arrival_updates"))
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
     return warehouse.replace("arrival_versions", history, "Versions of corrected arrival records")

@@ -7,28 +7,48 @@ from landfall.sources.parquet import read_table, read_tables
 
 
 def city_weather_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A long-run temperature for each city by name, with ambiguous names flagged."""
+    """A long-run temperature for each city by name, with ambiguous names flagged.
+
+    Weather sites name no state, so a plain join would give a city the climate of its namesake. A
+    temperature is given only where one site and one city bear the name.
+    """
     tables = read_tables(spark, data_dir, "city_demographics", "city_temperatures")
     return places.city_climates(*tables)
 
 
 def port_city_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city behind each port's free-text name, allowing for misspellings."""
+    """The city behind each port's free-text name, allowing for misspellings.
+
+    Ports and demographics share no key. This supplies one: a row per port, with the closest city of
+    its state if that is at most two edits away.
+    """
     return places.port_cities(*read_tables(spark, data_dir, "port_codes", "city_demographics"))
 
 
 def arrival_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each port's monthly arrivals beside the latest known temperature of its city."""
+    """Each port's monthly arrivals beside the latest known temperature of its city.
+
+    Readings have gaps, so a month without one takes the last before it, and ``weather_month`` says
+    how old that is.
+    """
     tables = read_tables(spark, data_dir, "arrivals", "port_codes", "city_temperatures")
     return places.port_weather(*tables)
 
 
 def airport_nearest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest weather grid point within 200 km of each airport."""
+    """The nearest weather grid point within 200 km of each airport.
+
+    Coordinates link the two where city names are ambiguous. An airport with no point in reach
+    stays, with nulls.
+    """
     tables = read_tables(spark, data_dir, "airport_codes", "city_temperatures")
     return places.nearest_grid_points(*tables)
 
 
 def link_admission_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The admission numbers of each traveller, linked through records filed under several."""
+    """The admission numbers of each traveller, linked through records filed under several.
+
+    A traveller who is given a new number would otherwise count twice. One row per number, with a
+    ``traveller_id`` that all of theirs share.
+    """
     return travellers.traveller_groups(read_table(spark, data_dir, "arrivals"))

@@ -54,5 +54,6 @@ def predict_destinations(arrivals: DataFrame, rules: DataFrame) -> DataFrame:
     for number, context in enumerate(_contexts()):
         found.append(f"rule_{number}")
         lookup = rules.select("context", F.struct("confidence", "state").alias(found[-1]))
-        matched = join_lookup(matched.withColumn("context", context), lookup, ["context"], small=small)
+        keyed = matched.withColumn("context", context)
+        matched = join_lookup(keyed, lookup, ["context"], small=small)
     return matched.select(*arrivals.columns, F.greatest(*found)["state"].alias("predicted_state"))

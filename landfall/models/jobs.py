@@ -31,14 +31,22 @@ REPORTING_DAY = date(2017, 6, 30)
 
 
 def balance_port_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flows from ports to states, scaled up to include arrivals of unknown destination."""
+    """Flows from ports to states, scaled up to include arrivals of unknown destination.
+
+    Leaving those out understates the ports that record destinations badly. Each port's estimates
+    add up to all its arrivals.
+    """
     return flows.balanced_flows(*read_tables(spark, data_dir, "arrivals", "state_codes"))
 
 
 def forecast_port_arrivals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store each port's forecast for the second half of 2017, beside what happened."""
+    """Store each port's forecast for the second half of 2017, beside what happened.
+
+    It learns from the thirty months before. The actual counts and a flat baseline show how far the
+    forecast can be relied on for staffing.
+    """
     rows = forecast.port_forecasts(*read_tables(spark, data_dir, "arrivals", "port_codes"))
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
     return warehouse.replace("port_forecasts", rows, "Forecast monthly arrivals per port")
@@ -58,7 +66,10 @@ def estimate_unfiled_arrivals(
 def predict_stay_length(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Fit and save a model of the length of stay, and score the later arrivals with it."""
+    """Fit and save a model of the length of stay, and score the later arrivals with it.
+
+    It uses only what is known at entry, so departures can be planned for before they are recorded.
+    """
     arrivals = with_travel_dates(read_table(spark, data_dir, "arrivals"))
     is_history = F.col("arrival_date") < TRAINING_END
     model_dir = f"{out_dir or new_folder(spark, 'models')}/{unique_name('stay_length')}"
@@ -71,7 +82,11 @@ def predict_stay_length(
 def impute_destination_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Fit and save rules for the destination state, and guess it for all rows not learned from."""
+    """Fit and save rules for the destination state, and guess it for all rows not learned from.
+
+    This fills in missing and invalid states. Later rows whose state is known get a guess too, which
+    shows how often the guesses are right.
+    """
     arrivals, state_codes = read_tables(spark, data_dir, "arrivals", "state_codes")
     rows = destination.with_known_state(with_travel_dates(arrivals), state_codes)
     is_history = (F.col("arrival_date") < TRAINING_END).eqNullSafe(True)
@@ -84,7 +99,11 @@ def impute_destination_state(
 
 
 def cluster_cities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sort the cities into five demographic segments, and store each segment's centre and size."""
+    """Sort the cities into five demographic segments, and store each segment's centre and size.
+
+    Cities are grouped by age, household size and foreign-born share, so that each can be compared
+    with its like.
+    """
     cities = segments.segment_cities(read_table(spark, data_dir, "city_demographics"))
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
     warehouse.replace("city_segments", segments.segment_centres(cities), "Types of city")
@@ -92,5 +111,9 @@ def cluster_cities(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def score_suspect_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all arrival records by how likely they hold an entry error."""
+    """Rank all arrival records by how likely they hold an entry error.
+
+    Fixed rules miss valid values in an unlikely combination. The ranking tells people who check
+    records by hand where to start, and ``oddest`` what to look at.
+    """
     return suspects.rank_suspects(read_table(spark, data_dir, "arrivals"))

@@ -10,19 +10,21 @@ surprise, in nats, for two things:
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate, combinations
+from itertools import accumulate, chain, combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.domain.arrivals import with_travel_dates
 from landfall.operators.joins import fits_broadcast, join_lookup
+from landfall.operators.reshape import spread_if_narrow
 from landfall.quality.records import broken_rules
 from landfall.workspace import checkpoint, materialize
 
 # The traits whose combinations are learned, and those that are only judged alone.
 PAIRED = ("i94res", "i94port", "i94mode", "i94addr", "i94visa", "visatype", "age", "stay")
 SINGLE = ("gender", "birth_year_gap", "filing_lag")
+TRAITS = (*PAIRED, *SINGLE)
 
 RARE_SHARE = 0.01
 MIN_SHORTFALL = 3.0
@@ -32,32 +34,37 @@ STEPS_PER_NAT = 10
 Check = tuple[str, str]
 
 
-def _with_traits(arrivals: DataFrame) -> DataFrame:
+def _with_value_keys(arrivals: DataFrame) -> DataFrame:
+    """Add a hash of each trait's value, so that traits of all types can be counted together."""
+
     def magnitude(days: Column) -> Column:
-        """0, then 1, 2, 4, 8 and so on for a number of days from there up, keeping its sign."""
-        return F.signum(days) * F.pow(2, F.floor(F.log2(F.greatest(F.abs(days), F.lit(1)))))
+        """The number of binary digits in a number of days, with its sign."""
+        return F.signum(days) * F.floor(F.log2(2 * F.abs(days) + 1))
 
     age = F.col("i94bir")
-    return with_travel_dates(arrivals).withColumns(
-        {
-            "age": age - F.rint(age) % 10,
-            "stay": magnitude(F.datediff("departure_date", "arrival_date")),
-            "birth_year_gap": F.year("arrival_date") - F.col("biryear") - age,
-            "filing_lag": magnitude(F.datediff("dtadfile", "arrival_date")),
-        }
-    )
+    derived = {
+        "age": age - F.rint(age) % 10,
+        "stay": magnitude(F.datediff("departure_date", "arrival_date")),
+        "birth_year_gap": F.year("arrival_date") - F.col("biryear") - age,
+        "filing_lag": magnitude(F.datediff("dtadfile", "arrival_date")),
+    }
+    keys = {
+        _value_key(trait): F.xxhash64(F.lit(number), derived.get(trait, trait))
+        for number, trait in enumerate(TRAITS)
+    }
+    return with_travel_dates(arrivals).withColumns(keys)
 
 
-def _value_key(trait: str) -> Column:
-    return F.xxhash64(F.lit(trait), trait)
+def _value_key(trait: str) -> str:
+    return f"{trait}_key"
 
 
 def _cell_counts(records: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """The ``count`` of records for each ``check`` number and pair of value keys ``a`` and ``b``."""
-    keyed = records.select(*[_value_key(trait).alias(trait) for trait in (*PAIRED, *SINGLE)])
-    cells = [part for number, check in enumerate(checks) for part in (F.lit(number), *check)]
-    stacked = keyed.select(F.stack(F.lit(len(checks)), *cells).alias("check", "a", "b"))
-    return stacked.groupBy("check", "a", "b").count()
+    cells = [(F.lit(number), *map(_value_key, check)) for number, check in enumerate(checks)]
+    stacked = F.stack(F.lit(len(cells)), *chain(*cells)).alias("check", "a", "b")
+    keys = spread_if_narrow(records.select(*map(_value_key, TRAITS)))
+    return keys.select(stacked).groupBy("check", "a", "b").count()
 
 
 def _spanning_tree(weights: Mapping[Check, float]) -> list[Check]:
@@ -71,7 +78,7 @@ def _spanning_tree(weights: Mapping[Check, float]) -> list[Check]:
 
 def _fit(records: DataFrame) -> tuple[list[Check], DataFrame]:
     """The checks worth making, and the ``surprise`` of each ``cell`` that has any."""
-    singles = [(trait, trait) for trait in (*PAIRED, *SINGLE)]
+    singles = [(trait, trait) for trait in TRAITS]
     checks = [*singles, *combinations(PAIRED, 2)]
     cells = checkpoint(_cell_counts(records, checks))
     total = max(records.count(), 1)
@@ -101,11 +108,11 @@ def _fit(records: DataFrame) -> tuple[list[Check], DataFrame]:
 
 
 def rank_suspects(arrivals: DataFrame) -> DataFrame:
-    """Every arrival with its ``score``, its ``suspect_rank`` from 1, and the ``oddest`` thing in it.
+    """Every arrival with its ``score``, its ``suspect_rank`` from 1 and the ``oddest`` thing in it.
 
     Equal scores share a rank. ``breaks_rule`` tells the records that validation catches anyway.
     """
-    records = _with_traits(arrivals)
+    records = _with_value_keys(arrivals)
     checks, surprises = _fit(records)
     surprises, cell_count = materialize(surprises)
     small = fits_broadcast(surprises, cell_count)
@@ -114,13 +121,12 @@ def rank_suspects(arrivals: DataFrame) -> DataFrame:
     for name, check in zip(names, checks):
         records = records.withColumn("cell", F.xxhash64(*map(_value_key, check)))
         records = join_lookup(records, surprises.toDF("cell", f"odd {name}"), ["cell"], small=small)
-    found = [F.col(f"odd {name}") for name in names]
-    oddest = F.coalesce(*[F.when(each == F.col("most"), name) for each, name in zip(found, names)])
-    steps = F.ceil(sum(F.coalesce(each, F.lit(0.0)) for each in found) * STEPS_PER_NAT)
-    scored = records.withColumn("most", F.greatest(*found)).select(
+    score = F.aggregate(F.array_compact("found"), F.lit(0.0), lambda so_far, each: so_far + each)
+    oddest = F.array_position("found", F.array_max("found")).cast("int")
+    scored = records.withColumn("found", F.array(*[f"odd {name}" for name in names])).select(
         *arrivals.columns,
-        steps.cast("int").alias("steps"),
-        oddest.alias("oddest"),
+        F.ceil(score * STEPS_PER_NAT).cast("int").alias("steps"),
+        F.element_at(F.lit(names), oddest).alias("oddest"),
         (broken_rules() != "").alias("breaks_rule"),
     )
 

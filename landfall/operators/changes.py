@@ -1,7 +1,8 @@
 """Picking the latest of several versions, and comparing tables that have no key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,21 @@ def latest_per_key(
     )
 
 
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each batch of a task's rows, without a shuffle. Others may remain.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to one task. With this step before it,
+    that task gets at most one copy from every Arrow batch, by default of 10,000 rows.
+    """
+
+    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_within, rows.schema)
+
+
 def count_copies(**tables: DataFrame) -> DataFrame:
     """Every distinct row of tables with equal columns, and its copies in each under that name."""
     tagged = [rows.withColumn("_table", F.lit(n)) for n, rows in enumerate(tables.values())]

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import fits_broadcast, join_lookup, join_null_safe
+from landfall.operators.reshape import union_all
 from landfall.session import shuffle_partitions
 from landfall.workspace import checkpoint, materialize
 
@@ -70,7 +71,7 @@ class OrderedGroups:
             .withColumn(SLICE, F.spark_partition_id())
         )
         whole = join_lookup(rows, large, keys, "anti", null_safe=True, small=small)
-        return cls(sliced.unionByName(whole, allowMissingColumns=True), keys, order, has_slices=True)
+        return cls(union_all([sliced, whole]), keys, order, has_slices=True)
 
     @property
     def rows(self) -> DataFrame:

@@ -28,7 +28,8 @@ READABLE_NAMES = {
 
 def site_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with only the columns that yearly means need."""
-    return read_table(spark, data_dir, "city_temperatures").select(*SITE, "dt", "averagetemperature")
+    readings = read_table(spark, data_dir, "city_temperatures")
+    return readings.select(*SITE, "dt", "averagetemperature")
 
 
 def readings_with_year(spark: SparkSession, data_dir: str) -> DataFrame:

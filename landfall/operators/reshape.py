@@ -71,3 +71,14 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     Spark sizes partitions by their input, and would leave such a step to very few tasks.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def spread_if_narrow(scanned: DataFrame, *keys: Column | str) -> DataFrame:
+    """Spread a scan over all cores if it would leave most of them idle in a costly next step.
+
+    Spark splits files by their size, so well-compressed text gives a few tasks very many rows. An
+    input that is large enough to occupy the cores is not shuffled.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    is_narrow = 2 * scanned.rdd.getNumPartitions() <= cores
+    return scanned.repartition(cores, *keys) if is_narrow else scanned

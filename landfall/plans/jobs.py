@@ -20,50 +20,81 @@ def _build(
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the fact table and all six dimensions, and report on each stored table."""
+    """Build the fact table and all six dimensions, and report on each stored table.
+
+    This is the second half of a refresh, for when the source tables are already in Parquet. The
+    report's row and null counts are a quick way to compare two loads.
+    """
     _, built = load_extracts(spark, data_dir, out_dir)
     return table_report(built, [table.name for table in WAREHOUSE_TABLES]).drop("is_external")
 
 
 def fact_immigration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the fact table: one row per filing, with dates decoded."""
+    """Build the fact table: one row per filing, with dates decoded.
+
+    Nothing is filtered or deduplicated, so the fact can always be reconciled with its source.
+    """
     return _build(spark, data_dir, out_dir, warehouse.FACT)
 
 
 def dim_country(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the dimension of countries of origin."""
+    """Build the dimension of countries of origin.
+
+    The code becomes text. Every row of the list stays, also where a code is repeated.
+    """
     return _build(spark, data_dir, out_dir, warehouse.COUNTRY)
 
 
 def dim_port(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the dimension of ports of entry."""
+    """Build the dimension of ports of entry.
+
+    It gives the names behind the fact's ``port_name``, which holds a code. Every listed row stays.
+    """
     return _build(spark, data_dir, out_dir, warehouse.PORT)
 
 
 def dim_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the dimension of destination states."""
+    """Build the dimension of destination states.
+
+    It gives the names behind the fact's ``destination_state``. Every listed row stays.
+    """
     return _build(spark, data_dir, out_dir, warehouse.STATE)
 
 
 def dim_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the fact table, and from it the calendar of arrival dates."""
+    """Build the fact table, and from it the calendar of arrival dates.
+
+    One row per date that occurs, in order, so that all reports share one definition of week and
+    quarter. ``complete_calendar`` also has the days in between.
+    """
     return _build(spark, data_dir, out_dir, warehouse.FACT, warehouse.TIME)
 
 
 def dim_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the dimension of yearly mean temperatures at United States sites."""
+    """Build the dimension of yearly mean temperatures at United States sites.
+
+    One row per year and site, in order of year and city, for setting arrivals against climate.
+    """
     return _build(spark, data_dir, out_dir, warehouse.WEATHER)
 
 
 def dim_city_demographics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Build the dimension of cities, with one population column per race."""
+    """Build the dimension of cities, with one population column per race.
+
+    The source repeats a city's figures for every race, so summing it counts each city several
+    times. The dimension has them once, in order of state and city.
+    """
     return _build(spark, data_dir, out_dir, warehouse.CITY)
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact with country, port, state and calendar attributes, as one wide table."""
+    """The fact with country, port, state and calendar attributes, as one wide table.
+
+    The code lists repeat some codes and lack others, so joining them by hand multiplies or loses
+    arrivals. This has exactly one row per filing.
+    """
     arrivals, countries, ports, states = read_tables(
         spark, data_dir, "arrivals", "country_codes", "port_codes", "state_codes"
     )

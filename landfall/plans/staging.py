@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from landfall.concurrency import for_each
 from landfall.domain.arrivals import ARRIVALS_SCHEMA
@@ -19,7 +19,7 @@ from landfall.functions.text import column
 from landfall.operators.reshape import group_avg, union_all
 from landfall.sources import storage
 from landfall.sources.catalog import Database
-from landfall.sources.csv_files import is_malformed_line, read_csv
+from landfall.sources.csv_files import TEXT, has_line_breaks, is_malformed_line, read_csv
 from landfall.sources.discovery import csv_objects, list_folder
 from landfall.sources.parquet import dataset_path, write_parquet
 
@@ -146,25 +146,29 @@ def convert_csv(
 ) -> DataFrame:
     """Write a CSV file as a Parquet dataset, replacing earlier output, and return it as stored.
 
-    A value is never lost to a declared type. If a line doesn't fit the rule's schema, the file is
+    A value is never lost to a declared type. If a record doesn't fit the rule's schema, the file is
     converted again with inferred types for all but its text columns, or fails if the rule forbids
     inference.
     """
 
-    def convert(schema: StructType | str | None, strict: bool) -> DataFrame:
-        rows = read_csv(spark, source, rule.sep, schema, rule.infer, rule.multiline, strict)
+    def convert(schema: StructType | str | None, multiline: bool | None, strict: bool) -> DataFrame:
+        rows = read_csv(spark, source, rule.sep, schema, rule.infer, multiline, strict)
         staged = rule.transform(rows) if rule.transform else rows
         return write_parquet(staged, target, rule.partition_by)
 
     try:
-        return convert(rule.schema, strict=bool(rule.schema))
+        return convert(rule.schema, rule.multiline, strict=bool(rule.schema))
     except (Py4JJavaError, PySparkException) as error:
-        if not (rule.infer and is_malformed_line(error)):
+        if not is_malformed_line(error):
+            raise
+        if rule.multiline is None and has_line_breaks(spark, source, rule.sep):
+            log.warning("%s has line breaks in values; declaring 'multiline' saves a pass", source)
+            return convert_csv(spark, source, target, replace(rule, multiline=True))
+        if not rule.infer:
             raise
     log.warning("%s doesn't fit its declared types, so they are inferred", source)
-    declared = StructType.fromDDL(rule.schema)
-    text_columns = [field for field in declared if isinstance(field.dataType, StringType)]
-    return convert(StructType(text_columns), strict=False)
+    text_columns = [field for field in StructType.fromDDL(rule.schema) if field.dataType == TEXT]
+    return convert(StructType(text_columns), bool(rule.multiline), strict=False)
 
 
 def stage_file(

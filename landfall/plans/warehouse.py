@@ -94,6 +94,18 @@ def build_tables(
     return warehouse
 
 
+def compact_fact(warehouse: Database) -> DataFrame:
+    """Rewrite the fact in evenly sized files ordered by arrival date, and return it.
+
+    A stream leaves small files with every batch. Afterwards there are few, and a filter on the
+    date can skip most of each. Stop the stream first: a table takes one writer at a time.
+    """
+    notes = warehouse.notes(FACT.name)
+    by_date = warehouse.table(FACT.name).hint("rebalance", "arrival_date")
+    rows = by_date.sortWithinPartitions("arrival_date")
+    return warehouse.replace(FACT.name, rows, FACT.description, notes)
+
+
 def table_report(database: Database, tables: Sequence[str]) -> DataFrame:
     """One row per table: what the catalog says about it, and its counts of rows and null cells.
 

@@ -9,6 +9,7 @@ from landfall.domain.arrivals import with_travel_dates
 from landfall.operators.profile import profile_columns
 from landfall.plans.extracts import load_extracts
 from landfall.quality import demographics, drift, keys, reconciliation, records
+from landfall.sources.catalog import Database
 from landfall.sources.parquet import read_table, read_tables, write_datasets
 from landfall.workspace import new_folder
 
@@ -21,7 +22,11 @@ def _arrivals_and_codes(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def validate_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the arrivals into ``clean`` and ``quarantine`` by rule, and list what is wrong."""
+    """Split the arrivals into ``clean`` and ``quarantine`` by rule, and list what is wrong.
+
+    A record without an id or date, or with impossible dates or ages, distorts every report. Both
+    datasets hold whole rows and add up to the input, so nothing is lost by checking.
+    """
     clean, broken = records.split_by_rules(read_table(spark, data_dir, "arrivals"))
     stored = write_datasets(out_dir or new_folder(spark, "checked"), clean=clean, quarantine=broken)
     return with_travel_dates(stored["quarantine"]).select(
@@ -30,29 +35,47 @@ def validate_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def dedupe_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each record's latest filing to ``latest``, and rows without an id to ``unidentified``."""
+    """Write each record's latest filing to ``latest``, and rows with no id to ``unidentified``.
+
+    A record is filed again when something about it changes, so counting rows overstates arrivals.
+    """
     latest, unidentified = records.latest_filings(read_table(spark, data_dir, "arrivals"))
     out_dir = out_dir or new_folder(spark, "filings")
     return write_datasets(out_dir, latest=latest, unidentified=unidentified)["latest"]
 
 
 def profile_arrival_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, range and longest text of every column of the arrivals."""
+    """Nulls, distinct values, range and longest text of every column of the arrivals.
+
+    One row per column, all figures exact. It is the first look at an unfamiliar delivery, and
+    ``top_count`` warns of a value that would skew a join.
+    """
     return profile_columns(read_table(spark, data_dir, "arrivals"))
 
 
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed codes that would upset a join, and how many fact rows each affects."""
+    """Listed codes that would upset a join, and how many fact rows each affects.
+
+    These are the codes that are null, repeated or without a name. Sound lists give no rows.
+    """
     return keys.faulty_codes(*_arrivals_and_codes(spark, data_dir))
 
 
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country, port and state codes of the arrivals that no dimension holds."""
+    """Country, port and state codes of the arrivals that no dimension holds.
+
+    An inner join drops their rows. Each comes with its share of the fact, to tell which matter, and
+    with the listed code that it resembles.
+    """
     return keys.orphan_codes(*_arrivals_and_codes(spark, data_dir))
 
 
 def demographics_pivot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cities whose rows the city dimension misrepresents."""
+    """Cities whose rows the city dimension misrepresents.
+
+    The pivot splits a city whose rows disagree, adds up a repeated race and drops an unlisted one,
+    all without an error. One row per affected city says which happened.
+    """
     return demographics.pivot_problems(read_table(spark, data_dir, "city_demographics"))
 
 
@@ -68,6 +91,19 @@ def repair_arrival_codes(
     return write_datasets(out_dir or new_folder(spark, "repaired"), repaired=repaired)["repaired"]
 
 
+def complete_dimensions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store ``d_code``: each country, port and state code that is listed or used, exactly once.
+
+    Reporting tools join with inner joins, which drop the rows of an unlisted code and multiply
+    those of a repeated one. Against this table they do neither.
+    """
+    codes = keys.complete_codes(*_arrivals_and_codes(spark, data_dir))
+    warehouse = Database.in_folder(spark, "warehouse", out_dir)
+    return warehouse.replace("d_code", codes, "Every country, port and state code, once")
+
+
 def arrival_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the mix of each coded column changed from one filing month to the next.
 

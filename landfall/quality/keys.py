@@ -80,3 +80,20 @@ def with_repaired_codes(arrivals: DataFrame, listed: DataFrame) -> DataFrame:
     changed = names_where({name: F.col(f"new_{name}").isNotNull() for name in dimensions})
     repaired = matched.withColumns({name: F.coalesce(f"new_{name}", name) for name in dimensions})
     return repaired.select(*arrivals.columns, changed.alias("repaired"))
+
+
+def complete_codes(arrivals: DataFrame, listed: DataFrame) -> DataFrame:
+    """Every non-null code that is listed or in use, once, with a ``name`` and ``is_inferred``.
+
+    A listed code has its least name. Any other is inferred, and borrows the name of the code that
+    ``orphan_codes`` suggests for it, if there is one.
+    """
+    named = listed.where(F.col("code").isNotNull()).groupBy(*CODE).agg(F.min("name").alias("name"))
+    suggestions = named.withColumnRenamed("code", "suggested_code")
+    inferred = (
+        orphan_codes(arrivals, listed)
+        .where(F.col("code").isNotNull())
+        .join(suggestions, ["dimension", "suggested_code"], "left")
+        .select(*CODE, "name", F.lit(True).alias("is_inferred"))
+    )
+    return named.withColumn("is_inferred", F.lit(False)).unionByName(inferred)

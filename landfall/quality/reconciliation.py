@@ -35,7 +35,7 @@ def _measures() -> dict[WarehouseTable, dict[str, tuple[Column, Column]]]:
 
 
 def control_totals(staging: Database, warehouse: Database) -> DataFrame:
-    """Per warehouse table and measure: the total ``staged``, the total ``stored``, and the ``loss``.
+    """Per warehouse table and measure: the totals ``staged`` and ``stored``, and the ``loss``.
 
     The build never fails on a bad value, so this is where one shows: a day count outside the
     calendar, a site whose country is misspelt, or people of a race that has no column.

@@ -35,7 +35,7 @@ def split_by_rules(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def latest_filings(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The latest filing of each record with its number of ``filings``, and the rows without an id."""
+    """The latest filing of each record with its number of ``filings``, and the rows with no id."""
     has_id = F.col("cicid").isNotNull()
     latest = latest_per_key(arrivals.where(has_id), ["cicid"], ["dtadfile"], count_as="filings")
     return latest, arrivals.where(~has_id)

@@ -11,67 +11,111 @@ from landfall.sources.parquet import read_table, read_tables
 
 
 def monthly_arrivals_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrivals per origin and month, with market share and yearly growth."""
+    """Arrivals per origin and month, with market share and yearly growth.
+
+    Growth is measured against the same month a year before, so that the season doesn't pass for it.
+    """
     return traffic.monthly_origins(*read_tables(spark, data_dir, "arrivals", "country_codes"))
 
 
 def top_origins_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five countries that send the most arrivals to each state."""
+    """The five countries that send the most arrivals to each state.
+
+    One row per state and place, with the country's share of all the state's arrivals: the markets
+    that a state depends on.
+    """
     tables = read_tables(spark, data_dir, "arrivals", "state_codes", "country_codes")
     return traffic.top_origins(*tables)
 
 
 def visa_mode_gender_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrivals and mean age for every mix of visa category, arrival mode and gender."""
+    """Arrivals and mean age for every mix of visa category, arrival mode and gender.
+
+    All subtotals are included, so a dashboard can drill down without going back to the fact.
+    """
     return traffic.traveller_cube(read_table(spark, data_dir, "arrivals"))
 
 
 def age_gender_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An age and gender pyramid for each origin."""
+    """An age and gender pyramid for each origin.
+
+    One row per country and ten-year band. It tells markets of families from those of students or
+    business travellers.
+    """
     return traffic.age_pyramids(read_table(spark, data_dir, "arrivals"))
 
 
 def weekly_port_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each port's weeks with one column per weekday, for staffing."""
+    """Each port's weeks with one column per weekday, for staffing.
+
+    Weeks are those of the time dimension, so one that spans New Year gives two rows.
+    """
     return traffic.weekday_columns(read_table(spark, data_dir, "arrivals"))
 
 
 def port_daily_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each port's daily arrivals against its recent past, with surges flagged."""
+    """Each port's daily arrivals against its recent past, with surges flagged.
+
+    A surge is either a real event or a file that was loaded twice. Only earlier days are compared
+    with, so a row never changes when later dates come in.
+    """
     return traffic.daily_surges(read_table(spark, data_dir, "arrivals"))
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that carry at least a thousandth of the arrivals."""
+    """The routes that carry at least a thousandth of the arrivals.
+
+    A route runs from a country through a port to a state. Of the very many, these are the few that
+    are worth planning for.
+    """
     return traffic.frequent_routes(read_table(spark, data_dir, "arrivals"))
 
 
 def airport_arrival_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly air arrivals per port, with its airport and the share travelling on."""
+    """Yearly air arrivals per port, with its airport and the share travelling on.
+
+    A high ``onward_share`` marks a hub that visitors pass through on their way to another state.
+    """
     return traffic.air_traffic(*read_tables(spark, data_dir, "arrivals", "airport_codes"))
 
 
 def port_origin_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How alike the markets are that two ports serve."""
+    """How alike the markets are that two ports serve.
+
+    One row per two listed ports with an origin in common. Similar ports are the fair ones to
+    compare, and the likely ones to take each other's traffic.
+    """
     return traffic.similar_ports(*read_tables(spark, data_dir, "arrivals", "port_codes"))
 
 
 def complete_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a calendar without gaps that covers departures too, with each day's traffic."""
+    """Store a calendar without gaps that covers departures too, with each day's traffic.
+
+    The time dimension has only the days with arrivals, so a chart or daily mean built on it skips
+    the quiet ones.
+    """
     days = periods.gap_free_calendar(read_table(spark, data_dir, "arrivals"))
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
     return warehouse.replace("d_calendar", days, "Every day with its arrivals and departures")
 
 
 def arrivals_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrivals and exact distinct counts by month, quarter, year and overall."""
+    """Arrivals and exact distinct counts by month, quarter, year and overall.
+
+    A traveller who comes in two months is one traveller of the year, so distinct counts cannot be
+    added up from a monthly report. This has them for every level.
+    """
     return periods.calendar_rollup(read_table(spark, data_dir, "arrivals"))
 
 
 def approx_distinct_admissions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of admission numbers per port and year, and estimate all levels from those."""
+    """Store a sketch of admission numbers per port and year, and estimate all levels from those.
+
+    Sketches can be combined, so the travellers of any set of ports and years can later be estimated
+    to about 1% without reading the arrivals again.
+    """
     sketches = periods.admission_sketches(read_table(spark, data_dir, "arrivals"))
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
     stored = warehouse.replace("admission_sketches", sketches, "Admission numbers by port and year")
@@ -79,27 +123,47 @@ def approx_distinct_admissions(
 
 
 def stay_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Length of stay per origin and visa type, with exact percentiles."""
+    """Length of stay per origin and visa type, with exact percentiles.
+
+    A few mistyped departures pull the mean far off, so the median and 90th percentile stand beside
+    it.
+    """
     return stays.stay_statistics(read_table(spark, data_dir, "arrivals"))
 
 
 def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and upper quantiles of the length of stay per port."""
+    """Estimated median and upper quantiles of the length of stay per port.
+
+    They tell ports of day trips from ports of long stays. One row per port that has a finished
+    stay.
+    """
     return stays.stay_quantiles(read_table(spark, data_dir, "arrivals"))
 
 
 def visitors_present_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many visitors are in each state over time."""
+    """How many visitors are in each state over time.
+
+    Demand for beds and services follows the people who are there, not those who arrive. A visitor
+    with no recorded departure stays in the count.
+    """
     return stays.visitors_present(read_table(spark, data_dir, "arrivals"))
 
 
 def departure_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of visitors still present after each number of days, per visa type."""
+    """The share of visitors still present after each number of days, per visa type.
+
+    Statistics of finished stays leave out those who stay longest. This counts them for as long as
+    they were observed.
+    """
     return stays.survival_curves(read_table(spark, data_dir, "arrivals"))
 
 
 def repeat_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sequence of visits under each admission number, with the time away between them."""
+    """The sequence of visits under each admission number, with the time away between them.
+
+    One row per visit of a number that has several. Short gaps and many visits in a year mark
+    commuters; a negative gap marks an entry error.
+    """
     return stays.repeat_visits(read_table(spark, data_dir, "arrivals"))
 
 
@@ -112,11 +176,18 @@ def return_visit_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_arrivals_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's arrivals per thousand residents of its cities."""
+    """Each state's arrivals per thousand residents of its cities.
+
+    This makes large and small states comparable. One row per listed state, each city counted once.
+    """
     tables = read_tables(spark, data_dir, "arrivals", "state_codes", "city_demographics")
     return population.arrivals_per_resident(*tables)
 
 
 def city_group_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each population group's share of a city against its share across the state."""
+    """Each population group's share of a city against its share across the state.
+
+    One row per city and race, with the city's rank in its state. It shows where a group is
+    concentrated.
+    """
     return population.group_shares(read_table(spark, data_dir, "city_demographics"))

@@ -23,7 +23,8 @@ def arrivals_per_resident(
             F.sum("foreign_born").alias("foreign_born"),
         )
     )
-    counts = arrivals.groupBy(F.col("i94addr").alias("state_id")).agg(F.count("*").alias("arrivals"))
+    by_state = arrivals.groupBy(F.col("i94addr").alias("state_id"))
+    counts = by_state.agg(F.count("*").alias("arrivals"))
     rate = F.when(F.col("residents") > 0, 1000 * F.col("arrivals") / F.col("residents"))
     return (
         state_names(state_codes)

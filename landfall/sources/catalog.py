@@ -7,7 +7,7 @@ only then points the name at it. A table takes one writer at a time.
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.catalog import Table
@@ -155,17 +155,23 @@ class Database:
             path = self._next_version(table)
             self._publish(table, path, schema, partition_by, description, notes)
 
-    def append_once(self, table: str, rows: DataFrame, token: str) -> bool:
+    def append_once(
+        self,
+        table: str,
+        rows: DataFrame,
+        token: str,
+        prepare: Callable[[DataFrame], None] | None = None,
+    ) -> bool:
         """Add rows to an existing table, unless they were already added under this token.
 
-        The rows take the table's types, and fail if a value doesn't fit. Returns whether this call
-        computed them.
+        The rows take the table's types, and fail if a value doesn't fit. ``prepare`` sees them as
+        written, before any reader does. Returns whether this call computed them.
         """
         schema = self.table(table).schema
         if rows.columns != schema.names:
             raise ValueError(f"The rows don't have the columns of {self.name}.{table}")
         receipt_dir = f"{self.folder}/{table}/_appends/{token}"
-        is_new = append_once(rows.to(schema), self.location(table), receipt_dir)
+        is_new = append_once(rows.to(schema), self.location(table), receipt_dir, prepare)
         self.spark.catalog.refreshTable(self._qualified(table))
         return is_new
 

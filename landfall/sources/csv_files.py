@@ -7,7 +7,7 @@ records.
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from landfall.functions.fields import ends_inside_quotes
 from landfall.operators.joins import join_lookup
@@ -17,6 +17,8 @@ from landfall.workspace import checkpoint, new_folder
 # A file that Spark would split into more blocks than this is too large for one task.
 MAX_BLOCKS_PER_TASK = 4
 
+TEXT = StringType()
+
 
 def read_csv(
     spark: SparkSession,
@@ -35,17 +37,22 @@ def read_csv(
         schema: The types of any columns, by name. Names that the header lacks are ignored.
         infer: Infer the types of the other columns from all rows, which costs a pass. If false,
             they stay text.
-        multiline: Whether quoted values hold line breaks. Left out, a scan of the text finds out.
+        multiline: Whether quoted values hold line breaks. Left out, ``has_line_breaks`` finds out.
         strict: Fail on a line with the wrong number of fields or a value of the wrong type (see
             ``is_malformed_line``). Otherwise lines are padded or cut, and such a value is null.
+            Unless the last column is text, a line break in a value always leaves a short line. The
+            scan for them is then skipped, and such a file fails unless ``multiline`` is given.
     """
     source = escape_glob(path)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema or StructType()
+    types = {field.name.lower(): field.dataType for field in declared}
     options = {"sep": sep, "escape": '"', "header": True}
-    names = None
+    names = spark.read.csv(source, **options).columns if strict and not multiline else None
     if multiline is None:
-        open_lines = spark.read.text(source).where(ends_inside_quotes(F.col("value"), sep))
-        multiline = open_lines.count() > 0
+        ends_in_text = not names or types.get(names[-1].lower(), TEXT) == TEXT
+        multiline = ends_in_text and has_line_breaks(spark, path, sep)
     if multiline:
+        names = None
         blocks, line_end = _file_layout(spark, source)
         options.update(multiLine=True, lineSep=line_end)
         if blocks > MAX_BLOCKS_PER_TASK and line_end:
@@ -53,10 +60,15 @@ def read_csv(
             source = escape_glob(_cut_between_records(spark, source))
             options.update(header=False)
 
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema or StructType()
-    columns = _file_schema(spark, source, options, names, declared, infer)
-    mode = "FAILFAST" if strict else "PERMISSIVE"
-    return spark.read.csv(source, schema=columns, mode=mode, **options)
+    columns = _file_schema(spark, source, options, names, types, infer)
+    reader = spark.read.options(mode="FAILFAST", columnPruning=False) if strict else spark.read
+    return reader.csv(source, schema=columns, **options)
+
+
+def has_line_breaks(spark: SparkSession, path: str, sep: str = ",") -> bool:
+    """Scan a file for a quoted value that goes on in the next line."""
+    lines = spark.read.text(escape_glob(path))
+    return lines.where(ends_inside_quotes(F.col("value"), sep)).count() > 0
 
 
 def is_malformed_line(error: Exception) -> bool:
@@ -69,18 +81,17 @@ def _file_schema(
     source: str,
     options: dict,
     names: list[str] | None,
-    declared: StructType,
+    types: dict[str, DataType],
     infer: bool,
 ) -> StructType:
     """The file's columns with their types. No row is read if all of them are declared."""
-    types = {field.name.lower(): field.dataType for field in declared}
     if names is None and (types or not infer):
         names = spark.read.csv(source, **options).columns
     if names is None or (infer and any(name.lower() not in types for name in names)):
         inferred = spark.read.csv(source, inferSchema=True, **options).schema
         found = zip(names or inferred.names, [field.dataType for field in inferred])
     else:
-        found = [(name, StringType()) for name in names]
+        found = [(name, TEXT) for name in names]
     return StructType([StructField(name, types.get(name.lower(), kind)) for name, kind in found])
 
 

@@ -11,18 +11,23 @@ INPUT_PREFIX = "input/"
 CSV_SUFFIX = ".csv"
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files at any depth under a folder, each with its ``name`` within it. None is opened."""
+    root = storage.qualified(spark, folder).rstrip("/") + "/"
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    name = F.substr("path", F.lit(len(root) + 1))
+    return reader.load(storage.escape_glob(root)).drop("content").withColumn("name", name)
+
+
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A listing of everything under a folder, without opening any file.
+    """The objects under a folder.
 
     A subfolder whose name ends in '.csv' is one object: a file that was written in pieces.
     ``fingerprint`` changes when a piece is added, removed, resized or touched.
     """
-    root = storage.qualified(spark, folder).rstrip("/") + "/"
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    relative = F.substr("path", F.lit(len(root) + 1))
     return (
-        reader.load(storage.escape_glob(root))
-        .groupBy(F.regexp_replace(relative, r"(?s)(?<=\.csv)/.*", "").alias("object_name"))
+        list_files(spark, folder)
+        .groupBy(F.regexp_replace("name", r"(?s)(?<=\.csv)/.*", "").alias("object_name"))
         .agg(
             F.sum("length").alias("size_bytes"),
             F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("fingerprint"),

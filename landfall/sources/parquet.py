@@ -1,7 +1,7 @@
 """Parquet datasets."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -41,8 +41,22 @@ def dataset_path(folder: str, name: str) -> str:
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a dataset, with all its partitions if it has any, and return it as stored."""
-    _overwriting(rows, partition_by, "static").parquet(path)
+    """Replace a dataset, with all its partitions if it has any, and return it as stored.
+
+    A path that holds anything but a dataset is refused, so a mistyped one costs no data.
+    """
+    _require_dataset_or_nothing(rows.sparkSession, path)
+    _overwriting(_gathered(rows, partition_by), partition_by, "static").parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
+
+
+def write_split(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """Like ``write_parquet``, with a folder for each of a column's very few values.
+
+    Each task writes its own rows to all folders, so they are computed once and not shuffled.
+    """
+    _require_dataset_or_nothing(rows.sparkSession, path)
+    _overwriting(rows, [by], "static").parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
@@ -58,15 +72,20 @@ def write_datasets(folder: str, **datasets: DataFrame) -> dict[str, DataFrame]:
 
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` fall in, and leave the files of all others alone."""
-    _overwriting(rows, partition_by, "dynamic").parquet(path)
+    _overwriting(_gathered(rows, partition_by), partition_by, "dynamic").parquet(path)
 
 
-def append_once(rows: DataFrame, path: str, receipt_dir: str) -> bool:
+def append_once(
+    rows: DataFrame,
+    path: str,
+    receipt_dir: str,
+    prepare: Callable[[DataFrame], None] | None = None,
+) -> bool:
     """Add rows to a dataset exactly once, however often the call is repeated or interrupted.
 
     ``receipt_dir`` identifies the addition. The rows are written there in full, and their files
-    then moved into the dataset, so a repeat has only to move whatever is left. Returns whether this
-    call computed the rows.
+    then moved into the dataset, so a repeat has only to move whatever is left. In between,
+    ``prepare`` is given the rows that are about to appear. Returns whether this call computed them.
     """
     spark = rows.sparkSession
     marker = f"{receipt_dir}/{WRITTEN_MARKER}"
@@ -77,14 +96,24 @@ def append_once(rows: DataFrame, path: str, receipt_dir: str) -> bool:
         rows.write.parquet(f"{receipt_dir}/{receipt['attempt']}")
         storage.write_marker(spark, marker, receipt)
     written = f"{receipt_dir}/{receipt['attempt']}"
+    if prepare:
+        prepare(read_parquet(spark, written, rows.schema))
     for name in storage.data_files(spark, written):
         storage.move(spark, f"{written}/{name}", f"{path}/{name}")
     return is_new
 
 
+def _require_dataset_or_nothing(spark: SparkSession, path: str) -> None:
+    is_taken = storage.is_file(spark, path) or storage.first_match(spark, path, "[!_.]*")
+    if is_taken and not storage.first_match(spark, path, "{part-*.parquet,*=*}"):
+        raise FileExistsError(f"{path} holds something other than a Parquet dataset")
+
+
+def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows placed so that a small partition gets one file, and a large one many tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 def _overwriting(rows: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrameWriter:
-    # Rebalancing gives a small partition one file instead of one per task, and unlike
-    # repartitioning it spreads a large partition over many tasks.
-    placed = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = placed.write.mode("overwrite").option("partitionOverwriteMode", scope)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
     return writer.partitionBy(*partition_by)

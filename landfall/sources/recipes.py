@@ -60,6 +60,7 @@ def orders_per_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orders per status, with SQL whose database is a parameter."""
     return run_templated_sql(
         spark,
-        "SELECT o_orderstatus, count(*) AS orders FROM IDENTIFIER(:staging || '.orders') GROUP BY 1",
+        "SELECT o_orderstatus, count(*) AS orders "
+        "FROM IDENTIFIER(:staging || '.orders') GROUP BY 1",
         staging=_external(spark, data_dir, "orders").name,
     )

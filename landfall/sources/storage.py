@@ -24,6 +24,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is no folder."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly under a folder; none if it is missing."""
     system, location = _locate(spark, folder)

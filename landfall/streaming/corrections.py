@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.domain.arrivals import RECORD_COLUMNS
 from landfall.incremental.corrections import winning_updates
+from landfall.operators.changes import drop_nearby_copies
 from landfall.sources.catalog import Database
 from landfall.streaming.runtime import StreamSettings, start_stream
 from landfall.streaming.sinks import AppendSink, MergeSink
@@ -19,21 +20,24 @@ def track_corrections(
     warehouse: Database,
     settings: StreamSettings,
     table: str = CORRECTED_TABLE,
-    buckets: int = 256,
+    buckets: int = 1024,
+    span: int = 1_000_000,
 ) -> StreamingQuery:
     """Keep the winning update of every record; ``current_records`` reads the result.
 
     A withdrawal stays in the table, so that an older update delivered later cannot revive its
-    record. The table is the only state. It is split into ``buckets`` by record, and a batch
-    rewrites those that it has records for.
+    record. The table is the only state, and a batch rewrites only the ``buckets`` of it that it has
+    records for. Corrections mostly concern recent records, so runs of ``span`` record numbers share
+    a bucket; bucketing by hash would make every batch rewrite the whole table.
     """
-    rows = updates.withColumn("bucket", F.pmod(F.xxhash64("cicid"), buckets).cast("int"))
+    bucket = F.pmod(F.floor(F.col("cicid") / span), buckets).cast("int")
+    rows = updates.withColumn("bucket", bucket)
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return winning_updates(stored.unionByName(batch))
 
-    description = "Latest correction of each record"
-    sink = MergeSink(warehouse, table, rows.schema, description, merge, {"buckets": buckets})
+    description, layout = "Latest correction of each record", {"buckets": buckets, "span": span}
+    sink = MergeSink(warehouse, table, rows.schema, description, merge, layout)
     return start_stream(rows, sink, settings)
 
 
@@ -66,6 +70,7 @@ def match_departures(
     filings = (
         arrivals.where(F.col("depdate").isNull() & F.col("cicid").isNotNull() & filed.isNotNull())
         .select("cicid", "dtadfile")
+        .transform(drop_nearby_copies)
         .dropDuplicates()
         .withColumn("period", F.explode(F.sequence(period(filed), period(filed + max_lag_days))))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -73,6 +78,7 @@ def match_departures(
     reports = (
         updates.where(~F.col("withdrawn") & F.col("depdate").isNotNull())
         .select("cicid", "update_id", "depdate", F.to_date("reported_at").alias("reported"))
+        .transform(drop_nearby_copies)
         .dropDuplicates(["update_id"])
         .withColumn("period", period(F.col("reported")))
         .withColumn("salt", F.pmod(F.xxhash64("update_id"), salts).cast("int"))

@@ -9,6 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.session import session_settings
 from landfall.sources import storage
 
+# Reader options by format. A CSV file whose header or records don't fit the schema stops the stream
+# rather than being loaded into the wrong columns.
+LANDING_FORMATS = {
+    "parquet": {},
+    "csv": {
+        "header": True,
+        "enforceSchema": False,
+        "escape": '"',
+        "multiLine": True,
+        "mode": "FAILFAST",
+    },
+}
+
 # Late rows always count here, so state has no watermark to expire it. RocksDB keeps it on disk
 # instead of on the heap, and with a changelog each batch uploads only what it changed.
 STATE_SETTINGS = {
@@ -43,11 +56,15 @@ class StreamSettings:
 
 
 def file_stream(
-    spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int = 1000
+    spark: SparkSession,
+    landing_dir: str,
+    schema: str,
+    files_per_batch: int = 1000,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The Parquet files that land in a folder, oldest first, in batches of bounded size."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(storage.escape_glob(landing_dir))
+    """The Parquet or CSV files that land in a folder, oldest first, in batches of bounded size."""
+    options = {**LANDING_FORMATS[file_format], "maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.load(storage.escape_glob(landing_dir), file_format, schema, **options)
 
 
 def start_stream(

@@ -33,7 +33,9 @@ SCHEMAS = {
         "continent string, country string, state_code string, municipality string, "
         "port_code string, local_code string, latitude_deg double, longitude_deg double"
     ),
-    "input_files": "file_id bigint, object_name string, size_bytes bigint, modified_at timestamp_ntz",
+    "input_files": (
+        "file_id bigint, object_name string, size_bytes bigint, modified_at timestamp_ntz"
+    ),
     "input_lines": "file_id bigint, line_no bigint, line_text string",
     "orders": (
         "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
@@ -148,7 +150,8 @@ def _demographics(rng: random.Random) -> list[tuple]:
 
 def _airports(rng: random.Random) -> list[tuple]:
     places = [(40.1, -90.0), (0.0, -179.95), (90.0, -170.0), (-10.0, -20.0), (41.79, -90.0)]
-    places += [(41.81, -90.0), (50.0, -97.0), (-120.0, 40.0), (NAN, 1.0), (None, 2.0), (-0.0, 180.0)]
+    places += [(41.81, -90.0), (50.0, -97.0), (-120.0, 40.0)]
+    places += [(NAN, 1.0), (None, 2.0), (-0.0, 180.0)]
     pick = rng.choice
 
     def row() -> tuple:
@@ -217,8 +220,9 @@ def awkward_rows(seed: int = 0) -> dict[str, list[tuple]]:
             *[(None, "Nowhere"), (-5, "😀"), (-5, "ﬀ"), (104, ""), (500, "Unused")],
         ],
         "port_codes": [
-            *[("AAA", " alder , x, oh "), ("AAA", "ZED, IA"), ("BBB", "BIRCHES, OH"), ("CCC", None)],
-            *[("ÉÉ", "ALDÈRE, IA"), ("😀", "NO COMMA"), ("", ",OH"), (None, "B, UT"), ("aAA", "DAR,OH")],
+            *[("AAA", " alder , x, oh "), ("AAA", "ZED, IA"), ("BBB", "BIRCHES, OH")],
+            *[("CCC", None), ("ÉÉ", "ALDÈRE, IA"), ("😀", "NO COMMA"), ("", ",OH")],
+            *[(None, "B, UT"), ("aAA", "DAR,OH")],
         ],
         "state_codes": [
             *[("OH", "Ohio"), ("OH", "Ohio"), ("IA", "Iowa"), ("IA", " Iowa"), ("UT", None)],

@@ -36,13 +36,37 @@ def test_commands_build_on_each_others_output(run, tmp_path):
     landing.mkdir(parents=True)
     pq.write_table(to_arrow([{"cicid": 70}], SCHEMAS["arrivals"]), landing / "1.parquet")
     run("stream", "fact", "--landing", str(landing.parent))
-    withdrawal = {"update_id": 1, "reported_at": datetime(2016, 1, 1), "withdrawn": True, "cicid": 1}
+    stamp = {"update_id": 1, "reported_at": datetime(2016, 1, 1)}
+    withdrawal = {**stamp, "withdrawn": True, "cicid": 1}
     pq.write_table(to_arrow([withdrawal], SCHEMAS["arrival_updates"]), tmp_path / "updates.parquet")
     run("correct", str(tmp_path / "updates.parquet"))
 
     query = "SELECT sum(cicid) AS ids FROM IDENTIFIER(:warehouse || '.f_immigration_data')"
     assert "|72.0|" in run("sql", query)
     assert run("superseded").count("f_immigration_data") == 2
+    run("compact")
+    assert "|72.0|" in run("sql", query, "--into", "id_total")
+    assert "arrival_dates" in run("reconcile")
+
+
+def test_deliveries_are_added_once(run, tmp_path):
+    deliveries = {
+        "add-arrivals": ("arrivals", {"arrdate": 0.0}, "1960-01-01|    1|"),
+        "add-readings": ("city_temperatures", {"averagetemperature": 2.5}, " 1|  2.5|"),
+    }
+    for command, (source, row, shown) in deliveries.items():
+        pq.write_table(to_arrow([row], SCHEMAS[source]), tmp_path / source)
+        for _ in range(2):
+            assert shown in run(command, str(tmp_path / source), "--delivery", "first")
+
+
+def test_raw_files_are_captured_for_the_delivery_jobs(run, tmp_path, capsys):
+    data_dir = str(tmp_path / "data")
+    assert "input/usport.csv" in run("capture", "--data", data_dir)
+    main(["run", "infer_file_schemas", "--data", data_dir])
+    assert "Median Age" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["run", "infer_file_schemas", "--data", data_dir, "--out", data_dir])
 
 
 def test_a_job_is_listed_and_writes_its_result(spark, sample_dir, tmp_path, capsys):

@@ -2,20 +2,24 @@
 
 import csv
 import random
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
 
+from landfall.deliveries.capture import capture_delivery
+from landfall.plans.staging import StagingRule, convert_csv
 from landfall.session import session_settings
-from landfall.sources import storage
+from landfall.sources import csv_files, storage
 from landfall.sources.csv_files import read_csv
 from landfall.sources.discovery import csv_inputs, list_folder
-from landfall.sources.parquet import append_once, read_parquet, write_parquet
+from landfall.sources.parquet import append_once, read_parquet, read_table, write_parquet
 from tests.awkward_tables import TEXTS
 from tests.support import PLANTED_FAILURE, assert_rows, data_files, failing, frame, rows_of
 
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
+TYPED = StagingRule(schema="n int, a string, b int")
 
 
 def write_csv(path, rows, line_end="\n") -> str:
@@ -72,6 +76,52 @@ def test_a_large_file_without_line_breaks_is_split_where_it_lies(spark, tmp_path
         assert rows.inputFiles()[0].endswith("/a.csv") and rows.rdd.getNumPartitions() > 3
 
 
+def test_a_file_that_fits_its_declared_types_is_read_once(spark, tmp_path, monkeypatch):
+    records = [(1, 'a "b", c', 2), (None, None, None)]
+    monkeypatch.setattr(csv_files, "has_line_breaks", lambda *_: pytest.fail("scanned first"))
+    source = write_csv(tmp_path / "a.csv", records)
+    assert_rows(convert_csv(spark, source, str(tmp_path / "out"), TYPED), records)
+
+
+@pytest.mark.parametrize("text", ["x\ny", "x\r\ny", "\n", "x,1\n2,y", '"\n"'])
+@pytest.mark.parametrize("kept", [["n", "a", "b"], ["n"]])
+def test_a_line_break_is_noticed_without_a_scan(spark, tmp_path, text, kept):
+    records = [(1, text, 2), (3, "plain", 4)]
+    rule = replace(TYPED, infer=False, transform=lambda rows: rows.select(*kept))
+    staged = convert_csv(spark, write_csv(tmp_path / "a.csv", records), str(tmp_path / "out"), rule)
+    assert_rows(staged, [record[: len(kept)] for record in records])
+
+
+def test_no_value_is_lost_to_a_declared_type(spark, tmp_path):
+    source, target = write_csv(tmp_path / "a.csv", [(1.5, "007", "many")]), str(tmp_path / "out")
+    assert_rows(convert_csv(spark, source, target, TYPED), [(1.5, "007", "many")])
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        convert_csv(spark, source, target, replace(TYPED, infer=False))
+
+
+def test_captured_lines_keep_their_numbers_across_blocks(spark, tmp_path):
+    lines = {"a b.csv": [f"{n},x" if n % 7 else "" for n in range(600)], "sub/c.csv": ["h", "1"]}
+    (tmp_path / "raw" / "sub").mkdir(parents=True)
+    for name, text in {**lines, "notes.txt": ["Not a table."]}.items():
+        (tmp_path / "raw" / name).write_text("".join(f"{line}\r\n" for line in text))
+    with session_settings(spark, TINY_BLOCKS):
+        files = capture_delivery(spark, str(tmp_path / "raw"), str(tmp_path / "data"))
+    found = files.join(read_table(spark, str(tmp_path / "data"), "input_lines"), "file_id", "left")
+    expected = [
+        (f"input/{name}", *line) for name, text in lines.items() for line in enumerate(text, 1)
+    ]
+    expected.append(("input/notes.txt", None, None))
+    assert_rows(found.select("object_name", "line_no", "line_text"), expected)
+
+
+def test_only_a_dataset_is_ever_overwritten(spark, tmp_path):
+    (tmp_path / "report.txt").write_text("Not a dataset.")
+    for path in (tmp_path, tmp_path / "report.txt"):
+        with pytest.raises(FileExistsError):
+            write_parquet(spark.range(1), str(path))
+    assert (tmp_path / "report.txt").read_text() == "Not a dataset."
+
+
 def test_a_folder_listing_finds_files_and_folders_of_pieces(spark, tmp_path):
     root = tmp_path / "raw [1] %41"
     names = ["A-b.csv", "a_B.csv", "sub/Ü x.csv", "big.csv/part-0", "big.csv/part-1.csv"]

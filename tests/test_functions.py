@@ -84,7 +84,8 @@ def test_calendar_parts_agree_with_python_for_every_kind_of_year(spark):
 
 
 def test_names_and_labels(spark):
-    assert_maps(spark, text.normalize_name, {"Airport-Codes_csv": "airport_codes_csv", "Ä b": "ä b"})
+    table_names = {"Airport-Codes_csv": "airport_codes_csv", "Ä b": "ä b"}
+    assert_maps(spark, text.normalize_name, table_names)
     assert_maps(spark, text.match_form, {" é ": "É", "\ta": "\tA"})
     assert_maps(spark, lambda x: text.case_map(x, {"a": "first"}), {"a": "first", "A": None})
 

@@ -14,6 +14,7 @@ SIZE_DEPENDENT = [
     "star_join",
     "infer_file_schemas",
     "quarantine_arrival_lines",
+    "find_resent_records",
     "repair_arrival_codes",
     "upsert_fact_updates",
     "fact_refresh_diff",

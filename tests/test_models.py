@@ -96,7 +96,7 @@ def test_balanced_flows_equal_ten_plain_scalings(spark, request, folder):
 def test_forecasts_beat_the_mean_month(spark, larger_dir):
     found = pandas_of(jobs.forecast_port_arrivals(spark, larger_dir))
     assert set(found.groupby("port_id").size()) == {6}
-    assert (found.month_start.min(), found.month_start.max()) == (date(2017, 7, 1), date(2017, 12, 1))
+    assert set(found.month_start) == {date(2017, month, 1) for month in range(7, 13)}
     error = {name: np.linalg.norm(found[name] - found.actual) for name in ("forecast", "baseline")}
     assert error["forecast"] <= 0.7 * error["baseline"]
 
@@ -122,6 +122,12 @@ def test_forecasts_follow_the_season_and_never_see_the_future(table):
             assert baseline == pytest.approx(1 / 30) and 0 <= forecast < 0.1
 
 
+def test_estimates_of_unfiled_arrivals_close_most_of_the_gap(spark, larger_dir):
+    found = pandas_of(jobs.estimate_unfiled_arrivals(spark, larger_dir)).dropna(subset="estimate")
+    eventual = found.eventual.sum()
+    assert abs(found.estimate.sum() - eventual) <= 0.5 * (eventual - found.filed.sum())
+
+
 def test_stay_predictions_beat_the_median(spark, larger_dir, tmp_path):
     found = pandas_of(jobs.predict_stay_length(spark, larger_dir, str(tmp_path)))
     query = f"""SELECT median(stay_days) FILTER (arrival_date < '2017-01-01'),

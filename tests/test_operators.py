@@ -27,7 +27,8 @@ def test_pivot_adds_repeats_and_keeps_groups_without_listed_labels(spark):
 
 def test_sorting_by_position_puts_nulls_first(spark):
     rows = frame(spark, [(2, "a"), (1, "b"), (1, "a"), (3, None)], "n bigint, s string")
-    assert rows_of(reshape.sort_by_position(rows, [2, 1])) == [(3, None), (1, "a"), (2, "a"), (1, "b")]
+    in_order = reshape.sort_by_position(rows, [2, 1])
+    assert rows_of(in_order) == [(3, None), (1, "a"), (2, "a"), (1, "b")]
     with pytest.raises(ValueError, match="within 1 to 2"):
         reshape.sort_by_position(rows, [0])
 
@@ -52,8 +53,8 @@ def test_a_large_lookup_is_not_broadcast_and_copies_of_a_hot_key_are_spread(spar
 
 def test_the_broadcast_check_counts_bytes_not_just_rows(spark):
     with session_settings(spark, {joins.BROADCAST_LIMIT_SETTING: "10000"}):
-        assert joins.fits_broadcast(spark.range(10).select(F.repeat(F.lit("x"), 10).alias("s")))
-        assert not joins.fits_broadcast(spark.range(10).select(F.repeat(F.lit("x"), 2000).alias("s")))
+        assert joins.fits_broadcast(spark.range(10).selectExpr("repeat('x', 10) AS s"))
+        assert not joins.fits_broadcast(spark.range(10).selectExpr("repeat('x', 2000) AS s"))
         assert not joins.fits_broadcast(spark.range(1).selectExpr("sequence(1, 2000) AS numbers"))
         assert not joins.fits_broadcast(spark.range(1000))
 
@@ -71,7 +72,9 @@ def test_positions_follow_the_sort_across_partitions(spark, as_if_huge):
 
 def test_sliced_groups_give_what_whole_groups_would(spark, as_if_huge):
     rng = random.Random(1)
-    rows = [(rng.choice(["hot", "hot", None, f"k{n % 60}"]), n, rng.randint(0, 3)) for n in range(400)]
+    rows = [
+        (rng.choice(["hot", "hot", None, f"k{n % 60}"]), n, rng.randint(0, 3)) for n in range(400)
+    ]
     groups = OrderedGroups.of(frame(spark, rows, "k string, n bigint, v bigint"), ["k"], ["n"])
     assert groups.sliced_rows.where("k = 'hot'").select(SLICE).distinct().count() > 2
 
@@ -100,6 +103,20 @@ def test_the_latest_row_is_taken_whole_and_ties_go_to_the_greatest(spark):
     assert_rows(latest, [(1, 1, None, 2), (2, 5, NAN, 3), (3, None, 1.0, 1)])
 
 
+def test_copies_are_thinned_out_within_each_task(spark):
+    value = F.when(F.col("id") % 2 == 0, "hot").when(F.col("id") == 1, "rare").alias("value")
+    thinned = changes.drop_nearby_copies(spark.range(4000, numPartitions=2).select(value))
+    assert "Exchange" not in plan_of(thinned)
+    assert_rows(thinned, [("hot",), (None,), ("hot",), (None,), ("rare",)])
+
+
+def test_only_an_input_that_leaves_cores_idle_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(1000, numPartitions=count) for count in (1, cores))
+    assert reshape.spread_if_narrow(narrow, "id").rdd.getNumPartitions() == cores
+    assert reshape.spread_if_narrow(wide, "id") is wide
+
+
 def test_applying_a_diff_to_the_old_rows_gives_the_new(spark):
     rng = random.Random(2)
     old, new = ([(rng.choice([None, *range(15)]),) for _ in range(30)] for _ in range(2))
@@ -117,7 +134,8 @@ def test_components_of_a_long_chain_a_hub_and_odd_edges(spark):
     odd = [(-1, 2**63 - 1), (2**63 - 1, -1), (5000, 5000), (5001, None)]
     expected = [(n, 0, 301) for n in range(301)] + [(-1, -1, 2), (2**63 - 1, -1, 2)]
     expected += [(n, 1000, 201) for n in (2000, *range(1000, 1200))]
-    assert_rows(connected_components(frame(spark, chain + hub + odd, "a bigint, b bigint")), expected)
+    edges = frame(spark, chain + hub + odd, "a bigint, b bigint")
+    assert_rows(connected_components(edges), expected)
 
 
 def test_asof_join_takes_the_latest_row_that_is_not_later(spark):
@@ -192,6 +210,6 @@ def test_no_close_spelling_is_missed(spark, max_edits):
 
 
 def test_profile_counts_all_nans_and_both_zeros_as_one_value(spark):
-    rows = [(0.0, "😀😀"), (-0.0, ""), (NAN, None), (NAN, None), (NAN, None), (-INF, "a"), (None, "a")]
+    rows = [(0.0, "😀😀"), (-0.0, ""), *[(NAN, None)] * 3, (-INF, "a"), (None, "a")]
     profile = profile_columns(frame(spark, rows, "x double, s string").toDF("x.y", "s"))
     assert_rows(profile, [("x.y", 7, 1, 3, 3, 0.0, 0.0, None), ("s", 7, 3, 3, 2, None, None, 2)])

@@ -146,7 +146,8 @@ def test_a_partitioned_dataset_is_registered_with_its_folders(spark, env, databa
 
 
 def test_a_month_is_read_from_its_own_folder_alone(table, database, tmp_path):
-    arrivals = table("arrivals", [{"arrdate": day, "depdate": 0.0} for day in (20454.0, 20513.0, None)])
+    days = (20454.0, 20513.0, None)
+    arrivals = table("arrivals", [{"arrdate": day, "depdate": 0.0} for day in days])
     staging.stage_by_month(arrivals, database, day_count="depdate")
     by_month = staging.stage_by_month(arrivals, database)
     assert_rows(by_month.select("year", "month"), [(2016, 1), (2016, 2), (None, None)])

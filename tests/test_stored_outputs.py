@@ -11,10 +11,10 @@ from landfall.deliveries.jobs import quarantine_arrival_lines
 from landfall.incremental.corrections import apply_corrections
 from landfall.incremental.monthly_fact import load_delivery, month_growth
 from landfall.incremental.yearly_means import merge_readings
-from landfall.plans.warehouse import FACT, TIME
+from landfall.plans.warehouse import FACT, TIME, compact_fact
 from landfall.quality.jobs import dedupe_arrivals, validate_arrivals
 from landfall.quality.records import latest_filings
-from landfall.sources.parquet import read_table, read_tables
+from landfall.sources.parquet import read_parquet, read_table, read_tables
 from tests.support import PLANTED_FAILURE, assert_rows, data_files, failing, new_database, rows_of
 
 
@@ -28,9 +28,12 @@ def test_clean_and_quarantined_rows_add_up_to_the_input(spark, awkward_dir, tmp_
 
 def test_every_line_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_path):
     statuses = rows_of(quarantine_arrival_lines(spark, awkward_dir, str(tmp_path)))
-    accepted, quarantined = read_tables(spark, str(tmp_path), "accepted_lines", "quarantined_lines")
+    accepted, quarantined = (
+        read_parquet(spark, f"{tmp_path}/arrival_lines.parquet/outcome={outcome}")
+        for outcome in ("accepted", "quarantined")
+    )
     assert len({row[3] for row in statuses}) == 7
-    assert_rows(quarantined, [row for row in statuses if row[3] != "ok"])
+    assert_rows(quarantined, [row + (None,) * 12 for row in statuses if row[3] != "ok"])
     assert_rows(accepted.select("file_id", "line_no"), [r[:2] for r in statuses if r[3] == "ok"])
     assert dict(accepted.dtypes)["arrdate"] == "double"
 
@@ -104,3 +107,13 @@ def test_merged_means_weigh_every_reading_and_take_a_delivery_once(spark, table,
             merged.select("year", "first_readings", "readings", "avg_temperature"),
             [(2012, 1, 3, 3.0), (2013, 0, 0, None), (None, 0, 1, 1.0)],
         )
+
+
+def test_compaction_keeps_the_rows_in_fewer_files_ordered_by_date(spark, awkward_dir, database):
+    fact = FACT.transform(read_table(spark, awkward_dir, "arrivals"))
+    scattered = database.replace(FACT.name, fact.repartition(12)).inputFiles()
+    compacted = compact_fact(database)
+    assert_rows(compacted, rows_of(fact))
+    assert len(compacted.inputFiles()) == 1 < len(scattered)
+    days = [day for (day,) in rows_of(compacted.select("arrival_date")) if day]
+    assert days == sorted(days)

@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from landfall.domain.arrivals import RECORD_SCHEMA
 from landfall.plans.warehouse import FACT, TIME
 from landfall.sources.catalog import Database
 from landfall.streaming import arrivals, corrections, sinks, weather
 from landfall.streaming.runtime import STATE_SETTINGS, StreamSettings, file_stream
 from tests.awkward_tables import NAN, SCHEMAS
+from tests.raw_files import ARRIVALS_HEADER
 from tests.support import PLANTED_FAILURE, assert_rows, new_database, to_arrow
 
 
@@ -70,7 +72,8 @@ def test_the_fact_grows_exactly_once_from_a_batch_built_table(feed, table):
 
     rows = [{"cicid": 2, "arrdate": 0.0}, {"cicid": 3, "arrdate": 1.0}, {}, {}]
     feed.crash_after(Database, "append_once", arrivals.load_fact, arrivals=rows)
-    warehouse = feed.run(arrivals.load_fact, arrivals=[{"cicid": 3, "arrdate": 1.0, "i94res": 5}, {}])
+    later = [{"cicid": 3, "arrdate": 1.0, "i94res": 5}, {}]
+    warehouse = feed.run(arrivals.load_fact, arrivals=later)
     found = warehouse.table(FACT.name).select("cicid", "country_of_origin")
     assert_rows(found, [(1, None), (2, None), (3, None), (3, 5), *[(None, None)] * 3])
     dates = [(date(1960, 1, 1),), (date(1960, 1, 2),), (None,)]
@@ -96,7 +99,8 @@ def test_daily_counts_take_late_filings_and_survive_a_crash_between_writes(feed,
     def filing(arrdate, filed):
         return {"i94port": "AAA", "arrdate": arrdate, "dtadfile": filed}
 
-    feed.run(start, arrivals=[filing(0.0, date(1960, 1, 8)), filing(1.0, None), filing(400.0, None), {}])
+    first = [filing(0.0, date(1960, 1, 8)), filing(1.0, None), filing(400.0, None), {}]
+    feed.run(start, arrivals=first)
     untouched = sorted(tmp_path.rglob("arrival_quarter=1961-01-01/part-*"))
     feed.crash_after(sinks, "write_partitions", start, arrivals=[filing(0.0, date(2016, 1, 1)), {}])
     found = feed.run(start, arrivals=[]).table(arrivals.DAILY_COUNTS_TABLE)
@@ -140,7 +144,8 @@ def test_departures_match_whichever_side_comes_first(feed):
 
     start = corrections.match_departures
     reports = [update(n, 2, day, depdate=1.0) for n, day in enumerate([-1, 0, 180, 181])]
-    feed.run(start, arrivals=[filing(1), filing(1), filing(3, depdate=0.0)], arrival_updates=reports)
+    first = [filing(1), filing(1), filing(3, depdate=0.0)]
+    feed.run(start, arrivals=first, arrival_updates=reports)
     later = [update(7, 1, 9, depdate=2.0), update(8, 1, 9), update(9, 1, 9, True, depdate=2.0)]
     later += [update(10, 3, 9, depdate=2.0), *reports]
     feed.crash_after(Database, "append_once", start, arrivals=[filing(2)], arrival_updates=later)
@@ -161,3 +166,29 @@ def test_a_reading_for_a_past_year_changes_its_mean(feed, spark):
     assert_rows(found.select("year", "readings", "avg_temperature"), expected)
     assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_corrections_to_recent_records_leave_the_files_of_old_ones_alone(feed, tmp_path):
+    start = corrections.track_corrections
+    feed.run(start, arrival_updates=[update(n, n, 0) for n in range(50)])
+    old_files = sorted(tmp_path.rglob("bucket=*/part-*"))
+    recent = [update(100 + n, 5_000_000 + n, 1) for n in range(50)]
+    assert corrections.current_records(feed.run(start, arrival_updates=recent)).count() == 100
+    assert old_files and all(path.exists() for path in old_files)
+
+
+def test_csv_files_are_streamed_unless_their_columns_are_in_another_order(feed, spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def load(name: str, header: str) -> Database:
+        (landing / name).write_text(header + '1,101,"A,\n""B",0,1,OH,,30,2,F,1986,LA\n')
+        stream = file_stream(spark, str(landing), RECORD_SCHEMA, file_format="csv")
+        warehouse, settings = feed.warehouse(), StreamSettings(str(tmp_path / "progress"))
+        arrivals.load_fact(stream, warehouse, settings).awaitTermination()
+        return warehouse
+
+    fact = load("1.csv", ARRIVALS_HEADER).table(FACT.name)
+    assert_rows(fact.select("cicid", "port_name"), [(1, 'A,\n"B')])
+    with pytest.raises(StreamingQueryException, match="2.csv"):
+        load("2.csv", ARRIVALS_HEADER.replace("cicid,i94res", "i94res,cicid"))
