@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.deliveries.capture import capture_delivery
+from landfall.domain.schemas import SCHEMAS
 from landfall.incremental.corrections import apply_corrections
-from landfall.incremental.monthly_fact import MONTH, load_delivery
+from landfall.incremental.monthly_fact import DELIVERY, MONTH, add_delivery
 from landfall.incremental.yearly_means import merge_readings
 from landfall.plans import staging
 from landfall.plans.marts import build_mart
@@ -22,12 +23,14 @@ from landfall.plans.warehouse import (
     table_report,
 )
 from landfall.quality.reconciliation import control_totals
-from landfall.registry import FEEDS, STREAMS, available_jobs
+from landfall.registry import FEEDS, STREAMS, available_jobs, job_options, parse_options
 from landfall.session import build_session
 from landfall.settings import Settings
+from landfall.source_tables import read_source
 from landfall.sources.catalog import Database, run_templated_sql
-from landfall.sources.parquet import dataset_path, read_parquet, read_table, write_parquet
+from landfall.sources.parquet import dataset_path, read_parquet, write_parquet
 from landfall.streaming.runtime import LANDING_FORMATS, StreamSettings, file_stream
+from landfall.workspace import checkpoint
 
 
 def _staging(spark: SparkSession, env: Settings) -> Database:
@@ -74,9 +77,12 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table_report(warehouse, [table.name for table in tables]).drop("null_cells")
 
 
-def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     totals = control_totals(_staging(spark, args.settings), _warehouse(spark, args.settings))
-    return totals.orderBy("table_name", "measure")
+    totals = checkpoint(totals)
+    totals.orderBy("table_name", "measure").show(args.show)
+    if not totals.where("measure = 'rows' AND loss <> 0").isEmpty():
+        raise SystemExit("The warehouse doesn't hold the same number of rows as staging")
 
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -92,9 +98,9 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _add_arrivals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    path = f"{args.settings.out_dir}/monthly_fact"
-    stored = load_delivery(read_parquet(spark, args.dataset), path, args.delivery)
-    return stored.groupBy(MONTH).count().orderBy(MONTH, ascending=False)
+    arrivals = read_parquet(spark, args.dataset)
+    stored = add_delivery(args.settings.warehouse(spark), arrivals, args.delivery)
+    return stored.where(stored[DELIVERY] == args.delivery).groupBy(MONTH).count().orderBy(MONTH)
 
 
 def _add_readings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -119,14 +125,15 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     env = args.settings
     start, names = STREAMS[args.name]
-    inputs = [
-        file_stream(spark, f"{args.landing}/{name}", FEEDS[name], args.files_per_batch, args.format)
-        if name in FEEDS
-        else read_table(spark, env.staging_dir, name)
-        for name in names
-    ]
+
+    def read(name: str) -> DataFrame:
+        if name not in FEEDS:
+            return read_source(spark, env.staging_dir, name)
+        folder = f"{args.landing}/{name}"
+        return file_stream(spark, folder, SCHEMAS[name], args.files_per_batch, args.format)
+
     settings = StreamSettings(f"{env.out_dir}/streams/{args.name}", args.interval)
-    start(*inputs, env.warehouse(spark), settings).awaitTermination()
+    start(*map(read, names), env.warehouse(spark), settings).awaitTermination()
 
 
 def _capture(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -135,8 +142,8 @@ def _capture(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = available_jobs()[args.job]
-    options = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
-    result = job(spark, args.data, **options)
+    folders = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
+    result = job(spark, args.data, **folders, **parse_options(job, args.set))
     return write_parquet(result, dataset_path(args.out, args.job)) if args.out else result
 
 
@@ -155,10 +162,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_upkeep_commands(command)
     jobs = commands.add_parser("jobs", help="list the jobs that 'run' takes, or describe one")
     jobs.add_argument("job", nargs="?", choices=available_jobs(), metavar="job")
-    run = commands.add_parser("run", help="run one job over a folder of Parquet source tables")
+    run = commands.add_parser("run", help="run one job over a folder of source tables")
     run.add_argument("job", choices=available_jobs(), metavar="job")
-    run.add_argument("--data", required=True, help="the folder of source tables")
+    run.add_argument("--data", required=True, help="a folder of extracts, staged or raw files")
     run.add_argument("--out", help="where to write the result and whatever else the job stores")
+    run.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="the job's options")
     run.set_defaults(action=_run)
     return parser
 
@@ -211,10 +219,22 @@ def _add_upkeep_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
 
 
 def _describe_jobs(chosen: str | None) -> str:
-    texts = {name: inspect.getdoc(job) for name, job in available_jobs().items()}
-    if chosen:
-        return texts[chosen]
-    return "\n".join(f"{name:<29}{text.splitlines()[0]}" for name, text in texts.items())
+    jobs = available_jobs()
+    if not chosen:
+        return "\n".join(f"{name:<29}{job.__doc__.splitlines()[0]}" for name, job in jobs.items())
+    defaults = job_options(jobs[chosen])
+    options = [f"Option {name}, by default {value}" for name, value in defaults.items()]
+    return "\n\n".join([inspect.getdoc(jobs[chosen]), *options])
+
+
+def _check_arguments(args: argparse.Namespace) -> None:
+    """Raise for what can be seen to be wrong before a cluster is asked for."""
+    if args.command in ("refresh", "stage", "capture") and not args.settings.raw_dir:
+        raise ValueError(f"'{args.command}' needs raw_dir in the settings")
+    if args.command == "run":
+        parse_options(available_jobs()[args.job], args.set)
+        if args.out and args.out.rstrip("/") == args.data.rstrip("/"):
+            raise ValueError("--out must differ from --data, or a job could replace its own input")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -224,10 +244,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "jobs":
         print(_describe_jobs(args.job))
         return
-    if args.command in ("refresh", "stage", "capture") and not args.settings.raw_dir:
-        parser.error(f"'{args.command}' needs raw_dir in the settings")
-    if args.command == "run" and args.out and args.out.rstrip("/") == args.data.rstrip("/"):
-        parser.error("--out must differ from --data, or a job could replace its own input")
+    try:
+        _check_arguments(args)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("landfall").setLevel(logging.INFO)
     result = args.action(SparkSession.getActiveSession() or build_session(), args)

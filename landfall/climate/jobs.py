@@ -9,12 +9,13 @@ from landfall.domain.temperatures import SITE_YEAR, with_reading_year
 from landfall.operators.ordering import with_position
 from landfall.operators.reshape import group_avg, sort_by_position
 from landfall.plans.staging import yearly_temperatures
-from landfall.sources.parquet import dataset_path, read_table, write_parquet
+from landfall.source_tables import read_source
+from landfall.sources.parquet import dataset_path, write_parquet
 from landfall.workspace import new_folder
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "city_temperatures")
+    return read_source(spark, data_dir, "city_temperatures")
 
 
 def sorted_temperature_export(

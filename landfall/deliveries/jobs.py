@@ -8,12 +8,24 @@ from pyspark.sql import functions as F
 
 from landfall.deliveries import arrival_files, schemas
 from landfall.domain.arrivals import RECORD_COLUMNS
-from landfall.sources.parquet import dataset_path, read_tables, write_datasets, write_split
+from landfall.source_tables import read_source, read_sources
+from landfall.sources.discovery import csv_inputs
+from landfall.sources.parquet import dataset_path, write_datasets, write_split
 from landfall.workspace import new_folder
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "input_files", "input_lines")
+    return read_sources(spark, data_dir, "input_files", "input_lines")
+
+
+def discover_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick the raw CSV files from the object listing, and name the table that each becomes.
+
+    Names that differ only in case or hyphens give the same table, so that one file would silently
+    overwrite the other. ``collides`` shows those before anything is staged.
+    """
+    listing = read_source(spark, data_dir, "input_files")
+    return csv_inputs(listing.select("object_name", "size_bytes"))
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,30 +6,30 @@ from pyspark.sql import functions as F
 from landfall.functions.casts import cast_int, cast_numeric, cast_string
 from landfall.functions.dates import calendar_parts, date_from_epoch_days
 from landfall.functions.text import normalize_name
-from landfall.sources.parquet import read_table
+from landfall.source_tables import read_source
 
 
 def whole_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's arrival and departure day counts as integers."""
     days = [cast_int(F.col(name)).alias(name) for name in ("arrdate", "depdate")]
-    return read_table(spark, data_dir, "arrivals").select("cicid", *days)
+    return read_source(spark, data_dir, "arrivals").select("cicid", *days)
 
 
 def codes_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's origin, mode and visa codes as the text that dimensions are keyed by."""
     codes = [cast_string(F.col(name)).alias(name) for name in ("i94res", "i94mode", "i94visa")]
-    return read_table(spark, data_dir, "arrivals").select("cicid", *codes)
+    return read_source(spark, data_dir, "arrivals").select("cicid", *codes)
 
 
 def exact_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's age and year of birth as exact decimals."""
     numbers = [cast_numeric(F.col(name)).alias(name) for name in ("i94bir", "biryear")]
-    return read_table(spark, data_dir, "arrivals").select("cicid", *numbers)
+    return read_source(spark, data_dir, "arrivals").select("cicid", *numbers)
 
 
 def travel_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's arrival and departure as dates."""
-    return read_table(spark, data_dir, "arrivals").select(
+    return read_source(spark, data_dir, "arrivals").select(
         "cicid",
         date_from_epoch_days(F.col("arrdate")).alias("arrival_date"),
         date_from_epoch_days(F.col("depdate")).alias("departure_date"),
@@ -38,7 +38,7 @@ def travel_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _arrivals_per(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
     period = calendar_parts(date_from_epoch_days(F.col("arrdate")))[part].alias(part)
-    arrivals = read_table(spark, data_dir, "arrivals")
+    arrivals = read_source(spark, data_dir, "arrivals")
     return arrivals.groupBy(period).agg(F.count("*").alias("arrivals"))
 
 
@@ -75,4 +75,4 @@ def arrivals_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_object_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed object beside its name in the form that table names take."""
     normalized = normalize_name(F.col("object_name")).alias("normalized_name")
-    return read_table(spark, data_dir, "input_files").select("object_name", normalized)
+    return read_source(spark, data_dir, "input_files").select("object_name", normalized)

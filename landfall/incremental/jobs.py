@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.incremental import corrections
 from landfall.plans.star_schema import arrivals_fact
 from landfall.plans.warehouse import FACT
+from landfall.source_tables import read_source, read_sources
 from landfall.sources.catalog import Database
-from landfall.sources.parquet import read_table, read_tables
 
 
 def upsert_fact_updates(
@@ -20,7 +20,7 @@ def upsert_fact_updates(
     A record's latest correction replaces all its rows, inserts it or withdraws it. Merging the same
     feed again changes nothing, so a failed run can simply be repeated.
     """
-    arrivals, updates = read_tables(spark, data_dir, "arrivals", "arrival_updates")
+    arrivals, updates = read_sources(spark, data_dir, "arrivals", "arrival_updates")
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
     warehouse.replace(FACT.name, arrivals_fact(arrivals), FACT.description)
     return corrections.apply_corrections(warehouse, updates)
@@ -32,7 +32,7 @@ def fact_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     It previews a merge without changing anything. The fact has no reliable key, so whole rows are
     compared and each comes with its number of copies before and after.
     """
-    arrivals, updates = read_tables(spark, data_dir, "arrivals", "arrival_updates")
+    arrivals, updates = read_sources(spark, data_dir, "arrivals", "arrival_updates")
     return corrections.correction_diff(arrivals_fact(arrivals), updates)
 
 
@@ -43,6 +43,6 @@ def arrival_version_history(
 
     The fact keeps only the last word. This table answers what was known of a record at any time.
     """
-    history = corrections.version_history(read_table(spark, data_dir, "arrival_updates"))
+    history = corrections.version_history(read_source(spark, data_dir, "arrival_updates"))
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
     return warehouse.replace("arrival_versions", history, "Versions of corrected arrival records")

@@ -9,10 +9,26 @@ from landfall.functions.dates import month_start
 from landfall.operators.changes import count_copies
 from landfall.plans.star_schema import arrivals_fact
 from landfall.sources import storage
+from landfall.sources.catalog import Database
 from landfall.sources.parquet import read_parquet, write_partitions
 
 MONTH = "arrival_month"
 DELIVERY = "delivery"
+MONTHLY_TABLE = "f_immigration_monthly"
+
+
+def _delivered_rows(arrivals: DataFrame, delivery_id: str) -> DataFrame:
+    folders = {MONTH: month_start(F.col("arrival_date")), DELIVERY: F.lit(delivery_id)}
+    return arrivals_fact(arrivals).withColumns(folders)
+
+
+def add_delivery(warehouse: Database, arrivals: DataFrame, delivery_id: str) -> DataFrame:
+    """Load a delivery into the warehouse's monthly fact, creating it if need be, and return it."""
+    schema = _delivered_rows(arrivals, delivery_id).schema
+    warehouse.create(MONTHLY_TABLE, schema, "The fact by month and delivery", [MONTH, DELIVERY])
+    load_delivery(arrivals, warehouse.location(MONTHLY_TABLE), delivery_id)
+    warehouse.find_partitions(MONTHLY_TABLE)
+    return warehouse.table(MONTHLY_TABLE)
 
 
 def load_delivery(arrivals: DataFrame, path: str, delivery_id: str) -> DataFrame:
@@ -23,11 +39,10 @@ def load_delivery(arrivals: DataFrame, path: str, delivery_id: str) -> DataFrame
     replaces whatever it left; submitting one that is already loaded does nothing.
     """
     spark = arrivals.sparkSession
-    folders = {MONTH: month_start(F.col("arrival_date")), DELIVERY: F.lit(delivery_id)}
-    rows = arrivals_fact(arrivals).withColumns(folders)
+    rows = _delivered_rows(arrivals, delivery_id)
     receipt = f"{path}/_deliveries/{quote(delivery_id, safe='')}.json"
     if storage.read_marker(spark, receipt) is None:
-        write_partitions(rows, path, list(folders))
+        write_partitions(rows, path, [MONTH, DELIVERY])
         storage.write_marker(spark, receipt, {DELIVERY: delivery_id})
     return read_parquet(spark, path, rows.schema).drop(DELIVERY)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.linking import places, travellers
-from landfall.sources.parquet import read_table, read_tables
+from landfall.source_tables import read_source, read_sources
 
 
 def city_weather_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,7 +12,7 @@ def city_weather_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     Weather sites name no state, so a plain join would give a city the climate of its namesake. A
     temperature is given only where one site and one city bear the name.
     """
-    tables = read_tables(spark, data_dir, "city_demographics", "city_temperatures")
+    tables = read_sources(spark, data_dir, "city_demographics", "city_temperatures")
     return places.city_climates(*tables)
 
 
@@ -22,7 +22,7 @@ def port_city_match(spark: SparkSession, data_dir: str) -> DataFrame:
     Ports and demographics share no key. This supplies one: a row per port, with the closest city of
     its state if that is at most two edits away.
     """
-    return places.port_cities(*read_tables(spark, data_dir, "port_codes", "city_demographics"))
+    return places.port_cities(*read_sources(spark, data_dir, "port_codes", "city_demographics"))
 
 
 def arrival_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def arrival_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     Readings have gaps, so a month without one takes the last before it, and ``weather_month`` says
     how old that is.
     """
-    tables = read_tables(spark, data_dir, "arrivals", "port_codes", "city_temperatures")
+    tables = read_sources(spark, data_dir, "arrivals", "port_codes", "city_temperatures")
     return places.port_weather(*tables)
 
 
@@ -41,7 +41,7 @@ def airport_nearest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     Coordinates link the two where city names are ambiguous. An airport with no point in reach
     stays, with nulls.
     """
-    tables = read_tables(spark, data_dir, "airport_codes", "city_temperatures")
+    tables = read_sources(spark, data_dir, "airport_codes", "city_temperatures")
     return places.nearest_grid_points(*tables)
 
 
@@ -51,4 +51,4 @@ def link_admission_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     A traveller who is given a new number would otherwise count twice. One row per number, with a
     ``traveller_id`` that all of theirs share.
     """
-    return travellers.traveller_groups(read_table(spark, data_dir, "arrivals"))
+    return travellers.traveller_groups(read_source(spark, data_dir, "arrivals"))

@@ -19,8 +19,9 @@ from landfall.models import (
     stay_length,
     suspects,
 )
+from landfall.source_tables import read_source, read_sources
 from landfall.sources.catalog import Database
-from landfall.sources.parquet import dataset_path, read_table, read_tables, write_parquet
+from landfall.sources.parquet import dataset_path, write_parquet
 from landfall.workspace import new_folder, unique_name
 
 # Models learn from the arrivals before this day, and can be judged on those from it on.
@@ -36,18 +37,22 @@ def balance_port_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     Leaving those out understates the ports that record destinations badly. Each port's estimates
     add up to all its arrivals.
     """
-    return flows.balanced_flows(*read_tables(spark, data_dir, "arrivals", "state_codes"))
+    return flows.balanced_flows(*read_sources(spark, data_dir, "arrivals", "state_codes"))
 
 
 def forecast_port_arrivals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    history_start: date = forecast.HISTORY_START,
 ) -> DataFrame:
-    """Store each port's forecast for the second half of 2017, beside what happened.
+    """Store each port's forecast for half a year ahead, beside what happened.
 
-    It learns from the thirty months before. The actual counts and a flat baseline show how far the
-    forecast can be relied on for staffing.
+    It learns from the thirty months from ``history_start`` on. The actual counts and a flat
+    baseline show how far the forecast can be relied on for staffing.
     """
-    rows = forecast.port_forecasts(*read_tables(spark, data_dir, "arrivals", "port_codes"))
+    arrivals, port_codes = read_sources(spark, data_dir, "arrivals", "port_codes")
+    rows = forecast.port_forecasts(arrivals, port_codes, history_start)
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
     return warehouse.replace("port_forecasts", rows, "Forecast monthly arrivals per port")
 
@@ -60,18 +65,21 @@ def estimate_unfiled_arrivals(
     The latest days always look quiet because their records are not all in. Without this correction
     every report ends in a slump that isn't there.
     """
-    return late_filings.completed_counts(read_table(spark, data_dir, "arrivals"), as_of)
+    return late_filings.completed_counts(read_source(spark, data_dir, "arrivals"), as_of)
 
 
 def predict_stay_length(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    training_end: date = TRAINING_END,
 ) -> DataFrame:
     """Fit and save a model of the length of stay, and score the later arrivals with it.
 
     It uses only what is known at entry, so departures can be planned for before they are recorded.
     """
-    arrivals = with_travel_dates(read_table(spark, data_dir, "arrivals"))
-    is_history = F.col("arrival_date") < TRAINING_END
+    arrivals = with_travel_dates(read_source(spark, data_dir, "arrivals"))
+    is_history = F.col("arrival_date") < training_end
     model_dir = f"{out_dir or new_folder(spark, 'models')}/{unique_name('stay_length')}"
     stay_length.fit_stay_model(arrivals.where(is_history), model_dir)
     return stay_length.predict_stays(arrivals.where(~is_history), model_dir).select(
@@ -80,16 +88,19 @@ def predict_stay_length(
 
 
 def impute_destination_state(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    training_end: date = TRAINING_END,
 ) -> DataFrame:
     """Fit and save rules for the destination state, and guess it for all rows not learned from.
 
     This fills in missing and invalid states. Later rows whose state is known get a guess too, which
     shows how often the guesses are right.
     """
-    arrivals, state_codes = read_tables(spark, data_dir, "arrivals", "state_codes")
+    arrivals, state_codes = read_sources(spark, data_dir, "arrivals", "state_codes")
     rows = destination.with_known_state(with_travel_dates(arrivals), state_codes)
-    is_history = (F.col("arrival_date") < TRAINING_END).eqNullSafe(True)
+    is_history = (F.col("arrival_date") < training_end).eqNullSafe(True)
     is_training = is_history & F.col("known_state").isNotNull()
     path = dataset_path(out_dir or new_folder(spark, "models"), "destination_rules")
     rules = write_parquet(destination.fit_destination_rules(rows.where(is_training)), path)
@@ -104,7 +115,7 @@ def cluster_cities(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Cities are grouped by age, household size and foreign-born share, so that each can be compared
     with its like.
     """
-    cities = segments.segment_cities(read_table(spark, data_dir, "city_demographics"))
+    cities = segments.segment_cities(read_source(spark, data_dir, "city_demographics"))
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
     warehouse.replace("city_segments", segments.segment_centres(cities), "Types of city")
     return cities
@@ -116,4 +127,4 @@ def score_suspect_records(spark: SparkSession, data_dir: str) -> DataFrame:
     Fixed rules miss valid values in an unlikely combination. The ranking tells people who check
     records by hand where to start, and ``oddest`` what to look at.
     """
-    return suspects.rank_suspects(read_table(spark, data_dir, "arrivals"))
+    return suspects.rank_suspects(read_source(spark, data_dir, "arrivals"))

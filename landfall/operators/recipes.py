@@ -14,7 +14,7 @@ from landfall.operators.reshape import (
     regroup_avg,
     sort_by_position,
 )
-from landfall.sources.parquet import read_table
+from landfall.source_tables import read_source
 
 READABLE_NAMES = {
     "i94res": "country_of_origin",
@@ -28,18 +28,18 @@ READABLE_NAMES = {
 
 def site_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with only the columns that yearly means need."""
-    readings = read_table(spark, data_dir, "city_temperatures")
+    readings = read_source(spark, data_dir, "city_temperatures")
     return readings.select(*SITE, "dt", "averagetemperature")
 
 
 def readings_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with the year of their date added."""
-    return with_reading_year(read_table(spark, data_dir, "city_temperatures"))
+    return with_reading_year(read_source(spark, data_dir, "city_temperatures"))
 
 
 def home_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings whose country is exactly 'United States'."""
-    return read_table(spark, data_dir, "city_temperatures").where(F.col("country") == HOME_COUNTRY)
+    return read_source(spark, data_dir, "city_temperatures").where(F.col("country") == HOME_COUNTRY)
 
 
 def yearly_site_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,18 +57,18 @@ def long_run_site_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's origin, port and destination, under plain names."""
     names = {"record": "cicid", "origin": "i94res", "port": "i94port", "destination": "i94addr"}
-    return project_alias(read_table(spark, data_dir, "arrivals"), names)
+    return project_alias(read_source(spark, data_dir, "arrivals"), names)
 
 
 def readable_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All columns of the arrivals, the cryptic ones renamed."""
-    return read_table(spark, data_dir, "arrivals").withColumnsRenamed(READABLE_NAMES)
+    return read_source(spark, data_dir, "arrivals").withColumnsRenamed(READABLE_NAMES)
 
 
 def arrival_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct arrival dates, null included."""
     day = date_from_epoch_days(F.col("arrdate")).alias("date")
-    return read_table(spark, data_dir, "arrivals").select(day).distinct()
+    return read_source(spark, data_dir, "arrivals").select(day).distinct()
 
 
 def weekend_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def weekend_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def population_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each demographics row with the dimension column that its race goes to, if any."""
     group = case_map(F.col("race"), RACE_COLUMNS).alias("population_group")
-    rows = read_table(spark, data_dir, "city_demographics")
+    rows = read_source(spark, data_dir, "city_demographics")
     return rows.select("city", "state_code", group, "race_count")
 
 
@@ -92,4 +92,4 @@ def state_group_populations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demographics_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demographics rows in order of state, then city."""
-    return sort_by_position(read_table(spark, data_dir, "city_demographics"), [2, 1])
+    return sort_by_position(read_source(spark, data_dir, "city_demographics"), [2, 1])

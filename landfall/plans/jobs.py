@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.plans import star_schema, warehouse
 from landfall.plans.extracts import load_extracts
 from landfall.plans.warehouse import WAREHOUSE_TABLES, WarehouseTable, table_report
-from landfall.sources.parquet import read_tables
+from landfall.source_tables import read_sources
 
 
 def _build(
@@ -95,7 +95,7 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     The code lists repeat some codes and lack others, so joining them by hand multiplies or loses
     arrivals. This has exactly one row per filing.
     """
-    arrivals, countries, ports, states = read_tables(
+    arrivals, countries, ports, states = read_sources(
         spark, data_dir, "arrivals", "country_codes", "port_codes", "state_codes"
     )
     return star_schema.wide_arrivals(

@@ -21,7 +21,7 @@ from landfall.sources import storage
 from landfall.sources.catalog import Database
 from landfall.sources.csv_files import TEXT, has_line_breaks, is_malformed_line, read_csv
 from landfall.sources.discovery import csv_objects, list_folder
-from landfall.sources.parquet import dataset_path, write_parquet
+from landfall.sources.parquet import dataset_path, finished_datasets, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,10 @@ AIRPORTS = "airport_codes_csv"
 ORDERS = "orders"
 STAGING_TABLES = (ARRIVALS, COUNTRIES, PORTS, STATES, TEMPERATURES, DEMOGRAPHICS, AIRPORTS, ORDERS)
 
+# The stems of the two files that are changed on their way in.
+TEMPERATURES_STEM = "GlobalLandTemperaturesByCity"
+DEMOGRAPHICS_STEM = "us-cities-demographics"
+
 # Headers of the demographics file, and the column names they are staged under.
 DEMOGRAPHICS_RENAMES = {
     "Median Age": "MedianAge",
@@ -84,8 +88,8 @@ COPY = StagingRule()
 # Rules by exact file stem; any other file is copied. Dates and coordinates are left as text
 # because inference would read '2012-1' as a date and merge '7.0' with '7.00'.
 STAGING_RULES = {
-    "GlobalLandTemperaturesByCity": StagingRule(infer=False, transform=yearly_temperatures),
-    "us-cities-demographics": StagingRule(sep=";", transform=rename_demographics),
+    TEMPERATURES_STEM: StagingRule(infer=False, transform=yearly_temperatures),
+    DEMOGRAPHICS_STEM: StagingRule(sep=";", transform=rename_demographics),
 }
 
 # The types expected in the files that feed the warehouse, by file stem.
@@ -94,7 +98,7 @@ EXPECTED_TYPES = {
     COUNTRIES: "code bigint, i94ctry string",
     PORTS: "id string, port string",
     STATES: "code string, state string",
-    "us-cities-demographics": (
+    DEMOGRAPHICS_STEM: (
         "City string, State string, `Median Age` double, `Male Population` int, "
         "`Female Population` int, `Total Population` int, `Number of Veterans` int, "
         "`Foreign-born` int, `Average Household Size` double, `State Code` string, Race string, "
@@ -235,12 +239,10 @@ def register_staged(
 ) -> list[str]:
     """Register staged datasets as external tables, and return the tables' names.
 
-    By default these are all datasets directly under ``staging_dir``. No data is copied.
+    By default these are all finished datasets directly under ``staging_dir``. No data is copied.
     """
     if table_names is None:
-        folders = storage.child_names(staging.spark, staging_dir)
-        datasets = [name for name in folders if name.endswith(".parquet")]
-        table_names = [name.removesuffix(".parquet") for name in datasets]
+        table_names = finished_datasets(staging.spark, staging_dir)
     names = catalog_names(table_names)
 
     def register(dataset: str) -> None:

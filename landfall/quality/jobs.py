@@ -9,13 +9,14 @@ from landfall.domain.arrivals import with_travel_dates
 from landfall.operators.profile import profile_columns
 from landfall.plans.extracts import load_extracts
 from landfall.quality import demographics, drift, keys, reconciliation, records
+from landfall.source_tables import read_source, read_sources
 from landfall.sources.catalog import Database
-from landfall.sources.parquet import read_table, read_tables, write_datasets
+from landfall.sources.parquet import write_datasets
 from landfall.workspace import new_folder
 
 
 def _arrivals_and_codes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    arrivals, *code_lists = read_tables(
+    arrivals, *code_lists = read_sources(
         spark, data_dir, "arrivals", "country_codes", "port_codes", "state_codes"
     )
     return arrivals, keys.listed_codes(*code_lists)
@@ -27,7 +28,7 @@ def validate_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None =
     A record without an id or date, or with impossible dates or ages, distorts every report. Both
     datasets hold whole rows and add up to the input, so nothing is lost by checking.
     """
-    clean, broken = records.split_by_rules(read_table(spark, data_dir, "arrivals"))
+    clean, broken = records.split_by_rules(read_source(spark, data_dir, "arrivals"))
     stored = write_datasets(out_dir or new_folder(spark, "checked"), clean=clean, quarantine=broken)
     return with_travel_dates(stored["quarantine"]).select(
         "cicid", "arrival_date", "departure_date", "i94bir", "biryear", "reasons"
@@ -39,7 +40,7 @@ def dedupe_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     A record is filed again when something about it changes, so counting rows overstates arrivals.
     """
-    latest, unidentified = records.latest_filings(read_table(spark, data_dir, "arrivals"))
+    latest, unidentified = records.latest_filings(read_source(spark, data_dir, "arrivals"))
     out_dir = out_dir or new_folder(spark, "filings")
     return write_datasets(out_dir, latest=latest, unidentified=unidentified)["latest"]
 
@@ -50,7 +51,7 @@ def profile_arrival_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per column, all figures exact. It is the first look at an unfamiliar delivery, and
     ``top_count`` warns of a value that would skew a join.
     """
-    return profile_columns(read_table(spark, data_dir, "arrivals"))
+    return profile_columns(read_source(spark, data_dir, "arrivals"))
 
 
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def demographics_pivot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The pivot splits a city whose rows disagree, adds up a repeated race and drops an unlisted one,
     all without an error. One row per affected city says which happened.
     """
-    return demographics.pivot_problems(read_table(spark, data_dir, "city_demographics"))
+    return demographics.pivot_problems(read_source(spark, data_dir, "city_demographics"))
 
 
 def repair_arrival_codes(
@@ -110,7 +111,7 @@ def arrival_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     A sender that renumbers its codes or stops filling a column breaks no rule for single records.
     It shows here as a month that stands out.
     """
-    return drift.code_drift(read_table(spark, data_dir, "arrivals"))
+    return drift.code_drift(read_source(spark, data_dir, "arrivals"))
 
 
 def reconcile_warehouse(

@@ -1,7 +1,8 @@
 """The jobs and streams that can be started by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -15,17 +16,12 @@ import landfall.operators.recipes
 import landfall.plans.jobs
 import landfall.quality.jobs
 import landfall.reports.jobs
-import landfall.sources.discovery
 import landfall.sources.recipes
-from landfall.domain.arrivals import ARRIVALS_SCHEMA, UPDATES_SCHEMA
-from landfall.domain.temperatures import READINGS_SCHEMA
-from landfall.plans import staging
 from landfall.streaming import arrivals, corrections, weather
 
 # Every public function of these modules that takes a ``data_dir`` is a job.
 JOB_MODULES = (
     landfall.plans.jobs,
-    landfall.sources.discovery,
     landfall.deliveries.jobs,
     landfall.quality.jobs,
     landfall.incremental.jobs,
@@ -38,17 +34,19 @@ JOB_MODULES = (
     landfall.functions.recipes,
 )
 
-# The subfolders of a landing folder, and the columns of the files that land in each.
-FEEDS = {
-    "arrivals": ARRIVALS_SCHEMA,
-    "arrival_updates": UPDATES_SCHEMA,
-    "city_temperatures": READINGS_SCHEMA,
+# How the text of an option is read, by the type of its default.
+OPTION_PARSERS = {
+    date: date.fromisoformat,
+    tuple: lambda text: tuple(map(int, text.split(","))),
 }
 
+# The source tables whose files keep landing, each in a subfolder of its name.
+FEEDS = ("arrivals", "arrival_updates", "city_temperatures")
+
 # Each stream's function and its inputs, which are feeds or staged tables.
 STREAMS = {
     "fact": (arrivals.load_fact, ["arrivals"]),
-    "daily-counts": (arrivals.count_daily_arrivals, ["arrivals", staging.PORTS]),
+    "daily-counts": (arrivals.count_daily_arrivals, ["arrivals", "port_codes"]),
     "dedupe": (arrivals.drop_resent_records, ["arrivals"]),
     "corrections": (corrections.track_corrections, ["arrival_updates"]),
     "departures": (corrections.match_departures, ["arrivals", "arrival_updates"]),
@@ -67,3 +65,22 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
         and not name.startswith("_")
         and "data_dir" in inspect.signature(job).parameters
     }
+
+
+def job_options(job: Callable[..., DataFrame]) -> dict[str, object]:
+    """What can be set for a job besides its folders, with the defaults."""
+    return {
+        name: parameter.default
+        for name, parameter in inspect.signature(job).parameters.items()
+        if type(parameter.default) in OPTION_PARSERS
+    }
+
+
+def parse_options(job: Callable[..., DataFrame], assignments: Iterable[str]) -> dict[str, object]:
+    """Arguments for a job from texts like 'as_of=2018-03-31'."""
+    defaults, options = job_options(job), {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise ValueError(f"{job.__name__} has no option {name!r}")
+        options[name] = OPTION_PARSERS[type(defaults[name])](text)
+    return options

@@ -3,11 +3,13 @@
 A job that stores tables puts them under ``out_dir``, by default a new folder in the shared one.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.reports import periods, population, stays, traffic
+from landfall.source_tables import read_source, read_sources
 from landfall.sources.catalog import Database
-from landfall.sources.parquet import read_table, read_tables
 
 
 def monthly_arrivals_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +17,7 @@ def monthly_arrivals_by_country(spark: SparkSession, data_dir: str) -> DataFrame
 
     Growth is measured against the same month a year before, so that the season doesn't pass for it.
     """
-    return traffic.monthly_origins(*read_tables(spark, data_dir, "arrivals", "country_codes"))
+    return traffic.monthly_origins(*read_sources(spark, data_dir, "arrivals", "country_codes"))
 
 
 def top_origins_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +26,7 @@ def top_origins_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per state and place, with the country's share of all the state's arrivals: the markets
     that a state depends on.
     """
-    tables = read_tables(spark, data_dir, "arrivals", "state_codes", "country_codes")
+    tables = read_sources(spark, data_dir, "arrivals", "state_codes", "country_codes")
     return traffic.top_origins(*tables)
 
 
@@ -33,7 +35,7 @@ def visa_mode_gender_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All subtotals are included, so a dashboard can drill down without going back to the fact.
     """
-    return traffic.traveller_cube(read_table(spark, data_dir, "arrivals"))
+    return traffic.traveller_cube(read_source(spark, data_dir, "arrivals"))
 
 
 def age_gender_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def age_gender_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per country and ten-year band. It tells markets of families from those of students or
     business travellers.
     """
-    return traffic.age_pyramids(read_table(spark, data_dir, "arrivals"))
+    return traffic.age_pyramids(read_source(spark, data_dir, "arrivals"))
 
 
 def weekly_port_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def weekly_port_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Weeks are those of the time dimension, so one that spans New Year gives two rows.
     """
-    return traffic.weekday_columns(read_table(spark, data_dir, "arrivals"))
+    return traffic.weekday_columns(read_source(spark, data_dir, "arrivals"))
 
 
 def port_daily_surges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def port_daily_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     A surge is either a real event or a file that was loaded twice. Only earlier days are compared
     with, so a row never changes when later dates come in.
     """
-    return traffic.daily_surges(read_table(spark, data_dir, "arrivals"))
+    return traffic.daily_surges(read_source(spark, data_dir, "arrivals"))
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     A route runs from a country through a port to a state. Of the very many, these are the few that
     are worth planning for.
     """
-    return traffic.frequent_routes(read_table(spark, data_dir, "arrivals"))
+    return traffic.frequent_routes(read_source(spark, data_dir, "arrivals"))
 
 
 def airport_arrival_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,7 @@ def airport_arrival_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A high ``onward_share`` marks a hub that visitors pass through on their way to another state.
     """
-    return traffic.air_traffic(*read_tables(spark, data_dir, "arrivals", "airport_codes"))
+    return traffic.air_traffic(*read_sources(spark, data_dir, "arrivals", "airport_codes"))
 
 
 def port_origin_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,7 @@ def port_origin_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per two listed ports with an origin in common. Similar ports are the fair ones to
     compare, and the likely ones to take each other's traffic.
     """
-    return traffic.similar_ports(*read_tables(spark, data_dir, "arrivals", "port_codes"))
+    return traffic.similar_ports(*read_sources(spark, data_dir, "arrivals", "port_codes"))
 
 
 def complete_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,7 +96,7 @@ def complete_calendar(spark: SparkSession, data_dir: str, out_dir: str | None =
     The time dimension has only the days with arrivals, so a chart or daily mean built on it skips
     the quiet ones.
     """
-    days = periods.gap_free_calendar(read_table(spark, data_dir, "arrivals"))
+    days = periods.gap_free_calendar(read_source(spark, data_dir, "arrivals"))
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
     return warehouse.replace("d_calendar", days, "Every day with its arrivals and departures")
 
@@ -105,7 +107,7 @@ def arrivals_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     A traveller who comes in two months is one traveller of the year, so distinct counts cannot be
     added up from a monthly report. This has them for every level.
     """
-    return periods.calendar_rollup(read_table(spark, data_dir, "arrivals"))
+    return periods.calendar_rollup(read_source(spark, data_dir, "arrivals"))
 
 
 def approx_distinct_admissions(
@@ -116,7 +118,7 @@ def approx_distinct_admissions(
     Sketches can be combined, so the travellers of any set of ports and years can later be estimated
     to about 1% without reading the arrivals again.
     """
-    sketches = periods.admission_sketches(read_table(spark, data_dir, "arrivals"))
+    sketches = periods.admission_sketches(read_source(spark, data_dir, "arrivals"))
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
     stored = warehouse.replace("admission_sketches", sketches, "Admission numbers by port and year")
     return periods.admission_estimates(stored)
@@ -128,7 +130,7 @@ def stay_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     A few mistyped departures pull the mean far off, so the median and 90th percentile stand beside
     it.
     """
-    return stays.stay_statistics(read_table(spark, data_dir, "arrivals"))
+    return stays.stay_statistics(read_source(spark, data_dir, "arrivals"))
 
 
 def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +139,7 @@ def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     They tell ports of day trips from ports of long stays. One row per port that has a finished
     stay.
     """
-    return stays.stay_quantiles(read_table(spark, data_dir, "arrivals"))
+    return stays.stay_quantiles(read_source(spark, data_dir, "arrivals"))
 
 
 def visitors_present_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,16 +148,18 @@ def visitors_present_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     Demand for beds and services follows the people who are there, not those who arrive. A visitor
     with no recorded departure stays in the count.
     """
-    return stays.visitors_present(read_table(spark, data_dir, "arrivals"))
+    return stays.visitors_present(read_source(spark, data_dir, "arrivals"))
 
 
-def departure_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def departure_survival_curve(
+    spark: SparkSession, data_dir: str, observed_until: date = stays.OBSERVATION_END
+) -> DataFrame:
     """The share of visitors still present after each number of days, per visa type.
 
     Statistics of finished stays leave out those who stay longest. This counts them for as long as
     they were observed.
     """
-    return stays.survival_curves(read_table(spark, data_dir, "arrivals"))
+    return stays.survival_curves(read_source(spark, data_dir, "arrivals"), observed_until)
 
 
 def repeat_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +168,7 @@ def repeat_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per visit of a number that has several. Short gaps and many visits in a year mark
     commuters; a negative gap marks an entry error.
     """
-    return stays.repeat_visits(read_table(spark, data_dir, "arrivals"))
+    return stays.repeat_visits(read_source(spark, data_dir, "arrivals"))
 
 
 def return_visit_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +176,7 @@ def return_visit_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It tells growth that comes from new visitors from growth that comes from regulars.
     """
-    return stays.return_rates(read_table(spark, data_dir, "arrivals"))
+    return stays.return_rates(read_source(spark, data_dir, "arrivals"))
 
 
 def state_arrivals_per_resident(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +184,7 @@ def state_arrivals_per_resident(spark: SparkSession, data_dir: str) -> DataFrame
 
     This makes large and small states comparable. One row per listed state, each city counted once.
     """
-    tables = read_tables(spark, data_dir, "arrivals", "state_codes", "city_demographics")
+    tables = read_sources(spark, data_dir, "arrivals", "state_codes", "city_demographics")
     return population.arrivals_per_resident(*tables)
 
 
@@ -190,4 +194,4 @@ def city_group_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per city and race, with the city's rank in its state. It shows where a group is
     concentrated.
     """
-    return population.group_shares(read_table(spark, data_dir, "city_demographics"))
+    return population.group_shares(read_source(spark, data_dir, "city_demographics"))

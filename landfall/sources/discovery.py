@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import normalize_name
 from landfall.sources import storage
-from landfall.sources.parquet import read_table
 
 INPUT_PREFIX = "input/"
 CSV_SUFFIX = ".csv"
@@ -56,13 +55,3 @@ def csv_inputs(listing: DataFrame, prefix: str = INPUT_PREFIX) -> DataFrame:
     inputs = csv_objects(listing, prefix)
     claims = inputs.groupBy("table_name").agg((F.count("*") > 1).alias("collides"))
     return inputs.join(claims, "table_name").select(*inputs.columns, "collides")
-
-
-def discover_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the raw CSV files from the object listing, and name the table that each becomes.
-
-    Names that differ only in case or hyphens give the same table, so that one file would silently
-    overwrite the other. ``collides`` shows those before anything is staged.
-    """
-    listing = read_table(spark, data_dir, "input_files")
-    return csv_inputs(listing.select("object_name", "size_bytes"))

@@ -11,6 +11,9 @@ from landfall.sources import storage
 
 WRITTEN_MARKER = "_written.json"
 
+# The names in a folder that Spark's readers don't skip, as a glob pattern.
+VISIBLE = "[!_.]*"
+
 
 def read_parquet_glob(
     spark: SparkSession, pattern: str, schema: StructType | None = None
@@ -26,20 +29,26 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The source table ``<name>.parquet`` of a data folder."""
+    """The dataset ``<name>.parquet`` of a folder."""
     return read_parquet(spark, dataset_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several source tables of a data folder."""
-    return for_each(spark, lambda name: read_table(spark, data_dir, name), names)
-
-
 def dataset_path(folder: str, name: str) -> str:
     """Where a folder of datasets keeps the one of this name."""
     return f"{folder}/{name}.parquet"
 
 
+def finished_datasets(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's datasets, but for those whose write is under way or has failed."""
+
+    def is_finished(path: str) -> bool:
+        has_data = storage.is_file(spark, path) or storage.first_match(spark, path, VISIBLE)
+        return bool(has_data) and not storage.first_match(spark, path, "_temporary*")
+
+    names = [name for name in storage.child_names(spark, folder) if name.endswith(".parquet")]
+    return [name.removesuffix(".parquet") for name in names if is_finished(f"{folder}/{name}")]
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a dataset, with all its partitions if it has any, and return it as stored.
 
@@ -104,7 +113,7 @@ def append_once(
 
 
 def _require_dataset_or_nothing(spark: SparkSession, path: str) -> None:
-    is_taken = storage.is_file(spark, path) or storage.first_match(spark, path, "[!_.]*")
+    is_taken = storage.is_file(spark, path) or storage.first_match(spark, path, VISIBLE)
     if is_taken and not storage.first_match(spark, path, "{part-*.parquet,*=*}"):
         raise FileExistsError(f"{path} holds something other than a Parquet dataset")
 

@@ -6,8 +6,9 @@ A job that writes puts its output under ``out_dir``, by default a new folder in
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.source_tables import read_source
 from landfall.sources.catalog import Database, run_templated_sql, scan_table
-from landfall.sources.parquet import dataset_path, read_parquet_glob, read_table, write_parquet
+from landfall.sources.parquet import dataset_path, read_parquet_glob, write_parquet
 from landfall.sources.storage import escape_glob
 from landfall.workspace import new_folder
 
@@ -26,14 +27,14 @@ def arrivals_by_filing_year(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Copy the arrivals into one folder per year of filing."""
-    arrivals = read_table(spark, data_dir, "arrivals").withColumn("filing_year", F.year("dtadfile"))
-    return write_parquet(arrivals, _copy_path(spark, out_dir, "arrivals"), ["filing_year"])
+    dated = read_source(spark, data_dir, "arrivals").withColumn("filing_year", F.year("dtadfile"))
+    return write_parquet(dated, _copy_path(spark, out_dir, "arrivals"), ["filing_year"])
 
 
 def order_part_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy the orders, and read the copy through a pattern that matches only its part files."""
     path = _copy_path(spark, out_dir, "orders")
-    write_parquet(read_table(spark, data_dir, "orders"), path)
+    write_parquet(read_source(spark, data_dir, "orders"), path)
     return read_parquet_glob(spark, f"{escape_glob(path)}/part*")
 
 
@@ -50,7 +51,7 @@ def readings_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visa_type_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the arrivals per visa type as a described table."""
-    arrivals = read_table(spark, data_dir, "arrivals")
+    arrivals = read_source(spark, data_dir, "arrivals")
     counts = arrivals.groupBy("visatype").agg(F.count("*").alias("arrivals"))
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
     return warehouse.replace("visa_types", counts, "Arrivals by visa type")

@@ -7,12 +7,13 @@ import pytest
 from hypothesis import settings
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.domain.schemas import SCHEMAS
 from landfall.operators.components import EDGES_PER_TASK_SETTING
 from landfall.operators.joins import BROADCAST_LIMIT_SETTING
 from landfall.operators.ordering import GROUP_LIMIT_SETTING
 from landfall.session import build_session, session_settings
 from landfall.sources.catalog import Database
-from tests.awkward_tables import SCHEMAS, awkward_rows, write_tables
+from tests.awkward_tables import awkward_rows, write_tables
 from tests.support import data_folder, frame, new_database
 
 settings.register_profile("spark", deadline=None, max_examples=8, database=None, derandomize=True)

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from landfall.cli import main
+from landfall.domain.schemas import SCHEMAS
 from landfall.workspace import unique_name
-from tests.awkward_tables import SCHEMAS
 from tests.raw_files import write_raw_files
 from tests.support import to_arrow
 
@@ -31,6 +31,7 @@ def test_commands_build_on_each_others_output(run, tmp_path):
     assert "MedianAge" in run("stage")
     assert "Dimension table TIME" in run("build")
     assert "d_city_demo" in run("refresh")
+    assert "arrival_dates" in run("reconcile")
 
     landing = tmp_path / "landing" / "arrivals"
     landing.mkdir(parents=True)
@@ -46,7 +47,8 @@ def test_commands_build_on_each_others_output(run, tmp_path):
     assert run("superseded").count("f_immigration_data") == 2
     run("compact")
     assert "|72.0|" in run("sql", query, "--into", "id_total")
-    assert "arrival_dates" in run("reconcile")
+    with pytest.raises(SystemExit, match="same number of rows"):
+        run("reconcile")
 
 
 def test_deliveries_are_added_once(run, tmp_path):
@@ -58,6 +60,8 @@ def test_deliveries_are_added_once(run, tmp_path):
         pq.write_table(to_arrow([row], SCHEMAS[source]), tmp_path / source)
         for _ in range(2):
             assert shown in run(command, str(tmp_path / source), "--delivery", "first")
+    query = "SELECT delivery FROM IDENTIFIER(:warehouse || '.f_immigration_monthly')"
+    assert run("sql", query).count("first") == 1
 
 
 def test_raw_files_are_captured_for_the_delivery_jobs(run, tmp_path, capsys):
@@ -74,3 +78,15 @@ def test_a_job_is_listed_and_writes_its_result(spark, sample_dir, tmp_path, caps
     assert "dim_state" in capsys.readouterr().out
     main(["run", "dim_state", "--data", sample_dir, "--out", str(tmp_path)])
     assert pq.read_table(tmp_path / "dim_state.parquet").column_names == ["state_id", "state_name"]
+
+
+def test_a_job_takes_the_options_that_it_lists(spark, sample_dir, tmp_path, capsys):
+    main(["jobs", "estimate_unfiled_arrivals"])
+    assert "Option as_of" in capsys.readouterr().out
+    command = ["run", "estimate_unfiled_arrivals", "--data", sample_dir, "--out", str(tmp_path)]
+    main([*command, "--set", "as_of=2016-12-31"])
+    days = pq.read_table(tmp_path / "estimate_unfiled_arrivals.parquet")["arrival_date"]
+    assert {day.year for day in days.to_pylist()} == {2016}
+    for wrong in ("as_of=soon", "until=2016-12-31"):
+        with pytest.raises(SystemExit):
+            main([*command, "--set", wrong])

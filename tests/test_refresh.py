@@ -11,7 +11,9 @@ from landfall.plans import staging, warehouse
 from landfall.plans.refresh import refresh_warehouse
 from landfall.plans.star_schema import wide_arrivals
 from landfall.plans.warehouse import FACT, TIME, WAREHOUSE_TABLES
+from landfall.reports.jobs import state_arrivals_per_resident
 from landfall.settings import Settings
+from landfall.source_tables import read_source
 from landfall.sources.catalog import Database, scan_table
 from landfall.workspace import unique_name
 from tests.raw_files import ARRIVALS_HEADER, write_raw_files
@@ -138,6 +140,29 @@ def test_one_file_is_staged_alone_and_rules_match_stems_exactly(spark, env):
     assert [path.name for path in Path(env.staging_dir).iterdir()] == ["sub"]
 
 
+def test_a_dataset_whose_write_did_not_finish_is_not_registered(spark, env, database):
+    for stem in ("usstate", "usport"):
+        staging.stage_folder(spark, env.raw_dir, env.staging_dir, stem)
+    Path(env.staging_dir, "usport.parquet", "_temporary").mkdir()
+    Path(env.staging_dir, "orders.parquet").mkdir()
+    assert staging.register_staged(database, env.staging_dir) == ["usstate"]
+
+
+def test_jobs_read_the_same_tables_from_the_raw_and_the_staging_folder(spark, env):
+    staging.stage_folder(spark, env.raw_dir, env.staging_dir)
+    for name in ("arrivals", "city_demographics", "country_codes"):
+        raw, staged = (read_source(spark, each, name) for each in (env.raw_dir, env.staging_dir))
+        assert raw.dtypes == staged.dtypes
+        assert_rows(raw, rows_of(staged))
+    ohio = ("OH", "Ohio", 1, 999, 20, 2, 2000 / 999)
+    assert_rows(state_arrivals_per_resident(spark, env.staging_dir), [ohio])
+
+    readings = read_source(spark, env.raw_dir, "city_temperatures").where("dt = '2012-7'")
+    assert_rows(readings.select("averagetemperature"), [(7.0,)])
+    with pytest.raises(FileNotFoundError, match="city_temperatures"):
+        read_source(spark, env.staging_dir, "city_temperatures")
+
+
 def test_a_partitioned_dataset_is_registered_with_its_folders(spark, env, database):
     rules = {"usstate": staging.StagingRule(partition_by=["code"])}
     staging.stage_folder(spark, env.raw_dir, env.staging_dir, "usstate.csv", rules)

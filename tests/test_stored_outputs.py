@@ -14,13 +14,13 @@ from landfall.incremental.yearly_means import merge_readings
 from landfall.plans.warehouse import FACT, TIME, compact_fact
 from landfall.quality.jobs import dedupe_arrivals, validate_arrivals
 from landfall.quality.records import latest_filings
-from landfall.sources.parquet import read_parquet, read_table, read_tables
+from landfall.sources.parquet import read_parquet, read_table
 from tests.support import PLANTED_FAILURE, assert_rows, data_files, failing, new_database, rows_of
 
 
 def test_clean_and_quarantined_rows_add_up_to_the_input(spark, awkward_dir, tmp_path):
     validate_arrivals(spark, awkward_dir, str(tmp_path))
-    clean, quarantine = read_tables(spark, str(tmp_path), "clean", "quarantine")
+    clean, quarantine = (read_table(spark, str(tmp_path), name) for name in ("clean", "quarantine"))
     assert not clean.isEmpty() and not quarantine.isEmpty()
     together = clean.unionByName(quarantine.drop("reasons"))
     assert_rows(together, rows_of(read_table(spark, awkward_dir, "arrivals")))

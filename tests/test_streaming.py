@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from landfall.domain.arrivals import RECORD_SCHEMA
+from landfall.domain.schemas import SCHEMAS
 from landfall.plans.warehouse import FACT, TIME
 from landfall.sources.catalog import Database
 from landfall.streaming import arrivals, corrections, sinks, weather
 from landfall.streaming.runtime import STATE_SETTINGS, StreamSettings, file_stream
-from tests.awkward_tables import NAN, SCHEMAS
+from tests.awkward_tables import NAN
 from tests.raw_files import ARRIVALS_HEADER
 from tests.support import PLANTED_FAILURE, assert_rows, new_database, to_arrow
 
