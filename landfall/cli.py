@@ -57,6 +57,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         env.warehouse_db,
         rules=staging.warehouse_rules(env.files),
         resume=not args.restart,
+        keep_unchanged=args.keep_unchanged,
         retries=args.retries,
         retry_delay=args.retry_delay,
     )
@@ -147,6 +148,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_parquet(result, dataset_path(args.out, args.job)) if args.out else result
 
 
+def _settings(path: str) -> Settings:
+    try:
+        settings = Settings.load(path)
+        staging.warehouse_rules(settings.files)
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return settings
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("landfall", description="A warehouse of border arrivals.")
     parser.add_argument("--show", type=int, default=60, help="rows of the result to print")
@@ -154,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
-        added.add_argument("--settings", type=Settings.load, required=True, help="a JSON file")
+        added.add_argument("--settings", type=_settings, required=True, help="a JSON file")
         added.set_defaults(action=action)
         return added
 
@@ -174,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_load_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     refresh = command("refresh", _refresh, "stage all raw files and rebuild the warehouse")
     refresh.add_argument("--restart", action="store_true", help="don't resume a run that stopped")
+    refresh.add_argument("--keep-unchanged", action="store_true", help="stage only changed files")
     refresh.add_argument("--retries", type=int, default=2, help="further tries of a failing step")
     refresh.add_argument("--retry-delay", type=float, default=10.0, help="seconds between tries")
 

@@ -55,22 +55,28 @@ def apply_corrections(warehouse: Database, updates: DataFrame) -> DataFrame:
     return stored
 
 
+def correction_rows(fact: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fact rows of all corrected records, and the rows that would take their place."""
+    return _against_winners(fact, updates, "semi")
+
+
 def correction_diff(fact: DataFrame, updates: DataFrame) -> DataFrame:
     """The rows that corrections would add to or remove from the fact, as in ``multiset_diff``.
 
     Only corrected records can differ, so the rest of the fact is not compared.
     """
-    return multiset_diff(*_against_winners(fact, updates, "semi"))
+    return multiset_diff(*correction_rows(fact, updates))
 
 
 def version_history(updates: DataFrame) -> DataFrame:
     """One row per version of each record, with the period in which it was valid.
 
-    An update that changes none of the tracked columns starts no version.
+    An update that changes none of the tracked columns starts no version. That also covers one
+    that was delivered again, since it sorts next to its copy.
     """
-    distinct = updates.select("cicid", *UPDATE_ORDER, *TRACKED_COLUMNS).distinct()
+    tracked = updates.select("cicid", *UPDATE_ORDER, *TRACKED_COLUMNS)
     versions = (
-        OrderedGroups.of(distinct, ["cicid"], UPDATE_ORDER)
+        OrderedGroups.of(tracked, ["cicid"], UPDATE_ORDER)
         .with_previous("previous", *TRACKED_COLUMNS)
         .where(~F.col("previous").eqNullSafe(F.struct(*TRACKED_COLUMNS)))
         .with_running_total("version", F.lit(1))

@@ -5,7 +5,7 @@ A job that stores tables puts them under ``out_dir``, by default a new folder in
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.incremental import corrections
+from landfall.incremental import corrections, restatements
 from landfall.plans.star_schema import arrivals_fact
 from landfall.plans.warehouse import FACT
 from landfall.source_tables import read_source, read_sources
@@ -46,3 +46,13 @@ def arrival_version_history(
     history = corrections.version_history(read_source(spark, data_dir, "arrival_updates"))
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
     return warehouse.replace("arrival_versions", history, "Versions of corrected arrival records")
+
+
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's arrivals as first published and as they stand now, with the steps between.
+
+    A figure in an old report no longer matches the warehouse. This says how much of the difference
+    comes from late filings and how much from corrections.
+    """
+    arrivals, updates = read_sources(spark, data_dir, "arrivals", "arrival_updates")
+    return restatements.restated_months(arrivals, updates)

@@ -43,7 +43,7 @@ class OrderedGroups:
 
     A group above the row limit is cut into consecutive slices, each windowed by its own task. What
     a slice needs from its neighbours is worked out from one summary row per slice. If no group is
-    that large, the methods are plain window functions. The order must have no ties.
+    that large, the methods are plain window functions. Only exact copies may tie in the order.
     """
 
     sliced_rows: DataFrame
@@ -65,10 +65,12 @@ class OrderedGroups:
         large = large.drop("_rows")
         small = fits_broadcast(large)
         slices = min(math.ceil(large_rows / limit), shuffle_partitions(spark))
+        # The input partition breaks ties, so that even the copies of one row are cut into slices.
         sliced, _ = materialize(
             join_lookup(rows, large, keys, "semi", null_safe=True, small=small)
-            .repartitionByRange(slices, *keys, *order)
-            .withColumn(SLICE, F.spark_partition_id())
+            .withColumn("_input", F.spark_partition_id())
+            .repartitionByRange(slices, *keys, *order, "_input")
+            .select(*rows.columns, F.spark_partition_id().alias(SLICE))
         )
         whole = join_lookup(rows, large, keys, "anti", null_safe=True, small=small)
         return cls(union_all([sliced, whole]), keys, order, has_slices=True)

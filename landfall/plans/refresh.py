@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from landfall.concurrency import for_each
 from landfall.operators.reshape import union_all
 from landfall.plans.staging import (
+    COPY,
     STAGING_TABLES,
     RawFile,
     StagingRule,
@@ -40,6 +41,7 @@ def refresh_warehouse(
     tables: Sequence[WarehouseTable] = WAREHOUSE_TABLES,
     required: Sequence[str] = STAGING_TABLES,
     resume: bool = True,
+    keep_unchanged: bool = False,
     retries: int = 2,
     retry_delay: float = 10.0,
 ) -> DataFrame:
@@ -48,7 +50,8 @@ def refresh_warehouse(
     Nothing is written if a ``required`` staging table has no file. A step that fails is tried
     ``retries`` more times, ``retry_delay`` seconds apart; then the run stops, and nothing that
     depends on the step runs. Calling again resumes that run: work is kept where it was finished and
-    its raw files have not changed. After a finished run, or with ``resume=False``, all is redone.
+    its raw files and rules have not changed. After a finished run, or with ``resume=False``, all is
+    redone, except that ``keep_unchanged`` spares the staging of such files from any earlier run.
     """
     settings = Settings(staging_db, warehouse_db, out_dir, raw_dir)
     rules = warehouse_rules() if rules is None else rules
@@ -61,12 +64,16 @@ def refresh_warehouse(
     if not resume:
         _close_run(spark, out_dir, "abandoned")
     run = _open_run(spark, out_dir)
-    inputs = {raw.table_name: raw.fingerprint for raw in files}
+    inputs = {
+        raw.table_name: [raw.fingerprint, *rules.get(raw.stem, COPY).signature()] for raw in files
+    }
 
     def stage(raw: RawFile) -> None:
         marker = f"{dataset_path(staging.folder, raw.table_name)}/{STAGED_MARKER}"
-        stamp = {"run": run, "input": raw.fingerprint}
-        if storage.read_marker(spark, marker) != stamp:
+        stamp = {"run": run, "input": inputs[raw.table_name]}
+        found = storage.read_marker(spark, marker) or {}
+        is_current = found.get("input") == stamp["input"] if keep_unchanged else found == stamp
+        if not is_current:
             # The table is without a name while its files are replaced, so nobody reads a part.
             staging.drop(names[raw.table_name])
             stage_file(spark, raw, staging.folder, rules)

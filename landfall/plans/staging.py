@@ -82,6 +82,11 @@ class StagingRule:
     transform: Callable[[DataFrame], DataFrame] | None = None
     partition_by: Sequence[str] = ()
 
+    def signature(self) -> list:
+        """The rule as plain values, to tell later whether a dataset was staged by the same one."""
+        transform = getattr(self.transform, "__qualname__", bool(self.transform))
+        return [self.sep, self.schema, self.infer, self.multiline, transform, *self.partition_by]
+
 
 COPY = StagingRule()
 

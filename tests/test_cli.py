@@ -90,3 +90,12 @@ def test_a_job_takes_the_options_that_it_lists(spark, sample_dir, tmp_path, caps
     for wrong in ("as_of=soon", "until=2016-12-31"):
         with pytest.raises(SystemExit):
             main([*command, "--set", wrong])
+
+
+@pytest.mark.parametrize("mistake", [{"raw_folder": "raw"}, {"files": {"orders": {"comma": ";"}}}])
+def test_a_mistyped_setting_is_named_before_anything_runs(tmp_path, capsys, mistake):
+    settings = {"staging_db": "staging", "warehouse_db": "warehouse", "out_dir": str(tmp_path)}
+    (tmp_path / "settings.json").write_text(json.dumps(settings | mistake))
+    with pytest.raises(SystemExit):
+        main(["build", "--settings", str(tmp_path / "settings.json")])
+    assert "unexpected keyword argument" in capsys.readouterr().err

@@ -96,6 +96,13 @@ def test_sliced_groups_give_what_whole_groups_would(spark, as_if_huge):
     assert_rows(found, expected)
 
 
+def test_the_copies_of_one_row_are_cut_into_slices_too(spark, as_if_huge):
+    copies = spark.range(400, numPartitions=8).selectExpr("'hot' AS k", "1 AS n")
+    groups = OrderedGroups.of(copies, ["k"], ["n"])
+    assert groups.sliced_rows.select(SLICE).distinct().count() > 2
+    assert groups.with_previous("before", "n").rows.where("before IS NULL").count() == 1
+
+
 def test_the_latest_row_is_taken_whole_and_ties_go_to_the_greatest(spark):
     rows = [(1, None, 9.0), (1, 1, None), (2, 5, INF), (2, 5, NAN), (2, 5, NAN), (3, None, 1.0)]
     versions = frame(spark, rows, "k bigint, t bigint, v double")

@@ -130,6 +130,24 @@ def test_a_stopped_run_redoes_changed_files_or_all_on_request(spark, env, resume
     assert rows_of(scan_table(spark, env.warehouse_db, "d_state")) == [("IA", "Iowa")]
 
 
+def test_a_stopped_run_stages_a_file_again_once_its_rule_is_put_right(spark, env):
+    Path(env.raw_dir, "usstate.csv").write_text("code|state\nIA|Iowa\n")
+    with pytest.raises(PySparkException, match="UNRESOLVED_COLUMN"):
+        refresh(spark, env, retries=0)
+    refresh(spark, env, rules=staging.warehouse_rules({"usstate": {"sep": "|"}}))
+    assert rows_of(scan_table(spark, env.warehouse_db, "d_state")) == [("IA", "Iowa")]
+
+
+def test_unchanged_files_can_be_kept_from_a_finished_run(spark, env):
+    refresh(spark, env)
+    staged = data_files(env.staging_dir)
+    Path(env.raw_dir, "immigration_data_sample.csv").write_text(NEW_ARRIVALS)
+    refresh(spark, env, keep_unchanged=True)
+    redone = {path.split("/")[0] for path in data_files(env.staging_dir).keys() - staged.keys()}
+    assert redone == {"immigration_data_sample.parquet"}
+    assert rows_of(scan_table(spark, env.warehouse_db, FACT.name).select("cicid")) == [(9,)]
+
+
 def test_one_file_is_staged_alone_and_rules_match_stems_exactly(spark, env):
     Path(env.raw_dir, "sub").mkdir()
     Path(env.raw_dir, "sub", "US-cities-demographics.csv").write_text("Median Age,a.b\n1,\n1,\n")
