@@ -53,7 +53,7 @@ def _float_text(number: Column) -> Column:
     """
     size = F.abs(number)
     text = number.cast("string")
-    fraction = F.rtrim(number.cast("decimal(38,20)").cast("string"), F.lit("0"))
+    fraction = F.regexp_replace(number.cast("decimal(38,20)").cast("string"), "0+$", "")
     return (
         F.when((size < 1e18) & (number == F.rint(number)), number.cast("bigint").cast("string"))
         .when(size >= 1e18, F.format_string("%.0f", number))

@@ -19,7 +19,13 @@ from landfall.functions.text import column
 from landfall.operators.reshape import group_avg, union_all
 from landfall.sources import storage
 from landfall.sources.catalog import Database
-from landfall.sources.csv_files import TEXT, has_line_breaks, is_malformed_line, read_csv
+from landfall.sources.csv_files import (
+    TEXT,
+    guess_schema,
+    has_line_breaks,
+    is_malformed_line,
+    read_csv,
+)
 from landfall.sources.discovery import csv_objects, list_folder
 from landfall.sources.parquet import dataset_path, finished_datasets, write_parquet
 
@@ -155,10 +161,13 @@ def convert_csv(
 ) -> DataFrame:
     """Write a CSV file as a Parquet dataset, replacing earlier output, and return it as stored.
 
-    A value is never lost to a declared type. If a record doesn't fit the rule's schema, the file is
-    converted again with inferred types for all but its text columns, or fails if the rule forbids
-    inference.
+    Every row is checked against the expected types as it is converted: the rule's schema, or else a
+    guess. If one doesn't fit, the file is converted again with the types of all but its text
+    columns inferred from all rows, or fails if the rule forbids inference. So no value is lost to a
+    type, and a file without surprises is parsed only once.
     """
+    if rule.infer and not rule.schema:
+        rule = replace(rule, schema=guess_schema(spark, source, rule.sep))
 
     def convert(schema: StructType | str | None, multiline: bool | None, strict: bool) -> DataFrame:
         rows = read_csv(spark, source, rule.sep, schema, rule.infer, multiline, strict)
@@ -175,7 +184,7 @@ def convert_csv(
             return convert_csv(spark, source, target, replace(rule, multiline=True))
         if not rule.infer:
             raise
-    log.warning("%s doesn't fit its declared types, so they are inferred", source)
+    log.warning("%s doesn't fit its expected types, so they are inferred", source)
     text_columns = [field for field in StructType.fromDDL(rule.schema) if field.dataType == TEXT]
     return convert(StructType(text_columns), bool(rule.multiline), strict=False)
 

@@ -7,17 +7,26 @@ records.
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType
 
 from landfall.functions.fields import ends_inside_quotes
+from landfall.functions.text import column
 from landfall.operators.joins import join_lookup
-from landfall.sources.storage import escape_glob
+from landfall.sources.storage import escape_glob, write_text
 from landfall.workspace import checkpoint, new_folder
 
 # A file that Spark would split into more blocks than this is too large for one task.
 MAX_BLOCKS_PER_TASK = 4
 
 TEXT = StringType()
+LINES_TO_GUESS_FROM = 2000
+
+# Without the last two, Spark would overlook a short line and read '2012' as a date.
+STRICT_OPTIONS = {
+    "mode": "FAILFAST",
+    "columnPruning": False,
+    "enableDateTimeParsingFallback": False,
+}
 
 
 def read_csv(
@@ -61,7 +70,7 @@ def read_csv(
             options.update(header=False)
 
     columns = _file_schema(spark, source, options, names, types, infer)
-    reader = spark.read.options(mode="FAILFAST", columnPruning=False) if strict else spark.read
+    reader = spark.read.options(**STRICT_OPTIONS) if strict else spark.read
     return reader.csv(source, schema=columns, **options)
 
 
@@ -71,6 +80,26 @@ def has_line_breaks(spark: SparkSession, path: str, sep: str = ",") -> bool:
     return lines.where(ends_inside_quotes(F.col("value"), sep)).count() > 0
 
 
+def guess_schema(spark: SparkSession, path: str, sep: str = ",") -> str | None:
+    """A schema to try a strict ``read_csv`` with, in place of a pass that only infers types.
+
+    Further rows can only widen a type. So if all rows fit the types of the first, those are exactly
+    what inference from all rows gives. There is no guess where that doesn't hold, as for a column
+    that starts out empty or a decimal that would lose digits, nor for a file too short to need one.
+    """
+    lines = [line for (line,) in spark.read.text(escape_glob(path)).take(LINES_TO_GUESS_FROM)]
+    if len(lines) < LINES_TO_GUESS_FROM or not lines[0].strip():
+        return None
+    header, start = lines[0], f"{new_folder(spark, 'csv_start')}/start.csv"
+    write_text(spark, start, "\n".join([header, *(line for line in lines if line != header)]))
+    rows = spark.read.csv(
+        escape_glob(start), sep=sep, escape='"', header=True, multiLine=True, inferSchema=True
+    )
+    value_counts = rows.agg(*[F.count(column(name)) for name in rows.columns]).first()
+    has_decimal = any(isinstance(field.dataType, DecimalType) for field in rows.schema)
+    return rows.schema.toDDL() if all(value_counts) and not has_decimal else None
+
+
 def is_malformed_line(error: Exception) -> bool:
     """Whether a job failed because a strict ``read_csv`` met a line that doesn't fit."""
     return "MALFORMED_RECORD_IN_PARSING" in str(error)

@@ -80,12 +80,17 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
 
 
 def write_marker(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a small JSON file that readers see whole or not at all."""
+    """Create a marker file, in JSON."""
+    write_text(spark, path, json.dumps(content))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     system, location = _locate(spark, draft)
     stream = system.create(location)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
     move(spark, draft, path)

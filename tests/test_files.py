@@ -99,6 +99,30 @@ def test_no_value_is_lost_to_a_declared_type(spark, tmp_path):
         convert_csv(spark, source, target, replace(TYPED, infer=False))
 
 
+@pytest.mark.parametrize(
+    ("usual", "last"),
+    [
+        ("7", "8"),
+        ("7", "5000000000"),
+        ("7", "7.5"),
+        ("7", "NA"),
+        ("7", "7\n8"),
+        ("x\ny", "7"),
+        ("", "7"),
+        ("1" * 25, "1.5"),
+        ("true", "1"),
+        ("2016-02-29", "2016"),
+        ("2016-02-29", "2016-02-29 10:00:00"),
+    ],
+)
+def test_staged_types_are_those_of_all_rows_whatever_the_last_holds(spark, tmp_path, usual, last):
+    records = [(1, usual, 2)] * csv_files.LINES_TO_GUESS_FROM + [(1, last, 2)]
+    source = write_csv(tmp_path / "a.csv", records)
+    staged, inferred = convert_csv(spark, source, str(tmp_path / "out")), read_csv(spark, source)
+    assert staged.dtypes == inferred.dtypes
+    assert_rows(staged, rows_of(inferred))
+
+
 def test_captured_lines_keep_their_numbers_across_blocks(spark, tmp_path):
     lines = {"a b.csv": [f"{n},x" if n % 7 else "" for n in range(600)], "sub/c.csv": ["h", "1"]}
     (tmp_path / "raw" / "sub").mkdir(parents=True)
