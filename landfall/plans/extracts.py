@@ -1,4 +1,4 @@
-"""The load from source tables that are already in Parquet, with no CSV step."""
+"""The load from a folder of source tables, without the bookkeeping of a full refresh."""
 
 from collections.abc import Iterable, Sequence
 
@@ -8,20 +8,16 @@ from landfall.concurrency import for_each
 from landfall.operators.reshape import project_alias
 from landfall.plans import staging
 from landfall.plans.warehouse import WAREHOUSE_TABLES, WarehouseTable, build_tables
+from landfall.source_tables import STAGED_DATASETS, read_source
+from landfall.sources import storage
 from landfall.sources.catalog import Database
-from landfall.sources.parquet import dataset_path, read_parquet, write_parquet
+from landfall.sources.parquet import dataset_path, write_parquet
 from landfall.workspace import new_folder
 
 # The source table behind each staging table.
 SOURCE_TABLES = {
-    staging.ARRIVALS: "arrivals",
-    staging.COUNTRIES: "country_codes",
-    staging.PORTS: "port_codes",
-    staging.STATES: "state_codes",
+    **{staged: source for source, staged in STAGED_DATASETS.items()},
     staging.TEMPERATURES: "city_temperatures",
-    staging.DEMOGRAPHICS: "city_demographics",
-    staging.AIRPORTS: "airport_codes",
-    staging.ORDERS: "orders",
 }
 
 
@@ -38,14 +34,14 @@ TRANSFORMS = {
 
 
 def stage_extracts(database: Database, data_dir: str, tables: Iterable[str]) -> None:
-    """Provide staging tables from a data folder. One that needs no change is read where it lies."""
+    """Provide staging tables from a data folder. An extract that needs no change is not copied."""
 
     def stage(table: str) -> None:
-        path = dataset_path(data_dir, SOURCE_TABLES[table])
-        rows = read_parquet(database.spark, path)
-        if table in TRANSFORMS:
+        source, transform = SOURCE_TABLES[table], TRANSFORMS.get(table)
+        rows, path = read_source(database.spark, data_dir, source), dataset_path(data_dir, source)
+        if transform or not storage.exists(database.spark, path):
             path = dataset_path(database.folder, table)
-            rows = write_parquet(TRANSFORMS[table](rows), path)
+            rows = write_parquet(transform(rows) if transform else rows, path)
         database.register(table, path, rows.schema)
 
     for_each(database.spark, stage, tables)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.concurrency import for_each
-from landfall.domain.arrivals import ARRIVALS_SCHEMA
+from landfall.domain.schemas import SCHEMAS
 from landfall.functions.dates import date_from_epoch_days, parse_iso_date
 from landfall.functions.text import column
 from landfall.operators.reshape import group_avg, union_all
@@ -105,10 +105,10 @@ STAGING_RULES = {
 
 # The types expected in the files that feed the warehouse, by file stem.
 EXPECTED_TYPES = {
-    ARRIVALS: ARRIVALS_SCHEMA,
-    COUNTRIES: "code bigint, i94ctry string",
-    PORTS: "id string, port string",
-    STATES: "code string, state string",
+    ARRIVALS: SCHEMAS["arrivals"],
+    COUNTRIES: SCHEMAS["country_codes"],
+    PORTS: SCHEMAS["port_codes"],
+    STATES: SCHEMAS["state_codes"],
     DEMOGRAPHICS_STEM: (
         "City string, State string, `Median Age` double, `Male Population` int, "
         "`Female Population` int, `Total Population` int, `Number of Veterans` int, "

@@ -1,8 +1,7 @@
 """Reading CSV files with a header and RFC 4180 quoting, in parallel whatever they hold.
 
-Spark can split a file between tasks only if no quoted value holds a line break. Files are
-therefore scanned for such values first, and a large file that has them is cut into pieces between
-records.
+Spark can split a file between tasks only if no quoted value holds a line break. A large file that
+has such values is therefore first cut into pieces between its records.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,7 +39,8 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file, or a folder of pieces that each start with the same header.
 
-    Column names come from the header. An empty field is null and nothing is trimmed.
+    Column names come from the header, and a piece with another header fails the read. An empty
+    field is null and nothing is trimmed.
 
     Args:
         schema: The types of any columns, by name. Names that the header lacks are ignored.
@@ -71,7 +71,9 @@ def read_csv(
 
     columns = _file_schema(spark, source, options, names, types, infer)
     reader = spark.read.options(**STRICT_OPTIONS) if strict else spark.read
-    return reader.csv(source, schema=columns, **options)
+    # Spark completes an empty or repeated name with its position, after which no header matches.
+    is_renamed = any(name.endswith(str(place)) for place, name in enumerate(columns.names))
+    return reader.csv(source, schema=columns, enforceSchema=is_renamed, **options)
 
 
 def has_line_breaks(spark: SparkSession, path: str, sep: str = ",") -> bool:

@@ -39,7 +39,7 @@ def order_part_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def external_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the orders as an external table where they lie, and return the table."""
+    """Register the extract of orders as an external table where it lies, and return the table."""
     return _external(spark, data_dir, "orders").table("orders")
 
 

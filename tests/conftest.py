@@ -35,6 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }
     session = build_session("local[*]", conf)

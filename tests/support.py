@@ -100,7 +100,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     found, expected = result.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
     columns = [[(field.name, field.type) for field in table.schema] for table in (found, expected)]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
-    assert_rows(found, rows_of(expected))
+    order = [(name, "ascending") for name in found.column_names]
+    is_identical = found.sort_by(order).columns == expected.sort_by(order).columns
+    if not is_identical:
+        assert_rows(found, rows_of(expected))
 
 
 def plan_of(rows: DataFrame) -> str:

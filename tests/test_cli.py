@@ -36,7 +36,8 @@ def test_commands_build_on_each_others_output(run, tmp_path):
     landing = tmp_path / "landing" / "arrivals"
     landing.mkdir(parents=True)
     pq.write_table(to_arrow([{"cicid": 70}], SCHEMAS["arrivals"]), landing / "1.parquet")
-    run("stream", "fact", "--landing", str(landing.parent))
+    for stream in ("fact", "daily-counts"):
+        run("stream", stream, "--landing", str(landing.parent))
     stamp = {"update_id": 1, "reported_at": datetime(2016, 1, 1)}
     withdrawal = {**stamp, "withdrawn": True, "cicid": 1}
     pq.write_table(to_arrow([withdrawal], SCHEMAS["arrival_updates"]), tmp_path / "updates.parquet")

@@ -67,6 +67,19 @@ def test_a_large_file_with_line_breaks_in_values_is_read_by_many_tasks(
         assert rows.columns == ["n", "a", "b"] and rows.rdd.getNumPartitions() > 3
 
 
+def test_a_piece_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "0.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "1.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
+def test_empty_and_repeated_header_names_are_told_apart_by_position(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",n,n\n1,2,3\n")
+    rows = read_csv(spark, str(tmp_path / "a.csv"))
+    assert rows.columns == ["_c0", "n1", "n2"] and rows_of(rows) == [(1, 2, 3)]
+
+
 def test_a_large_file_without_line_breaks_is_split_where_it_lies(spark, tmp_path):
     records = [(n, 'a "b", c', " x ") for n in range(300)]
     path = write_csv(tmp_path / "a.csv", records)

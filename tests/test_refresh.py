@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from landfall.plans import staging, warehouse
+from landfall.plans.jobs import dim_state
 from landfall.plans.refresh import refresh_warehouse
 from landfall.plans.star_schema import wide_arrivals
 from landfall.plans.warehouse import FACT, TIME, WAREHOUSE_TABLES
@@ -174,6 +175,7 @@ def test_jobs_read_the_same_tables_from_the_raw_and_the_staging_folder(spark, en
         assert_rows(raw, rows_of(staged))
     ohio = ("OH", "Ohio", 1, 999, 20, 2, 2000 / 999)
     assert_rows(state_arrivals_per_resident(spark, env.staging_dir), [ohio])
+    assert_rows(dim_state(spark, env.raw_dir), [("OH", "Ohio"), (None, "Nowhere")])
 
     readings = read_source(spark, env.raw_dir, "city_temperatures").where("dt = '2012-7'")
     assert_rows(readings.select("averagetemperature"), [(7.0,)])
