@@ -65,15 +65,24 @@ class OrderedGroups:
         large = large.drop("_rows")
         small = fits_broadcast(large)
         slices = min(math.ceil(large_rows / limit), shuffle_partitions(spark))
+        in_large = join_lookup(rows, large, keys, "semi", null_safe=True, small=small)
+        sliced = cls.in_slices(in_large, keys, order, slices).sliced_rows
+        whole = join_lookup(rows, large, keys, "anti", null_safe=True, small=small)
+        return cls(union_all([sliced, whole]), keys, order, has_slices=True)
+
+    @classmethod
+    def in_slices(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
+    ) -> "OrderedGroups":
+        """Like ``of`` for rows known to fall into few groups: all are cut, without measuring."""
+        slices = slices or shuffle_partitions(rows.sparkSession)
         # The input partition breaks ties, so that even the copies of one row are cut into slices.
         sliced, _ = materialize(
-            join_lookup(rows, large, keys, "semi", null_safe=True, small=small)
-            .withColumn("_input", F.spark_partition_id())
+            rows.withColumn("_input", F.spark_partition_id())
             .repartitionByRange(slices, *keys, *order, "_input")
             .select(*rows.columns, F.spark_partition_id().alias(SLICE))
         )
-        whole = join_lookup(rows, large, keys, "anti", null_safe=True, small=small)
-        return cls(union_all([sliced, whole]), keys, order, has_slices=True)
+        return cls(sliced, keys, order, has_slices=True)
 
     @property
     def rows(self) -> DataFrame:
