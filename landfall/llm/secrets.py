@@ -1,0 +1,190 @@
+"""Finding and redacting credentials.
+
+Three patterns find the secrets that show by their form. Beyond them, assignments are lexed, and a
+literal is reported where it is spelt out if its value reaches a sensitive name.
+"""
+
+import re
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from landfall.functions.text import column
+from landfall.llm.assignments import Constant, assignments
+from landfall.llm.texts import map_texts, text_of
+from landfall.workspace import unique_name
+
+# Each kind's pattern, the group that holds the secret, and the least length of that group.
+PATTERNS = {
+    "assign": (
+        r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
+    "access": (r"AKIA[A-Z0-9]+", 0, 20),
+    "hex": (r"[0-9a-f]{24,}", 0, 24),
+}
+LITERAL = "literal"
+KINDS = (*PATTERNS, LITERAL)
+
+# How sensitive a name is, by a word in it. Names are matched in snake case.
+NAME_WEIGHTS = {
+    r"[a-z]*(?:password|passwd|passphrase|secret)|pwd|credentials?": 1.0,
+    r"(?:api|access|private|signing|encryption|license|master)_?key": 1.0,
+    r"[a-z]*token|pass|auth|authorization|bearer": 0.8,
+    r"key|salt": 0.55,
+}
+
+# Every name above has one of these in it, so a text without any need not be lexed.
+NAME_HINTS = r"(?i:pass|secret|pwd|credential|key|token|auth|bearer|salt)"
+
+# Last words that make a name describe a secret rather than hold one.
+DESCRIPTIVE = re.compile(
+    r"_(?:count|dir|env|field|file|format|header|hint|id|label|length|message|name|path|policy"
+    r"|prefix|prompt|size|ttl|type|uri|url)$"
+)
+
+# What people write in place of a secret.
+PLACEHOLDER = re.compile(
+    r"change_?me|example|placeholder|redacted|password|undefined|required|string"
+    r"|your[_ -].*|<.*>|\[.*\]|\$[a-z_]+|[x*.0]{4,}",
+    re.IGNORECASE,
+)
+
+MIN_LENGTH = 6
+MIN_SCORE = 0.5
+REDACTION = "[SECRET]"
+FINDINGS = (
+    "array<struct<kind: string, start: int, end: int, value_start: int, name: string,"
+    " score: double>>"
+)
+
+
+class Finding(NamedTuple):
+    """A span in code points, its end exclusive. The secret itself begins at ``value_start``."""
+
+    kind: str
+    start: int
+    end: int
+    value_start: int
+    name: str | None = None
+    score: float = 1.0
+
+
+def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE, text: str = "text") -> DataFrame:
+    """Add ``secrets``: each row's findings, by start and then in the order of ``KINDS``.
+
+    A pattern's span is its whole match. A 'literal' has the sensitive name that its value reaches,
+    and a score from 0 to 1. Findings of different kinds may overlap.
+
+    Null and empty texts have no findings. A text of any length is scanned whole. Repeated rows are
+    each scanned, and no rows give none. Other columns pass through with their nulls, unless one is
+    named ``secrets``. Nothing is shuffled.
+    """
+    scan = partial(_scan, min_score=min_score)
+    return docs.withColumn("secrets", map_texts(scan, FINDINGS, text_of(text)))
+
+
+def redact_secrets(
+    docs: DataFrame, min_score: float = MIN_SCORE, text: str = "text", length: str | None = None
+) -> DataFrame:
+    """Put '[SECRET]' in place of every value that ``scan_secrets`` finds.
+
+    All rows stay, and a text without findings, null included, stays as it is. ``length`` names a
+    column of character counts to bring up to date. No other column changes.
+    """
+    redacted = unique_name("redacted")
+    redact = partial(_redact, min_score=min_score)
+    changes = {text: F.coalesce(redacted, column(text))}
+    if length:
+        changes[length] = F.coalesce(F.length(redacted), column(length))
+    marked = docs.withColumn(redacted, map_texts(redact, "string", text_of(text)))
+    return marked.withColumns(changes).drop(redacted)
+
+
+def span_list(secrets: Column) -> Column:
+    """Findings as 'kind:start:end', joined with commas."""
+    spans = F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end))
+    return F.array_join(spans, ",")
+
+
+def name_weight(name: str) -> float:
+    """How likely it is that a name holds a secret, from 0 to 1."""
+    snake = re.sub(r"[^a-z]+", "_", re.sub(r"(?<=[a-z])(?=[A-Z])", "_", name).lower()).strip("_")
+    if DESCRIPTIVE.search(snake):
+        return 0.0
+    fitting = (
+        weight
+        for words, weight in NAME_WEIGHTS.items()
+        if re.search(f"(?:^|_)(?:{words})(?:_|$)", snake)
+    )
+    return max(fitting, default=0.0)
+
+
+def plausibility(value: Constant) -> float:
+    """How much a value looks like a secret rather than a word, a variable or a sentence."""
+    if value.length < MIN_LENGTH:
+        return 0.0
+    has_letters = any(map(str.isalpha, value.characters))
+    is_mixed = has_letters and not value.characters.isdisjoint("0123456789!#$%&*+=@^")
+    is_varied = value.length >= 16 and len(value.characters) >= 10
+    is_phrase = " " in value.characters
+    return (30 + 25 * value.is_quoted + 35 * is_mixed + 10 * is_varied - 30 * is_phrase) / 100
+
+
+def _literals(text: str, min_score: float) -> Iterator[Finding]:
+    reported: set[Constant] = set()
+    for name, value in assignments(text):
+        if (score := plausibility(value) * name_weight(name)) and score >= min_score:
+            for start, end in value.unseen_literals(reported):
+                if not PLACEHOLDER.fullmatch(text, start, end):
+                    yield Finding(LITERAL, start, end, start, name, score)
+
+
+def _findings(texts: pa.Array, min_score: float) -> list[list[Finding]]:
+    """Arrow's regex engine first picks the texts in which there can be anything to find."""
+
+    def matching(pattern: str) -> Iterator[tuple[int, str]]:
+        rows = np.flatnonzero(pc.match_substring_regex(texts, pattern))
+        return zip(rows, texts.take(rows).to_pylist())
+
+    found = [[] for _ in range(len(texts))]
+    for kind, (pattern, group, min_length) in PATTERNS.items():
+        for row, text in matching(pattern):
+            found[row] += [
+                Finding(kind, *match.span(), match.start(group))
+                for match in re.finditer(pattern, text, re.ASCII)
+                if len(match[group]) >= min_length
+            ]
+    for row, text in matching(NAME_HINTS):
+        found[row] += _literals(text, min_score)
+    return [sorted(each, key=lambda one: (one.start, KINDS.index(one.kind))) for each in found]
+
+
+def _scan(texts: pa.Array, min_score: float) -> pa.Array:
+    types = [pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.float64()]
+    return pa.array(_findings(texts, min_score), pa.list_(pa.struct(zip(Finding._fields, types))))
+
+
+def _redact(texts: pa.Array, min_score: float) -> pa.Array:
+    """The redacted texts, and null for those that need no change."""
+
+    def redacted(text: str, findings: list[Finding]) -> str:
+        kept, position = [], 0
+        for start, end in sorted((found.value_start, found.end) for found in findings):
+            if start > position or not kept:
+                kept.append(text[position:start])
+            position = max(position, end)
+        return REDACTION.join([*kept, text[position:]])
+
+    changed = [
+        redacted(texts[row].as_py(), findings) if findings else None
+        for row, findings in enumerate(_findings(texts, min_score))
+    ]
+    return pa.array(changed, pa.string())

@@ -1,0 +1,98 @@
+"""Secret scans. Every credential in this file is made up for the tests."""
+
+import hashlib
+import random
+import re
+
+from landfall.llm import jobs, secrets
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.support import assert_rows, connect
+
+ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
+
+def pattern_spans(text: str | None) -> list[tuple]:
+    text = text or ""
+    found = [("assign", m) for m in re.finditer(ASSIGN, text, re.I | re.A) if len(m[2]) >= 6]
+    found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+    return sorted([(kind, *match.span()) for kind, match in found], key=lambda span: span[1])
+
+
+def scanned(spark, texts) -> list:
+    docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
+    return secrets.scan_secrets(docs).collect()
+
+
+def test_pattern_spans_equal_a_plain_search(spark):
+    chance = random.Random(0)
+    parts = ["Token", "toKen", "api_key", "passwd", "=", ": ", '"', "😀", " ", "\n", "AKIA"]
+    parts += ["QWERTY12", "0123456789ab", "ab", "secret="]
+    texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=60)) for _ in range(400))]
+    rows = scanned(spark, texts * 2)
+    assert len(rows) == 2 * len(texts)
+    assert {found.kind for row in rows for found in row.secrets} == set(secrets.KINDS)
+    for row in rows:
+        assert [f[:3] for f in row.secrets if f.kind != "literal"] == pattern_spans(row.text)
+
+
+def test_literals_that_reach_a_sensitive_name_are_found_where_they_stand(spark):
+    expected = {
+        'a = "k7!Qz"\nb = a + "p0#Lm"\nc = b\ndb.password = c': ["k7!Qz", "p0#Lm"],
+        'head = "Zx81"\nclientSecret: str = f"{head}-Qp72"': ["Zx81", "-Qp72"],
+        "export SEED=m4deUp99\nexport DB_PASS=${SEED}": ["m4deUp99"],
+        "$x = 'n0t-real'; $conf['pwd'] = $x . 'At4ll';": ["n0t-real", "At4ll"],
+        '{"user": "someone1", "privateKey": "Fake\\"Key42"}': ['Fake\\"Key42'],
+        'passphrase = (\n  "made-up-1"\n  "made-up-2"\n)': ["made-up-1", "made-up-2"],
+        "<db><password>inv3nted!</password></db>": ["inv3nted!"],
+        '<add key="AccessKey" value="inv3nted"/>': ["inv3nted"],
+        'link = "Server=db;Uid=me;Pwd=inv3nted;"': ["inv3nted"],
+        '#define AUTH_TOKEN "inv3nted"\nrun --password 0therOne': ["inv3nted", "0therOne"],
+        'client.setPassword("swordfish"); credentials := `inv3nted`': ["swordfish", "inv3nted"],
+        'x = "old-v4lue"\nx = read()\npwd = x': [],
+        'pwd = os.environ["DB_PASSWORD_1"]\npwd = user_input\nif pwd == "abc12345": pass': [],
+        'password_file = "/run/secret1"\ntokenizer = "bpe-50000"\nkey = "username"': [],
+        'pwd = "changeme"\npwd = "${UNKNOWN_1}"\npwd = "<your-pwd-1>"\npwd = "a1"': [],
+        "It's no secret: everybody knows that the key: patience.": [],
+    }
+    found = {
+        row.text: [row.text[f.start : f.end] for f in row.secrets if f.kind == "literal"]
+        for row in scanned(spark, expected)
+    }
+    assert found == expected
+
+
+def test_long_chains_and_runs_take_no_quadratic_time(spark):
+    doubling = 's = "ab12"\n' + "s = s + s\n" * 5000 + "pwd = s"
+    runs = ["key " + unit * 50_000 for unit in ("a=", 'a="', "a.", "set", "<a>", "a: ", "a='\\")]
+    rows = {row.text: row.secrets for row in scanned(spark, [doubling, *runs])}
+    assert [found[:3] for found in rows[doubling]] == [("literal", 5, 9)]
+
+
+def test_redaction_replaces_only_the_values(spark):
+    texts = {
+        f'é token = "{"0f" * 20}" and AKIA{"X" * 16}.': 'é token = "[SECRET]" and [SECRET].',
+        'a = "m4de!Up"; pwd = a': 'a = "[SECRET]"; pwd = a',
+        "0f" * 12: "[SECRET]",
+        prose(1, 30): prose(1, 30),
+        None: None,
+    }
+    docs = with_clashing_columns(documents(spark, list(enumerate(texts))))
+    redacted = secrets.redact_secrets(docs, length="n_chars")
+    assert redacted.dtypes == docs.dtypes
+    assert_rows(redacted.select("text", "n_chars"), [(t, t and len(t)) for t in texts.values()])
+    assert not any(row.secrets for row in secrets.scan_secrets(redacted).collect())
+
+
+def test_an_empty_table_has_no_findings(spark):
+    assert scanned(spark, []) == []
+
+
+def test_the_job_counts_and_digests_the_pattern_spans(spark, sample_dir):
+    expected = []
+    for doc_id, text in connect(sample_dir).sql("SELECT doc_id, text FROM documents").fetchall():
+        spans = pattern_spans(text)
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
+        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
+    assert_rows(jobs.secret_spans(spark, sample_dir).drop("spans", "n_literal"), expected)
