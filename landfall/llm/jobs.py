@@ -3,11 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import mixing, quality, secrets, simhash, tokens, url_rules
+from landfall.llm import (
+    backoff,
+    mixing,
+    neighbours,
+    quality,
+    secrets,
+    simhash,
+    substrings,
+    tokens,
+    toxicity,
+    url_rules,
+)
+from landfall.llm.texts import single_spaced
 from landfall.operators.reshape import spread_if_narrow
 from landfall.sources.parquet import read_table
 from landfall.workspace import new_folder
 
+# The score from which a document counts as toxic.
+TOXIC_SCORE = 0.7
+
+# Every so many ids is a query, and gets so many neighbours.
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+
 # Each rule's verdict, host and path.
 URL_RULES = (
     ("allow", "com", "/"),
@@ -27,6 +46,28 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_narrow(read_table(spark, data_dir, "documents"), "doc_id")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity. A third is held out of training, to judge the scores by."""
+    docs, labels = _documents(spark, data_dir), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    classifier = toxicity.train_classifier(docs.where(~held_out), labels.where(~held_out))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    scored = toxicity.score_documents(docs, classifier)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the trigram counts of all other documents predict each one."""
+    return backoff.backoff_scores(_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat an earlier passage, and a digest of the others."""
+    cut = substrings.remove_repeats(_documents(spark, data_dir))
+    digest = F.sha2(single_spaced(F.col("kept_text")), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest URL rule that fits it."""
     pages = read_table(spark, data_dir, "pages")
@@ -48,7 +89,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find for every twentieth id those of the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.nearest(neighbours.build_index(embeddings), queries, NEIGHBOURS)
+
+
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's token count, with the digests of its ids and of the text they decode to."""
     tokenizer = tokens.tokenizer_path(TOKENIZER, tokenizer_dir)
     return tokens.round_trip(_documents(spark, data_dir), tokenizer).select(
