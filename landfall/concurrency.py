@@ -1,7 +1,8 @@
 """Submitting independent Spark jobs side by side, so that small ones don't queue behind large."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,14 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+BATCH_ITEMS = 64
+
+
+def batches(items: Iterable[Item], size: int = BATCH_ITEMS) -> Iterator[list[Item]]:
+    """The items in consecutive lists of bounded size, taken only as they are needed."""
+    remaining = iter(items)
+    while batch := list(islice(remaining, size)):
+        yield batch
 
 
 def for_each(

@@ -6,8 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.concurrency import batches
 from landfall.functions.text import column
 from landfall.session import shuffle_partitions
+from landfall.workspace import checkpoint
 
 
 def project_alias(rows: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
@@ -65,6 +67,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def union_reports(parts: Iterable[DataFrame]) -> DataFrame:
+    """Like ``union_all`` for any number of small results: no one plan has more than a batch."""
+    unions = [union_all(batch) for batch in batches(parts)]
+    return union_reports(map(checkpoint, unions)) if len(unions) > 1 else union_all(unions)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread rows over all shuffle partitions, ahead of a step that makes many rows from each.
 

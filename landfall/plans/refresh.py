@@ -55,7 +55,7 @@ def refresh_warehouse(
     """
     settings = Settings(staging_db, warehouse_db, out_dir, raw_dir)
     rules = warehouse_rules() if rules is None else rules
-    files = find_raw_files(spark, raw_dir)
+    files = list(find_raw_files(spark, raw_dir))
     names = catalog_names(raw.table_name for raw in files)
     if missing := sorted(set(required) - set(names.values())):
         raise FileNotFoundError(f"{raw_dir} has no CSV file for: {', '.join(missing)}")
@@ -74,8 +74,6 @@ def refresh_warehouse(
         found = storage.read_marker(spark, marker) or {}
         is_current = found.get("input") == stamp["input"] if keep_unchanged else found == stamp
         if not is_current:
-            # The table is without a name while its files are replaced, so nobody reads a part.
-            staging.drop(names[raw.table_name])
             stage_file(spark, raw, staging.folder, rules)
             storage.write_marker(spark, marker, stamp)
             log.info("Staged %s", raw.path)

@@ -2,9 +2,9 @@
 
 import logging
 import re
-from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.concurrency import for_each
+from landfall.concurrency import batches, for_each
 from landfall.domain.schemas import SCHEMAS
 from landfall.functions.dates import date_from_epoch_days, parse_iso_date
 from landfall.functions.text import column
-from landfall.operators.reshape import group_avg, union_all
+from landfall.operators.reshape import group_avg, union_reports
 from landfall.sources import storage
 from landfall.sources.catalog import Database
 from landfall.sources.csv_files import (
@@ -26,8 +26,8 @@ from landfall.sources.csv_files import (
     is_malformed_line,
     read_csv,
 )
-from landfall.sources.discovery import csv_objects, list_folder
-from landfall.sources.parquet import dataset_path, finished_datasets, write_parquet
+from landfall.sources.discovery import csv_inputs, list_folder
+from landfall.sources.parquet import dataset_path, finished_datasets, replace_parquet, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -58,10 +58,6 @@ DEMOGRAPHICS_RENAMES = {
     "State Code": "StateCode",
 }
 
-# Each file takes Spark jobs of its own. More than this many are pieces of a few tables, which
-# belong together in folders named <table>.csv.
-MAX_RAW_FILES = 10_000
-
 
 def yearly_temperatures(readings: DataFrame) -> DataFrame:
     """One mean per year and site. Readings without a real date are kept, under a null year."""
@@ -79,7 +75,10 @@ def rename_demographics(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StagingRule:
-    """How to read one file (see ``read_csv``), change its rows and lay them out."""
+    """How to read one file (see ``read_csv``), change its rows and lay them out.
+
+    With ``ragged``, a short line is padded with nulls and a long one loses its further fields.
+    """
 
     sep: str = ","
     schema: str | None = None
@@ -87,11 +86,13 @@ class StagingRule:
     multiline: bool | None = None
     transform: Callable[[DataFrame], DataFrame] | None = None
     partition_by: Sequence[str] = ()
+    ragged: bool = False
 
     def signature(self) -> list:
         """The rule as plain values, to tell later whether a dataset was staged by the same one."""
         transform = getattr(self.transform, "__qualname__", bool(self.transform))
-        return [self.sep, self.schema, self.infer, self.multiline, transform, *self.partition_by]
+        reading = [self.sep, self.schema, self.infer, self.multiline, self.ragged]
+        return [*reading, transform, *self.partition_by]
 
 
 COPY = StagingRule()
@@ -141,19 +142,21 @@ class RawFile:
     fingerprint: int
 
 
-def find_raw_files(spark: SparkSession, raw_dir: str) -> list[RawFile]:
-    """The CSV files under a folder, largest first. Fails if two would become the same table."""
-    found = csv_objects(list_folder(spark, raw_dir), prefix="")
-    rows = found.orderBy(F.desc("size_bytes"), "object_name").take(MAX_RAW_FILES + 1)
-    if len(rows) > MAX_RAW_FILES:
-        raise ValueError(f"{raw_dir} holds more than {MAX_RAW_FILES} separate CSV files")
-    claims = Counter(row.table_name for row in rows)
-    if clashes := sorted(row.object_name for row in rows if claims[row.table_name] > 1):
-        raise ValueError(f"These files would overwrite each other: {', '.join(clashes)}")
-    return [
-        RawFile(f"{raw_dir}/{row.object_name}", row.stem, row.table_name, row.fingerprint)
-        for row in rows
-    ]
+def find_raw_files(spark: SparkSession, raw_dir: str, only: str | None = None) -> Iterator[RawFile]:
+    """The CSV files under a folder, largest first. Fails if two would become the same table.
+
+    ``only`` names one file, with or without its suffix. The listing is fetched a part at a time.
+    """
+    found = csv_inputs(list_folder(spark, raw_dir), prefix="")
+    if only is not None:
+        found = found.where(F.lit(only).isin(F.col("stem"), F.col("object_name")))
+    size = F.when(~F.col("collides"), F.col("size_bytes"))
+    rows = found.orderBy(F.desc("collides"), size.desc(), "object_name").toLocalIterator()
+    for row in rows:
+        if row.collides:
+            shown = [each.object_name for each in [row, *islice(rows, 19)] if each.collides]
+            raise ValueError(f"Some files would overwrite each other, such as {', '.join(shown)}")
+        yield RawFile(f"{raw_dir}/{row.object_name}", row.stem, row.table_name, row.fingerprint)
 
 
 def convert_csv(
@@ -165,6 +168,9 @@ def convert_csv(
     guess. If one doesn't fit, the file is converted again with the types of all but its text
     columns inferred from all rows, or fails if the rule forbids inference. So no value is lost to a
     type, and a file without surprises is parsed only once.
+
+    A line with too many or too few fields fails the conversion and is quoted in the error, unless
+    the rule allows ``ragged`` lines. A failed conversion leaves the earlier dataset as it was.
     """
     if rule.infer and not rule.schema:
         rule = replace(rule, schema=guess_schema(spark, source, rule.sep))
@@ -172,21 +178,21 @@ def convert_csv(
     def convert(schema: StructType | str | None, multiline: bool | None, strict: bool) -> DataFrame:
         rows = read_csv(spark, source, rule.sep, schema, rule.infer, multiline, strict)
         staged = rule.transform(rows) if rule.transform else rows
-        return write_parquet(staged, target, rule.partition_by)
+        return replace_parquet(staged, target, rule.partition_by)
 
     try:
-        return convert(rule.schema, rule.multiline, strict=bool(rule.schema))
+        return convert(rule.schema, rule.multiline, strict=bool(rule.schema) or not rule.ragged)
     except (Py4JJavaError, PySparkException) as error:
-        if not is_malformed_line(error):
+        if not (rule.schema and is_malformed_line(error)):
             raise
         if rule.multiline is None and has_line_breaks(spark, source, rule.sep):
             log.warning("%s has line breaks in values; declaring 'multiline' saves a pass", source)
             return convert_csv(spark, source, target, replace(rule, multiline=True))
         if not rule.infer:
             raise
-    log.warning("%s doesn't fit its expected types, so they are inferred", source)
+        log.warning("Inferring the types of %s, after: %.300s", source, error)
     text_columns = [field for field in StructType.fromDDL(rule.schema) if field.dataType == TEXT]
-    return convert(StructType(text_columns), bool(rule.multiline), strict=False)
+    return convert(StructType(text_columns), bool(rule.multiline), strict=not rule.ragged)
 
 
 def stage_file(
@@ -211,13 +217,16 @@ def stage_folder(
 
     ``only`` names one file to stage alone, with or without its suffix.
     """
-    files = find_raw_files(spark, raw_dir)
-    if only is not None:
-        files = [raw for raw in files if only in (raw.stem, f"{raw.stem}.csv")]
-    if not files:
+
+    def stage(raw: RawFile) -> tuple[str, DataFrame]:
+        return raw.table_name, stage_file(spark, raw, staging_dir, rules)
+
+    staged = {}
+    for files in batches(find_raw_files(spark, raw_dir, only)):
+        staged.update(for_each(spark, stage, files))
+    if not staged:
         raise FileNotFoundError(f"{raw_dir} holds no {only or 'CSV file'}")
-    staged = for_each(spark, lambda raw: stage_file(spark, raw, staging_dir, rules), files)
-    return {raw.table_name: rows for raw, rows in zip(files, staged)}
+    return staged
 
 
 def schema_report(datasets: Mapping[str, DataFrame]) -> DataFrame:
@@ -237,7 +246,7 @@ def schema_report(datasets: Mapping[str, DataFrame]) -> DataFrame:
         ]
         return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-    return union_all(report(name, rows) for name, rows in datasets.items())
+    return union_reports(report(name, rows) for name, rows in datasets.items())
 
 
 def catalog_names(table_names: Iterable[str]) -> dict[str, str]:

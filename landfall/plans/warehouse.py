@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall.concurrency import for_each
 from landfall.functions.text import column
-from landfall.operators.reshape import union_all
+from landfall.operators.reshape import union_reports
 from landfall.plans import staging, star_schema
 from landfall.sources.catalog import Database, scan_table
 
@@ -124,4 +124,4 @@ def table_report(database: Database, tables: Sequence[str]) -> DataFrame:
             nulls.alias("null_cells"),
         )
 
-    return union_all(for_each(database.spark, report, tables))
+    return union_reports(for_each(database.spark, report, tables))

@@ -1,31 +1,28 @@
 """Reading CSV files with a header and RFC 4180 quoting, in parallel whatever they hold.
 
-Spark can split a file between tasks only if no quoted value holds a line break. A large file that
-has such values is therefore first cut into pieces between its records.
+Spark can split a file between tasks only if no quoted value holds a line break. A file that has such
+values, of whatever size, is therefore first cut into its records.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import csv
+import re
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from landfall.functions.fields import ends_inside_quotes
 from landfall.functions.text import column
-from landfall.operators.joins import join_lookup
+from landfall.sources.csv_records import split_records
 from landfall.sources.storage import escape_glob, write_text
-from landfall.workspace import checkpoint, new_folder
-
-# A file that Spark would split into more blocks than this is too large for one task.
-MAX_BLOCKS_PER_TASK = 4
+from landfall.workspace import new_folder, unique_name
 
 TEXT = StringType()
 LINES_TO_GUESS_FROM = 2000
+MALFORMED_LINE = "A CSV line has the wrong number of fields or a value of the wrong type"
 
-# Without the last two, Spark would overlook a short line and read '2012' as a date.
-STRICT_OPTIONS = {
-    "mode": "FAILFAST",
-    "columnPruning": False,
-    "enableDateTimeParsingFallback": False,
-}
+# Without these, Spark would overlook a short line and read '2012' as a date.
+STRICT_OPTIONS = {"columnPruning": False, "enableDateTimeParsingFallback": False}
 
 
 def read_csv(
@@ -39,8 +36,9 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file, or a folder of pieces that each start with the same header.
 
-    Column names come from the header, and a piece with another header fails the read. An empty
-    field is null and nothing is trimmed.
+    Column names come from the header, and a piece with another header fails the read. A copy of the
+    header further down, as left by joining pieces, is no row. An empty field is null and nothing is
+    trimmed.
 
     Args:
         schema: The types of any columns, by name. Names that the header lacks are ignored.
@@ -52,34 +50,51 @@ def read_csv(
             Unless the last column is text, a line break in a value always leaves a short line. The
             scan for them is then skipped, and such a file fails unless ``multiline`` is given.
     """
-    source = escape_glob(path)
+    header = _first_line(spark, path)
+    if header is None:
+        return spark.read.csv(escape_glob(path))
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema or StructType()
     types = {field.name.lower(): field.dataType for field in declared}
-    options = {"sep": sep, "escape": '"', "header": True}
-    names = spark.read.csv(source, **options).columns if strict and not multiline else None
+    labels = _fields(header, sep)
     if multiline is None:
-        ends_in_text = not names or types.get(names[-1].lower(), TEXT) == TEXT
-        multiline = ends_in_text and has_line_breaks(spark, path, sep)
-    if multiline:
-        names = None
-        blocks, line_end = _file_layout(spark, source)
-        options.update(multiLine=True, lineSep=line_end)
-        if blocks > MAX_BLOCKS_PER_TASK and line_end:
-            names = spark.read.csv(source, **options).columns
-            source = escape_glob(_cut_between_records(spark, source))
-            options.update(header=False)
-
-    columns = _file_schema(spark, source, options, names, types, infer)
-    reader = spark.read.options(**STRICT_OPTIONS) if strict else spark.read
-    # Spark completes an empty or repeated name with its position, after which no header matches.
-    is_renamed = any(name.endswith(str(place)) for place, name in enumerate(columns.names))
-    return reader.csv(source, schema=columns, enforceSchema=is_renamed, **options)
+        would_fail = strict and types.get(labels[-1].lower(), TEXT) != TEXT
+        multiline = not would_fail and has_line_breaks(spark, path, sep)
+
+    # Spark's own check would refuse every header in which a name is empty or repeated.
+    source, is_plain = escape_glob(path), not multiline and _column_names(labels) == labels
+    if not is_plain:
+        header, source = _under_one_header(spark, path, sep)
+        labels = _fields(header, sep)
+    names = _column_names(labels)
+    options = {"sep": sep, "escape": '"', "header": True, **(STRICT_OPTIONS if strict else {})}
+    found = [TEXT] * len(names)
+    if infer and any(name.lower() not in types for name in names):
+        inferred = _parse(spark.read.options(inferSchema=True, **options), source).schema
+        found = [field.dataType for field in inferred]
+    fields = [
+        StructField(name, types.get(name.lower(), kind))
+        for name, kind in zip(names, found, strict=True)
+    ]
+
+    misfit = unique_name("misfit")
+    options.update(enforceSchema=not is_plain, columnNameOfCorruptRecord=misfit)
+    rows = _parse(spark.read.options(**options).schema(StructType(fields).add(misfit, TEXT)), source)
+    spells_header = F.lit(True)
+    for name, label in zip(names, labels):
+        spells_header &= column(name).cast(TEXT).eqNullSafe(label or None)
+    refusal = F.raise_error(F.concat(F.lit(f"{MALFORMED_LINE} in {path}: "), misfit))
+    is_row = (
+        F.when(F.col(misfit).isNull(), ~spells_header)
+        .when(F.col(misfit) == header, False)
+        .otherwise(refusal if strict else True)
+    )
+    return rows.where(is_row).drop(misfit)
 
 
 def has_line_breaks(spark: SparkSession, path: str, sep: str = ",") -> bool:
-    """Scan a file for a quoted value that goes on in the next line."""
+    """Scan a file for a quoted value that goes on in the next line. A task stops at its first."""
     lines = spark.read.text(escape_glob(path))
-    return lines.where(ends_inside_quotes(F.col("value"), sep)).count() > 0
+    return lines.where(ends_inside_quotes(F.col("value"), sep)).limit(1).count() > 0
 
 
 def guess_schema(spark: SparkSession, path: str, sep: str = ",") -> str | None:
@@ -104,97 +119,45 @@ def guess_schema(spark: SparkSession, path: str, sep: str = ",") -> str | None:
 
 def is_malformed_line(error: Exception) -> bool:
     """Whether a job failed because a strict ``read_csv`` met a line that doesn't fit."""
-    return "MALFORMED_RECORD_IN_PARSING" in str(error)
+    return MALFORMED_LINE in str(error)
 
 
-def _file_schema(
-    spark: SparkSession,
-    source: str,
-    options: dict,
-    names: list[str] | None,
-    types: dict[str, DataType],
-    infer: bool,
-) -> StructType:
-    """The file's columns with their types. No row is read if all of them are declared."""
-    if names is None and (types or not infer):
-        names = spark.read.csv(source, **options).columns
-    if names is None or (infer and any(name.lower() not in types for name in names)):
-        inferred = spark.read.csv(source, inferSchema=True, **options).schema
-        found = zip(names or inferred.names, [field.dataType for field in inferred])
-    else:
-        found = [(name, TEXT) for name in names]
-    return StructType([StructField(name, types.get(name.lower(), kind)) for name, kind in found])
-
-
-def _has_odd_quotes() -> Column:
-    """Whether a line opens a quoted value without closing it, or closes one opened earlier."""
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return F.bit_get(quotes, F.lit(0)) == 1
-
-
-def _numbered_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Lines with their file, the block of it that holds them, and their order in that block."""
-    return spark.read.text(source, lineSep="\n").select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.expr("_metadata.file_size / _metadata.file_block_length").alias("blocks"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-    )
+def _first_line(spark: SparkSession, path: str) -> str | None:
+    first = spark.read.text(escape_glob(path)).where(F.trim("value") != "").first()
+    return first and first.value
 
 
-def _file_layout(spark: SparkSession, source: str) -> tuple[float, str | None]:
-    """The blocks in the largest file, and the line end that all headers share if there is one.
+def _fields(record: str, sep: str) -> list[str]:
+    # Python's reader takes one character as the separator, and Spark's any number.
+    fields = next(csv.reader([record.replace(sep, "\x1f")], delimiter="\x1f"))
+    return [field.replace("\x1f", sep) for field in fields]
 
-    Left to detect CRLF by itself, Spark also rewrites it inside quoted values.
-    """
-    line_end = F.when(F.col("crlf"), "\r\n").otherwise("\n")
-    blocks, line_ends = (
-        _numbered_lines(spark, source)
-        .where(F.col("block") == 0)
-        .groupBy("file", "blocks")
-        .agg(F.min_by(F.col("value").endswith("\r"), "line").alias("crlf"))
-        .agg(F.max("blocks"), F.collect_set(line_end))
-        .first()
-    )
-    return blocks or 0, line_ends[0] if len(line_ends) == 1 else None
 
+def _column_names(labels: list[str]) -> list[str]:
+    """The header's names, with its position added to one that is empty or repeated."""
+    folded = [label.lower() for label in labels]
+    return [
+        label if label and folded.count(label.lower()) == 1 else f"{label or '_c'}{place}"
+        for place, label in enumerate(labels)
+    ]
 
-def _cut_between_records(spark: SparkSession, source: str) -> str:
-    """Copy the records, without headers, to a scratch folder of files that hold whole records.
 
-    A block starts inside a quoted value if an odd number of quotes come before it. Its lines up to
-    the one that ends that record then belong to the piece of an earlier block.
-    """
-    lines = checkpoint(_numbered_lines(spark, source).drop("blocks"))
-    toggle = _has_odd_quotes().cast("int")
-    earlier_blocks = (
-        Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    starts_inside = F.bit_xor("toggles").over(earlier_blocks) == 1
-    first_record = F.when(starts_inside, F.col("first_toggle") + 1).otherwise(F.col("first_line"))
-    open_piece = F.max(F.when(F.col("first_record").isNotNull(), F.col("block")))
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(
-            F.bit_xor(toggle).alias("toggles"),
-            F.min("line").alias("first_line"),
-            F.min(F.when(toggle == 1, F.col("line"))).alias("first_toggle"),
-        )
-        .withColumn("first_record", first_record)
-        .withColumn("open_piece", open_piece.over(earlier_blocks))
-    )
-    is_header = (F.col("block") == 0) & (F.col("line") == F.col("first_line"))
-    own_piece = F.when(F.col("line") >= F.col("first_record"), F.col("block"))
-    folder = new_folder(spark, "csv_pieces")
-    (
-        join_lookup(lines, checkpoint(blocks), ["file", "block"])
-        .where(~is_header)
-        .withColumn("piece", F.coalesce(own_piece, "open_piece"))
-        .repartition("file", "piece")
-        .sortWithinPartitions("file", "block", "line")
-        .select("value")
-        .write.text(folder)
-    )
-    return folder
+def _under_one_header(spark: SparkSession, path: str, sep: str) -> tuple[str, DataFrame]:
+    """The header that all pieces must share, and the records with that header as the first."""
+    headers, records = split_records(spark, path, sep)
+    spelling = F.lower(F.replace("value", F.lit('"')))
+    header, *others = (text for _, text in headers.groupBy(spelling).agg(F.min("value")).take(2))
+    if "\r" in re.sub(r'"[^"]*"', "", header):
+        raise ValueError(f"{path} can be read only if its lines end in LF or CRLF")
+    if others:
+        raise ValueError(f"A header does not conform to {header!r} in {path}: {others[0]!r}")
+    return header, spark.range(1, numPartitions=1).select(F.lit(header)).union(records)
+
+
+def _parse(reader: DataFrameReader, source: str | DataFrame) -> DataFrame:
+    """Read files, or a column of records. PySpark would take those only through Python workers."""
+    if isinstance(source, str):
+        return reader.csv(source)
+    spark = source.sparkSession
+    records = getattr(source._jdf, "as")(spark._jvm.Encoders.STRING())
+    return DataFrame(reader._jreader.csv(records), spark)

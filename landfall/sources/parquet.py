@@ -8,9 +8,13 @@ from pyspark.sql.types import StructType
 
 from landfall.concurrency import for_each
 from landfall.sources import storage
+from landfall.sources.swaps import Swap
 
 WRITTEN_MARKER = "_written.json"
 
+# The folder beside some datasets that keeps what they held before.
+REPLACED = "_replaced"
+
 # The names in a folder that Spark's readers don't skip, as a glob pattern.
 VISIBLE = "[!_.]*"
 
@@ -59,6 +63,23 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``write_parquet``, but a failed query leaves the earlier dataset as it was.
+
+    The rows are written beside it and swapped in. The earlier files are kept under ``_replaced``.
+    """
+    spark = rows.sparkSession
+    _require_dataset_or_nothing(spark, path)
+    path = storage.qualified(spark, path)
+    folder, _, name = path.rpartition("/")
+    swap = Swap(spark, f"{folder}/{REPLACED}/{name}")
+    write_parquet(rows, swap.drafts, partition_by)
+    swap.retire([path] if storage.exists(spark, path) else [])
+    swap.add(swap.drafts, path)
+    swap.commit()
+    return read_parquet(spark, path, rows.schema)
+
+
 def write_split(rows: DataFrame, path: str, by: str) -> DataFrame:
     """Like ``write_parquet``, with a folder for each of a column's very few values.
 
@@ -107,8 +128,8 @@ def append_once(
     written = f"{receipt_dir}/{receipt['attempt']}"
     if prepare:
         prepare(read_parquet(spark, written, rows.schema))
-    for name in storage.data_files(spark, written):
-        storage.move(spark, f"{written}/{name}", f"{path}/{name}")
+    names = storage.data_files(spark, written)
+    for_each(spark, lambda name: storage.move(spark, f"{written}/{name}", f"{path}/{name}"), names)
     return is_new
 
 

@@ -56,8 +56,15 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in child_names(spark, folder) if not name.startswith(("_", "."))]
 
 
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files at any depth under a folder, and their bytes."""
+    system, location = _locate(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file to a path that is still free, creating the folders above it."""
+    """Move a file or folder to a path that is still free, creating the folders above it."""
     system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     if system.exists(destination):

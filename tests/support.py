@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.sources.catalog import Database
+from landfall.sources.swaps import SWAPS
 from landfall.workspace import unique_name
 
 ARROW_TYPES = {
@@ -49,8 +50,8 @@ def new_database(spark: SparkSession, folder: str) -> Database:
 
 
 def data_files(folder: Path) -> dict[str, int]:
-    """The modification time of each Parquet file under a folder, by relative path."""
-    files = (path for path in Path(folder).rglob("part-*.parquet"))
+    """The modification time of each Parquet file in use under a folder, by relative path."""
+    files = (path for path in Path(folder).rglob("part-*.parquet") if SWAPS not in path.parts)
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
 
 

@@ -6,20 +6,33 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from landfall.deliveries.capture import capture_delivery
-from landfall.plans.staging import StagingRule, convert_csv
+from landfall.plans.staging import COPY, StagingRule, convert_csv
 from landfall.session import session_settings
 from landfall.sources import csv_files, storage
 from landfall.sources.csv_files import read_csv
+from landfall.sources.csv_records import split_records
 from landfall.sources.discovery import csv_inputs, list_folder
 from landfall.sources.parquet import append_once, read_parquet, read_table, write_parquet
 from tests.awkward_tables import TEXTS
 from tests.support import PLANTED_FAILURE, assert_rows, data_files, failing, frame, rows_of
 
-TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
+BLOCK_SETTING = "spark.sql.files.maxPartitionBytes"
+TINY_BLOCKS = {BLOCK_SETTING: "500", "spark.sql.files.openCostInBytes": "1"}
 TYPED = StagingRule(schema="n int, a string, b int")
+LINE_ENDS = st.sampled_from(["\n", "\r\n"])
+FIELDS = st.lists(st.sampled_from([*'x", é\n\r\\', "\r\n", "y" * 50]), max_size=5).map("".join)
+RECORDS = st.lists(st.tuples(FIELDS, FIELDS, FIELDS), min_size=3, max_size=12)
+
+
+@pytest.fixture(params=[{}, TINY_BLOCKS], ids=["one block", "many blocks"])
+def blocks(spark, request):
+    with session_settings(spark, request.param):
+        yield
 
 
 def write_csv(path, rows, line_end="\n") -> str:
@@ -67,11 +80,79 @@ def test_a_large_file_with_line_breaks_in_values_is_read_by_many_tasks(
         assert rows.columns == ["n", "a", "b"] and rows.rdd.getNumPartitions() > 3
 
 
-def test_a_piece_with_its_columns_in_another_order_is_refused(spark, tmp_path):
-    (tmp_path / "0.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "1.csv").write_text("b,a\n2,1\n")
+@pytest.mark.parametrize("value", ["plain", '"two\nlines"'])
+@pytest.mark.parametrize("names", ["a,b,c", "city,addr1,state", "a,,c"])
+def test_a_piece_with_its_columns_in_another_order_is_refused(spark, tmp_path, blocks, names, value):
+    for piece, header in enumerate([names, ",".join(reversed(names.split(",")))]):
+        (tmp_path / f"{piece}.csv").write_text(f"{header}\n" + f"1,{value},2\n" * 150)
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path)).collect()
+        read_csv(spark, str(tmp_path), infer=False).collect()
+
+
+def test_pieces_without_a_final_line_end_stay_apart(spark, tmp_path, blocks):
+    records = [(n, "x\r\ny", "z") for n in range(900)]
+    for piece in range(3):
+        path = tmp_path / "a.csv" / f"{piece}.csv"
+        write_csv(path, records[piece::3], "\r\n")
+        path.write_bytes(path.read_bytes().removesuffix(b"\r\n"))
+    assert_rows(convert_csv(spark, str(tmp_path / "a.csv"), str(tmp_path / "out")), records)
+
+
+def test_a_stray_quote_opens_no_value(spark, tmp_path, blocks):
+    lines = ["n,a,b", '0,5" disk,z', *(f'{n},"x\ny",z' for n in range(1, 400))]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    staged = convert_csv(spark, str(tmp_path / "a.csv"), str(tmp_path / "out"))
+    assert_rows(staged, [(0, '5" disk', "z"), *((n, "x\ny", "z") for n in range(1, 400))])
+
+
+@given(
+    pieces=st.lists(st.tuples(RECORDS, LINE_ENDS, st.booleans()), min_size=1, max_size=3),
+    block_bytes=st.sampled_from([40, 150, 1 << 20]),
+)
+def test_any_pieces_read_as_pythons_csv_module_reads_them(
+    spark, tmp_path_factory, pieces, block_bytes
+):
+    folder, expected = tmp_path_factory.mktemp("pieces"), []
+    for number, (records, line_end, is_ended) in enumerate(pieces):
+        path = folder / f"{number}.csv"
+        write_csv(path, records, line_end)
+        path.write_bytes(path.read_bytes().removesuffix(b"" if is_ended else line_end.encode()))
+        with path.open(newline="", encoding="utf-8") as file:
+            expected += [tuple(field or None for field in row) for row in csv.reader(file)][1:]
+    with session_settings(spark, TINY_BLOCKS | {BLOCK_SETTING: str(block_bytes)}):
+        assert_rows(read_csv(spark, str(folder), infer=False), expected)
+
+
+def test_mixed_line_ends_are_read_by_many_tasks_and_only_block_edges_move(spark, tmp_path):
+    records = [(n, "x\ny", "z") for n in range(600)]
+    write_csv(tmp_path / "0.csv", records[:300], "\n")
+    write_csv(tmp_path / "1.csv", records[300:], "\r\n")
+    with session_settings(spark, TINY_BLOCKS):
+        assert_rows(read_csv(spark, str(tmp_path)), records)
+        files = split_records(spark, str(tmp_path))[1].inputFiles()
+    in_place = [file for file in files if "at_edge=false" in file]
+    assert len(in_place) > 10 and spark.read.parquet(*in_place).count() > 550
+
+
+@pytest.mark.parametrize("rule", [COPY, TYPED, StagingRule(infer=False)])
+@pytest.mark.parametrize("value", ["x", "x\ny"])
+def test_the_header_of_a_joined_piece_is_no_row(spark, tmp_path, rule, value):
+    records = [(1, value, 2), ("n", "a", "b"), (None, "a", None)]
+    staged = convert_csv(spark, write_csv(tmp_path / "a.csv", records), str(tmp_path / "out"), rule)
+    first = (1, value, 2) if rule.infer else ("1", value, "2")
+    assert_rows(staged, [first, records[2]])
+
+
+@pytest.mark.parametrize("rule", [COPY, TYPED])
+def test_a_ragged_line_is_reported_and_leaves_the_earlier_dataset(spark, tmp_path, rule):
+    target = str(tmp_path / "out")
+    convert_csv(spark, write_csv(tmp_path / "a.csv", [(0, "earlier", 0)]), target, rule)
+    source = write_csv(tmp_path / "a.csv", [(1, "x", 2), (3, "y", 4, "EXTRA")])
+    with pytest.raises(PySparkException, match="3,y,4,EXTRA"):
+        convert_csv(spark, source, target, rule)
+    assert_rows(read_parquet(spark, target), [(0, "earlier", 0)])
+    allowed = convert_csv(spark, source, target, replace(rule, ragged=True))
+    assert_rows(allowed, [(1, "x", 2), (3, "y", 4)])
 
 
 def test_empty_and_repeated_header_names_are_told_apart_by_position(spark, tmp_path):
@@ -108,7 +189,7 @@ def test_a_line_break_is_noticed_without_a_scan(spark, tmp_path, text, kept):
 def test_no_value_is_lost_to_a_declared_type(spark, tmp_path):
     source, target = write_csv(tmp_path / "a.csv", [(1.5, "007", "many")]), str(tmp_path / "out")
     assert_rows(convert_csv(spark, source, target, TYPED), [(1.5, "007", "many")])
-    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+    with pytest.raises(Exception, match=csv_files.MALFORMED_LINE):
         convert_csv(spark, source, target, replace(TYPED, infer=False))
 
 
@@ -193,13 +274,14 @@ def test_an_append_counts_once_across_failures_and_repeats(spark, tmp_path, monk
     move = storage.move
 
     def move_two_files(spark, source, target):
-        if len(data_files(tmp_path / "data")) == 2:
+        if "part-00002" in source or "part-00003" in source:
             raise OSError(PLANTED_FAILURE)
         move(spark, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match=PLANTED_FAILURE):
         patch.setattr(storage, "move", move_two_files)
         append_once(rows, path, receipt)
+    assert len(data_files(tmp_path / "data")) == 2
     for _ in range(2):
         assert not append_once(rows, path, receipt)
         assert_rows(read_parquet(spark, path), rows_of(rows))

@@ -13,6 +13,7 @@ from landfall.plans.refresh import refresh_warehouse
 from landfall.plans.star_schema import wide_arrivals
 from landfall.plans.warehouse import FACT, TIME, WAREHOUSE_TABLES
 from landfall.reports.jobs import state_arrivals_per_resident
+from landfall.session import session_settings
 from landfall.settings import Settings
 from landfall.source_tables import read_source
 from landfall.sources.catalog import Database, scan_table
@@ -159,6 +160,18 @@ def test_one_file_is_staged_alone_and_rules_match_stems_exactly(spark, env):
     assert [path.name for path in Path(env.staging_dir).iterdir()] == ["sub"]
 
 
+def test_any_number_of_files_is_listed_and_one_of_them_staged(spark, tmp_path):
+    raw_dir, stems = tmp_path / "many", [f"file{number}" for number in range(10_001)]
+    raw_dir.mkdir()
+    for stem in stems:
+        (raw_dir / f"{stem}.csv").write_text(f"name\n{stem}\n")
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        listed = [raw.stem for raw in staging.find_raw_files(spark, str(raw_dir))]
+        staged = staging.stage_folder(spark, str(raw_dir), str(tmp_path / "staging"), "file7.csv")
+    assert sorted(listed) == sorted(stems)
+    assert {name: rows_of(rows) for name, rows in staged.items()} == {"file7": [("file7",)]}
+
+
 def test_a_dataset_whose_write_did_not_finish_is_not_registered(spark, env, database):
     for stem in ("usstate", "usport"):
         staging.stage_folder(spark, env.raw_dir, env.staging_dir, stem)
