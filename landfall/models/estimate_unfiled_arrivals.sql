@@ -1,12 +1,13 @@
 WITH filings AS (
     SELECT arrival_date, DATE '2017-06-30' - arrival_date AS age, dtadfile - arrival_date AS waited
-    FROM $trips WHERE dtadfile - arrival_date BETWEEN 0 AND 180
+    FROM $trips
 ), recent AS (
     SELECT arrival_date, age, count(*) FILTER (waited <= age) AS filed, count(*) AS eventual
     FROM filings WHERE age BETWEEN 0 AND 179 GROUP BY ALL
 ), rated AS (
-    SELECT *, (SELECT avg((f.waited <= r.age)::INT) FROM filings f WHERE f.age >= 180)
-        AS completeness
+    SELECT *, (
+        SELECT avg(coalesce(f.waited <= r.age, false)::INT) FROM filings f
+        WHERE f.age >= 180 AND coalesce(f.waited <= f.age, true)) AS completeness
     FROM recent r
 )
 SELECT arrival_date, filed, completeness, filed / nullif(completeness, 0) AS estimate, eventual

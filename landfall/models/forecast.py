@@ -19,9 +19,6 @@ from landfall.workspace import checkpoint
 HISTORY_START = date(2015, 1, 1)
 WAVES_PER_YEAR = (1, 2)
 
-# A short or patchy history can suggest any growth; no more than this factor a year is believed.
-MAX_YEARLY_CHANGE = 2.0
-
 
 def port_forecasts(
     arrivals: DataFrame,
@@ -69,8 +66,7 @@ def _yearly_growth(history: DataFrame, months: int) -> float:
         F.sum(F.when(F.col("month") >= 12, F.col("actual"))),
         F.sum(F.when(F.col("month") < months - 12, F.col("actual"))),
     ).first()
-    growth = later / earlier if later and earlier else 1.0
-    return min(max(growth, 1 / MAX_YEARLY_CHANGE), MAX_YEARLY_CHANGE)
+    return later / earlier if later and earlier else 1.0
 
 
 def _angle(per_year: int) -> Column:

@@ -13,19 +13,22 @@ from landfall.workspace import checkpoint
 def completed_counts(arrivals: DataFrame, as_of: date, settle_days: int = 180) -> DataFrame:
     """For each recent arrival date, the rows ``filed`` by ``as_of`` and an ``estimate`` of all.
 
-    A date is settled once it is ``settle_days`` old, and later filings are not waited for. The
-    settled dates show what share of the rows is filed within each number of days; that is a recent
-    date's ``completeness``. ``eventual`` is its settled count, which the estimate never sees.
+    A date is settled once it is ``settle_days`` old. The rows of the settled dates, as far as they
+    were filed by ``as_of``, show what share is filed within each number of days; that is a recent
+    date's ``completeness``. A row without a day of filing never counts as filed, so the estimate
+    makes up for those too. ``eventual`` counts all of a date's rows, however late they came. The
+    estimate never sees it.
     """
     age, lag, count = F.col("age"), F.col("lag"), F.col("count")
+    waited = F.greatest(F.least(lag, F.lit(settle_days)), F.lit(0))
     counts = checkpoint(
         dated_arrivals(arrivals)
         .select(
             F.datediff(F.lit(as_of), "arrival_date").alias("age"),
             F.datediff("dtadfile", "arrival_date").alias("lag"),
         )
-        .where((age >= 0) & lag.between(0, settle_days))
-        .groupBy(F.least(age, F.lit(settle_days)).alias("age"), "lag")
+        .where((age >= 0) & ((age < settle_days) | lag.isNull() | (lag <= age)))
+        .groupBy(F.least(age, F.lit(settle_days)).alias("age"), waited.alias("lag"))
         .count()
     )
     settled = counts.where(age == settle_days).select(lag.alias("age"), count.alias("settled"))

@@ -1,7 +1,7 @@
 """Predicting the length of a stay from what is known at entry.
 
 A ridge regression on ln(1 + days), so each trait of an arrival, such as its visa class or origin,
-stretches or shortens the stay by a factor. A null, rare or unseen trait leaves it as it is.
+stretches or shortens the stay by a factor. A null or unseen trait leaves it as it is.
 """
 
 import math
@@ -17,10 +17,7 @@ from landfall.functions.casts import cast_string
 from landfall.functions.text import match_form
 from landfall.workspace import checkpoint
 
-# The commonest traits each get a coefficient. With this few, the regression is solved in one pass.
-COEFFICIENTS = 500
 RIDGE_PENALTY = 0.01
-MAX_PREDICTED_DAYS = 36_500
 
 # One visit of a week joins the history, so that there is a model even before there is any.
 PRIOR_STAY_DAYS = 7
@@ -48,7 +45,8 @@ def fit_stay_model(history: DataFrame, model_dir: str) -> None:
     """Learn from the finished stays among rows from ``with_travel_dates``, and save the model.
 
     Rows with equal features are merged into one weighted row first. That gives the same least
-    squares fit, and all later passes then cost by distinct combination, not by arrival.
+    squares fit, and all later passes then cost by distinct combination, not by arrival. Every trait
+    gets a coefficient. Spark solves for up to 4,096 of them in one pass, and for more by L-BFGS.
     """
     prior = history.sparkSession.range(1, numPartitions=1).select(
         F.lit(["prior"]), F.lit(math.log1p(PRIOR_STAY_DAYS)), F.lit(1)
@@ -61,26 +59,19 @@ def fit_stay_model(history: DataFrame, model_dir: str) -> None:
         .select(_traits(), "label", "weight")
         .union(prior)
     )
-    vocabulary = _commonest_traits(combinations)
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
-    regression = LinearRegression(weightCol="weight", regParam=RIDGE_PENALTY, solver="normal")
+    encoder = CountVectorizerModel.from_vocabulary(_all_traits(combinations), "traits", "features")
+    regression = LinearRegression(weightCol="weight", regParam=RIDGE_PENALTY, solver="auto")
     Pipeline(stages=[encoder, regression]).fit(combinations).save(model_dir)
 
 
-def _commonest_traits(combinations: DataFrame) -> list[str]:
-    commonest = (
-        combinations.select(F.explode("traits").alias("trait"), "weight")
-        .where(F.col("trait") != "")
-        .groupBy("trait")
-        .agg(F.sum("weight").alias("stays"))
-        .orderBy(F.desc("stays"), "trait")
-    )
-    return [row.trait for row in commonest.take(COEFFICIENTS)]
+def _all_traits(combinations: DataFrame) -> list[str]:
+    traits = combinations.select(F.explode("traits").alias("trait")).where(F.col("trait") != "")
+    return sorted(row.trait for row in traits.distinct().collect())
 
 
 def predict_stays(entries: DataFrame, model_dir: str) -> DataFrame:
-    """Add ``predicted_days`` to arrival rows, with a saved model."""
+    """Add ``predicted_days``, which are never negative, to arrival rows, with a saved model."""
     model = PipelineModel.load(model_dir)
     scored = model.transform(entries.withColumns(_features()).select("*", _traits()))
-    days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(MAX_PREDICTED_DAYS))
+    days = F.greatest(F.expm1("prediction"), F.lit(0.0))
     return scored.select(*entries.columns, days.alias("predicted_days"))

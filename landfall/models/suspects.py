@@ -129,6 +129,7 @@ def rank_suspects(arrivals: DataFrame) -> DataFrame:
         F.element_at(F.lit(names), oddest).alias("oddest"),
         (broken_rules() != "").alias("breaks_rule"),
     )
+    scored, _ = materialize(scored)
 
     # No check gives more than ln(rows) nats, so there are a few thousand scores at most, and
     # counting the records at each ranks them all without a sort.

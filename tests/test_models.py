@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,12 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.crosscheck import TRIPS
+from landfall.domain.arrivals import with_travel_dates
 from landfall.models import jobs
 from landfall.models.forecast import port_forecasts
+from landfall.models.late_filings import completed_counts
 from landfall.models.segments import FEATURES, segment_cities
+from landfall.models.stay_length import fit_stay_model, predict_stays
 from landfall.models.suspects import rank_suspects
 from landfall.reports.jobs import approx_distinct_admissions, approx_stay_quantiles
+from landfall.session import session_settings
 from tests.awkward_tables import awkward_rows, write_tables
+from tests.conftest import AS_IF_HUGE
 from tests.support import assert_rows, connect, data_folder, new_database, rows_of
 
 
@@ -128,6 +133,52 @@ def test_estimates_of_unfiled_arrivals_close_most_of_the_gap(spark, larger_dir):
     assert abs(found.estimate.sum() - eventual) <= 0.5 * (eventual - found.filed.sum())
 
 
+def test_a_forecast_follows_growth_of_any_size(table):
+    rows = [
+        {"i94port": "AAA", "arrdate": float((date(2015 + year, month, 15) - date(1960, 1, 1)).days)}
+        for year in range(2)
+        for month in range(1, 13)
+        for _ in range(5**year)
+    ]
+    ports = table("port_codes", [("AAA", "x")])
+    found = port_forecasts(table("arrivals", rows), ports, history_months=24, horizon_months=13)
+    first, *_, a_year_on = (row.forecast for row in found.orderBy("month_start").collect())
+    assert a_year_on / first == pytest.approx(5)
+
+
+def test_the_eventual_count_has_every_row_however_it_was_filed(table):
+    def filings(day: int, *lags: int | None) -> list[dict]:
+        filed = [lag and date(1960, 1, 1) + timedelta(day + lag) for lag in lags]
+        return [{"arrdate": float(day), "dtadfile": each} for each in filed]
+
+    # The reporting day is day 366. Of the settled rows, the one 400 days late is not known by then.
+    rows = filings(0, -2, 1, 30, 200, None, 400) + filings(360, -3, 2, 7, 200, None)
+    found = completed_counts(table("arrivals", rows), as_of=date(1961, 1, 1))
+    assert_rows(found, [(date(1960, 12, 26), 2, 0.4, 5.0, 5)])
+
+
+@pytest.mark.parametrize("ports", [600, 4200])
+def test_even_the_rarest_trait_changes_a_prediction(table, tmp_path, ports):
+    def stay(port: str, days: float) -> dict:
+        return {"i94port": port, "arrdate": 0.0, "depdate": days}
+
+    history = [stay(f"P{number}", 5.0) for number in range(ports)] * 2 + [stay("RARE", 300.0)]
+    fit_stay_model(with_travel_dates(table("arrivals", history)), str(tmp_path / "model"))
+    scored = predict_stays(table("arrivals", history[-2:]), str(tmp_path / "model"))
+    days = [row.predicted_days for row in scored.orderBy("i94port").collect()]
+    assert days[0] == pytest.approx(5, rel=0.05) and days[1] > 100
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.balance_port_state_flows, jobs.impute_destination_state, jobs.score_suspect_records],
+)
+def test_plans_for_huge_inputs_give_the_same_estimates(spark, awkward_dir, job):
+    usual = rows_of(job(spark, awkward_dir))
+    with session_settings(spark, AS_IF_HUGE):
+        assert_rows(job(spark, awkward_dir), usual)
+
+
 def test_stay_predictions_beat_the_median(spark, larger_dir, tmp_path):
     found = pandas_of(jobs.predict_stay_length(spark, larger_dir, str(tmp_path)))
     query = f"""SELECT median(stay_days) FILTER (arrival_date < '2017-01-01'),
