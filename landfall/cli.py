@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.deliveries.capture import capture_delivery
+from landfall.deliveries.landing import load_landed
 from landfall.domain.schemas import SCHEMAS
 from landfall.incremental.corrections import apply_corrections
 from landfall.incremental.monthly_fact import DELIVERY, MONTH, add_delivery
@@ -22,13 +23,16 @@ from landfall.plans.warehouse import (
     compact_fact,
     table_report,
 )
-from landfall.quality.reconciliation import control_totals
-from landfall.registry import FEEDS, STREAMS, available_jobs, job_options, parse_options
+from landfall.quality.reconciliation import control_totals, failed_totals
+from landfall.registry import FEEDS, LIVE_VIEWS, STREAMS, available_jobs, job_options, parse_options
 from landfall.session import build_session
 from landfall.settings import Settings
-from landfall.source_tables import read_source
+from landfall.source_tables import read_source, read_sources
+from landfall.sources import storage
 from landfall.sources.catalog import Database, run_templated_sql
-from landfall.sources.parquet import dataset_path, read_parquet, write_parquet
+from landfall.sources.compaction import TARGET_FILE_BYTES, compact_table, folder_sizes
+from landfall.sources.parquet import REPLACED, dataset_path, read_parquet, write_parquet
+from landfall.sources.swaps import closed_swaps
 from landfall.streaming.runtime import LANDING_FORMATS, StreamSettings, file_stream
 from landfall.workspace import checkpoint
 
@@ -82,8 +86,8 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     totals = control_totals(_staging(spark, args.settings), _warehouse(spark, args.settings))
     totals = checkpoint(totals)
     totals.orderBy("table_name", "measure").show(args.show)
-    if not totals.where("measure = 'rows' AND loss <> 0").isEmpty():
-        raise SystemExit("The warehouse doesn't hold the same number of rows as staging")
+    if failed := sorted({row.table_name for row in failed_totals(totals).collect()}):
+        raise SystemExit(f"Not the same number of rows or dates as the source: {', '.join(failed)}")
 
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -94,8 +98,17 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, args.settings)
-    compact_fact(warehouse)
-    return table_report(warehouse, [FACT.name]).drop("null_cells")
+    if args.table:
+        compact_table(warehouse, args.table, args.target_mib << 20)
+    else:
+        compact_fact(warehouse)
+    return folder_sizes(warehouse, args.table or FACT.name).orderBy("folder")
+
+
+def _load_landed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    files, lines = read_sources(spark, args.data, "input_files", "input_lines")
+    ledger = load_landed(args.settings.warehouse(spark), files, lines)
+    return ledger.orderBy(ledger.run_no.desc(), "file_id")
 
 
 def _add_arrivals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -111,6 +124,9 @@ def _add_readings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     staged, warehouse = _staging(spark, args.settings), _warehouse(spark, args.settings)
+    for table, (view, read) in LIVE_VIEWS.items():
+        if warehouse.has(table):
+            read(warehouse).createOrReplaceTempView(view)
     if args.into:
         return build_mart(spark, args.settings, args.into, args.statement, args.description)
     return run_templated_sql(spark, args.statement, staging=staged.name, warehouse=warehouse.name)
@@ -118,9 +134,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = args.settings.warehouse(spark)
-    for table in warehouse.attach_all():
-        for path in warehouse.superseded(table):
-            print(path)
+    paths = [path for table in warehouse.attach_all() for path in warehouse.superseded(table)]
+    paths += closed_swaps(spark, warehouse.folder)
+    if storage.exists(spark, restaged := f"{args.settings.staging_dir}/{REPLACED}"):
+        paths.append(restaged)
+    print(*paths, sep="\n")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -225,7 +243,12 @@ def _add_upkeep_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--format", choices=LANDING_FORMATS, default="parquet")
 
-    command("compact", _compact, "merge the fact's small files and order its rows by date")
+    landed = command("load-landed", _load_landed, "load the arrival files that the ledger lacks")
+    landed.add_argument("--data", required=True, help="a folder with input_files and input_lines")
+
+    compact = command("compact", _compact, "merge the fact's small files and order its rows by date")
+    compact.add_argument("--table", help="instead, merge only this table's crowded folders")
+    compact.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20)
     command("superseded", _superseded, "list the table versions that are no longer in use")
 
 

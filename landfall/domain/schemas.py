@@ -9,6 +9,7 @@ SCHEMAS = {
     "country_codes": "code bigint, i94ctry string",
     "port_codes": "id string, port string",
     "state_codes": "code string, state string",
+    "visa_classes": "visatype string, purpose string, permitted_days int",
     "city_temperatures": READINGS_SCHEMA,
     "city_demographics": (
         "city string, state string, median_age double, male_population int, "

@@ -9,55 +9,97 @@ from landfall.operators.joins import fits_broadcast, join_lookup
 from landfall.operators.ordering import OrderedGroups
 from landfall.plans.star_schema import arrivals_fact
 from landfall.plans.warehouse import FACT, TIME
+from landfall.sources import storage
 from landfall.sources.catalog import Database
+from landfall.sources.parquet import write_parquet
+from landfall.sources.swaps import Swap
 from landfall.workspace import materialize
 
 # A change in any of these starts a new version of a record.
 TRACKED_COLUMNS = ("withdrawn", "i94addr", "depdate", "visatype")
 
+# Corrections are matched to files by spans of this many record numbers.
+ID_SPAN = 1024
+
 
 def winning_updates(updates: DataFrame) -> DataFrame:
     """The last word on each record, whatever the order of delivery."""
     return latest_per_key(updates, ["cicid"], UPDATE_ORDER)
 
 
-def _against_winners(fact: DataFrame, updates: DataFrame, how: str) -> tuple[DataFrame, DataFrame]:
-    """The fact's semi or anti join with the corrected ids, and the rows the corrections bring."""
+def _ids_and_replacements(fact: DataFrame, updates: DataFrame) -> tuple[DataFrame, bool, DataFrame]:
+    """The corrected ids, whether they may be broadcast, and the rows that the corrections bring.
+
+    The fact's types may have been inferred from a file, so these have the wider of each.
+    """
     winners, count = materialize(winning_updates(updates))
     replacements = arrivals_fact(winners.where(~F.col("withdrawn")))
-    # The fact's types may have been inferred from a file, so both sides take the wider of each.
     wider = fact.unionByName(replacements)
     ids = winners.to(wider.select("cicid").schema)
-    small = fits_broadcast(ids, count)
-    matched = join_lookup(fact.to(wider.schema), ids, ["cicid"], how, small=small)
-    return matched, replacements.to(wider.schema)
+    return ids, fits_broadcast(ids, count), replacements.to(wider.schema)
+
+
+def in_id_ranges(fact: DataFrame) -> DataFrame:
+    """The rows placed so that each file gets one range of record numbers, or a part of a hot one."""
+    placed = fact.withColumn("_input", F.spark_partition_id())
+    return placed.repartitionByRange("cicid", "_input").drop("_input")
 
 
-def corrected_fact(fact: DataFrame, updates: DataFrame) -> DataFrame:
-    """The fact with all rows of each corrected record replaced by its winning update.
+def _files_holding(fact: DataFrame, ids: DataFrame) -> list[str]:
+    """The names of the fact's files that have a record number near one of these.
 
-    An unknown record is inserted, and a withdrawn one is left out.
+    Only that column is read, and only each file's distinct spans of numbers are shuffled.
     """
-    untouched, replacements = _against_winners(fact, updates, "anti")
-    return untouched.unionByName(replacements)
+    span = F.floor(F.col("cicid") / ID_SPAN).alias("span")
+    spans = fact.select("_metadata.file_name", span).distinct()
+    touched = spans.join(ids.select(span).distinct(), "span", "semi")
+    return [row.file_name for row in touched.select("file_name").distinct().collect()]
 
 
 def apply_corrections(warehouse: Database, updates: DataFrame) -> DataFrame:
-    """Merge corrections into the stored fact and return it. A failed merge changes nothing.
+    """Merge corrections into the stored fact and return it. A failed merge changes no row.
 
-    Corrections can move arrival dates, so the time dimension is rebuilt if the warehouse has one.
+    All rows of a corrected record give way to its winning update. An unknown record is inserted,
+    and a withdrawn one left out. Only the files that hold such records are joined and rewritten,
+    which are few if the fact was stored ``in_id_ranges``. Corrections can move arrival dates, so a
+    time dimension is rebuilt too, and both tables change in one swap.
     """
+    spark, swap = warehouse.spark, Swap(warehouse.spark, warehouse.folder)
     warehouse.attach(FACT.name)
-    merged = corrected_fact(warehouse.table(FACT.name), updates)
-    stored = warehouse.replace(FACT.name, merged, FACT.description)
+    fact = warehouse.refresh(FACT.name)
+    ids, small, replacements = _ids_and_replacements(fact, updates)
+    if fact.dtypes != replacements.dtypes:
+        widened = in_id_ranges(fact.to(replacements.schema))
+        fact = warehouse.replace(FACT.name, widened, FACT.description)
+
+    names, folder = _files_holding(fact, ids), warehouse.location(FACT.name)
+    paths = [storage.escape_glob(f"{folder}/{name}") for name in names]
+    touched = spark.read.schema(fact.schema).parquet(*paths) if paths else fact.limit(0)
+    kept = join_lookup(touched, ids, ["cicid"], "anti", small=small)
+    # A broadcast join leaves the kept rows in their ranges, but a shuffled one scatters them.
+    if small:
+        merged = kept.union(in_id_ranges(replacements))
+    else:
+        merged = in_id_ranges(kept.union(replacements))
+    retired = {FACT.name: names}
+    written = write_parquet(merged, f"{swap.drafts}/{FACT.name}")
     if warehouse.attach(TIME.name):
-        warehouse.replace(TIME.name, TIME.transform(stored), TIME.description)
-    return stored
+        others = fact.where(~F.col("_metadata.file_name").isin(names))
+        write_parquet(TIME.transform(others.union(written)), f"{swap.drafts}/{TIME.name}")
+        retired[TIME.name] = storage.data_files(spark, warehouse.location(TIME.name))
+    for table, old_names in retired.items():
+        location = warehouse.location(table)
+        swap.retire(f"{location}/{name}" for name in old_names)
+        swap.add_files(f"{swap.drafts}/{table}", location)
+    swap.commit()
+    return [warehouse.refresh(table) for table in retired][0]
 
 
 def correction_rows(fact: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The fact rows of all corrected records, and the rows that would take their place."""
-    return _against_winners(fact, updates, "semi")
+    ids, small, replacements = _ids_and_replacements(fact, updates)
+    corrected = join_lookup(fact.to(replacements.schema), ids, ["cicid"], "semi", small=small)
+    return corrected, replacements
 
 
 def correction_diff(fact: DataFrame, updates: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def upsert_fact_updates(
     """
     arrivals, updates = read_sources(spark, data_dir, "arrivals", "arrival_updates")
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
-    warehouse.replace(FACT.name, arrivals_fact(arrivals), FACT.description)
+    fact = corrections.in_id_ranges(arrivals_fact(arrivals))
+    warehouse.replace(FACT.name, fact, FACT.description)
     return corrections.apply_corrections(warehouse, updates)
 
 

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from landfall.functions.dates import month_start
 from landfall.operators.changes import count_copies
+from landfall.operators.reshape import group_sum, union_all
 from landfall.plans.star_schema import arrivals_fact
 from landfall.sources import storage
 from landfall.sources.catalog import Database
+from landfall.sources.compaction import TARGET_FILE_BYTES, compact_table, folder_sizes
 from landfall.sources.parquet import read_parquet, write_partitions
+from landfall.workspace import checkpoint
 
 MONTH = "arrival_month"
 DELIVERY = "delivery"
@@ -51,3 +54,20 @@ def month_growth(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows per month in two readings of the stored fact, and whether the month was touched."""
     months = count_copies(rows_before=before.select(MONTH), rows_after=after.select(MONTH))
     return months.withColumn("touched", F.col("rows_after") != F.col("rows_before"))
+
+
+def compact_months(
+    warehouse: Database, table: str = MONTHLY_TABLE, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Compact a fact stored by month, and report each month's rows and its files before and after."""
+    month = F.regexp_extract("folder", f"^{MONTH}=([^/]*)", 1).try_cast("date").alias(MONTH)
+    before = checkpoint(folder_sizes(warehouse, table).select(month, "files", "bytes"))
+    stored = compact_table(warehouse, table, target_bytes)
+    copies = stored.groupBy(*stored.drop(DELIVERY).columns).agg(F.count("*").alias("row_count"))
+    parts = [
+        copies.select(MONTH, "row_count", F.lit(1).alias("distinct_rows")),
+        before.toDF(MONTH, "files_before", "bytes_before"),
+        folder_sizes(warehouse, table).select(month, F.col("files").alias("files_after")),
+    ]
+    both = union_all(parts)
+    return group_sum(both, [MONTH], both.drop(MONTH).columns)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.linking import places, travellers
-from landfall.source_tables import read_source, read_sources
+from landfall.linking import origins, places, travellers
+from landfall.linking.tables import column_links
+from landfall.source_tables import RAW_STEMS, read_source, read_sources
 
 
 def city_weather_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +53,22 @@ def link_admission_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     ``traveller_id`` that all of theirs share.
     """
     return travellers.traveller_groups(read_source(spark, data_dir, "arrivals"))
+
+
+def discover_table_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the eight source tables refer to which, judged by their values alone.
+
+    The files declare no keys. Each link comes with the share of rows that find a partner, and with
+    the rows that a join on it would give, which warns of one that multiplies them.
+    """
+    return column_links(dict(zip(RAW_STEMS, read_sources(spark, data_dir, *RAW_STEMS))))
+
+
+def origin_climate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each origin's monthly arrivals move with the temperature at home.
+
+    It tells the markets that travel in their summer from those that flee their winter. A country
+    needs twelve months with readings to get a row.
+    """
+    tables = read_sources(spark, data_dir, "arrivals", "country_codes", "city_temperatures")
+    return origins.origin_climate(*tables)

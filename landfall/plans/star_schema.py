@@ -1,5 +1,7 @@
 """The star schema: what each warehouse table holds, as a function of its one source table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,11 @@ from landfall.operators.joins import Dimension, star_join
 from landfall.operators.reshape import pivot_sum, project_alias, regroup_avg
 
 
-def arrivals_fact(arrivals: DataFrame) -> DataFrame:
-    """One row per staged row, with day counts as dates, codes as text and ages as decimals."""
+def arrivals_fact(arrivals: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per staged row, with day counts as dates, codes as text and ages as decimals.
+
+    The ``carried`` columns follow unchanged.
+    """
     return project_alias(
         arrivals,
         {
@@ -29,6 +34,7 @@ def arrivals_fact(arrivals: DataFrame) -> DataFrame:
             "gender": "gender",
             "birth_year": cast_numeric(F.col("biryear")),
             "visa_type": "visatype",
+            **{name: name for name in carried},
         },
     )
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.domain.arrivals import with_travel_dates
 from landfall.operators.profile import profile_columns
 from landfall.plans.extracts import load_extracts
-from landfall.quality import demographics, drift, keys, reconciliation, records
+from landfall.plans.star_schema import arrivals_fact
+from landfall.quality import demographics, drift, keys, masking, reconciliation, records
 from landfall.source_tables import read_source, read_sources
 from landfall.sources.catalog import Database
-from landfall.sources.parquet import write_datasets
+from landfall.sources.parquet import dataset_path, write_datasets, write_split
 from landfall.workspace import new_folder
 
 
@@ -23,14 +24,16 @@ def _arrivals_and_codes(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def validate_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the arrivals into ``clean`` and ``quarantine`` by rule, and list what is wrong.
+    """Split the arrivals into clean and quarantined by rule, and list what is wrong.
 
-    A record without an id or date, or with impossible dates or ages, distorts every report. Both
-    datasets hold whole rows and add up to the input, so nothing is lost by checking.
+    A record without an id or date, or with impossible dates or ages, distorts every report. One
+    pass writes ``checked_arrivals``, whose folders ``outcome=clean`` and ``outcome=quarantine``
+    hold whole rows and add up to the input, so nothing is lost by checking.
     """
-    clean, broken = records.split_by_rules(read_source(spark, data_dir, "arrivals"))
-    stored = write_datasets(out_dir or new_folder(spark, "checked"), clean=clean, quarantine=broken)
-    return with_travel_dates(stored["quarantine"]).select(
+    checked = records.checked_records(read_source(spark, data_dir, "arrivals"))
+    path = dataset_path(out_dir or new_folder(spark, "checked"), "checked_arrivals")
+    stored = write_split(checked, path, by="outcome")
+    return with_travel_dates(stored.where("outcome = 'quarantine'")).select(
         "cicid", "arrival_date", "departure_date", "i94bir", "biryear", "reasons"
     )
 
@@ -45,6 +48,21 @@ def dedupe_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return write_datasets(out_dir, latest=latest, unidentified=unidentified)["latest"]
 
 
+def release_masked_arrivals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the arrivals to ``released`` without their numbers, and with rare traits blanked.
+
+    Port, month, age, gender and origin together could single a traveller out. They are blanked in
+    that order until five admission numbers share the rest. ``release_report`` counts the rows at
+    each level, and under a null level those that were withheld.
+    """
+    levelled = masking.with_mask_levels(read_source(spark, data_dir, "arrivals"))
+    released, report = masking.masked_rows(levelled), levelled.groupBy("mask_level").count()
+    out_dir = out_dir or new_folder(spark, "release")
+    return write_datasets(out_dir, released=released, release_report=report)["released"]
+
+
 def profile_arrival_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, range and longest text of every column of the arrivals.
 
@@ -98,10 +116,13 @@ def complete_dimensions(
     """Store ``d_code``: each country, port and state code that is listed or used, exactly once.
 
     Reporting tools join with inner joins, which drop the rows of an unlisted code and multiply
-    those of a repeated one. Against this table they do neither.
+    those of a repeated one. Against this table they do neither. As they also drop null codes, the
+    fact is stored beside it as ``f_immigration_keyed``, with three keys that are never null.
     """
-    codes = keys.complete_codes(*_arrivals_and_codes(spark, data_dir))
+    arrivals, listed = _arrivals_and_codes(spark, data_dir)
+    codes, keyed = keys.complete_codes(arrivals, listed), keys.with_code_keys(arrivals_fact(arrivals))
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
+    warehouse.replace("f_immigration_keyed", keyed, "The fact with its keys into d_code")
     return warehouse.replace("d_code", codes, "Every country, port and state code, once")
 
 

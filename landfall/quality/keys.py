@@ -1,6 +1,6 @@
 """Whether the codes in the arrivals and the code lists fit each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.casts import cast_string
@@ -12,6 +12,13 @@ from landfall.workspace import checkpoint
 
 CODE = ["dimension", "code"]
 
+# Per dimension, the fact's key into the complete codes, and the column that it is made from.
+FACT_KEYS = {
+    COUNTRY.name: ("country_key", "country_of_origin"),
+    PORT.name: ("port_key", "port_name"),
+    STATE.name: ("state_key", "destination_state"),
+}
+
 
 def listed_codes(countries: DataFrame, ports: DataFrame, states: DataFrame) -> DataFrame:
     """Every row of the three code lists as ``dimension``, ``code`` in text and ``name``."""
@@ -82,18 +89,38 @@ def with_repaired_codes(arrivals: DataFrame, listed: DataFrame) -> DataFrame:
     return repaired.select(*arrivals.columns, changed.alias("repaired"))
 
 
+def _code_key(dimension: Column, code: Column) -> Column:
+    """A key that is never null, like 'd_port:NYC'. That of the unknown member is just 'd_port'."""
+    return F.concat_ws(":", dimension, code)
+
+
 def complete_codes(arrivals: DataFrame, listed: DataFrame) -> DataFrame:
-    """Every non-null code that is listed or in use, once, with a ``name`` and ``is_inferred``.
+    """Every code that is listed or in use, once, with a ``name``, ``is_inferred`` and ``code_key``.
 
     A listed code has its least name. Any other is inferred, and borrows the name of the code that
-    ``orphan_codes`` suggests for it, if there is one.
+    ``orphan_codes`` suggests for it, if there is one. Each dimension also has a member named
+    'Unknown' for the null code.
     """
     named = listed.where(F.col("code").isNotNull()).groupBy(*CODE).agg(F.min("name").alias("name"))
     suggestions = named.withColumnRenamed("code", "suggested_code")
-    inferred = (
+    unlisted = (
         orphan_codes(arrivals, listed)
         .where(F.col("code").isNotNull())
         .join(suggestions, ["dimension", "suggested_code"], "left")
-        .select(*CODE, "name", F.lit(True).alias("is_inferred"))
+        .select(*CODE, "name")
+    )
+    unknown = arrivals.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(FACT_KEYS))).alias("dimension"), F.lit("Unknown").alias("name")
     )
-    return named.withColumn("is_inferred", F.lit(False)).unionByName(inferred)
+    inferred = union_all([unlisted, unknown]).withColumn("is_inferred", F.lit(True))
+    codes = named.withColumn("is_inferred", F.lit(False)).unionByName(inferred)
+    return codes.withColumn("code_key", _code_key(F.col("dimension"), F.col("code")))
+
+
+def with_code_keys(fact: DataFrame) -> DataFrame:
+    """Add the three keys by which every fact row finds exactly one of the ``complete_codes``."""
+    keys = {
+        key: _code_key(F.lit(dimension), cast_string(F.col(code)))
+        for dimension, (key, code) in FACT_KEYS.items()
+    }
+    return fact.withColumns(keys)

@@ -11,6 +11,9 @@ WITH totals (table_name, measure, staged, kept) AS (
     UNION ALL SELECT 'd_country', 'rows', count(*), count(*) FROM country_codes
     UNION ALL SELECT 'd_port', 'rows', count(*), count(*) FROM port_codes
     UNION ALL SELECT 'd_state', 'rows', count(*), count(*) FROM state_codes
+    UNION ALL SELECT 'd_time', unnest(['rows', 'dates']), count(*), count(*)
+        FROM (SELECT DISTINCT arrival_date FROM $fact)
+    UNION ALL SELECT 'd_time', 'fact_rows', count(*), count(*) FROM arrivals
     UNION ALL SELECT 'd_weather', 'site_years',
         count(*) FILTER (upper(trim(country, ' ')) = 'UNITED STATES'),
         count(*) FILTER (country = 'United States') FROM $yearly_means

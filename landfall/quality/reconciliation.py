@@ -38,7 +38,9 @@ def control_totals(staging: Database, warehouse: Database) -> DataFrame:
     """Per warehouse table and measure: the totals ``staged`` and ``stored``, and the ``loss``.
 
     The build never fails on a bad value, so this is where one shows: a day count outside the
-    calendar, a site whose country is misspelt, or people of a race that has no column.
+    calendar, a site whose country is misspelt, or people of a race that has no column. The time
+    dimension is held against its source, the fact: its rows, the fact's dates that it has exactly
+    once, and the fact rows that a join to it gives.
     """
 
     def totals(rows: DataFrame, side: str, table: str, measures: dict[str, Column]) -> DataFrame:
@@ -52,10 +54,32 @@ def control_totals(staging: Database, warehouse: Database) -> DataFrame:
         after = {name: total for name, (_, total) in measures.items()}
         parts.append(totals(staging.table(table.source), "staged", table.name, before))
         parts.append(totals(warehouse.table(table.name), "stored", table.name, after))
+    parts.append(_calendar_totals(warehouse))
     both = group_sum(union_all(parts), ["table_name", "measure"], ["staged", "stored"])
     return both.withColumn("loss", F.col("staged") - F.col("stored"))
 
 
+def failed_totals(totals: DataFrame) -> DataFrame:
+    """Those ``control_totals`` whose loss no bad value can explain, so that the load is at fault."""
+    must_agree = (F.col("measure") == "rows") | (F.col("table_name") == TIME.name)
+    return totals.where(must_agree & (F.col("loss") != 0))
+
+
+def _calendar_totals(warehouse: Database) -> DataFrame:
+    calendar_rows, fact_rows = F.col("calendar_rows"), F.col("fact_rows")
+    measures = {
+        "rows": (F.count_if(fact_rows > 0), F.sum(calendar_rows)),
+        "dates": (F.count_if(fact_rows > 0), F.count_if((fact_rows > 0) & (calendar_rows == 1))),
+        "fact_rows": (F.sum(fact_rows), F.sum(fact_rows * calendar_rows)),
+    }
+    listed = [
+        F.struct(F.lit(TIME.name), F.lit(name), *[F.coalesce(total, F.lit(0)) for total in totals])
+        for name, totals in measures.items()
+    ]
+    rows = date_totals(warehouse).agg(F.array(*listed).alias("totals")).select(F.inline("totals"))
+    return rows.toDF("table_name", "measure", "staged", "stored")
+
+
 def date_totals(warehouse: Database) -> DataFrame:
     """Each date's ``calendar_rows`` in the time dimension, which should be 1, and ``fact_rows``."""
     return count_copies(

@@ -27,11 +27,11 @@ def broken_rules() -> Column:
     )
 
 
-def split_by_rules(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that break no rule, and the others with their ``reasons``."""
+def checked_records(arrivals: DataFrame) -> DataFrame:
+    """Every row with the ``reasons`` against it, and its ``outcome``: 'clean' or 'quarantine'."""
     checked = with_travel_dates(arrivals).select(*arrivals.columns, broken_rules().alias("reasons"))
-    passes = F.col("reasons") == ""
-    return checked.where(passes).drop("reasons"), checked.where(~passes)
+    outcome = F.when(F.col("reasons") == "", "clean").otherwise("quarantine")
+    return checked.withColumn("outcome", outcome)
 
 
 def latest_filings(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -53,6 +53,12 @@ STREAMS = {
     "weather": (weather.track_weather, ["city_temperatures"]),
 }
 
+# The tables that streams append to, each with the name and reader of its current state.
+LIVE_VIEWS = {
+    corrections.CORRECTED_TABLE: ("current_records", corrections.current_records),
+    weather.LIVE_WEATHER_TABLE: ("current_weather", weather.current_weather),
+}
+
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs that run over a folder of source tables, by name."""

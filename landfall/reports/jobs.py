@@ -151,6 +151,18 @@ def visitors_present_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.visitors_present(read_source(spark, data_dir, "arrivals"))
 
 
+def visa_overstay_rates(
+    spark: SparkSession, data_dir: str, observed_until: date = stays.OBSERVATION_END
+) -> DataFrame:
+    """The share of visitors who stayed longer than their visa class allows, per origin and class.
+
+    A missing departure may be an overstay or only a missing record. So the rate of those known to
+    have left late stands beside the rate that is possible.
+    """
+    tables = read_sources(spark, data_dir, "arrivals", "visa_classes")
+    return stays.overstay_rates(*tables, observed_until)
+
+
 def departure_survival_curve(
     spark: SparkSession, data_dir: str, observed_until: date = stays.OBSERVATION_END
 ) -> DataFrame:

@@ -4,13 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.domain.arrivals import admission_number, dated_arrivals, with_travel_dates
-from landfall.functions.dates import calendar_parts, calendar_year
+from landfall.functions.dates import calendar_parts, calendar_year, month_start
 from landfall.functions.text import case_map
 from landfall.operators.reshape import spread, union_all
 from landfall.workspace import checkpoint
 
-# A set of months is a number with bit m set for month m. Bit 0 stands for the whole time span.
-WHOLE_SPAN = 1
 STRETCH_DAYS = 1000
 
 # 2**14 buckets: at most 8 kB per sketch, and a standard error of 0.8%.
@@ -46,59 +44,46 @@ def gap_free_calendar(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _periods() -> Column:
-    """The periods of the rollup, each with the set of months that it covers."""
-    quarters = {number: range(3 * number - 2, 3 * number + 1) for number in range(1, 5)}
-    periods = [("all", None, None, [0]), ("year", None, None, range(1, 13))]
-    for quarter, months in quarters.items():
-        periods.append(("quarter", quarter, None, months))
-        periods += [("month", quarter, month, [month]) for month in months]
-    return F.array(
-        *[
-            F.struct(
-                F.lit(level).alias("level"),
-                F.lit(quarter).cast("bigint").alias("quarter"),
-                F.lit(month).cast("bigint").alias("month"),
-                F.lit(sum(1 << bit for bit in bits)).alias("covers"),
-            )
-            for level, quarter, month, bits in periods
-        ]
-    )
+def _periods(month: Column) -> Column:
+    """The four periods of the rollup that hold a month, given as its first day."""
+    parts = {"year": F.year(month), "quarter": F.quarter(month), "month": F.month(month)}
+
+    def period(level: str, depth: int) -> Column:
+        shown = [part if place < depth else F.lit(None) for place, part in enumerate(parts.values())]
+        named = [part.cast("bigint").alias(name) for name, part in zip(parts, shown)]
+        return F.struct(F.lit(level).alias("level"), *named)
+
+    return F.array(*[period(level, depth) for depth, level in enumerate(["all", *parts])])
 
 
 def calendar_rollup(arrivals: DataFrame) -> DataFrame:
     """Arrivals and exact distinct records, admissions and ports by month, quarter, year and in all.
 
-    A rollup with three distinct counts would copy every row sixteen times. Here each value is
-    reduced to the set of months of each year in which it occurs. There are at most 4,096 such sets
-    a year, and a period's distinct count is the number of values whose set overlaps it.
+    A rollup with three distinct counts would copy every row sixteen times. Here each number is
+    grouped once, into the set of months in which it occurs. Most numbers share their set, and each
+    set is counted in the periods that it reaches. Ports are few, and are counted from a summary.
     """
-    in_its_year = F.struct(
-        calendar_year(F.col("arrival_date")).alias("year"),
-        F.expr("shiftleft(1, month(arrival_date))").alias("months"),
-    )
-    overall = F.struct(F.lit(None).cast("bigint").alias("year"), F.lit(WHOLE_SPAN).alias("months"))
-    dated = dated_arrivals(arrivals).select(
-        F.inline(F.array(in_its_year, overall)),
-        F.col("cicid").alias("records"),
-        admission_number().alias("admissions"),
-        F.col("i94port").alias("ports"),
+    dated = dated_arrivals(arrivals).withColumn("start", month_start(F.col("arrival_date")))
+    period = ["level", "year", "quarter", "month"]
+    kinds = {"records": F.col("cicid"), "admissions": admission_number()}
+    numbers = (
+        dated.select("start", F.posexplode(F.array(*kinds.values())).alias("kind", "number"))
+        .where(F.col("number").isNotNull())
+        .groupBy("number", "kind")
+        .agg(F.sort_array(F.collect_set("start")).alias("starts"))
+        .groupBy("starts")
+        .agg(*[F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(kinds)])
+        .select(*kinds, F.inline(F.array_distinct(F.flatten(F.transform("starts", _periods)))))
     )
-    measures = ["arrivals", "records", "admissions", "ports"]
-
-    def tally(measure: str) -> DataFrame:
-        counted = dated
-        if measure != "arrivals":
-            known = dated.where(F.col(measure).isNotNull())
-            counted = known.groupBy(measure, "year").agg(F.bit_or("months").alias("months"))
-        return counted.groupBy("year", "months").agg(F.count("*").alias(measure))
-
+    ports = dated.groupBy("i94port", "start").count()
     return (
-        union_all(map(tally, measures))
-        .select("*", F.inline(_periods()))
-        .where(F.col("months").bitwiseAND(F.col("covers")) != 0)
-        .groupBy("level", "year", "quarter", "month")
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures])
+        union_all([numbers, ports.select("*", F.inline(_periods(F.col("start"))))])
+        .groupBy(*period)
+        .agg(
+            F.sum("count").alias("arrivals"),
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in kinds],
+            F.count_distinct("i94port").alias("ports"),
+        )
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall.domain.arrivals import admission_number, dated_arrivals, visits, with_travel_dates
 from landfall.functions.dates import month_start
+from landfall.operators.joins import join_lookup
 
 OBSERVATION_END = date(2017, 12, 31)
 
@@ -101,6 +102,36 @@ def survival_curves(arrivals: DataFrame, end: date = OBSERVATION_END) -> DataFra
     )
 
 
+def overstay_rates(
+    arrivals: DataFrame, visa_classes: DataFrame, end: date = OBSERVATION_END
+) -> DataFrame:
+    """Per origin and visa type, the visitors ``due`` to have left by ``end``, and who had not.
+
+    A class that is listed several times takes its least purpose and its most generous limit.
+    """
+    limit = F.col("permitted_days")
+    classes = visa_classes.groupBy("visatype").agg(
+        F.min("purpose").alias("purpose"), F.max(F.when(limit >= 0, limit)).alias("permitted_days")
+    )
+    is_due = F.datediff(F.lit(end), "arrival_date") > limit
+    has_left = (F.col("departure_date") <= end).eqNullSafe(True)
+    due, unrecorded = F.count_if(is_due), F.count_if(is_due & ~has_left)
+    late = F.count_if(is_due & has_left & (F.col("stay_days") > limit))
+    keys = F.col("i94res").alias("country_of_origin"), F.col("visatype").alias("visa_type")
+    return (
+        join_lookup(visits(arrivals).where(F.col("arrival_date") <= end), classes, ["visatype"])
+        .groupBy(*keys, "purpose", limit)
+        .agg(
+            F.count("*").alias("visits"),
+            due.alias("due"),
+            late.alias("left_late"),
+            unrecorded.alias("no_departure"),
+            F.try_divide(late, due).alias("overstay_rate"),
+            F.try_divide(late + unrecorded, due).alias("possible_rate"),
+        )
+    )
+
+
 def repeat_visits(arrivals: DataFrame) -> DataFrame:
     """The visits of each admission number that has several, in order, with the gaps between."""
     in_order = Window.partitionBy("admnum").orderBy("day_number")

@@ -6,6 +6,7 @@ only then points the name at it. A table takes one writer at a time.
 """
 
 import hashlib
+import logging
 import re
 from collections.abc import Callable, Sequence
 
@@ -15,8 +16,11 @@ from pyspark.sql.types import StructField, StructType
 
 from landfall.sources import storage
 from landfall.sources.parquet import append_once, read_parquet
+from landfall.sources.swaps import unfinished_swaps
 from landfall.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 PLAIN_NAME = re.compile(r"[A-Za-z0-9_]+")
 VERSION_FOLDER = re.compile(r"v\d{8}")
 VERSION_MARKER = "_version.json"
@@ -77,6 +81,11 @@ class Database:
         """The table's rows."""
         return scan_table(self.spark, self.name, table)
 
+    def refresh(self, table: str) -> DataFrame:
+        """The table's rows, after its files were changed behind the catalog's back."""
+        self.spark.catalog.refreshTable(self._qualified(table))
+        return self.table(table)
+
     def describe(self, table: str) -> Table:
         """The table's catalog entry, with its description and type."""
         return self.spark.catalog.getTable(self._qualified(table))
@@ -195,7 +204,12 @@ class Database:
         return False
 
     def attach_all(self) -> list[str]:
-        """Attach every table stored under the database's folder, and return their names."""
+        """Attach every table stored under the database's folder, and return their names.
+
+        A swap of files that a crash cut short is reported; the next one to write undoes it.
+        """
+        if paths := unfinished_swaps(self.spark, self.folder):
+            log.warning("%s is being changed, or a change broke off: see %s", self.name, paths[0])
         names = storage.child_names(self.spark, self.folder)
         return [name for name in names if PLAIN_NAME.fullmatch(name) and self.attach(name)]
 

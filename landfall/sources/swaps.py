@@ -18,11 +18,12 @@ class Swap:
 
     New files are written under ``drafts`` first. The replaced ones are kept beside them, in a
     subfolder of ``folder`` that readers skip. A swap that a crash cut short is undone by the next
-    one in the same folder, or by ``undo_unfinished``. Readers can see the moves while they last.
+    one in the same folder. Readers can see the moves while they last.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        undo_unfinished(spark, folder)
+        for path in unfinished_swaps(spark, folder):
+            _undo(spark, path)
         self.spark = spark
         self.path = f"{folder}/{SWAPS}/{uuid.uuid4().hex}"
         self.drafts = f"{self.path}/new"
@@ -57,21 +58,24 @@ class Swap:
             raise
 
 
-def swap_folders(spark: SparkSession, folder: str) -> list[str]:
-    """The folders of all swaps made in a folder."""
-    return [f"{folder}/{SWAPS}/{name}" for name in storage.child_names(spark, f"{folder}/{SWAPS}")]
+def closed_swaps(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of the swaps that were made or undone. No table reads the files in them."""
+    return _swaps_with(spark, folder, CLOSED_MARKER)
 
 
-def undo_unfinished(spark: SparkSession, folder: str) -> None:
-    """Put back the files of any swap in a folder that began its moves and did not end them."""
-    for path in swap_folders(spark, folder):
-        if not storage.exists(spark, f"{path}/{CLOSED_MARKER}"):
-            _undo(spark, path)
+def unfinished_swaps(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of the swaps that began their moves and have not ended them."""
+    return sorted(set(_swaps_with(spark, folder, PLAN_MARKER)) - set(closed_swaps(spark, folder)))
+
+
+def _swaps_with(spark: SparkSession, folder: str, marker: str) -> list[str]:
+    paths = (f"{folder}/{SWAPS}/{name}" for name in storage.child_names(spark, f"{folder}/{SWAPS}"))
+    return [path for path in paths if storage.exists(spark, f"{path}/{marker}")]
 
 
 def _undo(spark: SparkSession, path: str) -> None:
-    if plan := storage.read_marker(spark, f"{path}/{PLAN_MARKER}"):
-        for source, target in [*plan["incoming"], *plan["outgoing"]]:
-            if storage.exists(spark, target) and not storage.exists(spark, source):
-                storage.move(spark, target, source)
-        storage.write_marker(spark, f"{path}/{CLOSED_MARKER}", {"undone": True})
+    plan = storage.read_marker(spark, f"{path}/{PLAN_MARKER}")
+    for source, target in [*plan["incoming"], *plan["outgoing"]]:
+        if storage.exists(spark, target) and not storage.exists(spark, source):
+            storage.move(spark, target, source)
+    storage.write_marker(spark, f"{path}/{CLOSED_MARKER}", {"undone": True})

@@ -6,44 +6,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.domain.arrivals import RECORD_COLUMNS
 from landfall.incremental.corrections import winning_updates
-from landfall.operators.changes import drop_nearby_copies
+from landfall.operators.joins import fits_broadcast, join_lookup
+from landfall.operators.reshape import union_all
 from landfall.sources.catalog import Database
 from landfall.streaming.runtime import StreamSettings, start_stream
-from landfall.streaming.sinks import AppendSink, MergeSink
+from landfall.streaming.sinks import FoldingSink
 
 CORRECTED_TABLE = "corrected_records"
 MATCHES_TABLE = "departure_matches"
 
 
 def track_corrections(
-    updates: DataFrame,
-    warehouse: Database,
-    settings: StreamSettings,
-    table: str = CORRECTED_TABLE,
-    buckets: int = 1024,
-    span: int = 1_000_000,
+    updates: DataFrame, warehouse: Database, settings: StreamSettings, table: str = CORRECTED_TABLE
 ) -> StreamingQuery:
     """Keep the winning update of every record; ``current_records`` reads the result.
 
-    A withdrawal stays in the table, so that an older update delivered later cannot revive its
-    record. The table is the only state, and a batch rewrites only the ``buckets`` of it that it has
-    records for. Corrections mostly concern recent records, so runs of ``span`` record numbers share
-    a bucket; bucketing by hash would make every batch rewrite the whole table.
+    Each batch adds its own winners to the table, which is the only state. A withdrawal stays in it,
+    so that an older update delivered later cannot revive its record.
     """
-    bucket = F.pmod(F.floor(F.col("cicid") / span), buckets).cast("int")
-    rows = updates.withColumn("bucket", bucket)
-
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return winning_updates(stored.unionByName(batch))
-
-    description, layout = "Latest correction of each record", {"buckets": buckets, "span": span}
-    sink = MergeSink(warehouse, table, rows.schema, description, merge, layout)
-    return start_stream(rows, sink, settings)
+    description = "The corrections that may be the latest of their record"
+    sink = FoldingSink(warehouse, table, updates.schema, description, winning_updates)
+    return start_stream(updates, sink, settings)
 
 
 def current_records(warehouse: Database, table: str = CORRECTED_TABLE) -> DataFrame:
     """The corrected records that are not withdrawn, each with the update that it comes from."""
-    standing = warehouse.table(table).where(~F.col("withdrawn"))
+    standing = winning_updates(warehouse.table(table)).where(~F.col("withdrawn"))
     return standing.select(*RECORD_COLUMNS, "update_id", "reported_at")
 
 
@@ -54,41 +42,60 @@ def match_departures(
     settings: StreamSettings,
     table: str = MATCHES_TABLE,
     max_lag_days: int = 180,
-    salts: int = 4,
 ) -> StreamingQuery:
     """Append each pair of a filing without a departure and a later report of one, exactly once.
 
     The report must come 0 to ``max_lag_days`` days after the filing, but either may be delivered
-    first and neither expires. A record with very many reports is spread over tasks by period and
-    by ``salts``; each filing is kept once per salt and per period that it can reach.
+    first and neither expires. Each is kept once, in the table ``<table>_events``, where a filing
+    has no ``update_id``. A batch looks up only its own records there, and appends what is new.
+    """
+    filings = arrivals.where(F.col("depdate").isNull()).selectExpr("cicid", "dtadfile AS day")
+    reports = updates.where(~F.col("withdrawn") & F.col("depdate").isNotNull()).select(
+        "cicid", F.to_date("reported_at").alias("day"), "update_id", "depdate"
+    )
+    events, seen = union_all([filings.dropna(), reports]), f"{table}_events"
+    warehouse.create(seen, events.schema, "Open filings and departure reports so far")
+    nothing = warehouse.table(seen).limit(0)
+    schema = _pairs(nothing, nothing, max_lag_days, small=True).schema
+    warehouse.create(table, schema, "Open filings and later departures")
+
+    def store(batch: DataFrame, token: str) -> None:
+        first, last, count = batch.agg(F.min("cicid"), F.max("cicid"), F.count("*")).first()
+        ids = batch.select("cicid").distinct()
+        nearby = warehouse.table(seen).where(F.col("cicid").between(first, last))
+        earlier = join_lookup(nearby, ids, ["cicid"], "semi", small=fits_broadcast(ids, count))
+        both = union_all([earlier.withColumn("is_old", F.lit(True)), batch])
+        related = both.groupBy(*batch.columns).agg(F.max("is_old").isNull().alias("is_new")).persist()
+        try:
+            new, old = related.where("is_new"), related.where("NOT is_new")
+            small = fits_broadcast(related, 2 * related.count())
+            pairs = [_pairs(*sides, max_lag_days, small) for sides in ((related, new), (new, old))]
+            # The matches go first: a replay could not tell any more which events were new.
+            warehouse.append_once(table, union_all(pairs).hint("rebalance"), token)
+            warehouse.append_once(seen, new.drop("is_new").hint("rebalance"), token)
+        finally:
+            related.unpersist()
+
+    return start_stream(events, store, settings)
+
+
+def _pairs(filings: DataFrame, reports: DataFrame, max_lag_days: int, small: bool) -> DataFrame:
+    """Match the filings among some events with the reports among others.
+
+    A record has at most one filing a day, so a period has few. Its reports may be any number, and
+    are spread over all tasks if they are many.
     """
 
     def period(day: Column) -> Column:
         return F.floor(F.unix_date(day) / (max_lag_days + 1))
 
-    filed = F.col("dtadfile")
-    filings = (
-        arrivals.where(F.col("depdate").isNull() & F.col("cicid").isNotNull() & filed.isNotNull())
-        .select("cicid", "dtadfile")
-        .transform(drop_nearby_copies)
-        .dropDuplicates()
-        .withColumn("period", F.explode(F.sequence(period(filed), period(filed + max_lag_days))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    reports = (
-        updates.where(~F.col("withdrawn") & F.col("depdate").isNotNull())
-        .select("cicid", "update_id", "depdate", F.to_date("reported_at").alias("reported"))
-        .transform(drop_nearby_copies)
-        .dropDuplicates(["update_id"])
-        .withColumn("period", period(F.col("reported")))
-        .withColumn("salt", F.pmod(F.xxhash64("update_id"), salts).cast("int"))
-    )
-    matches = (
-        filings.join(reports, ["cicid", "period", "salt"])
-        .withColumn("lag_days", F.datediff("reported", "dtadfile"))
+    day, is_filing = F.col("day"), F.col("update_id").isNull()
+    periods = F.explode(F.sequence(period(day), period(day + max_lag_days))).alias("period")
+    reach = filings.where(is_filing).select("cicid", day.alias("dtadfile"), periods)
+    placed = reports.where(~is_filing).withColumn("period", period(day))
+    return (
+        join_lookup(placed, reach, ["cicid", "period"], "inner", small=small)
+        .withColumn("lag_days", F.datediff(day, "dtadfile"))
         .where(F.col("lag_days").between(0, max_lag_days))
         .select("cicid", "dtadfile", "update_id", "depdate", "lag_days")
     )
-    layout = {"max_lag_days": max_lag_days, "salts": salts}
-    sink = AppendSink(warehouse, table, matches.schema, "Open filings and later departures", layout)
-    return start_stream(matches, sink, settings)

@@ -10,16 +10,20 @@ from landfall.session import session_settings
 from landfall.sources import storage
 
 # Reader options by format. A CSV file whose header or records don't fit the schema stops the stream
-# rather than being loaded into the wrong columns.
+# rather than being loaded into the wrong columns. 'csv' splits a large file between tasks. Only
+# 'multiline-csv' takes line breaks in quoted values, and reads each file in one task.
+CSV_OPTIONS = {
+    "format": "csv",
+    "header": True,
+    "enforceSchema": False,
+    "escape": '"',
+    "mode": "FAILFAST",
+    "columnPruning": False,
+}
 LANDING_FORMATS = {
-    "parquet": {},
-    "csv": {
-        "header": True,
-        "enforceSchema": False,
-        "escape": '"',
-        "multiLine": True,
-        "mode": "FAILFAST",
-    },
+    "parquet": {"format": "parquet"},
+    "csv": CSV_OPTIONS,
+    "multiline-csv": CSV_OPTIONS | {"multiLine": True},
 }
 
 # Late rows always count here, so state has no watermark to expire it. RocksDB keeps it on disk
@@ -64,7 +68,7 @@ def file_stream(
 ) -> DataFrame:
     """The Parquet or CSV files that land in a folder, oldest first, in batches of bounded size."""
     options = {**LANDING_FORMATS[file_format], "maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.load(storage.escape_glob(landing_dir), file_format, schema, **options)
+    return spark.readStream.load(storage.escape_glob(landing_dir), schema=schema, **options)
 
 
 def start_stream(

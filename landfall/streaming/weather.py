@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.domain.temperatures import HOME_COUNTRY
 from landfall.incremental.yearly_means import pooled_means, yearly_sums
-from landfall.plans.warehouse import WEATHER
 from landfall.sources.catalog import Database
 from landfall.streaming.runtime import StreamSettings, start_stream
-from landfall.streaming.sinks import MergeSink
+from landfall.streaming.sinks import FoldingSink
 
 LIVE_WEATHER_TABLE = "d_weather_live"
 
@@ -21,23 +20,21 @@ def track_weather(
     table: str = LIVE_WEATHER_TABLE,
     country: str = HOME_COUNTRY,
 ) -> StreamingQuery:
-    """Keep the weather dimension current, with the number of ``readings`` behind each mean.
+    """Keep the weather dimension current; ``current_weather`` reads the result.
 
-    A reading for any past year still counts. The table keeps each mean's ``total`` too, so it is
-    the only state. It is stored by ``decade``: readings of the present leave the history alone.
+    A reading for any past year still counts. Each batch adds its own sums per year and site to the
+    table, which is the only state.
     """
     readings = temperatures.where(F.col("country") == country)
+    description = "Sums of readings per year and site, which add up to the weather dimension"
+    sink = FoldingSink(warehouse, table, yearly_sums(readings).schema, description, _added_up)
+    return start_stream(readings, lambda batch, token: sink(yearly_sums(batch), token), settings)
 
-    def by_decade(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("decade", F.floor(F.col("year") / 10) * 10)
 
-    def merge(stored: DataFrame, sums: DataFrame) -> DataFrame:
-        return by_decade(pooled_means(stored, sums))
+def current_weather(warehouse: Database, table: str = LIVE_WEATHER_TABLE) -> DataFrame:
+    """The weather dimension, with the number of ``readings`` behind each mean."""
+    return pooled_means(warehouse.table(table)).drop("total")
 
-    schema = by_decade(pooled_means(yearly_sums(readings))).schema
-    sink = MergeSink(warehouse, table, schema, WEATHER.description, merge)
 
-    def store(batch: DataFrame, token: str) -> None:
-        sink(by_decade(yearly_sums(batch)), token)
-
-    return start_stream(readings, store, settings)
+def _added_up(sums: DataFrame) -> DataFrame:
+    return pooled_means(sums).drop("avg_temperature")

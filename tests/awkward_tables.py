@@ -201,6 +201,10 @@ def awkward_rows(seed: int = 0) -> dict[str, list[tuple]]:
             *[("OH", "Ohio"), ("OH", "Ohio"), ("IA", "Iowa"), ("IA", " Iowa"), ("UT", None)],
             *[("07", "Seventh"), (None, "None"), (None, None), ("NV", "Unused")],
         ],
+        "visa_classes": [
+            *[("LA", "leisure", 10), ("LA", " study", 5), ("LA", None, -1), ("LW", None, None)],
+            *[("la", "Émigré", -3), ("", "", 0), (None, "none", 1)],
+        ],
         "city_temperatures": _temperatures(rng),
         "city_demographics": _demographics(rng),
         "airport_codes": _airports(rng),

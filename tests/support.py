@@ -49,9 +49,10 @@ def new_database(spark: SparkSession, folder: str) -> Database:
     return Database(spark, unique_name("test"), folder)
 
 
-def data_files(folder: Path) -> dict[str, int]:
+def data_files(folder: Path | str) -> dict[str, int]:
     """The modification time of each Parquet file in use under a folder, by relative path."""
-    files = (path for path in Path(folder).rglob("part-*.parquet") if SWAPS not in path.parts)
+    folder = Path(str(folder).removeprefix("file:"))
+    files = (path for path in folder.rglob("part-*.parquet") if SWAPS not in path.parts)
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from landfall.deliveries.arrival_files import resent_records
 from landfall.plans.extracts import load_extracts
-from landfall.plans.warehouse import FACT
+from landfall.plans.warehouse import FACT, TIME
 from landfall.quality.drift import code_drift
 from landfall.quality.jobs import complete_dimensions
-from landfall.quality.reconciliation import control_totals
+from landfall.quality.reconciliation import control_totals, failed_totals
+from landfall.sources.catalog import Database
 from landfall.sources.parquet import read_table
 from tests.support import assert_rows, rows_of
 
@@ -28,10 +29,16 @@ def test_a_file_sent_again_in_another_layout_brings_no_new_record(table):
     assert_rows(found.drop("object_name"), [(2, 3, 2, 0, 1), (1, 2, 0, 2, 0), (3, 2, 1, 1, 0)])
 
 
-def test_an_inner_join_to_the_complete_codes_keeps_each_row_once(spark, awkward_dir):
-    ports = complete_dimensions(spark, awkward_dir).where("dimension = 'd_port'")
-    used = read_table(spark, awkward_dir, "arrivals").selectExpr("i94port AS code").dropna()
-    assert_rows(used.join(ports, "code").select("code"), rows_of(used))
+def test_inner_joins_to_the_complete_codes_keep_each_row_once(spark, awkward_dir, tmp_path):
+    codes = complete_dimensions(spark, awkward_dir, str(tmp_path))
+    joined = Database.in_folder(spark, "warehouse", str(tmp_path)).table("f_immigration_keyed")
+    for key in ("country_key", "port_key", "state_key"):
+        joined = joined.join(codes.select("code_key", "name").toDF(key, f"{key}_name"), key)
+    fact = FACT.transform(read_table(spark, awkward_dir, "arrivals"))
+    assert_rows(joined.select(*fact.columns), rows_of(fact))
+    stateless = joined.where("destination_state IS NULL").select("state_key_name")
+    assert_rows(stateless.distinct(), [("Unknown",)])
+    ports = codes.where("dimension = 'd_port'")
     inferred = ports.where(F.col("code").isin("aaa", "ZZZ")).select("name", "is_inferred")
     assert_rows(inferred, [(" alder , x, oh ", True), (None, True)])
 
@@ -52,5 +59,21 @@ def test_rows_that_go_missing_from_the_fact_show_as_a_loss(spark, awkward_dir):
     staged, built = load_extracts(spark, awkward_dir)
     lost = built.table(FACT.name).where("cicid IS NULL").count()
     built.replace(FACT.name, built.table(FACT.name).dropna(subset=["cicid"]))
-    losses = control_totals(staged, built).where("measure = 'rows' AND loss <> 0")
+    losses = failed_totals(control_totals(staged, built)).where(F.col("table_name") != TIME.name)
     assert_rows(losses.select("table_name", "loss"), [(FACT.name, lost)])
+
+
+def test_an_empty_stale_or_doubled_calendar_is_not_signed_off(spark, awkward_dir):
+    staged, built = load_extracts(spark, awkward_dir)
+    calendar = built.table(TIME.name)
+    moved = calendar.withColumn("date", F.coalesce("date", F.lit(date(1900, 1, 1))))
+    cases = [
+        (calendar, []),
+        (calendar.limit(0), ["rows", "dates", "fact_rows"]),
+        (moved, ["dates", "fact_rows"]),
+        (calendar.union(calendar), ["rows", "dates", "fact_rows"]),
+    ]
+    for stored, measures in cases:
+        built.replace(TIME.name, stored)
+        failed = failed_totals(control_totals(staged, built)).select("table_name", "measure")
+        assert_rows(failed, [(TIME.name, measure) for measure in measures])

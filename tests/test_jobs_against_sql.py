@@ -13,11 +13,15 @@ JOBS = available_jobs()
 SIZE_DEPENDENT = [
     "star_join",
     "infer_file_schemas",
+    "read_arrival_files",
     "quarantine_arrival_lines",
     "find_resent_records",
     "repair_arrival_codes",
+    "release_masked_arrivals",
+    "visa_overstay_rates",
     "upsert_fact_updates",
     "fact_refresh_diff",
+    "monthly_restatements",
     "arrival_version_history",
     "city_group_shares",
     "port_origin_similarity",

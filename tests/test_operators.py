@@ -110,11 +110,10 @@ def test_the_latest_row_is_taken_whole_and_ties_go_to_the_greatest(spark):
     assert_rows(latest, [(1, 1, None, 2), (2, 5, NAN, 3), (3, None, 1.0, 1)])
 
 
-def test_copies_are_thinned_out_within_each_task(spark):
-    value = F.when(F.col("id") % 2 == 0, "hot").when(F.col("id") == 1, "rare").alias("value")
-    thinned = changes.drop_nearby_copies(spark.range(4000, numPartitions=2).select(value))
-    assert "Exchange" not in plan_of(thinned)
-    assert_rows(thinned, [("hot",), (None,), ("hot",), (None,), ("rare",)])
+def test_any_number_of_reports_makes_a_plan_of_bounded_size(spark):
+    united = reshape.union_reports(spark.range(n, n + 1, numPartitions=1) for n in range(150))
+    assert_rows(united, [(n,) for n in range(150)])
+    assert "Range" not in plan_of(united)
 
 
 def test_only_an_input_that_leaves_cores_idle_is_spread(spark):

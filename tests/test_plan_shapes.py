@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from landfall.climate.series import yearly_anomalies
+from landfall.models.jobs import score_suspect_records
 from landfall.plans import jobs, star_schema
 from landfall.plans.extracts import staged_demographics
 from landfall.plans.staging import yearly_temperatures
-from landfall.quality.records import latest_filings
-from landfall.reports import stays, traffic
+from landfall.quality.records import checked_records, latest_filings
+from landfall.reports import periods, stays, traffic
 from landfall.sources.parquet import read_table
 from landfall.workspace import checkpoint, materialize, shared_folder
 from tests.support import plan_of
@@ -39,6 +40,17 @@ def test_the_pivot_takes_one_shuffle(spark, sample_dir):
     assert shuffles(star_schema.city_dimension(staged)) == 1
 
 
+def test_the_rollup_the_checks_and_the_suspects_scan_no_more_than_they_must(spark, sample_dir):
+    def scans(rows) -> int:
+        return len(re.findall(r"^\(\d+\) Scan parquet", plan_of(rows), re.MULTILINE))
+
+    arrivals = read_table(spark, sample_dir, "arrivals")
+    assert (scans(rollup := periods.calendar_rollup(arrivals)), shuffles(rollup)) == (2, 5)
+    assert (scans(checked := checked_records(arrivals)), shuffles(checked)) == (1, 0)
+    suspects = score_suspect_records(spark, sample_dir)
+    assert scans(suspects) == 1 and "Join" not in plan_of(suspects)
+
+
 def test_filings_are_merged_before_the_shuffle_without_a_window(spark, sample_dir):
     latest, _ = latest_filings(read_table(spark, sample_dir, "arrivals"))
     assert "partial_max" in plan_of(latest) and "Window" not in plan_of(latest)

@@ -20,9 +20,12 @@ from tests.support import PLANTED_FAILURE, assert_rows, data_files, failing, new
 
 def test_clean_and_quarantined_rows_add_up_to_the_input(spark, awkward_dir, tmp_path):
     validate_arrivals(spark, awkward_dir, str(tmp_path))
-    clean, quarantine = (read_table(spark, str(tmp_path), name) for name in ("clean", "quarantine"))
+    clean, quarantine = (
+        read_parquet(spark, f"{tmp_path}/checked_arrivals.parquet/outcome={outcome}")
+        for outcome in ("clean", "quarantine")
+    )
     assert not clean.isEmpty() and not quarantine.isEmpty()
-    together = clean.unionByName(quarantine.drop("reasons"))
+    together = clean.unionByName(quarantine).drop("reasons")
     assert_rows(together, rows_of(read_table(spark, awkward_dir, "arrivals")))
 
 

@@ -10,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 from landfall.domain.arrivals import RECORD_SCHEMA
 from landfall.domain.schemas import SCHEMAS
 from landfall.plans.warehouse import FACT, TIME
+from landfall.session import session_settings
 from landfall.sources.catalog import Database
 from landfall.streaming import arrivals, corrections, sinks, weather
 from landfall.streaming.runtime import STATE_SETTINGS, StreamSettings, file_stream
 from tests.awkward_tables import NAN
 from tests.raw_files import ARRIVALS_HEADER
-from tests.support import PLANTED_FAILURE, assert_rows, new_database, to_arrow
+from tests.support import PLANTED_FAILURE, assert_rows, data_files, new_database, to_arrow
 
 
 class Feed:
@@ -115,16 +116,28 @@ def test_daily_counts_take_late_filings_and_survive_a_crash_between_writes(feed,
     assert untouched and all(path.exists() for path in untouched)
 
 
-def test_a_replay_restores_partitions_that_a_crash_destroyed(feed, tmp_path):
+def test_a_replay_restores_partitions_that_a_crash_destroyed(feed, table, tmp_path):
     def start(stream, warehouse, settings):
-        return corrections.track_corrections(stream, warehouse, settings, buckets=1)
+        return arrivals.count_daily_arrivals(stream, table("port_codes", []), warehouse, settings)
 
-    feed.run(start, arrival_updates=[update(1, 1, 0)])
-    feed.crash_after(sinks, "write_partitions", start, arrival_updates=[update(2, 2, 0)])
-    for file in tmp_path.rglob("bucket=0/part-*"):
+    feed.run(start, arrivals=[{"arrdate": 0.0}])
+    feed.crash_after(sinks, "write_partitions", start, arrivals=[{"arrdate": 1.0}])
+    for file in tmp_path.rglob("arrival_quarter=*/part-*"):
         file.write_text("Deliberately corrupted for the test, like a swap that stopped halfway.")
-    found = corrections.current_records(feed.run(start, arrival_updates=[]))
-    assert_rows(found.select("cicid"), [(1,), (2,)])
+    found = feed.run(start, arrivals=[]).table(arrivals.DAILY_COUNTS_TABLE)
+    assert_rows(found.select("arrival_date", "arrivals"), [(date(1960, 1, n), 1) for n in (1, 2)])
+
+
+@pytest.mark.parametrize("step", ["append_once", "replace"])
+def test_sums_count_once_across_folds_and_crashes(feed, monkeypatch, step):
+    def readings(value):
+        return [{"dt": "2000-01-01", "averagetemperature": value, "country": "United States"}]
+
+    monkeypatch.setattr(sinks, "SPARE_FILES", 0)
+    feed.run(weather.track_weather, city_temperatures=readings(1.0))
+    feed.crash_after(Database, step, weather.track_weather, city_temperatures=readings(2.0))
+    warehouse = feed.run(weather.track_weather, city_temperatures=readings(6.0))
+    assert_rows(warehouse.table(weather.LIVE_WEATHER_TABLE).select("readings", "total"), [(3, 9.0)])
 
 
 def test_an_older_update_never_wins_or_revives_but_a_newer_one_does(feed):
@@ -135,11 +148,11 @@ def test_an_older_update_never_wins_or_revives_but_a_newer_one_does(feed):
     found = corrections.current_records(feed.run(start, arrival_updates=late))
     assert_rows(found.select("cicid", "update_id", "i94addr"), [(1, 1, "OH"), (3, 6, "UT")])
 
-    with pytest.raises(ValueError, match="cannot go on"):
-        feed.run(lambda *args: start(*args, buckets=3), arrival_updates=[])
 
+@pytest.mark.parametrize("plans", ["spark", "as_if_huge"])
+def test_departures_match_whichever_side_comes_first(feed, request, plans):
+    request.getfixturevalue(plans)
 
-def test_departures_match_whichever_side_comes_first(feed):
     def filing(cicid, **record):
         return {"cicid": cicid, "dtadfile": date(2016, 1, 1), **record}
 
@@ -153,6 +166,8 @@ def test_departures_match_whichever_side_comes_first(feed):
     warehouse = feed.run(start, arrivals=[filing(1), filing(2)], arrival_updates=later)
     found = warehouse.table(corrections.MATCHES_TABLE).select("cicid", "update_id", "lag_days")
     assert_rows(found, [(2, 1, 0), (2, 2, 180), (1, 7, 9)])
+    kept = warehouse.table(f"{corrections.MATCHES_TABLE}_events").select("cicid", "update_id")
+    assert_rows(kept, [(1, None), (2, None), *((2, n) for n in range(4)), (1, 7), (3, 10)])
 
 
 def test_a_reading_for_a_past_year_changes_its_mean(feed, spark):
@@ -162,20 +177,40 @@ def test_a_reading_for_a_past_year_changes_its_mean(feed, spark):
     start = weather.track_weather
     feed.run(start, city_temperatures=[reading("1900-01-01", 1.0), reading("2017-01-01", None)])
     late = [reading("1900-01-01", 4.0), reading("1900-02-01", 9.0, "Canada"), reading("?", 2.0)]
-    found = feed.run(start, city_temperatures=late).table(weather.LIVE_WEATHER_TABLE)
+    history = data_files(feed.folder)
+    found = weather.current_weather(feed.run(start, city_temperatures=late))
+    assert history and history.items() < data_files(feed.folder).items()
     expected = [(1900, 2, 2.5), (2017, 0, None), (None, 1, 2.0)]
     assert_rows(found.select("year", "readings", "avg_temperature"), expected)
     assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_corrections_to_recent_records_leave_the_files_of_old_ones_alone(feed, tmp_path):
+def test_a_batch_of_one_correction_writes_one_row(feed, tmp_path):
     start = corrections.track_corrections
     feed.run(start, arrival_updates=[update(n, n, 0) for n in range(50)])
-    old_files = sorted(tmp_path.rglob("bucket=*/part-*"))
-    recent = [update(100 + n, 5_000_000 + n, 1) for n in range(50)]
-    assert corrections.current_records(feed.run(start, arrival_updates=recent)).count() == 100
-    assert old_files and all(path.exists() for path in old_files)
+    history = data_files(tmp_path)
+    warehouse = feed.run(start, arrival_updates=[update(100, 7, 1, True)])
+    assert corrections.current_records(warehouse).count() == 49
+    assert history and history.items() < data_files(tmp_path).items()
+    added = data_files(tmp_path).keys() - history.keys()
+    assert sum(pq.read_metadata(tmp_path / path).num_rows for path in added) == 1
+
+
+def test_a_large_csv_file_is_streamed_by_many_tasks_unless_a_value_breaks(feed, spark, tmp_path):
+    def load(name: str, lines: str) -> Database:
+        (tmp_path / "landing").mkdir(exist_ok=True)
+        (tmp_path / "landing" / name).write_text(ARRIVALS_HEADER + lines)
+        stream = file_stream(spark, str(tmp_path / "landing"), RECORD_SCHEMA, file_format="csv")
+        warehouse, settings = feed.warehouse(), StreamSettings(str(tmp_path / "progress"))
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+            arrivals.load_fact(stream, warehouse, settings).awaitTermination()
+        return warehouse
+
+    fact = load("1.csv", "1,101,AAA,0,1,OH,,30,2,F,1986,LA\n" * 300).table(FACT.name)
+    assert fact.count() == 300 and len(fact.inputFiles()) > 3
+    with pytest.raises(StreamingQueryException, match="2.csv"):
+        load("2.csv", '1,101,"A\nB",0,1,OH,,30,2,F,1986,LA\n')
 
 
 def test_csv_files_are_streamed_unless_their_columns_are_in_another_order(feed, spark, tmp_path):
@@ -184,7 +219,7 @@ def test_csv_files_are_streamed_unless_their_columns_are_in_another_order(feed,
 
     def load(name: str, header: str) -> Database:
         (landing / name).write_text(header + '1,101,"A,\n""B",0,1,OH,,30,2,F,1986,LA\n')
-        stream = file_stream(spark, str(landing), RECORD_SCHEMA, file_format="csv")
+        stream = file_stream(spark, str(landing), RECORD_SCHEMA, file_format="multiline-csv")
         warehouse, settings = feed.warehouse(), StreamSettings(str(tmp_path / "progress"))
         arrivals.load_fact(stream, warehouse, settings).awaitTermination()
         return warehouse
