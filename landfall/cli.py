@@ -246,7 +246,7 @@ def _add_upkeep_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     landed = command("load-landed", _load_landed, "load the arrival files that the ledger lacks")
     landed.add_argument("--data", required=True, help="a folder with input_files and input_lines")
 
-    compact = command("compact", _compact, "merge the fact's small files and order its rows by date")
+    compact = command("compact", _compact, "merge the fact's small files, ordered by date")
     compact.add_argument("--table", help="instead, merge only this table's crowded folders")
     compact.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20)
     command("superseded", _superseded, "list the table versions that are no longer in use")

@@ -40,7 +40,7 @@ def _ids_and_replacements(fact: DataFrame, updates: DataFrame) -> tuple[DataFram
 
 
 def in_id_ranges(fact: DataFrame) -> DataFrame:
-    """The rows placed so that each file gets one range of record numbers, or a part of a hot one."""
+    """The rows placed so that each file gets a range of record numbers, or part of a hot one."""
     placed = fact.withColumn("_input", F.spark_partition_id())
     return placed.repartitionByRange("cicid", "_input").drop("_input")
 

@@ -59,7 +59,7 @@ def month_growth(before: DataFrame, after: DataFrame) -> DataFrame:
 def compact_months(
     warehouse: Database, table: str = MONTHLY_TABLE, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Compact a fact stored by month, and report each month's rows and its files before and after."""
+    """Compact a fact stored by month, and report each month's rows, and files before and after."""
     month = F.regexp_extract("folder", f"^{MONTH}=([^/]*)", 1).try_cast("date").alias(MONTH)
     before = checkpoint(folder_sizes(warehouse, table).select(month, "files", "bytes"))
     stored = compact_table(warehouse, table, target_bytes)

@@ -24,9 +24,10 @@ def origin_climate(
     """
     origin, month = F.col("i94res").alias("country_of_origin"), month_start(F.col("arrival_date"))
     counts = checkpoint(dated_arrivals(arrivals).groupBy(origin, month.alias("month")).count())
+    name = match_form(F.col("country")).alias("name")
     warmth = (
         usable_readings(temperatures)
-        .groupBy(match_form(F.col("country")).alias("name"), month_start(F.col("day")).alias("month"))
+        .groupBy(name, month_start(F.col("day")).alias("month"))
         .agg(F.avg("temperature").alias("temperature"))
         .join(counts.select("month").distinct(), "month")
     )

@@ -21,7 +21,7 @@ def column_links(tables: Mapping[str, DataFrame], min_share: float = 0.5) -> Dat
 
     def values(table: str, rows: DataFrame) -> DataFrame:
         names = [name for name, kind in rows.dtypes if kind in KEY_TYPES]
-        cells = [F.struct(F.lit(name), column(name).cast("string").alias("value")) for name in names]
+        cells = [F.struct(F.lit(name), column(name).cast("string")) for name in names]
         listed = F.array(*cells).cast("array<struct<column: string, value: string>>")
         return rows.select(F.lit(table).alias("table"), F.inline(listed))
 

@@ -120,7 +120,8 @@ def complete_dimensions(
     fact is stored beside it as ``f_immigration_keyed``, with three keys that are never null.
     """
     arrivals, listed = _arrivals_and_codes(spark, data_dir)
-    codes, keyed = keys.complete_codes(arrivals, listed), keys.with_code_keys(arrivals_fact(arrivals))
+    codes = keys.complete_codes(arrivals, listed)
+    keyed = keys.with_code_keys(arrivals_fact(arrivals))
     warehouse = Database.in_folder(spark, "warehouse", out_dir)
     warehouse.replace("f_immigration_keyed", keyed, "The fact with its keys into d_code")
     return warehouse.replace("d_code", codes, "Every country, port and state code, once")

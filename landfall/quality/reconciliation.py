@@ -60,7 +60,7 @@ def control_totals(staging: Database, warehouse: Database) -> DataFrame:
 
 
 def failed_totals(totals: DataFrame) -> DataFrame:
-    """Those ``control_totals`` whose loss no bad value can explain, so that the load is at fault."""
+    """Those ``control_totals`` whose loss no bad value can explain: the load is at fault."""
     must_agree = (F.col("measure") == "rows") | (F.col("table_name") == TIME.name)
     return totals.where(must_agree & (F.col("loss") != 0))
 

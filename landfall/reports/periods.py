@@ -49,7 +49,7 @@ def _periods(month: Column) -> Column:
     parts = {"year": F.year(month), "quarter": F.quarter(month), "month": F.month(month)}
 
     def period(level: str, depth: int) -> Column:
-        shown = [part if place < depth else F.lit(None) for place, part in enumerate(parts.values())]
+        shown = [part if n < depth else F.lit(None) for n, part in enumerate(parts.values())]
         named = [part.cast("bigint").alias(name) for name, part in zip(parts, shown)]
         return F.struct(F.lit(level).alias("level"), *named)
 

@@ -1,7 +1,7 @@
 """Reading CSV files with a header and RFC 4180 quoting, in parallel whatever they hold.
 
-Spark can split a file between tasks only if no quoted value holds a line break. A file that has such
-values, of whatever size, is therefore first cut into its records.
+Spark can split a file between tasks only if no quoted value holds a line break. A file that has
+such values, of whatever size, is therefore first cut into its records.
 """
 
 import csv
@@ -78,7 +78,7 @@ def read_csv(
 
     misfit = unique_name("misfit")
     options.update(enforceSchema=not is_plain, columnNameOfCorruptRecord=misfit)
-    rows = _parse(spark.read.options(**options).schema(StructType(fields).add(misfit, TEXT)), source)
+    reader = spark.read.options(**options).schema(StructType(fields).add(misfit, TEXT))
     spells_header = F.lit(True)
     for name, label in zip(names, labels):
         spells_header &= column(name).cast(TEXT).eqNullSafe(label or None)
@@ -88,7 +88,7 @@ def read_csv(
         .when(F.col(misfit) == header, False)
         .otherwise(refusal if strict else True)
     )
-    return rows.where(is_row).drop(misfit)
+    return _parse(reader, source).where(is_row).drop(misfit)
 
 
 def has_line_breaks(spark: SparkSession, path: str, sep: str = ",") -> bool:

@@ -1,7 +1,7 @@
 """Cutting CSV files into records when quoted values hold line breaks.
 
-Spark would read each such file in one task. Here a first pass notes how each block of a file changes
-the quoting state, which tells every block whether it starts inside a value. A second pass then puts
+Spark would read each such file in one task. Here a first pass notes how each block changes the
+quoting state, which tells every block whether it starts inside a value. A second pass then puts
 each block's lines together. Only the records at the edges of blocks are shuffled.
 """
 
@@ -20,6 +20,7 @@ from landfall.sources.storage import escape_glob
 from landfall.workspace import checkpoint, new_folder
 
 BLOCK = ["file", "block", "block_length"]
+PARTS = "file bigint, block bigint, place bigint, starts boolean, value string, at_edge boolean"
 
 
 def split_records(spark: SparkSession, path: str, sep: str = ",") -> tuple[DataFrame, DataFrame]:
@@ -38,8 +39,7 @@ def split_records(spark: SparkSession, path: str, sep: str = ",") -> tuple[DataF
     )
     # One row per block: no more than Spark itself keeps in one place to plan the scan.
     placed = lines.join(F.broadcast(_entry_states(lines.drop("value"))), BLOCK, "left")
-    schema = "file bigint, block bigint, place bigint, starts boolean, value string, at_edge boolean"
-    parts = write_split(placed.mapInArrow(_parts, schema), new_folder(spark, "csv"), "at_edge")
+    parts = write_split(placed.mapInArrow(_parts, PARTS), new_folder(spark, "csv"), "at_edge")
 
     def finished(records: DataFrame) -> DataFrame:
         bare = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)

@@ -65,7 +65,8 @@ def match_departures(
         nearby = warehouse.table(seen).where(F.col("cicid").between(first, last))
         earlier = join_lookup(nearby, ids, ["cicid"], "semi", small=fits_broadcast(ids, count))
         both = union_all([earlier.withColumn("is_old", F.lit(True)), batch])
-        related = both.groupBy(*batch.columns).agg(F.max("is_old").isNull().alias("is_new")).persist()
+        is_new = F.max("is_old").isNull().alias("is_new")
+        related = both.groupBy(*batch.columns).agg(is_new).persist()
         try:
             new, old = related.where("is_new"), related.where("NOT is_new")
             small = fits_broadcast(related, 2 * related.count())

@@ -82,7 +82,7 @@ def test_a_large_file_with_line_breaks_in_values_is_read_by_many_tasks(
 
 @pytest.mark.parametrize("value", ["plain", '"two\nlines"'])
 @pytest.mark.parametrize("names", ["a,b,c", "city,addr1,state", "a,,c"])
-def test_a_piece_with_its_columns_in_another_order_is_refused(spark, tmp_path, blocks, names, value):
+def test_a_piece_with_columns_in_another_order_is_refused(spark, tmp_path, blocks, names, value):
     for piece, header in enumerate([names, ",".join(reversed(names.split(",")))]):
         (tmp_path / f"{piece}.csv").write_text(f"{header}\n" + f"1,{value},2\n" * 150)
     with pytest.raises(Exception, match="header does not conform"):

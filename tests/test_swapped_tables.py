@@ -42,7 +42,8 @@ def correction(cicid: int, arrdate: float) -> dict:
 def ranged(table, database, as_if_huge):
     """A warehouse whose fact has several files of one range of records each."""
     rows = [{"cicid": 10_000 * n, "arrdate": float(n)} for n in range(40)]
-    fact = database.replace(FACT.name, corrections.in_id_ranges(FACT.transform(table("arrivals", rows))))
+    fact = FACT.transform(table("arrivals", rows))
+    database.replace(FACT.name, corrections.in_id_ranges(fact))
     database.replace(TIME.name, TIME.transform(fact))
     return database
 
