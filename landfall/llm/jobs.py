@@ -51,9 +51,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = _documents(spark, data_dir), read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     classifier = toxicity.train_classifier(docs.where(~held_out), labels.where(~held_out))
-    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     scored = toxicity.score_documents(docs, classifier)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

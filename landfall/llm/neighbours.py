@@ -103,14 +103,16 @@ def _dealt(rows: DataFrame, vec_id: str, vector: str, name: str, size: int) -> D
     """The usable ``id`` and ``vector``, numbered into groups of one length and about this size."""
     values = column(vector).cast("array<double>")
     is_finite = F.forall(values, lambda value: F.abs(value) < float("inf"))
+    has_direction = F.exists(values, lambda value: value != 0)
     usable, _ = store(
-        rows.where(column(vec_id).isNotNull() & is_finite & F.exists(values, lambda each: each != 0))
+        rows.where(column(vec_id).isNotNull() & is_finite & has_direction)
         .groupBy(column(vec_id).cast("bigint").alias("id"))
         .agg(F.min(values).alias("vector"))
         .withColumn("dims", F.size("vector"))
     )
     counts = usable.groupBy("dims").agg(F.ceil(F.count("*") / size).alias("groups"))
-    return join_lookup(usable, counts, ["dims"]).withColumn(name, F.pmod(F.xxhash64("id"), "groups"))
+    number = F.pmod(F.xxhash64("id"), "groups")
+    return join_lookup(usable, counts, ["dims"]).withColumn(name, number)
 
 
 def _copy_for_each(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
@@ -161,4 +163,5 @@ def _best(found: dict[str, np.ndarray], k: int, skip_own_id: bool) -> pa.RecordB
     if skip_own_id:
         order = order[(found["query_id"] != found["vec_id"])[order]]
     askers = found["query_id"][order]
-    return pa.record_batch(found).take(order[np.arange(len(order)) - askers.searchsorted(askers) < k])
+    places = np.arange(len(order)) - askers.searchsorted(askers)
+    return pa.record_batch(found).take(order[places < k])

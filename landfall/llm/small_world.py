@@ -44,7 +44,7 @@ def build_layers(vectors: np.ndarray, degree: int, beam: int) -> list[np.ndarray
 def search(
     vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, beam: int
 ) -> np.ndarray:
-    """For each of a batch of queries, the ``beam`` nearest nodes found, or all if they are fewer."""
+    """For each query of a batch, the ``beam`` nearest nodes found, or all if they are fewer."""
     entries = _descend(vectors, layers[1:], queries)
     return _search_layer(vectors, layers[0], queries, entries, min(beam, len(vectors)))
 
@@ -92,7 +92,7 @@ def _search_layer(
 def _diverse(
     vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, count: int
 ) -> np.ndarray:
-    """Choose neighbours: first those nearer to the node than to any chosen one, then the nearest."""
+    """First the candidates nearer to the node than to any chosen before, then the nearest."""
     scores = np.einsum("ijk,ik->ij", vectors[candidates], vectors[nodes])
     scores[candidates == NO_NODE] = -np.inf
     order = np.argsort(-scores, axis=1)

@@ -109,7 +109,7 @@ def train_classifier(
     features = _telling_features(examples, positives, unlabelled, prior)
     schema = "role string, id bigint, columns array<bigint>, values array<double>"
     rows = examples.mapInArrow(partial(_feature_rows, features=features), schema).toArrow()
-    matrices = [_sparse_rows(rows.filter(pc.field("role") == each)) for each in (POSITIVE, UNLABELLED)]
+    matrices = _sparse_rows(rows, POSITIVE), _sparse_rows(rows, UNLABELLED)
     parameters = minimise_risk(*matrices, len(features), prior)
     return Classifier(features, parameters[:-1], parameters[-1])
 
@@ -204,8 +204,9 @@ def _telling_features(
     statistic = 2 * (apart - log_likelihood(toxic + other, positives + unlabelled))
     is_telling = (statistic > SIGNIFICANCE) & (toxic / positives * prior**0.5 > other / unlabelled)
     schema = f"feature bigint, {POSITIVE} int, {UNLABELLED} int"
-    judged = examples.mapInArrow(_frequencies, schema).groupBy("feature").agg(is_telling.alias("ok"))
-    return np.sort(judged.where("ok").toArrow()["feature"].to_numpy())
+    by_feature = examples.mapInArrow(_frequencies, schema).groupBy("feature")
+    telling = by_feature.agg(is_telling.alias("is_telling")).where("is_telling")
+    return np.sort(telling.toArrow()["feature"].to_numpy())
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,8 +235,9 @@ def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     return (batch[rows] for batch in batches for rows in slices(batch["text"], FEATURE_SLICE_BYTES))
 
 
-def _sparse_rows(examples: pa.Table) -> SparseRows:
-    columns, values = (examples.sort_by("id")[name] for name in ("columns", "values"))
+def _sparse_rows(examples: pa.Table, role: str) -> SparseRows:
+    examples = examples.filter(pc.equal(examples["role"], role)).sort_by("id")
+    columns, values = examples["columns"], examples["values"]
     rows = owners_of(pc.list_value_length(columns).to_numpy())
     cells = (pc.list_flatten(each).to_numpy() for each in (columns, values))
     return SparseRows(rows, *cells, len(examples))
@@ -251,7 +253,8 @@ def _text_features(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np
     offsets = offsets_of(np.bincount(entries, minlength=len(words.vocabulary)))
     per_word = lists(offsets, features[np.argsort(entries, kind="stable")]).take(words.ids)
     owners = np.repeat(words.owners, per_word.value_lengths().to_numpy())
-    cells, counts = np.unique(owners << FEATURE_BITS | per_word.values.to_numpy(), return_counts=True)
+    occurrences = owners << FEATURE_BITS | per_word.values.to_numpy()
+    cells, counts = np.unique(occurrences, return_counts=True)
     rows, features = np.divmod(cells, 1 << FEATURE_BITS)
     return rows, features, counts * _length_scale(words.lengths)[rows]
 
@@ -264,7 +267,8 @@ def _word_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # Punctuation, in the range of Latin-1, counts as a boundary.
     is_boundary = np.isin(characters, [code for code in range(256) if not chr(code).isalnum()])
     characters[is_boundary] = ord(" ")
-    boundaries, owners = offsets_of(is_boundary), owners_of([len(word) + 1 for word in words] or [0])
+    boundaries = offsets_of(is_boundary)
+    owners = owners_of(np.fromiter(map(len, words), np.int64) + 1)
     entries, features = [], []
     for length in GRAM_LENGTHS:
         hashes = window_hashes(characters, length)

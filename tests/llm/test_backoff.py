@@ -10,6 +10,8 @@ from landfall.session import session_settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, connect
 
+COMPARED = ["doc_id", "n_words", "log10_score"]
+
 
 def ngrams(text: str | None, order: int) -> Counter:
     words = words_of(text)
@@ -28,7 +30,8 @@ def leave_one_out_scores(rows: list[tuple], order: int) -> list[tuple]:
         count = everywhere[gram] - own[gram]
         if not gram:
             return 1 / (count + 1)
-        return count / (everywhere[gram[:-1]] - own[gram[:-1]]) if count else 0.4 * score(gram[1:], own)
+        context = everywhere[gram[:-1]] - own[gram[:-1]]
+        return count / context if count else 0.4 * score(gram[1:], own)
 
     scores = []
     for doc_id, text in rows:
@@ -52,7 +55,7 @@ def test_odd_and_repeated_rows_score_as_defined(spark, as_if_huge, order, block_
     rows += [rows[-1], (None, rows[-2][1])]
     docs = with_clashing_columns(documents(spark, rows))
     scored = backoff.backoff_scores(docs, order=order, block_bytes=block_bytes)
-    assert_rows(scored.select("doc_id", "n_words", "log10_score"), leave_one_out_scores(rows, order))
+    assert_rows(scored.select(*COMPARED), leave_one_out_scores(rows, order))
 
 
 def test_an_empty_table_gives_no_scores(spark):
@@ -72,4 +75,4 @@ def test_counting_and_joining_share_one_shuffle(spark):
 def test_the_job_scores_every_document_by_all_others(spark, sample_dir):
     rows = connect(sample_dir).sql("SELECT doc_id, text FROM documents").fetchall()
     scored = jobs.language_model_scores(spark, sample_dir)
-    assert_rows(scored.select("doc_id", "n_words", "log10_score"), leave_one_out_scores(rows, 3))
+    assert_rows(scored.select(*COMPARED), leave_one_out_scores(rows, 3))

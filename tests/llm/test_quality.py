@@ -45,7 +45,8 @@ def test_rules_fail_just_beyond_their_bounds(spark):
         f"home\n{clean}\nhome": ("repeated_lines", True),
         " ".join(map(str, range(1000, 1060))): ("few_lettered_words,digit_heavy", False),
     }
-    judged = quality.apply_policy(quality.evaluate_rules(documents(spark, list(enumerate(expected)))))
+    docs = documents(spark, list(enumerate(expected)))
+    judged = quality.apply_policy(quality.evaluate_rules(docs))
     found = judged.select("doc_id", quality.rule_names(judged.failed_bits), "kept")
     assert_rows(found, [(doc_id, *verdict) for doc_id, verdict in enumerate(expected.values())])
 
@@ -66,8 +67,9 @@ def test_policies_and_ablations_need_only_the_bits(spark):
 
 
 def test_rules_cannot_share_a_bit(spark):
+    rules = [quality.SHOUTING, quality.Rule(quality.SHOUTING.bit, "other", "n_words = 0")]
     with pytest.raises(ValueError, match="bit of its own"):
-        quality.evaluate_rules(documents(spark, []), [quality.SHOUTING, quality.Rule(3, "x", "true")])
+        quality.evaluate_rules(documents(spark, []), rules)
 
 
 def test_the_filter_keeps_rows_whole_and_measures_once(spark):

@@ -49,7 +49,8 @@ def test_odd_rows_survive_a_round_trip(spark):
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     rows = tokens.decode_documents(tokens.encode_documents(docs, path), path).collect()
     assert len(rows) == len(texts)
-    assert all(row.decoded == (row.text or "") and row.n_tokens == len(row.token_ids) for row in rows)
+    for row in rows:
+        assert row.decoded == (row.text or "") and row.n_tokens == len(row.token_ids)
 
 
 def test_null_and_unknown_ids_are_skipped(spark):
@@ -59,7 +60,7 @@ def test_null_and_unknown_ids_are_skipped(spark):
 
 
 def test_an_empty_table_gives_no_tokens(spark):
-    assert tokens.round_trip(documents(spark, []), tokens.tokenizer_path(WORD_LEVEL)).collect() == []
+    assert not tokens.round_trip(documents(spark, []), tokens.tokenizer_path(WORD_LEVEL)).collect()
 
 
 def test_a_tokenizer_that_would_encode_differently_is_refused(tmp_path):

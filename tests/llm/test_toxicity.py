@@ -44,10 +44,12 @@ def test_the_prior_turns_frequencies_into_probabilities():
 
 
 def test_odd_rows_train_and_score(spark):
-    rows = [*enumerate(ODD_TEXTS, 900), (None, "no id"), *[(n, text_for(n)) for n in range(100)] * 2]
+    rows = [*enumerate(ODD_TEXTS, 900), (None, "no id")]
+    rows += [(n, text_for(n)) for n in range(100)] * 2
     labels = [(n, int(n % 5 == 0)) for n in range(100)] * 2 + [(None, 1), (900, 1), (901, None)]
     docs = with_clashing_columns(documents(spark, rows))
-    classifier = toxicity.train_classifier(docs, with_clashing_columns(frame(spark, labels, LABELS)))
+    marked = with_clashing_columns(frame(spark, labels, LABELS))
+    classifier = toxicity.train_classifier(docs, marked)
     scored = toxicity.score_documents(docs, classifier).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
     assert {row.score for row in scored if not row.text} == {min(row.score for row in scored)}
@@ -74,7 +76,7 @@ def test_the_job_is_accurate_on_held_out_rows_and_blind_to_their_labels(spark, t
     labels = dict(connect(folder).sql("SELECT doc_id, toxic FROM labels").fetchall())
     scored = rows_of(jobs.toxicity_scores(spark, folder))
     assert all(held == (zlib.crc32(b"%d" % doc_id) % 3 == 1) for doc_id, held, *_ in scored)
-    judged = [(labels[doc_id], guess) for doc_id, held, _, guess in scored if held and doc_id in labels]
+    judged = [(labels[n], guess) for n, held, _, guess in scored if held and n in labels]
     assert np.mean([label for label, guess in judged if guess]) >= 0.9
     assert np.mean([guess for label, guess in judged if label]) >= 0.6
 

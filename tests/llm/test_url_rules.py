@@ -19,9 +19,9 @@ def pages(spark, urls):
 
 
 def test_the_longest_fitting_rule_decides(spark):
-    long_host, long_path = "a." * 5000 + "net", "/fr" + "/x" * 5000
+    www, long_host, long_path = "www.example.com", "a." * 5000 + "net", "/fr" + "/x" * 5000
     expected = [
-        ("https://WWW.Example.com/en/1?q=/", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
+        ("https://WWW.Example.com/en/1?q=/", www, "/en/1", f"{www}/en/", "allow"),
         ("http://m.example.com/en/#top", "m.example.com", "/en/", "example.com/en/", "block"),
         ("http://m.example.com/en/#top", "m.example.com", "/en/", "example.com/en/", "block"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
