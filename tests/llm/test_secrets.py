@@ -13,10 +13,11 @@ ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-
 
 def pattern_spans(text: str | None) -> list[tuple]:
     text = text or ""
-    found = [("assign", m) for m in re.finditer(ASSIGN, text, re.I | re.A) if len(m[2]) >= 6]
-    found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
-    found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
-    return sorted([(kind, *match.span()) for kind, match in found], key=lambda span: span[1])
+    assigned = re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)
+    found = [("assign", *m.span(2)) for m in assigned if len(m[2]) >= 6]
+    found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+    return sorted(found, key=lambda span: span[1])
 
 
 def scanned(spark, texts) -> list:
