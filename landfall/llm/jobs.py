@@ -8,7 +8,7 @@ from landfall.llm import (
     mixing,
     neighbours,
     quality,
-    secrets,
+    secret_scan,
     simhash,
     substrings,
     tokens,
@@ -118,12 +118,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}")
 
-    return secrets.scan_secrets(_documents(spark, data_dir)).select(
+    return secret_scan.scan_secrets(_documents(spark, data_dir)).select(
         "doc_id",
-        *map(count, secrets.PATTERNS),
-        F.sha2(secrets.span_list(of_kinds(*secrets.PATTERNS)), 256).alias("base_sha256"),
-        secrets.span_list(F.col("secrets")).alias("spans"),
-        count(secrets.LITERAL),
+        *map(count, secret_scan.PATTERNS),
+        F.sha2(secret_scan.span_list(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("secrets")).alias("spans"),
+        count(secret_scan.LITERAL),
     )
 
 

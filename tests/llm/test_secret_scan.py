@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from landfall.llm import jobs, secrets
+from landfall.llm import jobs, secret_scan
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, connect
 
@@ -22,7 +22,7 @@ def pattern_spans(text: str | None) -> list[tuple]:
 
 def scanned(spark, texts) -> list:
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
-    return secrets.scan_secrets(docs).collect()
+    return secret_scan.scan_secrets(docs).collect()
 
 
 def test_pattern_spans_equal_a_plain_search(spark):
@@ -32,7 +32,7 @@ def test_pattern_spans_equal_a_plain_search(spark):
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=60)) for _ in range(400))]
     rows = scanned(spark, texts * 2)
     assert len(rows) == 2 * len(texts)
-    assert {found.kind for row in rows for found in row.secrets} == set(secrets.KINDS)
+    assert {found.kind for row in rows for found in row.secrets} == set(secret_scan.KINDS)
     for row in rows:
         assert [f[:3] for f in row.secrets if f.kind != "literal"] == pattern_spans(row.text)
 
@@ -79,10 +79,10 @@ def test_redaction_replaces_only_the_values(spark):
         None: None,
     }
     docs = with_clashing_columns(documents(spark, list(enumerate(texts))))
-    redacted = secrets.redact_secrets(docs, length="n_chars")
+    redacted = secret_scan.redact_secrets(docs, length="n_chars")
     assert redacted.dtypes == docs.dtypes
     assert_rows(redacted.select("text", "n_chars"), [(t, t and len(t)) for t in texts.values()])
-    assert not any(row.secrets for row in secrets.scan_secrets(redacted).collect())
+    assert not any(row.secrets for row in secret_scan.scan_secrets(redacted).collect())
 
 
 def test_an_empty_table_has_no_findings(spark):
