@@ -6,7 +6,7 @@ Every stage is stored as Parquet in the shared folder, and the next one reads it
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import mixing, quality, secrets, simhash, tokens
+from landfall.llm import mixing, quality, secret_scan, simhash, tokens
 from landfall.llm.jobs import SOURCE_WEIGHTS, TOKENIZER
 from landfall.llm.tables import store
 from landfall.operators.reshape import spread_if_narrow
@@ -34,7 +34,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and empty texts stay as they are, long ones are scanned whole, and repeated rows all stay.
     """
-    return secrets.redact_secrets(docs, length="n_chars")
+    return secret_scan.redact_secrets(docs, length="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
