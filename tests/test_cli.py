@@ -9,7 +9,7 @@ import pytest
 from landfall.cli import main
 from landfall.domain.schemas import SCHEMAS
 from landfall.workspace import unique_name
-from tests.raw_files import write_raw_files
+from tests.raw_files import RAW_FILES, write_raw_files
 from tests.support import to_arrow
 
 
@@ -45,13 +45,24 @@ def test_commands_build_on_each_others_output(run, tmp_path):
 
     query = "SELECT sum(cicid) AS ids FROM IDENTIFIER(:warehouse || '.f_immigration_data')"
     assert "|72.0|" in run("sql", query)
-    assert run("superseded").count("f_immigration_data") == 2
+    unused = run("superseded")
+    assert [unused.count(name) for name in ("f_immigration_data", "_swaps", "_replaced")] == [1] * 3
     run("compact")
     assert "|72.0|" in run("sql", query, "--into", "id_total")
     with pytest.raises(SystemExit, match="same number of rows"):
         run("reconcile")
 
 
+def test_the_state_of_an_appending_stream_can_be_queried(run, tmp_path):
+    landing = tmp_path / "landing" / "city_temperatures"
+    landing.mkdir(parents=True)
+    for value in (1.0, 4.0):
+        reading = {"country": "United States", "averagetemperature": value}
+        pq.write_table(to_arrow([reading], SCHEMAS[landing.name]), landing / f"{value}.parquet")
+        run("stream", "weather", "--landing", str(landing.parent))
+    assert " 2.5|" in run("sql", "SELECT avg_temperature FROM current_weather")
+
+
 def test_deliveries_are_added_once(run, tmp_path):
     deliveries = {
         "add-arrivals": ("arrivals", {"arrdate": 0.0}, "1960-01-01|    1|"),
@@ -67,7 +78,10 @@ def test_deliveries_are_added_once(run, tmp_path):
 
 def test_raw_files_are_captured_for_the_delivery_jobs(run, tmp_path, capsys):
     data_dir = str(tmp_path / "data")
+    (tmp_path / "raw" / "arrivals-1.csv").write_text(RAW_FILES["immigration_data_sample.csv"])
     assert "input/usport.csv" in run("capture", "--data", data_dir)
+    assert "1959-12-31" in run("load-landed", "--data", data_dir)
+    assert "|    1|" in run("compact", "--table", "f_immigration_landed")
     main(["run", "infer_file_schemas", "--data", data_dir])
     assert "Median Age" in capsys.readouterr().out
     with pytest.raises(SystemExit):

@@ -1,5 +1,6 @@
 """Streams across restarts, replayed batches, crashes and late rows."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -170,6 +171,15 @@ def test_departures_match_whichever_side_comes_first(feed, request, plans):
     assert_rows(kept, [(1, None), (2, None), *((2, n) for n in range(4)), (1, 7), (3, 10)])
 
 
+def test_the_reports_of_a_hot_record_are_matched_by_many_tasks(spark, as_if_huge):
+    events = spark.range(4001, numPartitions=8).selectExpr(
+        "7L AS cicid", "DATE '2016-01-01' AS day", "nullif(id, 0) AS update_id", "1D AS depdate"
+    )
+    matches = corrections._pairs(events, events, max_lag_days=180, small=False)
+    per_task = Counter(rows_of(matches.selectExpr("spark_partition_id()")))
+    assert per_task.total() == 4000 and len(per_task) > 3
+
+
 def test_a_reading_for_a_past_year_changes_its_mean(feed, spark):
     def reading(day, value, country="United States"):
         return {"dt": day, "averagetemperature": value, "country": country}
