@@ -14,13 +14,16 @@ LAST_ID = 2**63 - 1
 # Spark otherwise keeps a finished query's shuffle files until the next garbage collection.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Parquet otherwise buffers a hundred rows before it looks at their size, and ours can be megabytes.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1"}
+
 
 def store(rows: DataFrame) -> tuple[DataFrame, int]:
     """Write a scratch table to the shared folder, and free the shuffle space that making it took.
 
     Returns the table and its row count.
     """
-    with session_settings(rows.sparkSession, RELEASE_SHUFFLES):
+    with session_settings(rows.sparkSession, RELEASE_SHUFFLES | LARGE_ROWS):
         return materialize(rows)
 
 
