@@ -92,7 +92,9 @@ def apply_corrections(warehouse: Database, updates: DataFrame) -> DataFrame:
         swap.retire(f"{location}/{name}" for name in old_names)
         swap.add_files(f"{swap.drafts}/{table}", location)
     swap.commit()
-    return [warehouse.refresh(table) for table in retired][0]
+    for table in retired:
+        warehouse.refresh(table)
+    return warehouse.table(FACT.name)
 
 
 def correction_rows(fact: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:

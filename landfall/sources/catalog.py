@@ -181,7 +181,7 @@ class Database:
             raise ValueError(f"The rows don't have the columns of {self.name}.{table}")
         receipt_dir = f"{self.folder}/{table}/_appends/{token}"
         is_new = append_once(rows.to(schema), self.location(table), receipt_dir, prepare)
-        self.spark.catalog.refreshTable(self._qualified(table))
+        self.refresh(table)
         return is_new
 
     def find_partitions(self, table: str) -> None:

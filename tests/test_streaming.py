@@ -17,7 +17,7 @@ from landfall.streaming import arrivals, corrections, sinks, weather
 from landfall.streaming.runtime import STATE_SETTINGS, StreamSettings, file_stream
 from tests.awkward_tables import NAN
 from tests.raw_files import ARRIVALS_HEADER
-from tests.support import PLANTED_FAILURE, assert_rows, data_files, new_database, to_arrow
+from tests.support import PLANTED_FAILURE, assert_rows, data_files, new_database, rows_of, to_arrow
 
 
 class Feed:
