@@ -12,8 +12,9 @@ words as the anchor. Hashes only choose where to look: what goes is decided on t
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,9 @@ STREAM_SHARDS = 4
 # Reference text moves to shards in stretches of this many words, so a long document is spread too.
 STRETCH_WORDS = 4096
 
-# Where a passage starts. Rows are in the order of ``doc``, and ``tie`` orders those of one id.
-PLACE = ["doc", "tie", "start"]
+# Documents are in the order of ``doc``, and ``tie`` orders those of one id.
+DOCUMENT = ["doc", "tie"]
+PLACE = [*DOCUMENT, "start"]
 PASSAGE = "doc bigint, tie bigint, start bigint, words bigint, text binary"
 
 
@@ -67,7 +69,8 @@ def remove_repeats(
     whole = docs.select(*keys.values(), F.lit(0).cast("bigint"), content.cast("binary"))
     whole = whole.toDF(*PLACE, "text")
     matches = _matches(whole.distinct() if has_ties else whole, min_words, shard_words)
-    spans = matches.groupBy(*keys).agg(F.collect_list(F.array("start", "words")).alias("removed_spans"))
+    listed = F.collect_list(F.array("start", "words"))
+    spans = matches.groupBy(*keys).agg(listed.alias("removed_spans"))
     result = (
         "kept_text string, n_words bigint, n_removed bigint, "
         "removed_spans array<struct<start: bigint, end: bigint>>"
@@ -77,39 +80,43 @@ def remove_repeats(
 
 
 def _matches(passages: DataFrame, min_words: int, shard_words: int) -> DataFrame:
-    """Passages that together hold exactly the windows that also start earlier.
+    """Given whole documents, passages that hold exactly the windows that also start earlier.
 
     After the second round only windows whose hashes collided are left, and the seed changes.
     """
-    found = []
+    found, passage = [], F.struct("start", "text")
+    documents = passages.select(*DOCUMENT, F.array(passage).alias("passages"))
     while not found or not passages.isEmpty():
         anchor_words = min_words if found else math.ceil(min_words / 2)
         routes = _routes(passages, min_words, anchor_words, seed=len(found))
         cut_out = partial(_cut_out, min_words=min_words)
         schema = f"{PASSAGE}, stretch bigint, is_reference boolean"
-        routed, _ = store(passages.join(routes, PLACE).mapInArrow(cut_out, schema))
+        routed, _ = store(documents.join(routes, DOCUMENT).mapInArrow(cut_out, schema))
         judged, _ = store(_stream_through_shards(routed, min_words, shard_words))
         found.append(judged.where("is_repeat"))
         passages = judged.where("NOT is_repeat").select(*PLACE, "text")
+        in_order = F.sort_array(F.collect_list(passage))
+        documents = passages.groupBy(*DOCUMENT).agg(in_order.alias("passages"))
     return union_all(found)
 
 
 def _routes(passages: DataFrame, min_words: int, anchor_words: int, seed: int) -> DataFrame:
-    """Per passage, its runs of windows whose anchor occurs again, and where that first occurs."""
+    """Per document, its runs of windows whose anchor occurs again, and where that first occurs."""
     find = partial(_anchors, min_words=min_words, anchor_words=anchor_words, seed=seed)
-    schema = "anchor bigint, doc bigint, tie bigint, start bigint, offset int, windows int"
+    schema = "anchor bigint, doc bigint, tie bigint, start bigint, windows int"
     anchors, _ = store(passages.mapInArrow(find, schema))
-    place = F.struct("doc", "tie", (F.col("start") + F.col("offset")).alias("position"))
+    place = F.struct(*PLACE)
     firsts = (
         anchors.groupBy("anchor")
         .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
         .where("occurrences > 1")
         .select("anchor", "first")
     )
-    stretch = F.xxhash64("first.doc", "first.tie", F.floor(F.col("first.position") / STRETCH_WORDS))
-    route = F.array("offset", "windows", stretch, (place == F.col("first")).cast("int"))
+    stretch = F.xxhash64("first.doc", "first.tie", F.floor(F.col("first.start") / STRETCH_WORDS))
+    route = F.array("start", "windows", stretch, (place == F.col("first")).cast("int"))
     routed = join_lookup(anchors, firsts, ["anchor"], "inner", small=False)
-    return store(routed.groupBy(*PLACE).agg(F.sort_array(F.collect_list(route)).alias("routes")))[0]
+    routes = F.sort_array(F.collect_list(route)).alias("routes")
+    return store(routed.groupBy(*DOCUMENT).agg(routes))[0]
 
 
 def _stream_through_shards(routed: DataFrame, min_words: int, shard_words: int) -> DataFrame:
@@ -132,8 +139,9 @@ def _stream_through_shards(routed: DataFrame, min_words: int, shard_words: int)
     stream_count = F.ceil(F.sum("words") / (STREAM_SHARDS * shard_words))
     loads = later.groupBy("shard").agg(stream_count.alias("streams"))
     stream = F.pmod(F.xxhash64(*PLACE), "streams")
+    dealt = join_lookup(later, loads, ["shard"], "inner").withColumn("stream", stream)
     streams = (
-        spread(join_lookup(later, loads, ["shard"]).withColumn("stream", stream), "shard", "stream")
+        spread(dealt, "shard", "stream")
         .groupBy("shard", "stream")
         .agg(F.collect_list(F.struct(*PLACE, "text")).alias("passages"))
     )
@@ -143,7 +151,8 @@ def _stream_through_shards(routed: DataFrame, min_words: int, shard_words: int)
         numbers = F.explode(F.sequence(F.lit(0), F.col("streams") - 1))
         copies = automata.join(loads, "shard").withColumn("stream", numbers)
         paired = streams.join(copies, ["shard", "stream"])
-    return paired.mapInArrow(partial(_judge, min_words=min_words), f"{PASSAGE}, is_repeat boolean")
+    judge, schema = partial(_judge, min_words=min_words), f"{PASSAGE}, is_repeat boolean"
+    return paired.drop("shard", "stream", "streams").mapInArrow(judge, schema)
 
 
 def _anchors(
@@ -162,11 +171,12 @@ def _anchors(
         runs = run_offsets(starts + shifts[starts])
         firsts = starts[runs[:-1]]
         owners = words.owners[firsts]
+        origins = offsets_of(words.lengths)[:-1] - passages["start"].to_numpy()
         yield pa.record_batch(
             {
                 "anchor": least[firsts].view(np.int64),
-                **{name: passages[name].take(owners) for name in PLACE},
-                "offset": (firsts - offsets_of(words.lengths)[owners]).astype(np.int32),
+                **{name: passages[name].take(owners) for name in DOCUMENT},
+                "start": firsts - origins[owners],
                 "windows": np.diff(runs).astype(np.int32),
             }
         )
@@ -174,16 +184,20 @@ def _anchors(
 
 def _cut_out(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """The words of the routed windows, as one passage wherever neighbours go the same way."""
-    for passages in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        found = []
-        for (doc, tie, start, text), routes in zip(_tuples(passages), passages["routes"]):
-            words = text.split()
-            offsets, windows, *ways = routes.values.flatten().to_numpy().reshape(-1, 4).T
-            runs = run_offsets(offsets - offsets_of(windows)[:-1], *ways)
+    for documents in batches:
+        keys, found = zip(*[documents[name].to_pylist() for name in DOCUMENT]), []
+        for key, passages, routes in zip(keys, documents["passages"], documents["routes"]):
+            origins = passages.values.field("start").to_numpy()
+            words = [text.split() for text in utf8(passages.values.field("text"))]
+            starts, windows, *ways = routes.values.flatten().to_numpy().reshape(-1, 4).T
+            holders = origins.searchsorted(starts, side="right") - 1
+            offsets = starts - origins[holders]
+            ends = offsets + windows + min_words - 1
+            runs = run_offsets(holders, starts - offsets_of(windows)[:-1], *ways)
             for first, last in zip(runs[:-1], runs[1:] - 1):
-                chosen = words[offsets[first] : offsets[last] + windows[last] + min_words - 1]
+                chosen = words[holders[first]][offsets[first] : ends[last]]
                 stretch, is_reference = (way[first] for way in ways)
-                passage = doc, tie, start + offsets[first], len(chosen), b" ".join(chosen)
+                passage = *key, starts[first], len(chosen), b" ".join(chosen)
                 found.append((*passage, stretch, bool(is_reference)))
         yield _passage_batch(found, "stretch", "is_reference")
 
@@ -193,7 +207,7 @@ def _shard_automaton(passages: pa.Table) -> pa.Table:
 
 
 def _judge(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Split each passage into maximal runs of windows that its shard has earlier, or has not."""
+    """Each passage's maximal spans that its shard has earlier, and those of its other windows."""
     for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
         matcher, found = Matcher(batch, row), []
         passages = pa.RecordBatch.from_struct_array(batch["passages"][row].values)
@@ -201,14 +215,26 @@ def _judge(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Rec
             words = text.split()
             statistics = matcher.matching_statistics(doc, tie, start, words)
             repeats = statistics[min_words - 1 :] >= min_words
-            runs = run_offsets(repeats).tolist()
-            for first, end in zip(runs, runs[1:]):
-                chosen, is_repeat = words[first : end + min_words - 1], bool(repeats[first])
-                unmatched = b"" if is_repeat else b" ".join(chosen)
-                found.append((doc, tie, start + first, len(chosen), unmatched, is_repeat))
+            runs = list(pairwise(run_offsets(repeats).tolist()))
+            for is_repeat in (True, False):
+                covered = [(a, b + min_words - 1) for a, b in runs if repeats[a] == is_repeat]
+                for first, end in _merged(covered):
+                    unmatched = b"" if is_repeat else b" ".join(words[first:end])
+                    found.append((doc, tie, start + first, end - first, unmatched, is_repeat))
         yield _passage_batch(found, "is_repeat")
 
 
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, with those that overlap or touch as one."""
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
+    return merged
+
+
 def _tuples(passages: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int, int, bytes]]:
     return zip(*[passages[name].to_pylist() for name in PLACE], utf8(passages["text"]))
 
@@ -221,18 +247,14 @@ def _cut_spans(texts: pa.Array, matches: pa.Array) -> pa.StructArray:
     """Merge each text's matches, given as start and length, into maximal spans and remove those."""
     results = []
     for text, own in zip(utf8(texts), matches.to_pylist()):
-        spans = []
-        for start, length in sorted(own or []):
-            if spans and start <= spans[-1][1]:
-                spans[-1] = spans[-1][0], max(spans[-1][1], start + length)
-            else:
-                spans.append((start, start + length))
+        spans = _merged((start, start + length) for start, length in own or [])
         data = np.frombuffer(b" " + text, np.uint8)
         is_blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
         word_starts = np.append(np.flatnonzero(is_blank[:-1] & ~is_blank[1:]), len(text))
         edges = [0, *(word_starts[word] for span in spans for word in span), len(text)]
         kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        results.append((kept, len(word_starts) - 1, sum(end - start for start, end in spans), spans))
+        removed = sum(end - start for start, end in spans)
+        results.append((kept, len(word_starts) - 1, removed, spans))
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})
     types = {"kept_text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()}
     return pa.array(results, pa.struct(types | {"removed_spans": pa.list_(span)}))

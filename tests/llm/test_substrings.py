@@ -38,16 +38,20 @@ def test_matching_statistics_count_only_earlier_text(first, second, other, doc):
     shard = {1: first, 3: second}
     built = build_automaton((key, 0, 0, " ".join(text).encode()) for key, text in shard.items())
     text = shard.get(doc, other)
-    found = Matcher(pa.record_batch(built), 0).matching_statistics(doc, 0, 0, [*map(str.encode, text)])
+    words = [letter.encode() for letter in text]
+    found = Matcher(pa.record_batch(built), 0).matching_statistics(doc, 0, 0, words)
+    before = [shard[key] for key in shard if key < doc]
     for end in range(1, len(text) + 1):
-        earlier = "|".join(shard[key][: end - 1 if key == doc else None] for key in shard if key <= doc)
+        earlier = "|".join([*before, shard.get(doc, "")[: end - 1]])
         assert found[end - 1] == max(n for n in range(end + 1) if text[end - n : end] in earlier)
 
 
 def test_odd_texts_and_passages_at_the_threshold(spark):
     words = prose(1, 9000).split()
-    passages = [" ".join(words[start : start + count]) for start, count in [(9, 19), (50, 20), (4080, 70)]]
-    texts = [*ODD_TEXTS, " ".join(words), *(f"{prose(n, 9)}\n{p}\tend" for n, p in enumerate(passages))]
+    texts = [*ODD_TEXTS, " ".join(words)]
+    for start, count in [(9, 19), (50, 20), (4080, 70)]:
+        texts.append(f"{prose(start, 9)}\n{' '.join(words[start : start + count])}\tend")
+    texts += [f"{prose(seed, 5)} {'tick tock ' * seed}{prose(seed, 3)}" for seed in range(8, 20)]
     assert_like_plain_search(spark, [*texts, "\n".join(words), *ODD_TEXTS], 20, shard_words=2000)
 
 
