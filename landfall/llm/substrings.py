@@ -27,7 +27,7 @@ from landfall.llm.arrays import offsets_of, run_offsets, window_hashes
 from landfall.llm.suffix_automaton import Matcher, build_automaton
 from landfall.llm.tables import attach, id_or_last, store, with_fields
 from landfall.llm.texts import map_texts, slices, split_words, text_of, utf8
-from landfall.operators.joins import broadcast_limit, join_lookup
+from landfall.operators.joins import broadcast_limit, fits_broadcast, join_lookup
 from landfall.operators.reshape import spread, union_all
 
 MIN_WORDS = 20
@@ -129,17 +129,19 @@ def _stream_through_shards(routed: DataFrame, min_words: int, shard_words: int)
     sizes = references.agg(F.sum(F.col("words") + 2), F.sum(F.length("text"))).first()
     symbols, text_bytes = (size or 0 for size in sizes)
     shard = F.pmod("stretch", F.lit(symbols // shard_words + 1)).alias("shard")
+    later = routed.where("NOT is_reference").select(shard, *PLACE, "words", "text")
+    stream_count = F.ceil(F.sum("words") / (STREAM_SHARDS * shard_words))
+    loads, shards = store(later.groupBy("shard").agg(stream_count.alias("streams")))
+
+    def with_load(passages: DataFrame) -> DataFrame:
+        return join_lookup(passages, loads, ["shard"], "inner", small=fits_broadcast(loads, shards))
+
     automata = (
-        spread(references.select(shard, *PLACE, "text"), "shard")
+        spread(with_load(references.select(shard, *PLACE, "text")), "shard")
         .groupBy("shard")
-        .applyInArrow(_shard_automaton, f"shard bigint, {suffix_automaton.SCHEMA}")
+        .applyInArrow(_shard_automaton, f"shard bigint, streams bigint, {suffix_automaton.SCHEMA}")
     )
-
-    later = routed.where("NOT is_reference").select(shard, *PLACE, "words", "text")
-    stream_count = F.ceil(F.sum("words") / (STREAM_SHARDS * shard_words))
-    loads = later.groupBy("shard").agg(stream_count.alias("streams"))
-    stream = F.pmod(F.xxhash64(*PLACE), "streams")
-    dealt = join_lookup(later, loads, ["shard"], "inner").withColumn("stream", stream)
+    dealt = with_load(later).withColumn("stream", F.pmod(F.xxhash64(*PLACE), "streams"))
     streams = (
         spread(dealt, "shard", "stream")
         .groupBy("shard", "stream")
@@ -149,8 +151,7 @@ def _stream_through_shards(routed: DataFrame, min_words: int, shard_words: int)
         paired = streams.join(F.broadcast(automata), "shard")
     else:
         numbers = F.explode(F.sequence(F.lit(0), F.col("streams") - 1))
-        copies = automata.join(loads, "shard").withColumn("stream", numbers)
-        paired = streams.join(copies, ["shard", "stream"])
+        paired = streams.join(automata.withColumn("stream", numbers), ["shard", "stream"])
     judge, schema = partial(_judge, min_words=min_words), f"{PASSAGE}, is_repeat boolean"
     return paired.drop("shard", "stream", "streams").mapInArrow(judge, schema)
 
@@ -203,7 +204,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.R
 
 
 def _shard_automaton(passages: pa.Table) -> pa.Table:
-    return pa.table({"shard": passages["shard"][:1], **build_automaton(_tuples(passages))})
+    shard = {name: passages[name][:1] for name in ("shard", "streams")}
+    return pa.table(shard | build_automaton(_tuples(passages)))
 
 
 def _judge(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
