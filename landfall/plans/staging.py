@@ -4,7 +4,6 @@ import logging
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -58,6 +57,8 @@ DEMOGRAPHICS_RENAMES = {
     "State Code": "StateCode",
 }
 
+LISTING_PAGE = 10_000
+
 
 def yearly_temperatures(readings: DataFrame) -> DataFrame:
     """One mean per year and site. Readings without a real date are kept, under a null year."""
@@ -145,18 +146,23 @@ class RawFile:
 def find_raw_files(spark: SparkSession, raw_dir: str, only: str | None = None) -> Iterator[RawFile]:
     """The CSV files under a folder, largest first. Fails if two would become the same table.
 
-    ``only`` names one file, with or without its suffix. The listing is fetched a part at a time.
+    ``only`` names one file, with or without its suffix. The listing is fetched a page at a time.
     """
     found = csv_inputs(list_folder(spark, raw_dir), prefix="")
     if only is not None:
         found = found.where(F.lit(only).isin(F.col("stem"), F.col("object_name")))
-    size = F.when(~F.col("collides"), F.col("size_bytes"))
-    rows = found.orderBy(F.desc("collides"), size.desc(), "object_name").toLocalIterator()
-    for row in rows:
-        if row.collides:
-            shown = [each.object_name for each in [row, *islice(rows, 19)] if each.collides]
-            raise ValueError(f"Some files would overwrite each other, such as {', '.join(shown)}")
-        yield RawFile(f"{raw_dir}/{row.object_name}", row.stem, row.table_name, row.fingerprint)
+    is_sound = ~F.col("collides")
+    order = F.struct(is_sound, F.when(is_sound, -F.col("size_bytes")), "object_name")
+    remaining = found
+    while page := remaining.orderBy(order).take(LISTING_PAGE):
+        if clashes := [row.object_name for row in page if row.collides]:
+            raise ValueError(f"These files would overwrite each other: {', '.join(clashes)}")
+        for row in page:
+            yield RawFile(f"{raw_dir}/{row.object_name}", row.stem, row.table_name, row.fingerprint)
+        if len(page) < LISTING_PAGE:
+            return
+        last = F.lit(True), F.lit(-row.size_bytes).cast("bigint"), F.lit(row.object_name)
+        remaining = found.where(order > F.struct(*last))
 
 
 def convert_csv(
