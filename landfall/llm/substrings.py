@@ -7,7 +7,7 @@ every maximal match of at least the threshold goes.
 Streaming all text through all shards would be quadratic, so anchors route it. A window's anchor is
 the least hash among its shorter runs of words (Schleimer, Wilkerson and Aiken, SIGMOD 2003). Equal
 windows have equal anchors, so a window is sent only to the shard in which its anchor first occurs.
-The few that find no match there can still repeat one another, and go round again with all their
+The few that find no match there can still repeat one another, and get a second pass with all their
 words as the anchor. Hashes only choose where to look: what goes is decided on the words themselves.
 """
 
@@ -82,7 +82,7 @@ def remove_repeats(
 def _matches(passages: DataFrame, min_words: int, shard_words: int) -> DataFrame:
     """Given whole documents, passages that hold exactly the windows that also start earlier.
 
-    After the second round only windows whose hashes collided are left, and the seed changes.
+    After the second pass only windows whose hashes collided are left, and the seed changes.
     """
     found, passage = [], F.struct("start", "text")
     documents = passages.select(*DOCUMENT, F.array(passage).alias("passages"))
