@@ -9,7 +9,6 @@ hash range crosses the network as one row of arrays, which takes less than half
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -50,17 +49,18 @@ def backoff_scores(
     order: int = ORDER,
     backoff: float = BACKOFF,
     block_bytes: int = BLOCK_BYTES,
+    grams_per_task: int = GRAMS_PER_TASK,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, ``log10_score``, ``order_counts`` and ``perplexity``.
 
     The counts are those of all n-grams of ``reference``, unpruned. Without one they are those of
-    all other rows of ``docs``: a document's own words never vouch for it. A word scores the relative
-    frequency of the longest n-gram ending in it that was counted, times ``backoff`` for each longer
-    one in the document. An unknown word backs off once more, to one over the counted words plus one.
-    ``order_counts`` has the words scored at each order, unknown ones first. N-grams are told apart
-    by 64-bit hashes, and end with their document.
+    all other rows of ``docs``: a document's own words never vouch for it. A word scores the
+    relative frequency of the longest n-gram ending in it that was counted, times ``backoff`` for
+    each longer one in the document. An unknown word backs off once more, to one over the counted
+    words plus one. ``order_counts`` has the words scored at each order, unknown ones first. N-grams
+    are told apart by 64-bit hashes, and end with their document.
 
     Null and empty texts score 0, with a null perplexity. A text of any length is counted and scored
     whole. Repeated rows are separate documents, ids may be null or repeat, no rows give none, and
@@ -70,7 +70,7 @@ def backoff_scores(
     is_counted, counted, counted_words = reference is None, None, words
     if not is_counted:
         counted, counted_words = _blocks(reference.select(F.lit(0), text_of(text)), block_bytes)
-    tasks = max(max(words, counted_words) // GRAMS_PER_TASK, shuffle_partitions(docs.sparkSession))
+    tasks = max(max(words, counted_words) // grams_per_task, shuffle_partitions(docs.sparkSession))
     with session_settings(docs.sparkSession, JOIN_WITHIN_RANGES):
         found = [store(_look_up(blocks, counted, n, tasks))[0] for n in range(1, order + 1)]
 
@@ -170,8 +170,9 @@ def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = run_offsets(blocks, hash_ranges)
         firsts, gaps = offsets[:-1], slots - np.roll(slots, 1)
         gaps[firsts] = slots[firsts]
-        columns = [blocks[firsts], hash_ranges[firsts], lists(offsets, gaps), lists(offsets, counts)]
-        yield pa.record_batch(columns, ["block", "range", "gaps", "counts"])
+        keys = blocks[firsts], hash_ranges[firsts]
+        arrays = lists(offsets, gaps), lists(offsets, counts)
+        yield pa.record_batch([*keys, *arrays], ["block", "range", "gaps", "counts"])
 
 
 def _unpack(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, np.ndarray]:
@@ -208,9 +209,10 @@ def _counts_per_word(
     totals[slots] += elsewhere.flatten().to_numpy()
     counts[ends] = totals[kinds]
     if is_counted:
-        in_document = kinds * len(lengths) + owners_of(lengths)[ends]
-        own = pa.array(in_document).dictionary_encode().indices.to_numpy()
-        counts[ends] -= np.bincount(own)[own]
+        by_kind = np.sort(kinds << 32 | ends)
+        places = by_kind & 0xFFFFFFFF
+        own = np.diff(run_offsets(by_kind >> 32, owners_of(lengths)[places]))
+        counts[places] -= np.repeat(own, own)
     return counts
 
 
