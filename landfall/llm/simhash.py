@@ -43,8 +43,9 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     fingerprints than a ball has members: 65 for a radius of 1 or 2, and 2,081 for 3 or 4.
     """
     flips = F.col("flips")
+    # Spread by the fingerprint itself, the rows would keep the few partitions of ``distinct``.
     variants = (
-        spread(fingerprints.toDF("fingerprint").distinct(), "fingerprint")
+        spread(fingerprints.toDF("fingerprint").distinct(), F.xxhash64("fingerprint"))
         .select("fingerprint", F.explode(F.lit(_ball((radius + 1) // 2))).alias("flips"))
         .select(F.col("fingerprint").bitwiseXOR(flips).alias("variant"), flips)
     )
