@@ -123,7 +123,7 @@ def _look_up(blocks: DataFrame, counted: DataFrame | None, n: int, tasks: int) -
     table = (
         (grams if counted is None else _exploded_ngrams(counted, n, tasks))
         .groupBy("range", "gram")
-        .agg(F.sum("count").alias("total"), (F.min("block") < F.max("block")).alias("is_shared"))
+        .agg(F.sum("count").alias("total"), (F.count("block") > 1).alias("is_shared"))
     )
     elsewhere = F.col("total")
     if counted is None:
@@ -158,8 +158,8 @@ def _exploded_ngrams(blocks: DataFrame, n: int, tasks: int) -> DataFrame:
     return (
         blocks.mapInArrow(send, "block bigint, range int, gram array<bigint>, count array<int>")
         .repartition(tasks, "range")
-        .select("block", "range", F.posexplode(F.arrays_zip("gram", "count")).alias("slot", "each"))
-        .select("block", "range", "slot", "each.*")
+        .select("block", "range", "count", F.posexplode("gram").alias("slot", "gram"))
+        .withColumn("count", F.col("count")[F.col("slot")])
     )
 
 
