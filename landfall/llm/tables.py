@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.text import column
+from landfall.operators.joins import join_lookup
 from landfall.session import session_settings
 from landfall.workspace import materialize, unique_name
 
@@ -41,17 +42,26 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def attach(
-    rows: DataFrame, keys: Mapping[str, Column], lookup: DataFrame, how: str = "left"
+    rows: DataFrame,
+    keys: Mapping[str, Column],
+    lookup: DataFrame,
+    how: str = "left",
+    salted: bool = False,
 ) -> DataFrame:
     """Add the other columns of a lookup that has one row per key, in place of any of their names.
 
     ``keys`` gives each key column of the lookup as an expression over the rows. The rows' columns
-    go by their positions meanwhile, so that no name of theirs can clash. Such a lookup grows with
-    the corpus and is not marked for broadcast. Only repeated rows can make a key hot, and adaptive
-    execution splits their partition.
+    go by their positions meanwhile, so that no name of theirs can clash.
+
+    If the keys identify a document, only repeated rows can make one hot, and adaptive execution
+    splits their partition. It cannot where the lookup ends in an aggregate on the keys, so store
+    such a lookup first. Keys that different rows share should be ``salted``, which costs a pass
+    over them unless the lookup is measured to be small enough for a broadcast.
     """
     added = [name for name in lookup.columns if name not in keys]
     names = {f"_{place}": name for place, name in enumerate(rows.columns)}
     keyed = rows.select("*", *keys.values()).toDF(*names, *keys)
     kept = [F.col(place).alias(name) for place, name in names.items() if name.lower() not in added]
-    return keyed.join(lookup, list(keys), how).select(*kept, *added)
+    on = list(keys)
+    joined = join_lookup(keyed, lookup, on, how) if salted else keyed.join(lookup, on, how)
+    return joined.select(*kept, *added)

@@ -43,8 +43,9 @@ def judge_urls(
 
     A URL that is null or lacks '://' has an empty host and path. One of any length expands only as
     far as the rules reach. A rule without a host is ignored, and its null path is empty. Repeated
-    rows are each judged, repeated rules count once, and either table may be empty. Other columns
-    pass through with their nulls, unless an added column has their name.
+    rows are each judged, in many tasks if they are many. Repeated rules count once, and either
+    table may be empty. Other columns pass through with their nulls, unless an added column has
+    their name.
     """
     address = text_of(url)
     host = _lower_ascii(F.regexp_extract(address, HOST_AND_PATH, 1))
@@ -57,12 +58,12 @@ def judge_urls(
     hits = join_lookup(expressions, prefixes, ["prefix"], "semi", small=small)
     confirmed = join_lookup(hits, rules, ["prefix", "digest"], "inner")
     precedence = F.struct(F.length("rule"), F.length("rule_host"))
-    decided = (
+    decided, _ = store(
         confirmed.groupBy(F.concat("host", "path").alias("location"))
         .agg(F.max_by(F.struct("rule", "verdict"), precedence).alias("winner"))
         .select("location", "winner.*")
     )
-    judged = attach(located, {"location": F.concat("host", "path")}, decided)
+    judged = attach(located, {"location": F.concat("host", "path")}, decided, salted=True)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 

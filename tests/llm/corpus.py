@@ -53,3 +53,9 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in CLASHING_NAMES})
+
+
+def tasks_holding(rows: DataFrame, condition: str) -> int:
+    """Over how many partitions the rows that meet a condition are spread."""
+    placed = rows.select("*", F.spark_partition_id().alias("task"), F.expr(condition).alias("hit"))
+    return len({row.task for row in placed.collect() if row.hit})

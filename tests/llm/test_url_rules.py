@@ -7,7 +7,7 @@ import pytest
 from landfall.crosscheck import duckdb_sql
 from landfall.llm import jobs
 from landfall.llm.url_rules import judge_urls, rule_table
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import tasks_holding, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows, frame
 
 RULES = "verdict string, host string, path string"
@@ -62,6 +62,16 @@ def test_colliding_prefixes_and_unbroadcast_rules_change_nothing(spark, as_if_hu
     assert_rows(judge_urls(urls, listed, default="block", prefix_bytes=1), expected)
 
 
+def test_a_url_on_a_third_of_the_pages_is_judged_in_many_tasks(spark, as_if_huge):
+    url = "CASE id % 3 WHEN 0 THEN 'http://a.net/es/' WHEN 1 THEN 'http://a.com/' || id END AS url"
+    urls = spark.range(9000, numPartitions=8).selectExpr(url)
+    judged = judge_urls(urls, rule_table(spark, jobs.URL_RULES))
+    expected = [("net/es/", "block", 3000), ("com/", "allow", 3000), (None, "allow", 3000)]
+    assert_rows(judged.groupBy("rule", "verdict").count(), expected)
+    assert tasks_holding(judged, "verdict = 'block'") > 2
+    assert tasks_holding(judged, "url IS NULL") > 2
+
+
 def test_either_table_may_be_empty(spark):
     judged = judge_urls(pages(spark, ["http://a.net/es/"]), rule_table(spark, []))
     assert_rows(judged.select("rule", "verdict"), [(None, "allow")])
