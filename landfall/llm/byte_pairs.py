@@ -42,6 +42,18 @@ def spelt_bytes(spelling: str) -> np.ndarray:
     return BYTE_OF_LETTER[np.frombuffer(spelling.encode("utf-32-le"), np.uint32)]
 
 
+def _undisturbed(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """Marks pairs that have no earlier merge within ``reach`` symbols on either side.
+
+    A token that took one of a pair's symbols first would have to grow from such a merge. A run of
+    one pair is marked whole or not at all, since its start decides which of its places merge.
+    """
+    by_block = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, "edge")
+    nearby = np.minimum.reduce([by_block[:-2], by_block[1:-1], by_block[2:]])
+    is_earliest, runs = ranks == np.repeat(nearby, reach)[: len(ranks)], run_offsets(ranks)
+    return np.repeat(np.logical_and.reduceat(is_earliest, runs[:-1]), np.diff(runs))
+
+
 class Codec:
     """The tables of a byte-level BPE file of the ``tokenizers`` library."""
 
@@ -68,6 +80,7 @@ class Codec:
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self._read_merges(np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64))
 
+        self.longest_token = max(len(token.removesuffix(suffix)) for token in ids)
         self.joinable = np.zeros((256, 256), bool)
         spellings = [None] * self.size
         for token, number in (ids | self.special_ids).items():
@@ -160,16 +173,22 @@ class Codec:
         return lists(offsets_of(is_token)[offsets], symbols[is_token].astype(np.int32))
 
     def _merge(self, symbols: np.ndarray, fragments: np.ndarray) -> None:
-        """Apply in place every fragment's earliest merge, until none has one left."""
-        no_merge, places = len(self.merged_ids), np.arange(len(symbols))
+        """Apply in place every fragment's earliest merge, until none has one left.
+
+        That alone would cost a long fragment one pass per distinct merge in it. So the fragments
+        that outlast any single token also take the merges that no earlier one can disturb.
+        """
+        no_merge, places, passes = len(self.merged_ids), np.arange(len(symbols)), 0
         while len(places):
             current, offsets = symbols[places], run_offsets(fragments[places])
             ranks = self.ranks.get_indexer(current * self.size + np.roll(current, -1))
             ranks[ranks < 0] = no_merge
             ranks[offsets[1:] - 1] = no_merge
             earliest = np.repeat(np.minimum.reduceat(ranks, offsets[:-1]), np.diff(offsets))
-            goes_on = earliest < no_merge
-            found = np.flatnonzero(goes_on & (ranks == earliest))
+            goes_on, is_due, passes = earliest < no_merge, ranks == earliest, passes + 1
+            if passes > self.longest_token:
+                is_due |= _undisturbed(ranks, self.longest_token)
+            found = np.flatnonzero(is_due & (ranks < no_merge))
             # Where a pair overlaps itself, as in 'aaa', every other place merges, from the left.
             overlaps = np.diff(run_offsets(found - np.arange(len(found))))
             found = found[ranges(0, overlaps) % 2 == 0]

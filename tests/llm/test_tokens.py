@@ -2,8 +2,10 @@
 
 import hashlib
 import json
+import random
 import struct
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -43,6 +45,26 @@ def test_bytes_that_no_token_joins_are_a_forced_boundary(codecs):
     assert codec.joinable[ord("t"), ord("h")] and not codec.joinable[ord("q"), "é".encode()[0]]
 
 
+def test_long_words_without_a_forced_boundary_encode_as_in_the_library(codecs):
+    codec, library = codecs
+    chance, texts = random.Random(0), []
+    for letters in ("etaoinshrdlu", "ab", "aeo", "lo", "-=*.", "!?", "-"):
+        for runs in ([1], [1, 2, 3], [1, 1, 1, 2, 5, 150, 701]):
+            parts = (chance.choice(letters) * chance.choice(runs) for _ in range(6000))
+            texts.append("".join(parts)[:6000])
+    expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_a_long_word_takes_fewer_passes_than_it_has_distinct_tokens(codecs, monkeypatch):
+    codec, library = codecs
+    text = "".join(random.Random(0).choices("etaoinshrdlucmfp", k=100_000))
+    monkeypatch.setattr(codec, "ranks", Mock(wraps=codec.ranks))
+    (ids,) = codec.encode(pa.array([text])).to_pylist()
+    assert ids == library.encode(text, add_special_tokens=False).ids
+    assert codec.ranks.get_indexer.call_count < len(set(ids)) / 2
+
+
 def test_odd_rows_survive_a_round_trip(spark):
     path = tokens.tokenizer_path(BYTE_LEVEL)
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 3000).replace(" ", "")]
