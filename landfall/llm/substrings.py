@@ -70,7 +70,7 @@ def remove_repeats(
     whole = whole.toDF(*PLACE, "text")
     matches = _matches(whole.distinct() if has_ties else whole, min_words, shard_words)
     listed = F.collect_list(F.array("start", "words"))
-    spans = matches.groupBy(*keys).agg(listed.alias("removed_spans"))
+    spans, _ = store(matches.groupBy(*keys).agg(listed.alias("removed_spans")))
     result = (
         "kept_text string, n_words bigint, n_removed bigint, "
         "removed_spans array<struct<start: bigint, end: bigint>>"

@@ -11,7 +11,15 @@ from landfall.crosscheck import duckdb_sql
 from landfall.llm import jobs, substrings
 from landfall.llm.arrays import window_hashes
 from landfall.llm.suffix_automaton import Matcher, build_automaton
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
+from landfall.session import session_settings
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    tasks_holding,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_matches_sql, assert_rows
 
 LETTERS = st.text("abc", min_size=1, max_size=25)
@@ -89,3 +97,15 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_job_matches_its_sql(spark, sample_dir):
     job = jobs.repeated_passages
     assert_matches_sql(job(spark, sample_dir), duckdb_sql(job), sample_dir)
+
+
+def test_a_much_repeated_row_is_cut_in_many_tasks(spark, as_if_huge):
+    tiny_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100b",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100b",
+    }
+    rows = spark.range(4000, numPartitions=8)
+    docs = rows.selectExpr("least(id, 1) AS doc_id", f"'{prose(1, 30)}' AS text")
+    with session_settings(spark, tiny_partitions):
+        cut = substrings.remove_repeats(docs)
+        assert tasks_holding(cut, "doc_id = 1 AND n_removed = 30") > 2
