@@ -14,7 +14,7 @@ ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-
 def pattern_spans(text: str | None) -> list[tuple]:
     text = text or ""
     assigned = re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)
-    found = [("assign", *m.span(2)) for m in assigned if len(m[2]) >= 6]
+    found = [("assign", *m.span()) for m in assigned if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -85,6 +85,17 @@ def test_redaction_replaces_only_the_values(spark):
     assert not any(row.secrets for row in secret_scan.scan_secrets(redacted).collect())
 
 
+def test_an_assignment_is_reported_from_its_name_and_redacted_from_its_value(spark, tmp_path):
+    text = f"😀 Token = '{'0f' * 12}' secret=short"
+    docs = documents(spark, [(1, text)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    base = "assign:2:35,hex:11:35"
+    digest = hashlib.sha256(base.encode()).hexdigest()
+    expected = (1, 1, 0, 1, digest, f"{base},literal:11:35", 1)
+    assert_rows(jobs.secret_spans(spark, str(tmp_path)), [expected])
+    assert secret_scan.redact_secrets(docs).first().text == "😀 Token = '[SECRET]' secret=short"
+
+
 def test_an_empty_table_has_no_findings(spark):
     assert scanned(spark, []) == []
 
