@@ -240,7 +240,7 @@ def _add_upkeep_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help=f"the folder above {', '.join(FEEDS)}")
     stream.add_argument("--interval", help="like '5 minutes'; without it, catch up and stop")
-    stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--files-per-batch", type=int, help="by default, bounded by their bytes")
     stream.add_argument("--format", choices=LANDING_FORMATS, default="parquet")
 
     landed = command("load-landed", _load_landed, "load the arrival files that the ledger lacks")

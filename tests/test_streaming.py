@@ -13,7 +13,7 @@ from landfall.domain.schemas import SCHEMAS
 from landfall.plans.warehouse import FACT, TIME
 from landfall.session import session_settings
 from landfall.sources.catalog import Database
-from landfall.streaming import arrivals, corrections, sinks, weather
+from landfall.streaming import arrivals, corrections, runtime, sinks, weather
 from landfall.streaming.runtime import STATE_SETTINGS, StreamSettings, file_stream
 from tests.awkward_tables import NAN
 from tests.raw_files import ARRIVALS_HEADER
@@ -93,6 +93,23 @@ def test_a_copy_is_dropped_after_a_replay_and_a_restart(feed):
     assert_rows(found.select("cicid", "i94bir"), [(1, NAN), (1, 0.0), (None, None), (2, None)])
 
 
+def test_a_backlog_is_deduplicated_in_batches_of_bounded_bytes(spark, feed, tmp_path, monkeypatch):
+    landing, schema = tmp_path / "arrivals", SCHEMAS["arrivals"]
+    landing.mkdir()
+    for n in range(6):
+        pq.write_table(to_arrow([{"cicid": n}, {"cicid": n + 1}], schema), landing / f"{n}.parquet")
+    largest = max(file.stat().st_size for file in landing.iterdir())
+    monkeypatch.setattr(runtime, "BATCH_BYTES_PER_TASK", largest)
+    warehouse, settings = feed.warehouse(), StreamSettings(str(tmp_path / "progress"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        backlog = file_stream(spark, str(landing), schema)
+        query = arrivals.drop_resent_records(backlog, warehouse, settings)
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [4, 4, 4]
+    found = warehouse.table(arrivals.DISTINCT_RECORDS_TABLE)
+    assert_rows(found.select("cicid"), [(n,) for n in range(7)])
+
+
 def test_daily_counts_take_late_filings_and_survive_a_crash_between_writes(feed, table, tmp_path):
     ports = table("port_codes", [("AAA", "Zed"), ("AAA", "Alder"), (None, "Nowhere")])
 
