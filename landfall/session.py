@@ -1,7 +1,8 @@
 """A Spark session for running the jobs. Every job also works in a session built elsewhere."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,10 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each changed setting of a session: its own value, then those that are asked for just now.
+_CHANGED: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_CHANGING = Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, leaving the master to ``spark-submit`` unless one is given."""
@@ -31,15 +36,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Change some of a session's settings, and put them back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in conf}
-    try:
+    """Change some of a session's settings, and put them back once no thread needs the change."""
+    with ExitStack() as changes:
         for key, value in conf.items():
-            spark.conf.set(key, value)
+            changes.enter_context(_setting(spark, key, value))
+        yield
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    holder = object()
+    with _CHANGING:
+        values = _CHANGED.setdefault((spark, key), {None: spark.conf.get(key, None)})
+        values[holder] = value
+    try:
+        spark.conf.set(key, value)
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
+        with _CHANGING:
+            del values[holder]
+            *earlier, latest = values.values()
+            if not earlier:
+                del _CHANGED[spark, key]
+            if latest is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, latest)

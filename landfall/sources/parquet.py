@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from landfall.concurrency import for_each
+from landfall.session import session_settings
 from landfall.sources import storage
 from landfall.sources.swaps import Swap
 
@@ -18,6 +19,9 @@ REPLACED = "_replaced"
 # The names in a folder that Spark's readers don't skip, as a glob pattern.
 VISIBLE = "[!_.]*"
 
+# A task otherwise keeps one file open, and so has to hold and sort all its rows by folder first.
+OPEN_FILE_PER_FOLDER = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def read_parquet_glob(
     spark: SparkSession, pattern: str, schema: StructType | None = None
@@ -83,10 +87,12 @@ def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
 def write_split(rows: DataFrame, path: str, by: str) -> DataFrame:
     """Like ``write_parquet``, with a folder for each of a column's very few values.
 
-    Each task writes its own rows to all folders, so they are computed once and not shuffled.
+    Each task writes its own rows to all folders as they come, so they are computed once, and are
+    neither shuffled nor sorted.
     """
     _require_dataset_or_nothing(rows.sparkSession, path)
-    _overwriting(rows, [by], "static").parquet(path)
+    with session_settings(rows.sparkSession, OPEN_FILE_PER_FOLDER):
+        _overwriting(rows, [by], "static").parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

@@ -1,5 +1,6 @@
 """What batch jobs leave on disk, beyond the rows that they return."""
 
+from contextlib import ExitStack
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -14,7 +15,8 @@ from landfall.incremental.yearly_means import merge_readings
 from landfall.plans.warehouse import FACT, TIME, compact_fact
 from landfall.quality.jobs import dedupe_arrivals, validate_arrivals
 from landfall.quality.records import latest_filings
-from landfall.sources.parquet import read_parquet, read_table
+from landfall.session import session_settings
+from landfall.sources.parquet import OPEN_FILE_PER_FOLDER, read_parquet, read_table
 from tests.support import PLANTED_FAILURE, assert_rows, data_files, failing, new_database, rows_of
 
 
@@ -29,6 +31,24 @@ def test_clean_and_quarantined_rows_add_up_to_the_input(spark, awkward_dir, tmp_
     assert_rows(together, rows_of(read_table(spark, awkward_dir, "arrivals")))
 
 
+def test_checked_rows_are_written_without_being_sorted(spark, awkward_dir, tmp_path):
+    validate_arrivals(spark, awkward_dir, str(tmp_path))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    plan = write.physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_overlapping_writes_keep_their_setting_until_the_last_one_ends(spark):
+    ((key, value),) = OPEN_FILE_PER_FOLDER.items()
+    with ExitStack() as first:
+        first.enter_context(session_settings(spark, OPEN_FILE_PER_FOLDER))
+        with session_settings(spark, OPEN_FILE_PER_FOLDER):
+            first.close()
+            assert spark.conf.get(key) == value
+    assert spark.conf.get(key, None) is None
+
+
 def test_every_line_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_path):
     statuses = rows_of(quarantine_arrival_lines(spark, awkward_dir, str(tmp_path)))
     accepted, quarantined = (
