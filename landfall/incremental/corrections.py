@@ -9,6 +9,7 @@ from landfall.operators.joins import fits_broadcast, join_lookup
 from landfall.operators.ordering import OrderedGroups
 from landfall.plans.star_schema import arrivals_fact
 from landfall.plans.warehouse import FACT, TIME
+from landfall.session import bounded_tasks
 from landfall.sources import storage
 from landfall.sources.catalog import Database
 from landfall.sources.parquet import write_parquet
@@ -32,7 +33,8 @@ def _ids_and_replacements(fact: DataFrame, updates: DataFrame) -> tuple[DataFram
 
     The fact's types may have been inferred from a file, so these have the wider of each.
     """
-    winners, count = materialize(winning_updates(updates))
+    with bounded_tasks(updates):
+        winners, count = materialize(winning_updates(updates))
     replacements = arrivals_fact(winners.where(~F.col("withdrawn")))
     wider = fact.unionByName(replacements)
     ids = winners.to(wider.select("cicid").schema)

@@ -10,6 +10,7 @@ from landfall.operators.profile import profile_columns
 from landfall.plans.extracts import load_extracts
 from landfall.plans.star_schema import arrivals_fact
 from landfall.quality import demographics, drift, keys, masking, reconciliation, records
+from landfall.session import bounded_tasks
 from landfall.source_tables import read_source, read_sources
 from landfall.sources.catalog import Database
 from landfall.sources.parquet import dataset_path, write_datasets, write_split
@@ -43,9 +44,11 @@ def dedupe_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     A record is filed again when something about it changes, so counting rows overstates arrivals.
     """
-    latest, unidentified = records.latest_filings(read_source(spark, data_dir, "arrivals"))
+    arrivals = read_source(spark, data_dir, "arrivals")
+    latest, unidentified = records.latest_filings(arrivals)
     out_dir = out_dir or new_folder(spark, "filings")
-    return write_datasets(out_dir, latest=latest, unidentified=unidentified)["latest"]
+    with bounded_tasks(arrivals):
+        return write_datasets(out_dir, latest=latest, unidentified=unidentified)["latest"]
 
 
 def release_masked_arrivals(

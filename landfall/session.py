@@ -1,10 +1,11 @@
 """A Spark session for running the jobs. Every job also works in a session built elsewhere."""
 
+import math
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -16,6 +17,9 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+TASK_ROWS_SETTING = "spark.landfall.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
+
 # For each changed setting of a session: its own value, then those that are asked for just now.
 _CHANGED: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 _CHANGING = Lock()
@@ -34,6 +38,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bounded_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """Settings under which more rows get more tasks, for a step that sorts or hashes them all.
+
+    Spark otherwise gives a scan one task per core until each has 128 MB, which can be gigabytes
+    once decoded, and a shuffle a fixed number of tasks. This counts the rows.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    conf = {
+        "spark.sql.files.minPartitionNum": str(max(tasks, spark.sparkContext.defaultParallelism)),
+        "spark.sql.shuffle.partitions": str(max(tasks, shuffle_partitions(spark))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+    return session_settings(spark, conf)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Change some of a session's settings, and put them back once no thread needs the change."""

@@ -15,7 +15,7 @@ from landfall.incremental.yearly_means import merge_readings
 from landfall.plans.warehouse import FACT, TIME, compact_fact
 from landfall.quality.jobs import dedupe_arrivals, validate_arrivals
 from landfall.quality.records import latest_filings
-from landfall.session import session_settings
+from landfall.session import TASK_ROWS_SETTING, session_settings
 from landfall.sources.parquet import OPEN_FILE_PER_FOLDER, read_parquet, read_table
 from tests.support import PLANTED_FAILURE, assert_rows, data_files, failing, new_database, rows_of
 
@@ -70,6 +70,18 @@ def test_deduplication_accounts_for_every_row_and_settles(spark, awkward_dir, tm
     assert_rows(again.drop("filings"), rows_of(latest.drop("filings")))
 
 
+def test_more_filings_are_deduplicated_in_more_tasks(spark, table, tmp_path, as_if_huge):
+    files = 3 * max(spark.sparkContext.defaultParallelism, 8)
+    rows = [{"cicid": n} for n in range(50 * files)] + [{}] * (50 * files)
+    table("arrivals", rows).repartition(files).write.parquet(f"{tmp_path}/arrivals.parquet")
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        latest = dedupe_arrivals(spark, str(tmp_path), str(tmp_path))
+    assert_rows(latest.select("cicid", "filings"), [(n, 1) for n in range(50 * files)])
+    # The scan's tasks write the one dataset, and the shuffle's the other.
+    assert len(data_files(tmp_path / "unidentified.parquet")) >= files
+    assert len(data_files(tmp_path / "latest.parquet")) >= files
+
+
 def test_exported_files_follow_the_sort_in_name_order(spark, sample_dir, tmp_path, as_if_huge):
     sorted_temperature_export(spark, sample_dir, str(tmp_path), sort_positions=[2, 1])
     files = sorted(tmp_path.rglob("part-*.parquet"))
