@@ -60,10 +60,13 @@ def release_masked_arrivals(
     that order until five admission numbers share the rest. ``release_report`` counts the rows at
     each level, and under a null level those that were withheld.
     """
-    levelled = masking.with_mask_levels(read_source(spark, data_dir, "arrivals"))
-    released, report = masking.masked_rows(levelled), levelled.groupBy("mask_level").count()
+    arrivals = read_source(spark, data_dir, "arrivals")
     out_dir = out_dir or new_folder(spark, "release")
-    return write_datasets(out_dir, released=released, release_report=report)["released"]
+    with bounded_tasks(arrivals):
+        masked = masking.masked_rows(masking.with_mask_levels(arrivals))
+        released = write_datasets(out_dir, released=masked)["released"]
+    write_datasets(out_dir, release_report=masking.release_report(arrivals, released))
+    return released
 
 
 def profile_arrival_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.concurrency import for_each
 from landfall.domain.arrivals import admission_number, age_band, with_travel_dates
 from landfall.functions.dates import month_start
 from landfall.operators.joins import fits_broadcast, join_lookup
+from landfall.operators.reshape import union_all
 from landfall.workspace import materialize
 
 # The traits in the order in which they are blanked.
@@ -23,21 +25,42 @@ def with_mask_levels(arrivals: DataFrame, min_people: int = MIN_PEOPLE) -> DataF
     rows = with_travel_dates(arrivals).select(*traits, "visatype", "stay_days", admission_number())
     rows = rows.toDF(*TRAITS, "visa_type", "stay_days", "person")
 
-    # A union of groups has enough people exactly if the first few of each are enough together.
-    turn = F.row_number().over(Window.partitionBy(*TRAITS).orderBy(F.asc_nulls_last("person")))
-    people = rows.select(*TRAITS, "person").distinct().withColumn("turn", turn)
-    unplaced = {"everyone": F.lit(True), "mask_level": F.lit(None).cast("int")}
-    people, _ = materialize(people.where(F.col("turn") <= min_people).withColumns(unplaced))
-    small = fits_broadcast(people)
+    # Each level is handed only the people of the groups that were too small at the one before.
+    people, groups = rows.withColumn("everyone", F.lit(True)), []
     for level in range(len(TRAITS) + 1):
         shown = ["everyone", *TRAITS[level:]]
-        groups = people.where(F.col("mask_level").isNull()).groupBy(*shown)
-        sized = groups.agg(F.when(F.count_distinct("person") >= min_people, level).alias("level"))
-        placed = join_lookup(people, sized, shown, null_safe=True, small=small)
-        placed = placed.withColumn("mask_level", F.coalesce("mask_level", "level")).drop("level")
-        people, _ = materialize(placed)
-    levels = people.where("turn = 1").select(*TRAITS, "mask_level")
-    return join_lookup(rows.drop("person"), levels, TRAITS, null_safe=True, small=small)
+        first, _ = materialize(_first_people(people, shown, min_people))
+        released_at = F.when(F.col("is_enough"), level).alias("mask_level")
+        groups.append(first.where("turn = 1").select(*shown, released_at))
+        people = first.where("NOT is_enough")
+
+    # Such a group takes the level of the wider group that it went into.
+    small = for_each(rows.sparkSession, fits_broadcast, groups)
+    levels = groups.pop()
+    while groups:
+        wider = levels.withColumnRenamed("mask_level", "later")
+        shown = wider.drop("later").columns
+        joined = join_lookup(groups.pop(), wider, shown, null_safe=True, small=small.pop())
+        levels = joined.withColumn("mask_level", F.coalesce("mask_level", "later")).drop("later")
+    levels = (levels if small[0] else levels.hint("shuffle_hash")).drop("everyone")
+    return join_lookup(rows.drop("person"), levels, TRAITS, null_safe=True, small=small[0])
+
+
+def _first_people(people: DataFrame, shown: list[str], min_people: int) -> DataFrame:
+    """One row of each group that ``is_enough``, and all people of every other, by ``turn``.
+
+    Each task passes on only a group's first few people, so no group is too large for a window.
+    """
+    # Sorting by a hash first saves comparing the traits, of which many groups share the first.
+    distinct = people.select(*shown, "person").distinct().withColumn("hash", F.hash(*shown))
+    group = Window.partitionBy("hash", *shown)
+    return (
+        distinct.withColumn("turn", F.row_number().over(group.orderBy(F.asc_nulls_last("person"))))
+        .where(F.col("turn") <= min_people)
+        .withColumn("is_enough", F.count("person").over(group) >= min_people)
+        .where("turn = 1 OR NOT is_enough")
+        .drop("hash")
+    )
 
 
 def masked_rows(levelled: DataFrame) -> DataFrame:
@@ -49,3 +72,11 @@ def masked_rows(levelled: DataFrame) -> DataFrame:
 
     traits = [masked(*trait) for trait in enumerate(TRAITS)]
     return levelled.where(level.isNotNull()).select(*traits, level, "visa_type", "stay_days")
+
+
+def release_report(arrivals: DataFrame, released: DataFrame) -> DataFrame:
+    """The ``count`` of released rows per ``mask_level``, and under null that of any withheld."""
+    levels = released.groupBy("mask_level").count()
+    balance = union_all([arrivals.groupBy().count(), levels.selectExpr("-count AS count")])
+    withheld = balance.agg(F.sum("count").alias("count")).where(F.col("count") > 0)
+    return union_all([levels, withheld])
