@@ -173,7 +173,7 @@ def convert_csv(
     Every row is checked against the expected types as it is converted: the rule's schema, or else a
     guess. If one doesn't fit, the file is converted again with the types of all but its text
     columns inferred from all rows, or fails if the rule forbids inference. So no value is lost to a
-    type, and a file without surprises is parsed only once.
+    type, and a file without surprises is read only once.
 
     A line with too many or too few fields fails the conversion and is quoted in the error, unless
     the rule allows ``ragged`` lines. A failed conversion leaves the earlier dataset as it was.
@@ -182,19 +182,21 @@ def convert_csv(
         rule = replace(rule, schema=guess_schema(spark, source, rule.sep))
 
     def convert(schema: StructType | str | None, multiline: bool | None, strict: bool) -> DataFrame:
-        rows = read_csv(spark, source, rule.sep, schema, rule.infer, multiline, strict)
+        rows = read_csv(
+            spark, source, rule.sep, schema, rule.infer, multiline, strict, scan_ahead=False
+        )
         staged = rule.transform(rows) if rule.transform else rows
         return replace_parquet(staged, target, rule.partition_by)
 
     try:
         return convert(rule.schema, rule.multiline, strict=bool(rule.schema) or not rule.ragged)
     except (Py4JJavaError, PySparkException) as error:
-        if not (rule.schema and is_malformed_line(error)):
+        if not is_malformed_line(error):
             raise
         if rule.multiline is None and has_line_breaks(spark, source, rule.sep):
             log.warning("%s has line breaks in values; declaring 'multiline' saves a pass", source)
             return convert_csv(spark, source, target, replace(rule, multiline=True))
-        if not rule.infer:
+        if not (rule.schema and rule.infer):
             raise
         log.warning("Inferring the types of %s, after: %.300s", source, error)
     text_columns = [field for field in StructType.fromDDL(rule.schema) if field.dataType == TEXT]

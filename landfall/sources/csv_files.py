@@ -6,24 +6,30 @@ such values, of whatever size, is therefore first cut into its records.
 
 import csv
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
+from landfall.concurrency import for_each
 from landfall.functions.fields import ends_inside_quotes
 from landfall.functions.text import column
 from landfall.sources.csv_records import split_records
-from landfall.sources.storage import escape_glob, write_text
+from landfall.sources.storage import escape_glob, read_start, write_text
 from landfall.workspace import new_folder, unique_name
 
 TEXT = StringType()
 LINES_TO_GUESS_FROM = 2000
+MAX_HEADERS_TO_COMPARE = 1000
 MALFORMED_LINE = "A CSV line has the wrong number of fields or a value of the wrong type"
 
 # Without these, Spark would overlook a short line and read '2012' as a date.
 STRICT_OPTIONS = {"columnPruning": False, "enableDateTimeParsingFallback": False}
 
+# In a file, Spark skips the lines that hold only spaces and control characters.
+FILLED_LINE = r"[^\x00-\x20]"
+
 
 def read_csv(
     spark: SparkSession,
@@ -33,6 +39,7 @@ def read_csv(
     infer: bool = True,
     multiline: bool | None = None,
     strict: bool = False,
+    scan_ahead: bool = True,
 ) -> DataFrame:
     """Read a CSV file, or a folder of pieces that each start with the same header.
 
@@ -49,6 +56,8 @@ def read_csv(
             ``is_malformed_line``). Otherwise lines are padded or cut, and such a value is null.
             Unless the last column is text, a line break in a value always leaves a short line. The
             scan for them is then skipped, and such a file fails unless ``multiline`` is given.
+        scan_ahead: If false, a strict read that infers no types may skip that scan even if the
+            last column is text. It then checks the lines as it parses, and fails on a line break.
     """
     header = _first_line(spark, path)
     if header is None:
@@ -56,8 +65,13 @@ def read_csv(
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema or StructType()
     types = {field.name.lower(): field.dataType for field in declared}
     labels = _fields(header, sep)
+    lines = None
     if multiline is None:
         would_fail = strict and types.get(labels[-1].lower(), TEXT) != TEXT
+        would_infer = infer and any(label.lower() not in types for label in labels)
+        if strict and not (scan_ahead or would_fail or would_infer):
+            lines = _checked_lines(spark, path, sep, header)
+            would_fail = lines is not None
         multiline = not would_fail and has_line_breaks(spark, path, sep)
 
     # Spark's own check would refuse every header in which a name is empty or repeated.
@@ -78,15 +92,16 @@ def read_csv(
 
     misfit = unique_name("misfit")
     options.update(enforceSchema=not is_plain, columnNameOfCorruptRecord=misfit)
+    if is_plain and lines is not None:
+        source, options["header"] = lines, False
     reader = spark.read.options(**options).schema(StructType(fields).add(misfit, TEXT))
     spells_header = F.lit(True)
     for name, label in zip(names, labels):
         spells_header &= column(name).cast(TEXT).eqNullSafe(label or None)
-    refusal = F.raise_error(F.concat(F.lit(f"{MALFORMED_LINE} in {path}: "), misfit))
     is_row = (
         F.when(F.col(misfit).isNull(), ~spells_header)
         .when(F.col(misfit) == header, False)
-        .otherwise(refusal if strict else True)
+        .otherwise(_refusal(path, F.col(misfit)) if strict else True)
     )
     return _parse(reader, source).where(is_row).drop(misfit)
 
@@ -122,6 +137,36 @@ def is_malformed_line(error: Exception) -> bool:
     return MALFORMED_LINE in str(error)
 
 
+def _refusal(path: str, line: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{MALFORMED_LINE} in {path}: "), line))
+
+
+def _checked_lines(spark: SparkSession, path: str, sep: str, header: str) -> DataFrame | None:
+    """The lines that hold rows, from a scan that fails on one that ends within a quoted value.
+
+    None if only Spark's reader of CSV files will do: to judge the headers, or to add the columns of
+    partition folders.
+    """
+    lines, line = spark.read.text(escape_glob(path)), F.col("value")
+    if lines.columns != ["value"] or not _share_bare_header(spark, lines.inputFiles(), header):
+        return None
+    is_row = line.rlike(FILLED_LINE) & (line != header)
+    goes_on = ends_inside_quotes(line, sep)
+    return lines.where(F.when(goes_on, _refusal(path, line)).otherwise(is_row))
+
+
+def _share_bare_header(spark: SparkSession, pieces: list[str], header: str) -> bool:
+    """Whether the pieces are few enough to look at, and all start with this header, unquoted."""
+    start = header.encode()
+
+    def has_header(piece: str) -> bool:
+        return read_start(spark, unquote(piece), len(start) + 1).rstrip(b"\r\n") == start
+
+    if '"' in header or not re.search(FILLED_LINE, header) or len(pieces) > MAX_HEADERS_TO_COMPARE:
+        return False
+    return len(pieces) == 1 or all(for_each(spark, has_header, pieces))
+
+
 def _first_line(spark: SparkSession, path: str) -> str | None:
     first = spark.read.text(escape_glob(path)).where(F.trim("value") != "").first()
     return first and first.value

@@ -74,6 +74,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def read_start(spark: SparkSession, path: str, length: int) -> bytes:
+    """The first ``length`` bytes of a file, or all of a shorter one."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(length))
+    finally:
+        stream.close()
+
+
 def read_marker(spark: SparkSession, path: str) -> dict | None:
     """The content of a marker file; None if it is missing."""
     system, location = _locate(spark, path)

@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -108,6 +109,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(found, rows_of(expected))
 
 
+def jobs_run(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts."""
+    context, group = spark.sparkContext, unique_name("counted")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text, with nothing abbreviated."""
     mode = rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")

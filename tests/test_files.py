@@ -1,6 +1,7 @@
 """CSV files, listings and Parquet datasets."""
 
 import csv
+import gzip
 import random
 from dataclasses import replace
 from datetime import date
@@ -19,11 +20,21 @@ from landfall.sources.csv_records import split_records
 from landfall.sources.discovery import csv_inputs, list_folder
 from landfall.sources.parquet import append_once, read_parquet, read_table, write_parquet
 from tests.awkward_tables import TEXTS
-from tests.support import PLANTED_FAILURE, assert_rows, data_files, failing, frame, rows_of
+from tests.support import (
+    PLANTED_FAILURE,
+    assert_rows,
+    data_files,
+    failing,
+    frame,
+    jobs_run,
+    rows_of,
+)
 
 BLOCK_SETTING = "spark.sql.files.maxPartitionBytes"
 TINY_BLOCKS = {BLOCK_SETTING: "500", "spark.sql.files.openCostInBytes": "1"}
 TYPED = StagingRule(schema="n int, a string, b int")
+AS_TEXT = StagingRule(infer=False)
+TEXT_LAST = StagingRule(schema="n int, a string, b string")
 LINE_ENDS = st.sampled_from(["\n", "\r\n"])
 FIELDS = st.lists(st.sampled_from([*'x", é\n\r\\', "\r\n", "y" * 50]), max_size=5).map("".join)
 RECORDS = st.lists(st.tuples(FIELDS, FIELDS, FIELDS), min_size=3, max_size=12)
@@ -186,6 +197,65 @@ def test_a_line_break_is_noticed_without_a_scan(spark, tmp_path, text, kept):
     assert_rows(staged, [record[: len(kept)] for record in records])
 
 
+@pytest.mark.parametrize("rule", [AS_TEXT, TEXT_LAST])
+def test_a_file_whose_last_column_is_text_is_read_once(spark, tmp_path, rule):
+    records = [(1, 'a "b", c', '5"'), (1, 'a "b", c', '5"'), (None, None, None)]
+    source, target = tmp_path / "a [1] %41+.csv", str(tmp_path / "out")
+    write_csv(source / "0.csv", records, "\n")
+    write_csv(source / "1.csv", records, "\r\n")
+    write_csv(source / "2.csv", [])
+    # One job fetches the header, and one converts the file.
+    assert jobs_run(spark, lambda: convert_csv(spark, str(source), target, rule)) == 2
+    assert_rows(read_parquet(spark, target).selectExpr("int(n)", "a", "b"), records * 2)
+
+
+# The files are made up for the test, and some are deliberately corrupted.
+ODD_PIECES = {
+    "no rows": {"0.csv": b"n,a,b"},
+    "nulls and repeats": {"0.csv": b'n,a,b\n,,\n1,"",\n1,x,y\n1,x,y\nn,a,b\n'},
+    "blank lines": {"0.csv": b"\n \nn,a,b\n\n\t\n \x00\n1, x ,\t\n"},
+    "odd bytes": {"0.csv": b"\xef\xbb\xbfn,a,b\r1,\xff,\x00y\r2,#,\xef\xbf\xbf\r"},
+    "break between whole lines": {"0.csv": b'n,a,b\n1,x,"y\n2,x,z"\n3,x,y\n'},
+    "break in the header": {"0.csv": b'n,a,"b\nc"\n1,x,y\n'},
+    "unclosed quote": {"0.csv": b'n,a,b\n1,x,"y\n2,x,z\n'},
+    "other spelling": {"0.csv": b"n,a,b\n1,x,y\n1,x,y\n", "1.csv": b'"N",A,b\n2,x,z\n'},
+    "compressed": {"0.csv": b"n,a,b\n1,x,y\n", "1.csv.gz": gzip.compress(b"n,a,b\n2,x,z\n")},
+    "partitioned": {"year=2016/0.csv": b"n,a,b\n1,x,y\n"},
+}
+
+
+@pytest.mark.parametrize("rule", [AS_TEXT, TEXT_LAST])
+@pytest.mark.parametrize("case", ODD_PIECES)
+def test_odd_files_are_staged_as_if_they_were_scanned_ahead(spark, tmp_path, rule, case):
+    source = tmp_path / "a.csv"
+    for name, content in ODD_PIECES[case].items():
+        (source / name).parent.mkdir(parents=True, exist_ok=True)
+        (source / name).write_bytes(content)
+    scanned = read_csv(spark, str(source), schema=rule.schema, infer=rule.infer, strict=True)
+    staged = convert_csv(spark, str(source), str(tmp_path / "out"), rule)
+    assert staged.dtypes == scanned.dtypes
+    assert_rows(staged, rows_of(scanned))
+
+
+@pytest.mark.parametrize(
+    ("pieces", "error"),
+    [
+        # Deliberately corrupted files, made up for the test.
+        (["n,a,b\n1,x,y\n", "n,b,a\n2,x,y\n"], "header does not conform"),
+        (["n,a,b\n1,x,y\n", "n,a,bc\n"], "header does not conform"),
+        (['"n"x,a,b\n1,x,y\n'], "header does not conform"),
+        (["\t\nn\n1\n"], "header does not conform"),
+        (["n,a,b\n1,x,y\n", "n,a,b\n2,short\n"], "2,short"),
+    ],
+)
+def test_a_misfitting_piece_stops_the_staging_of_text(spark, tmp_path, pieces, error):
+    (tmp_path / "a.csv").mkdir()
+    for number, piece in enumerate(pieces):
+        (tmp_path / "a.csv" / f"{number}.csv").write_text(piece)
+    with pytest.raises(Exception, match=error):
+        convert_csv(spark, str(tmp_path / "a.csv"), str(tmp_path / "out"), AS_TEXT)
+
+
 def test_no_value_is_lost_to_a_declared_type(spark, tmp_path):
     source, target = write_csv(tmp_path / "a.csv", [(1.5, "007", "many")]), str(tmp_path / "out")
     assert_rows(convert_csv(spark, source, target, TYPED), [(1.5, "007", "many")])
