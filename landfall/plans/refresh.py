@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.concurrency import for_each
 from landfall.operators.reshape import union_all
@@ -72,12 +73,17 @@ def refresh_warehouse(
         marker = f"{dataset_path(staging.folder, raw.table_name)}/{STAGED_MARKER}"
         stamp = {"run": run, "input": inputs[raw.table_name]}
         found = storage.read_marker(spark, marker) or {}
-        is_current = found.get("input") == stamp["input"] if keep_unchanged else found == stamp
+        is_unchanged = found.get("input") == stamp["input"]
+        is_current = is_unchanged and (keep_unchanged or found["run"] == run)
         if not is_current:
-            stage_file(spark, raw, staging.folder, rules)
-            storage.write_marker(spark, marker, stamp)
+            staged = stage_file(spark, raw, staging.folder, rules)
+            # Partition columns take their types from the folders' names instead.
+            is_partitioned = bool(rules.get(raw.stem, COPY).partition_by)
+            found = stamp if is_partitioned else {**stamp, "schema": staged.schema.jsonValue()}
+            storage.write_marker(spark, marker, found)
             log.info("Staged %s", raw.path)
-        register_staged(staging, staging.folder, [raw.table_name])
+        known = {raw.table_name: StructType.fromJson(found["schema"])} if "schema" in found else {}
+        register_staged(staging, staging.folder, [raw.table_name], known)
 
     def build(table: WarehouseTable) -> None:
         stamp = {"run": run, "inputs": inputs}

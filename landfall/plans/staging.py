@@ -266,19 +266,23 @@ def catalog_names(table_names: Iterable[str]) -> dict[str, str]:
 
 
 def register_staged(
-    staging: Database, staging_dir: str, table_names: Iterable[str] | None = None
+    staging: Database,
+    staging_dir: str,
+    table_names: Iterable[str] | None = None,
+    schemas: Mapping[str, StructType] | None = None,
 ) -> list[str]:
     """Register staged datasets as external tables, and return the tables' names.
 
     By default these are all finished datasets directly under ``staging_dir``. No data is copied.
+    A dataset that is not in ``schemas`` takes a job to read its columns from its files.
     """
     if table_names is None:
         table_names = finished_datasets(staging.spark, staging_dir)
     names = catalog_names(table_names)
 
     def register(dataset: str) -> None:
-        path = dataset_path(staging_dir, dataset)
-        staging.register(names[dataset], path, partition_by=_folder_columns(staging.spark, path))
+        path, schema = dataset_path(staging_dir, dataset), (schemas or {}).get(dataset)
+        staging.register(names[dataset], path, schema, _folder_columns(staging.spark, path))
 
     for_each(staging.spark, register, names)
     return list(names.values())

@@ -1,5 +1,6 @@
 """Staging and the full refresh, from raw files to the stored star schema."""
 
+import json
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -9,14 +10,16 @@ from pyspark.errors import PySparkException
 
 from landfall.plans import staging, warehouse
 from landfall.plans.jobs import dim_state
-from landfall.plans.refresh import refresh_warehouse
+from landfall.plans.refresh import STAGED_MARKER, refresh_warehouse
 from landfall.plans.star_schema import wide_arrivals
 from landfall.plans.warehouse import FACT, TIME, WAREHOUSE_TABLES
 from landfall.reports.jobs import state_arrivals_per_resident
 from landfall.session import session_settings
 from landfall.settings import Settings
 from landfall.source_tables import read_source
+from landfall.sources import catalog
 from landfall.sources.catalog import Database, scan_table
+from landfall.sources.parquet import read_table
 from landfall.workspace import unique_name
 from tests.raw_files import ARRIVALS_HEADER, write_raw_files
 from tests.support import PLANTED_FAILURE, assert_rows, data_files, failing, rows_of
@@ -48,6 +51,13 @@ def unreliable_tables(attempts: list, failures: int) -> list:
     return [replace(FACT, transform=transform), *WAREHOUSE_TABLES[1:]]
 
 
+def assert_tables_show_their_datasets(spark, env) -> None:
+    for name in staging.STAGING_TABLES:
+        dataset = read_table(spark, env.staging_dir, name)
+        assert scan_table(spark, env.staging_db, name).dtypes == dataset.dtypes
+        assert_rows(scan_table(spark, env.staging_db, name), rows_of(dataset))
+
+
 def test_a_refresh_builds_the_star_schema(spark, env):
     counts = {name: count for _, name, count in rows_of(refresh(spark, env))}
     assert [counts[name] for name in staging.STAGING_TABLES] == [4, 2, 1, 2, 6, 8, 1, 1]
@@ -120,6 +130,31 @@ def test_a_stopped_run_resumes_without_staging_again(spark, env):
     assert added == {FACT.name, TIME.name}
 
 
+def test_neither_a_run_nor_its_restart_opens_a_dataset_to_register_it(spark, env, monkeypatch):
+    monkeypatch.setattr(catalog, "read_parquet", lambda _, path: pytest.fail(f"opened {path}"))
+    Path(env.raw_dir, "usport.csv").write_text("id,port\n")
+    Path(env.raw_dir, "orders.csv").write_text("id,a.b,\n" + "1,2016-02-29 10:00:00,\n,,\n" * 2)
+    with pytest.raises(PySparkException, match=PLANTED_FAILURE):
+        refresh(spark, env, tables=unreliable_tables([], failures=1), retries=0)
+    env = replace(env, staging_db=unique_name("staging"), warehouse_db=unique_name("warehouse"))
+    refresh(spark, env)
+    assert_tables_show_their_datasets(spark, env)
+
+
+def test_a_dataset_without_recorded_columns_is_registered_from_its_files(spark, env):
+    rules = staging.warehouse_rules({"uscountry": {"partition_by": ["code"]}})
+    with pytest.raises(PySparkException, match=PLANTED_FAILURE):
+        refresh(spark, env, rules=rules, tables=unreliable_tables([], failures=1), retries=0)
+    marker = Path(env.staging_dir, "usstate.parquet", STAGED_MARKER)
+    stamp = json.loads(marker.read_text())
+    marker.write_text(json.dumps({"run": stamp["run"], "input": stamp["input"]}))
+    marker.with_name(f".{STAGED_MARKER}.crc").unlink()
+    staged = data_files(env.staging_dir)
+    refresh(spark, env, rules=rules)
+    assert data_files(env.staging_dir) == staged
+    assert_tables_show_their_datasets(spark, env)
+
+
 @pytest.mark.parametrize("resume", [True, False])
 def test_a_stopped_run_redoes_changed_files_or_all_on_request(spark, env, resume):
     with pytest.raises(PySparkException, match=PLANTED_FAILURE):
