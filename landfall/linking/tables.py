discover_table_links: hold fewer value counts in each task

Symptom: Finding the links between columns spilled to disk on large tables.
Evidence: Every value count carried its table and column name, and a self-join sorted two copies of them in tasks that grew with the input. With 5 million arrivals the join read 16.8 million rows and held 202 MB in a task.
Fix: Number the columns, pair them in one window over each value, and size the tasks by the input rows. A column paired with itself gives its totals, so only the pairs of columns are stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1233 -> 760 s, shuffle 2.11 -> 2.67 GB, spill 0.52 -> 0.00 GB, read 1.35 -> 0.71 GB, longest task 56 -> 4 s, peak JVM execution memory of a task 919 -> 201 MB; at 6 GB of input CPU 6355 -> 3172 s, shuffle 12.81 -> 17.51 GB, spill 4.07 -> 0.00 GB, read 8.07 -> 4.25 GB, longest task 60 -> 4 s, peak JVM execution memory of a task 906 -> 336 MB; with hot keys, at 1 GB of input CPU 1209 -> 735 s, shuffle 2.10 -> 2.66 GB, spill 0.52 -> 0.00 GB, read 1.34 -> 0.70 GB, longest task 51 -> 4 s, peak JVM execution memory of a task 885 -> 168 MB.

@@ -2,51 +2,88 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.text import column
 from landfall.operators.reshape import union_all
+from landfall.session import bounded_tasks, session_settings
 from landfall.workspace import materialize
 
 KEY_TYPES = ("string", "int", "bigint")
 
+# Spark merges partitions by their shuffled size, and a counted value is far larger in memory.
+SMALL_PARTITIONS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}
+
 
 def column_links(tables: Mapping[str, DataFrame], min_share: float = 0.5) -> DataFrame:
     """The columns of which at least ``min_share`` of the rows are found in one of another table.
 
     Values compare as text; null and empty text are none. Each column is first reduced to a count
-    per value, so no value, however common, has more rows in the join than there are columns.
+    per value, so no value, however common, has more rows to pair up than there are columns. Columns
+    go by a number until the end, which keeps those rows small, and more rows get more tasks.
     """
+    columns = [
+        (table, name)
+        for table, rows in tables.items()
+        for name, kind in rows.dtypes
+        if kind in KEY_TYPES
+    ]
+    table_names = F.lit([table for table, _ in columns]).cast("array<string>")
+    column_names = F.lit([name for _, name in columns]).cast("array<string>")
 
     def values(table: str, rows: DataFrame) -> DataFrame:
-        names = [name for name, kind in rows.dtypes if kind in KEY_TYPES]
-        cells = [F.struct(F.lit(name), column(name).cast("string")) for name in names]
-        listed = F.array(*cells).cast("array<struct<column: string, value: string>>")
-        return rows.select(F.lit(table).alias("table"), F.inline(listed))
+        own = {number: name for number, (owner, name) in enumerate(columns) if owner == table}
+        texts = F.array(*[column(name).cast("string") for name in own.values()])
+        listed = rows.select(F.posexplode(texts.cast("array<string>")).alias("place", "value"))
+        return listed.select((F.col("place") + min(own, default=0)).alias("id"), "value")
 
     def on_side(rows: DataFrame, side: str) -> DataFrame:
-        return rows.toDF(*[name if name == "value" else f"{side}_{name}" for name in rows.columns])
+        return rows.toDF(*[f"{side}_{name}" for name in rows.columns])
 
     cells = union_all(values(*table) for table in tables.items()).where(F.col("value") != "")
-    counts, _ = materialize(cells.groupBy("table", "column", "value").count())
-    totals = counts.groupBy("table", "column").agg(
-        F.count("*").alias("values"), F.sum("count").alias("rows")
+    all_rows = union_all(rows.select() for rows in tables.values())
+    with bounded_tasks(all_rows), session_settings(cells.sparkSession, SMALL_PARTITIONS):
+        overlaps, _ = materialize(_overlaps(cells.groupBy("id", "value").count(), table_names))
+
+    totals = overlaps.where(F.col("from_id") == F.col("to_id")).select(
+        F.col("from_id").alias("id"),
+        table_names[F.col("from_id")].alias("table"),
+        column_names[F.col("from_id")].alias("column"),
+        F.col("shared_values").alias("values"),
+        F.col("found_rows").alias("rows"),
     )
     source, target = ["from_table", "from_column"], ["to_table", "to_column"]
     share = (F.col("found_rows") / F.col("from_rows")).alias("row_share")
     return (
-        on_side(counts, "from")
-        .join(on_side(counts, "to"), "value")
+        overlaps.join(on_side(totals, "from"), "from_id")
+        .join(on_side(totals, "to"), "to_id")
         .where(F.col("from_table") != F.col("to_table"))
-        .groupBy(*source, *target)
-        .agg(
-            F.count("*").alias("shared_values"),
-            F.sum("from_count").alias("found_rows"),
-            F.sum(F.col("from_count") * F.col("to_count")).alias("joined_rows"),
-        )
-        .join(on_side(totals, "from"), source)
-        .join(on_side(totals, "to"), target)
         .select(*source, *target, "from_values", "to_values", "shared_values", share, "joined_rows")
         .where(F.col("row_share") >= min_share)
     )
+
+
+def _overlaps(counts: DataFrame, table_names: Column) -> DataFrame:
+    """One row per ordered pair of columns that share a value, given each one's count per value.
+
+    A column is paired with itself too, which gives its own totals. The window sorts the counts
+    once, where a join with themselves would hold two sorted copies in every task.
+    """
+    same_value = Window.partitionBy("value")
+    holders = {
+        "ids": F.collect_list("from_id").over(same_value),
+        "counts": F.collect_list("from_count").over(same_value),
+    }
+    pairs = (
+        counts.withColumnsRenamed({"id": "from_id", "count": "from_count"})
+        .withColumns(holders)
+        .select("*", F.inline(F.arrays_zip("ids", "counts")).alias("to_id", "to_count"))
+    )
+    # Within a table the product is not wanted, and for a common value it could overflow.
+    is_across = table_names[F.col("from_id")] != table_names[F.col("to_id")]
+    return pairs.groupBy("from_id", "to_id").agg(
+        F.count("*").alias("shared_values"),
+        F.sum("from_count").alias("found_rows"),
+        F.sum(F.when(is_across, F.col("from_count") * F.col("to_count"))).alias("joined_rows"),
+    )

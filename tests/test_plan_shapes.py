@@ -6,12 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from landfall.climate.series import yearly_anomalies
+from landfall.linking import tables
 from landfall.models.jobs import score_suspect_records
 from landfall.plans import jobs, star_schema
 from landfall.plans.extracts import staged_demographics
 from landfall.plans.staging import yearly_temperatures
 from landfall.quality.records import checked_records, latest_filings
 from landfall.reports import periods, stays, traffic
+from landfall.session import TASK_ROWS_SETTING, session_settings
 from landfall.sources.parquet import read_table
 from landfall.workspace import checkpoint, materialize, shared_folder
 from tests.support import plan_of
@@ -75,6 +77,23 @@ def test_windows_run_on_aggregates_of_pruned_scans(spark, sample_dir, report, so
     assert not re.search("SinglePartition|Python|occup|uncertainty", plan)
 
 
+def test_values_are_linked_in_one_sort_whose_tasks_grow_with_the_rows(spark, monkeypatch):
+    plans = []
+
+    def store(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(tables, "materialize", store)
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        links = tables.column_links({"fact": spark.range(3000), "codes": spark.range(1000)})
+    # Only the pairs of columns are stored and joined, not their values.
+    assert spark.read.parquet(*links.inputFiles()).count() == 4
+    (plan,) = plans
+    assert len(re.findall(r"^\(\d+\) Sort", plan, re.MULTILINE)) == 1 and "Join" not in plan
+    assert set(re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)) == {"40"}
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     rows, count = materialize(spark.range(5))
     folder = shared_folder(spark).removeprefix("file:")

@@ -150,6 +150,26 @@ def test_columns_link_by_their_values_as_text(spark):
     assert_rows(found, [("fact", "id", "codes", "code", 3, 4, 1, 0.5, 4)])
 
 
+def test_links_count_repeated_rows_and_pass_over_tables_without_values(spark):
+    without_values = {
+        "no rows": frame(spark, [], "id bigint"),
+        "nulls": frame(spark, [(None, ""), (None, None)], "id int, name string"),
+        "no keys": frame(spark, [(1.0,)], "x double"),
+    }
+    trips = frame(spark, [(1, "1"), (1, "1"), (-2, "1 "), (None, None)], "a.b bigint, value string")
+    codes = frame(spark, [(1,), (1,), (1,), (-2,), (3,)], "count int")
+    expected = [
+        ("trips", "a.b", "codes", "count", 2, 3, 2, 1.0, 7),
+        ("trips", "value", "codes", "count", 2, 3, 1, 2 / 3, 6),
+        ("codes", "count", "trips", "a.b", 3, 2, 2, 0.8, 7),
+        ("codes", "count", "trips", "value", 3, 2, 1, 0.6, 6),
+    ]
+    tables = {"trips": trips, **without_values, "codes": codes}
+    assert_rows(column_links(tables, min_share=0), expected)
+    assert_rows(column_links(without_values), [])
+    assert_rows(column_links({"no keys": without_values["no keys"]}), [])
+
+
 def test_arrivals_that_fall_as_it_gets_warmer_correlate_negatively(table):
     months = range(1, 13)
     readings = [reading(f"2016-{month:02d}-01", float(month), country=" ÅLAND") for month in months]
